@@ -18,14 +18,25 @@ PARSE_OUTCOMES = ("blank", "not_array", "no_items", "bad_id", "partial", "comple
 
 _END_OF_CELL = "end of cell"
 
+# How the job board writes nearly every cell: no spacing, no escapes and nothing to trim.
+_PLAIN_ITEM = r'\{"id":[1-9]\d{0,17},"category":"\p{Alnum}[^"\\\p{Cntrl}]*+(?<=\p{Graph})"\}'
+_PLAIN_CELL = rf"^\[{_PLAIN_ITEM}(?:,{_PLAIN_ITEM})*+\]\z"
+
 
 def parse_categories(cell: Column) -> Column:
-    """The cell's items in list order, as `(category_id, category_name)` structs; never null."""
+    """The cell's items in list order, as `(category_id, category_name)` structs; never null.
+
+    Plainly written cells are taken apart directly, at a fraction of the JSON parser's cost.
+    """
 
     def trusted(items: Column) -> Column:
         return F.when(F.forall(items, _has_valid_id), items).otherwise(F.array())
 
-    return evaluate_once(_items(_elements(cell)), trusted)
+    ids = F.regexp_extract_all(cell, F.lit(r'"id":(\d+)')).cast("array<bigint>")
+    names = F.regexp_extract_all(cell, F.lit('"category":"([^"]+)'))
+    plain = F.arrays_zip(ids.alias("category_id"), names.alias("category_name"))
+    parsed = evaluate_once(_items(_elements(cell)), trusted)
+    return F.when(cell.rlike(_PLAIN_CELL), plain).otherwise(parsed)
 
 
 def parse_outcome(cell: Column) -> Column:

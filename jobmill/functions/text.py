@@ -40,12 +40,12 @@ def collapse_whitespace(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """Reduce text to ASCII words, digits and periods with single spaces between them.
 
-    Most values need no rewriting, and one cheap search spares them two replacements.
+    Most values need no rewriting, and one cheap match spares them two replacements.
     """
     spelled = replace_ampersand(text)
-    untidy = text.rlike(r"\P{Alnum}(?<![.& ])") | text.contains("  ")
-    tidied = collapse_whitespace(remove_special_chars(spelled))
-    return F.trim(F.when(untidy, tidied).otherwise(spelled))
+    is_tidy = text.rlike(r"^[\p{Alnum}.&]++(?: [\p{Alnum}.&]++)*+\z")
+    tidied = F.trim(collapse_whitespace(remove_special_chars(spelled)))
+    return F.when(is_tidy, spelled).otherwise(tidied)
 
 
 def clean_company(name: Column) -> Column:

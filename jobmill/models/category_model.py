@@ -45,7 +45,7 @@ def train_category_model(training: DataFrame, smoothing: float = 20.0) -> DataFr
 def suggest_categories(model: DataFrame, postings: DataFrame) -> DataFrame:
     """Add the likeliest `suggested_category`, which is null only if the model is empty."""
     keyed = postings.withColumn("tokens", _tokens()).withColumn("text_key", F.xxhash64("tokens"))
-    texts = keyed.select("text_key", "tokens").distinct()
+    texts = keyed.select("text_key", "tokens").dropDuplicates(["text_key"])
     best = (
         texts.select("text_key", F.explode("tokens").alias("token"))
         .join(model, "token")

@@ -77,7 +77,7 @@ def peer_pay(levelled: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFram
 
 
 def pay_period_summary(converted: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFrame:
-    """Per inferred period: postings, mean monthly pay, and how many only conversion makes usable."""
+    """Per inferred period: postings, mean monthly pay, and the salaries that it rescues."""
     usable = F.col("monthly_salary").between(rules.min_plausible, rules.max_plausible)
     return converted.groupBy("pay_period").agg(
         F.count("*").alias("postings"),

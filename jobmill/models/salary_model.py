@@ -19,7 +19,7 @@ from jobmill.session import cached
 
 # Larger training sets get a larger hash space, between these powers of two.
 MIN_HASH_BITS = 14
-MAX_HASH_BITS = 22
+MAX_HASH_BITS = 20
 
 
 def train_salary_model(
@@ -33,7 +33,7 @@ def train_salary_model(
     rows = training.count()
     if rows == 0:
         return None
-    bits = min(max(rows.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+    bits = min(max((rows // 4).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
     regression = LinearRegression(
         solver="l-bfgs", regParam=penalty / rows, standardization=False, maxIter=max_iterations

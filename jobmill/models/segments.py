@@ -21,6 +21,7 @@ def hiring_profiles(
 ) -> DataFrame:
     """Volume, mean pay, mean years and contract share of each company with enough sound rows."""
     sound = keep_plausible(postings, rules).where(F.col(YEARS).between(0, max_years))
+    contracts = F.count_if(F.col(EMPLOYMENT_TYPE) == "Contract")
     return (
         with_company(sound)
         .groupBy("company")
@@ -28,7 +29,7 @@ def hiring_profiles(
             F.count("*").alias("postings"),
             F.avg(SALARY).alias("mean_salary"),
             F.avg(YEARS).alias("mean_years"),
-            (F.count_if(F.col(EMPLOYMENT_TYPE) == "Contract") / F.count("*")).alias("contract_share"),
+            (contracts / F.count("*")).alias("contract_share"),
         )
         .where(F.col("postings") >= min_postings)
     )
@@ -40,9 +41,9 @@ def segment_employers(profiles: DataFrame, segments: int = 6, seed: int = 1) ->
     Volume and pay enter as logarithms, and all four features are standardized.
     """
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(None).cast("int"))
     measures = F.array(F.log("mean_salary"), F.log("postings"), "mean_years", "contract_share")
+    if profiles.select(measures).distinct().limit(2).count() < 2:
+        return profiles.withColumn("segment", F.lit(1))
     measured = profiles.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     scaled = scaler.fit(measured).transform(measured)

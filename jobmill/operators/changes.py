@@ -1,4 +1,4 @@
-"""Applying the change feed, in which each row is a whole version of a posting.
+"""Merging new postings, and new versions of postings, into stored tables.
 
 Versions are ordered by `changed_at` and then by `change_id`, never by arrival. Every merge keeps
 the order stamp of what it applied, so batches may come late, out of order or twice.
@@ -14,6 +14,8 @@ from jobmill.schema import JOB_ID
 
 VERSION = ("changed_at", "change_id")
 
+_LINK_KEY = ["job_id", "category_id"]
+
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """The latest version of each id. Each task reduces its own rows first, even of one hot id."""
@@ -53,8 +55,8 @@ def upsert_jobs(jobs: DataFrame, feed: DataFrame) -> DataFrame:
     return stack([untouched, latest_versions(contenders)])
 
 
-def replace_links(links: DataFrame, versions: DataFrame, items: DataFrame) -> DataFrame:
-    """Replace all links of the ids in `versions` by those versions' `category_items`, if any.
+def replace_links(links: DataFrame, versions: DataFrame) -> DataFrame:
+    """Replace all links of the ids in `versions` by the categories that those list, if any.
 
     `origin` says whether a link is still the 'stored' one or came from the 'feed'.
     """
@@ -62,10 +64,25 @@ def replace_links(links: DataFrame, versions: DataFrame, items: DataFrame) -> Da
         links = links.withColumn("origin", F.lit("stored"))
     changed_ids = versions.select(F.col(JOB_ID).alias("job_id"))
     untouched = splittable_join(links, changed_ids, ["job_id"], "left_anti")
-    return stack([untouched, distinct_links(items).withColumn("origin", F.lit("feed"))])
+    return stack([untouched, distinct_links(versions).withColumn("origin", F.lit("feed"))])
 
 
-def new_categories(categories: DataFrame, items: DataFrame) -> DataFrame:
-    """The id and name pairs among `category_items` that `categories` does not have yet."""
+def new_categories(categories: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings' pairs of id and name that `categories` does not have yet."""
     pair = ["category_id", "category_name"]
-    return distinct_categories(items).join(categories, pair, "left_anti")
+    return distinct_categories(postings).join(categories, pair, "left_anti")
+
+
+def with_stored_position(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to a batch of links the `stored_position` of each, which is null for a new link."""
+    # Narrowing the stored links first lets a small batch be matched without shuffling them.
+    known = splittable_join(stored, links, _LINK_KEY, "left_semi", nulls_match=True)
+    known = known.withColumnRenamed("list_position", "stored_position")
+    return splittable_join(links, known, _LINK_KEY, "left", nulls_match=True)
+
+
+def apply_moves(links: DataFrame, moves: DataFrame) -> DataFrame:
+    """Give each link the earliest of its own `list_position` and those recorded in `moves`."""
+    earliest = moves.groupBy(*_LINK_KEY).agg(F.min("list_position").alias("moved_to"))
+    moved = splittable_join(links, earliest, _LINK_KEY, "left", nulls_match=True)
+    return moved.select(*_LINK_KEY, F.least("list_position", "moved_to").alias("list_position"))

@@ -74,13 +74,15 @@ def clean_postings(
     postings: DataFrame, denylist: DataFrame, rules: CleaningRules = CLEANING_RULES
 ) -> DataFrame:
     """Tier A with tidied text, and the never-null flags `in_tier_b` and `in_tier_c`."""
-    conditions = row_rules(F.col(TITLE), rules)
-    kept = tidy_text(drop_unused_columns(postings, rules))
-    for step in (*ELIGIBILITY_STEPS, "salary_cap"):
-        kept = kept.where(conditions[step])
-    in_tier_b = _holds(conditions["experience_cap"])
-    in_tier_c = in_tier_b & _holds(conditions["salary_floor"])
-    return drop_denied(kept, denylist).withColumns({"in_tier_b": in_tier_b, "in_tier_c": in_tier_c})
+    # These two rules are applied early as well, so that they reach the scan.
+    candidates = passing(postings, "employment_type", "salary_cap", rules=rules)
+    tier = F.col("tier")
+    return (
+        assign_tiers(candidates, denylist, rules)
+        .where(tier.isNotNull())
+        .withColumns({"in_tier_b": tier != "A", "in_tier_c": tier == "C"})
+        .drop("tier", "reason")
+    )
 
 
 def check_tier(tier: str) -> None:
@@ -99,22 +101,18 @@ def select_tier(cleaned: DataFrame, tier: str) -> DataFrame:
 def screen(
     postings: DataFrame, denylist: DataFrame, rules: CleaningRules = CLEANING_RULES
 ) -> DataFrame:
-    """Every posting, unchanged, with the first of `STEPS` that it fails as `failed_step`.
-
-    Works on streams as well as on tables.
-    """
-    denied = denylist.select(JOB_ID).distinct().withColumn("_denied", F.lit(True))
-    marked = splittable_join(postings, denied, [JOB_ID], "left")
-    marked = marked.withColumn("_title", clean_text(F.col(TITLE)))
-    conditions = {**row_rules(F.col("_title"), rules), "denylist": F.col("_denied").isNull()}
-    failed = F.coalesce(*[F.when(~_holds(conditions[step]), step) for step in STEPS])
-    return marked.withColumn("failed_step", failed).drop("_denied", "_title")
+    """Every posting, unchanged, with the first of `STEPS` that it fails as `failed_step`."""
+    titled = postings.withColumn("_title", clean_text(F.col(TITLE)))
+    return _with_failed_step(titled, F.col("_title"), denylist, rules).drop("_title")
 
 
 def assign_tiers(
     postings: DataFrame, denylist: DataFrame, rules: CleaningRules = CLEANING_RULES
 ) -> DataFrame:
-    """Every posting, unchanged, with either its innermost `tier` or the `reason` it is rejected."""
+    """Every posting, tidied, with either its innermost `tier` or the `reason` it is rejected.
+
+    Works on streams as well as on tables.
+    """
     failed = F.col("failed_step")
     tier = (
         F.when(failed.isNull(), "C")
@@ -122,7 +120,8 @@ def assign_tiers(
         .when(failed == "experience_cap", "A")
     )
     reason = F.when(failed.isin(*REJECTING_STEPS), failed)
-    screened = screen(postings, denylist, rules)
+    tidied = tidy_text(drop_unused_columns(postings, rules))
+    screened = _with_failed_step(tidied, F.col(TITLE), denylist, rules)
     return screened.withColumns({"tier": tier, "reason": reason}).drop("failed_step")
 
 
@@ -134,5 +133,16 @@ def rejected(
     return screened.where(F.col("reason").isin(*REJECTING_STEPS))
 
 
-def _holds(condition: Column) -> Column:
-    return condition.eqNullSafe(True)
+def _with_failed_step(
+    postings: DataFrame, title: Column, denylist: DataFrame, rules: CleaningRules
+) -> DataFrame:
+    # Judging rows before the join keeps later filters from evaluating the rules a second time.
+    conditions = row_rules(title, rules)
+    failures = [F.when(~passes.eqNullSafe(True), step) for step, passes in conditions.items()]
+    judged = postings.withColumn("failed_step", F.coalesce(*failures))
+
+    denied = denylist.select(JOB_ID).distinct().withColumn("_denied", F.lit("denylist"))
+    failed = F.col("failed_step")
+    first_failure = F.coalesce(F.when(failed.isin(*REJECTING_STEPS), failed), "_denied", failed)
+    marked = splittable_join(judged, denied, [JOB_ID], "left")
+    return marked.withColumn("failed_step", first_failure).drop("_denied")

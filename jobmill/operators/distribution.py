@@ -8,7 +8,7 @@ that are ranked in parallel. Only one subtotal per band ever meets the rest of i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WEIGHT = "weight"
@@ -31,48 +31,48 @@ def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         The keys, the value and `weight`, with `last_rank` (how many of the group's values come up
         to and including this row, in ascending order), `group_size` and `group_sum`.
     """
-    number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    ranks = F.when(number.isNotNull(), F.col(WEIGHT)).otherwise(0)
-    entries = counts.select(*keys, value, WEIGHT, band.alias("band"), ranks.alias("ranks"))
-
+    entries = counts.selectExpr(
+        *keys,
+        value,
+        WEIGHT,
+        f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT}) AS band",
+        f"if({value} IS NULL, 0, {WEIGHT}) AS ranks",
+    )
     subtotals = entries.groupBy(*keys, "band").agg(
-        F.sum("ranks").alias("size"), F.sum(number * F.col(WEIGHT)).alias("amount")
+        F.expr("sum(ranks) AS size"), F.expr(f"sum({value} * {WEIGHT}) AS amount")
     )
-    so_far = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     # Each band opens with a weightless row that carries in the ranks of all lower bands.
-    openers = subtotals.select(
+    bands = f"PARTITION BY {', '.join(keys) or 'NULL'} ORDER BY band"
+    all_bands = f"{bands} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    openers = subtotals.selectExpr(
         *keys,
         "band",
-        (F.sum("size").over(so_far) - F.col("size")).alias("ranks"),
-        F.sum("size").over(whole).alias("group_size"),
-        F.sum("amount").over(whole).alias("group_sum"),
+        f"sum(size) OVER ({bands} ROWS UNBOUNDED PRECEDING) - size AS ranks",
+        f"sum(size) OVER ({all_bands}) AS group_size",
+        f"sum(amount) OVER ({all_bands}) AS group_sum",
     )
 
-    in_band = (
-        Window.partitionBy(*keys, "band")
-        .orderBy(value, WEIGHT)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    ranked = entries.unionByName(openers, allowMissingColumns=True).select(
+    band = ", ".join([*keys, "band"])
+    so_far = f"PARTITION BY {band} ORDER BY {value}, {WEIGHT} ROWS UNBOUNDED PRECEDING"
+    ranked = entries.unionByName(openers, allowMissingColumns=True).selectExpr(
         *keys,
         value,
         WEIGHT,
-        F.sum("ranks").over(in_band).alias("last_rank"),
-        F.max("group_size").over(in_band).alias("group_size"),
-        F.max("group_sum").over(in_band).alias("group_sum"),
+        f"sum(ranks) OVER ({so_far}) AS last_rank",
+        f"first(group_size) OVER ({so_far}) AS group_size",
+        f"first(group_sum) OVER ({so_far}) AS group_sum",
     )
-    return ranked.where(F.col(WEIGHT).isNotNull())
+    return ranked.where(f"{WEIGHT} IS NOT NULL")
 
 
 def quantile(value: str, fraction: float) -> Column:
     """Aggregate a group of `rank_values` rows to its quantile, interpolated at (n-1)*fraction."""
-    place = (F.col("group_size") - 1) * fraction
-    below = F.min(F.when(F.col("last_rank") > place, F.col(value)))
-    above = F.min(F.when(F.col("last_rank") >= place + 1, F.col(value)))
-    between = below + (above - below) * F.max(place % 1)
-    return F.when(below == above, below).otherwise(between)
+    place = f"((group_size - 1) * double({fraction}))"
+    below = f"min(if(last_rank > {place}, {value}, NULL))"
+    above = f"min(if(last_rank >= {place} + 1, {value}, NULL))"
+    between = f"{below} + ({above} - {below}) * max({place} % 1)"
+    return F.expr(f"if({below} = {above}, {below}, {between})")
 
 
 def describe(
@@ -87,23 +87,18 @@ def describe(
         The keys, `row_count`, and of the non-null values `value_count`, `mean`, `std` (sample
         standard deviation), `min`, `max` and the chosen quartiles.
     """
-    mean = F.try_divide("group_sum", "group_size")
-    size = F.max("group_size")
-    deviation = F.col(value) - mean
-    squares = F.sum(deviation * deviation * F.col(WEIGHT))
-    return (
-        rank_values(counts, keys, value)
-        .groupBy(*keys)
-        .agg(
-            F.sum(WEIGHT).alias("row_count"),
-            size.alias("value_count"),
-            F.max(mean).alias("mean"),
-            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-            *[quantile(value, QUARTILES[name]).alias(name) for name in quartiles],
-        )
-    )
+    mean = "try_divide(group_sum, group_size)"
+    squares = f"sum(pow({value} - {mean}, 2) * {WEIGHT})"
+    moments = [
+        f"sum({WEIGHT}) AS row_count",
+        "max(group_size) AS value_count",
+        f"max({mean}) AS mean",
+        f"sqrt(try_divide({squares}, max(group_size) - 1)) AS std",
+        f"min({value}) AS min",
+        f"max({value}) AS max",
+    ]
+    quantiles = [quantile(value, QUARTILES[name]).alias(name) for name in quartiles]
+    return rank_values(counts, keys, value).groupBy(*keys).agg(*map(F.expr, moments), *quantiles)
 
 
 def weighted_count(condition: Column) -> Column:

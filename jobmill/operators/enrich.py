@@ -49,14 +49,14 @@ def with_level(jobs: DataFrame) -> DataFrame:
 def map_industries(named: DataFrame, industry_map: DataFrame, into: str = INDUSTRY) -> DataFrame:
     """Add the industry of each row's exact `category_name`, with a default for unmapped names."""
     mapping = industry_map.select("category_name", F.col(INDUSTRY).alias(into))
-    mapped = splittable_join(named, mapping, ["category_name"], "left")
-    return mapped.fillna({into: UNMAPPED_INDUSTRY})
+    return named.join(mapping, "category_name", "left").fillna({into: UNMAPPED_INDUSTRY})
 
 
 def links_with_industry(star: Star, industry_map: DataFrame) -> DataFrame:
     """Each link with its industry, once per name of its category; null for an unknown category."""
-    industries = map_industries(star.categories, industry_map).select("category_id", INDUSTRY)
-    return star.links.join(industries, "category_id", "left")
+    named = star.links.join(star.categories, "category_id", "left")
+    industry = F.when(F.col("category_name").isNotNull(), F.col(INDUSTRY))
+    return map_industries(named, industry_map).select(*star.links.columns, industry.alias(INDUSTRY))
 
 
 def primary_industries(star: Star, industry_map: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ def busiest_industries(counts: DataFrame, count: int = 8) -> DataFrame:
     return _largest(sizes, count)
 
 
+def in_busiest_industries(jobs: DataFrame, counts: DataFrame, count: int = 8) -> DataFrame:
+    """The jobs that belong to the `busiest_industries` of their tally."""
+    # At most `count` rows.
+    return jobs.join(F.broadcast(busiest_industries(counts, count)), INDUSTRY, "left_semi")
+
+
 def industry_experience_pivot(counts: DataFrame, count: int = 8) -> DataFrame:
     """The `busiest_industries` with one column of mean salary per level, null where it has none."""
     means = [

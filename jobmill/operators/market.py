@@ -11,6 +11,7 @@ from jobmill.functions.labels import count_label, share_label, with_detail
 from jobmill.operators.enrich import coerce_measures, map_industries
 from jobmill.operators.frames import share_of_total
 from jobmill.operators.normalize import Star
+from jobmill.operators.skew import broadcast_if_small
 from jobmill.schema import JOB_ID, STATUS, YEARS
 
 # The statuses that get columns of their own, by the prefix of those columns.
@@ -19,7 +20,9 @@ STATUSES = {"open": "Open", "closed": "Closed", "reopen": "Re-open"}
 
 def with_sectors(star: Star, industry_map: DataFrame) -> Star:
     """Give categories that were stored without a `sector` column their industry as sector."""
-    return Star(star.jobs, star.links, map_industries(star.categories, industry_map, "sector"))
+    categories = map_industries(star.categories, industry_map, "sector")
+    categories = categories.select(*star.categories.columns, "sector")
+    return Star(star.jobs, star.links, broadcast_if_small(categories))
 
 
 def links_with_sector(star: Star) -> DataFrame:

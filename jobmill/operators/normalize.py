@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.categories import PARSE_OUTCOMES, parse_categories, parse_outcome
+from jobmill.operators.distribution import WEIGHT, tally, weighted_count
 from jobmill.operators.frames import require_columns, share_of_total
 from jobmill.operators.skew import number_rows, splittable_join
 from jobmill.schema import CATEGORIES, JOB_ID
@@ -38,31 +39,34 @@ def category_items(postings: DataFrame) -> DataFrame:
     return listed.select("job_id", "list_position", "item.*")
 
 
-def distinct_links(items: DataFrame) -> DataFrame:
-    """One link per job id and category id among `category_items`, at its earliest place."""
-    return items.groupBy("job_id", "category_id").agg(F.min("list_position").alias("list_position"))
+def distinct_links(postings: DataFrame) -> DataFrame:
+    """One link per job id and category id, at its earliest place in any list of that id."""
+    links = category_items(postings).groupBy("job_id", "category_id")
+    return links.agg(F.min("list_position").alias("list_position"))
 
 
-def distinct_categories(items: DataFrame) -> DataFrame:
-    """The different id and name pairs among `category_items`. An id may have several names."""
-    return items.select("category_id", "category_name").distinct()
+def category_mentions(postings: DataFrame) -> DataFrame:
+    """How often each pair of id and name is listed. Cells repeat, so each is parsed only once."""
+    cells = tally(postings, CATEGORIES)
+    items = cells.select(WEIGHT, F.inline(parse_categories(F.col(CATEGORIES))))
+    return items.groupBy("category_id", "category_name").agg(F.sum(WEIGHT).alias("mentions"))
 
 
-def normalize(postings: DataFrame, items: DataFrame | None = None) -> Star:
-    """Split postings into the three tables.
+def distinct_categories(postings: DataFrame) -> DataFrame:
+    """The different pairs of id and name. One id may have several names."""
+    return category_mentions(postings).drop("mentions")
 
-    Args:
-        items: Their `category_items`, if the caller has cached them to parse the JSON only once.
-    """
-    items = category_items(postings) if items is None else items
-    return Star(postings.drop(CATEGORIES), distinct_links(items), distinct_categories(items))
+
+def normalize(postings: DataFrame) -> Star:
+    """Split postings into the three tables."""
+    links = distinct_links(postings)
+    return Star(postings.drop(CATEGORIES), links, distinct_categories(postings))
 
 
 def category_usage(postings: DataFrame) -> DataFrame:
-    """The categories in order, with how often each is listed and how many names its id has."""
+    """`category_mentions` in order, with the number of names that each id has."""
     pair = [F.col("category_id"), F.col("category_name")]
-    mentions = category_items(postings).groupBy(*pair).agg(F.count("*").alias("mentions"))
-    numbered = number_rows(mentions, pair, "category_order")
+    numbered = number_rows(category_mentions(postings), pair, "category_order")
     names = numbered.groupBy("category_id").agg(F.count("*").alias("names_for_id"))
     usage = splittable_join(numbered, names, ["category_id"])
     return usage.select(*pair, "mentions", "names_for_id", "category_order")
@@ -71,10 +75,9 @@ def category_usage(postings: DataFrame) -> DataFrame:
 def parse_outcomes(postings: DataFrame) -> DataFrame:
     """How many category cells parse completely, and why the others are emptied or shortened."""
     outcome = F.col("outcome")
-    counts = postings.groupBy(parse_outcome(F.col(CATEGORIES)).alias("outcome")).count()
-    totals = [F.sum(F.when(outcome == name, F.col("count"))).alias(name) for name in PARSE_OUTCOMES]
+    cells = tally(postings, CATEGORIES).withColumn("outcome", parse_outcome(F.col(CATEGORIES)))
     return (
-        counts.agg(*totals)
+        cells.agg(*[weighted_count(outcome == name).alias(name) for name in PARSE_OUTCOMES])
         .fillna(0)
         .unpivot([], None, "outcome", "postings")
         .withColumn("share", share_of_total("postings"))

@@ -71,9 +71,8 @@ def _remaining(ranked: DataFrame, trimmed: dict[str, _Trimmed]) -> DataFrame:
     """The untrimmed rows, ranked as if the others had never been there."""
     low = _per_level([state.low for state in trimmed.values()])
     gone = _per_level([state.low + state.high for state in trimmed.values()])
-    rank = F.col("last_rank")
-    shifted = ranked.withColumns({"last_rank": rank - low, "group_size": F.col("start_rows") - gone})
-    return shifted.where(rank.between(1, F.col("group_size")))
+    rank, size = F.col("last_rank") - low, F.col("start_rows") - gone
+    return ranked.where(rank.between(1, size)).withColumns({"last_rank": rank, "group_size": size})
 
 
 def _per_level(values: list[int]) -> Column:

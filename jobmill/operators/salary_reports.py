@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.experience import LEVELS, level_order
+from jobmill.functions.labels import count_label, money_label
 from jobmill.functions.numbers import to_cents
 from jobmill.functions.text import clean_text, survives_cleaning
 from jobmill.operators.distribution import (
@@ -41,6 +42,13 @@ def salary_overview(staged: DataFrame) -> DataFrame:
     )
 
 
+def label_overview(overview: DataFrame) -> DataFrame:
+    """The `salary_overview` for display: averages to the cent, and extremes to the dollar."""
+    decimals = {"mean_salary": 2, "median_salary": 2, "min_salary": 0, "max_salary": 0}
+    labels = {name: money_label(F.col(name), places) for name, places in decimals.items()}
+    return overview.withColumns({"postings": count_label(F.col("postings")), **labels})
+
+
 def salary_by_experience(staged: DataFrame) -> DataFrame:
     """Count, mean, median and spread of salary for every stage and level, even empty ones."""
     every_level = label_grid(staged.sparkSession, stage=STAGES, **{LEVEL: LEVELS, WEIGHT: [0]})

@@ -1,4 +1,4 @@
-"""Joining and numbering rows when one key may hold a large part of the table."""
+"""Joining and numbering rows without trusting that a side is small or that keys are even."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from jobmill.session import checkpoint
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow lookup and broadcast it if it is small; a larger one is joined by shuffle.
+
+    Spark judges stored tables by their files, but grossly overestimates the result of a join.
+    """
+    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+
 
 def splittable_join(
     rows: DataFrame,

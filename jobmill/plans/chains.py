@@ -70,7 +70,8 @@ def run_salary_chain(
 
     def extract(folder: str) -> None:
         industry_map = read_industry_map(spark, industry_map_path)
-        salary.write_extract(salary.write_kept_jobs(star, industry_map, folder, salary_rules), folder)
+        kept = salary.write_kept_jobs(star, industry_map, folder, salary_rules)
+        salary.write_extract(kept, folder)
 
     analysis = stages.run("analysis", extract, inputs=(industry_map_path,), settings=salary_rules)
 

@@ -14,7 +14,7 @@ from jobmill.rules import CLEANING_RULES, CleaningRules
 from jobmill.schema import CATEGORIES, POSTING_SCHEMA
 from jobmill.session import run_together
 from jobmill.sources.csv_files import write_csv
-from jobmill.sources.tables import read_denylist, table_path, write_table
+from jobmill.sources.tables import read_denylist, spread, table_path, write_table
 
 CLEANED_TABLE = "cleaned"
 
@@ -53,7 +53,7 @@ def write_tiers(
     tiers: Sequence[str] = cleaning.TIERS,
 ) -> DataFrame:
     """Write tier A with its tier flags as `cleaned.parquet`, and from it each tier as CSV."""
-    cleaned = cleaning.clean_postings(postings, denylist, rules)
+    cleaned = cleaning.clean_postings(spread(postings), denylist, rules)
     cleaned = write_table(cleaned, table_path(output, CLEANED_TABLE))
     exports = [
         partial(write_csv, cleaning.select_tier(cleaned, tier), tier_path(output, tier))
@@ -76,7 +76,8 @@ def blank_report(postings: DataFrame) -> DataFrame:
 
 def repeated_postings(postings: DataFrame, rules: CleaningRules = CLEANING_RULES) -> DataFrame:
     """The repeated ids among postings with categories, compared on the columns that are kept."""
-    return audits.duplicate_ids(cleaning.drop_blank_categories(postings).drop(*rules.unused_columns))
+    categorized = cleaning.drop_blank_categories(postings)
+    return audits.duplicate_ids(categorized.drop(*rules.unused_columns))
 
 
 def quality_reports(

@@ -1,4 +1,4 @@
-"""Loading CSV exports into a typed table."""
+"""Loading CSV exports into a typed table, and exporting a table as CSV."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,9 @@ from jobmill.operators.frames import require_columns
 from jobmill.plans.result import JobResult
 from jobmill.schema import EXPORT_COLUMNS
 from jobmill.session import cached
-from jobmill.sources.csv_files import FILE_NAME, overlong_records, read_fields, typed_postings
+from jobmill.sources import csv_files
 from jobmill.sources.storage import first_data_file, require_path
-from jobmill.sources.tables import read_table, write_tables
+from jobmill.sources.tables import read_table, spread, write_tables
 
 
 def run_ingest(
@@ -26,13 +26,23 @@ def run_ingest(
     `postings.parquet` gets the typed records, and `quarantine.parquet` those with too many fields.
     The job stops before it writes anything if the input is missing or a header is wrong.
     """
-    with cached(read_fields(spark, source, required, multiline=multiline)) as fields:
-        tables = {"postings": typed_postings(fields), "quarantine": overlong_records(fields)}
+    with cached(csv_files.read_fields(spark, source, required, multiline=multiline)) as fields:
+        tables = {
+            "postings": csv_files.typed_postings(fields),
+            "quarantine": csv_files.overlong_records(fields),
+        }
         written = write_tables(spark, tables, output)
-    quarantined = written["quarantine"].groupBy(FILE_NAME).count()
+    quarantined = written["quarantine"].groupBy(csv_files.FILE_NAME).count()
     return JobResult(written["postings"], {"quarantined_records": quarantined})
 
 
+def run_export(spark: SparkSession, source: str, output: str) -> JobResult:
+    """Replace `output/postings_csv` by the table at `source`, and return what its files hold."""
+    postings, folder = read_table(spark, source), f"{output}/postings_csv"
+    csv_files.write_csv(spread(postings), folder)
+    return JobResult(csv_files.read_written_csv(spark, folder, postings.schema))
+
+
 def open_postings(
     spark: SparkSession, source: str, output: str, required: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import COMPANY_NAME, INDUSTRY, JOB_ID, LEVEL, SALARY, TITLE, YEARS
 from jobmill.session import run_together
 from jobmill.sources.star import read_star
-from jobmill.sources.tables import read_industry_map, table_path, write_table
+from jobmill.sources.tables import read_industry_map, spread, table_path, write_table
 
 SALARY_MODEL_FOLDER = "salary_model"
 
@@ -78,7 +78,7 @@ def run_category_suggestions(
     postings: DataFrame, output: str, holdout_from: date = HOLDOUT_FROM
 ) -> JobResult:
     """Suggest a category for postings without one, and for held-out ones to measure accuracy."""
-    labelled = postings.select(
+    labelled = spread(postings).select(
         JOB_ID,
         TITLE,
         COMPANY_NAME,
@@ -100,7 +100,8 @@ def run_title_standardization(
     postings: DataFrame, output: str, rules: SalaryRules = SALARY_RULES
 ) -> JobResult:
     """Write the postings with their occupations filled in, and the pay of each occupation."""
-    assigned = write_table(occupations.assign_occupations(postings), table_path(output, "postings"))
+    assigned = occupations.assign_occupations(spread(postings))
+    assigned = write_table(assigned, table_path(output, "postings"))
     reports = {"occupation_salaries": occupations.occupation_salaries(assigned, rules)}
     return JobResult(assigned, write_reports(postings.sparkSession, reports, output))
 

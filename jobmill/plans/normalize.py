@@ -1,9 +1,11 @@
 """The normalizing job: build the job database from raw or cleaned postings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.operators.normalize import Star, category_items, normalize
+from jobmill.operators.normalize import Star, distinct_links, normalize
 from jobmill.operators.profiling import validation_profile
 from jobmill.operators.skew import splittable_join
 from jobmill.plans.ingest import open_postings
@@ -11,6 +13,7 @@ from jobmill.plans.result import JobResult, write_reports
 from jobmill.schema import CATEGORIES, JOB_ID
 from jobmill.session import cached
 from jobmill.sources.star import write_star
+from jobmill.sources.tables import spread
 
 
 def run_normalize(spark: SparkSession, source: str, output: str) -> JobResult:
@@ -25,9 +28,9 @@ def run_normalize(spark: SparkSession, source: str, output: str) -> JobResult:
 
 
 def build_star(postings: DataFrame, output: str) -> Star:
-    """Write the three tables, parsing each category cell only once."""
-    with cached(category_items(postings)) as items:
-        return write_star(normalize(postings, items), output)
+    """Write the three tables. The links are stored in two orders, but computed only once."""
+    with cached(distinct_links(spread(postings))) as links:
+        return write_star(replace(normalize(postings), links=links), output)
 
 
 def _resolved_links(star: Star) -> DataFrame:

@@ -49,7 +49,11 @@ def run_salary_analysis(
         logger.warning("the jobs have no %s, so nothing is filtered or reported on", SALARY)
 
     def report_stages() -> dict[str, DataFrame]:
-        return {} if staged is None else write_reports(spark, stage_reports(staged, rules), output)
+        if staged is None:
+            return {}
+        written = write_reports(spark, stage_reports(staged, rules), output)
+        overview = salary_reports.label_overview(written["salary_overview"])
+        return written | {"salary_overview": overview}
 
     def extract_and_report() -> JobResult:
         kept = write_kept_jobs(star, industry_map, output, rules, fences)

@@ -1,56 +1,75 @@
 """Bringing the stored tables up to date from batches of the change feed.
 
 The given tables are only ever read. The first batch starts from them, and each later one from the
-latest version in `output`.
+latest version in `output`. Jobs and links can be updated together or in folders of their own.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from jobmill.operators import changes
 from jobmill.operators.frames import stack
-from jobmill.operators.normalize import category_items
+from jobmill.operators.normalize import Star
 from jobmill.operators.profiling import table_shapes
 from jobmill.plans.result import JobResult
 from jobmill.schema import CATEGORIES, JOB_ID
 from jobmill.session import cached
 from jobmill.sources.versioned import VersionedTables
 
+Tables = dict[str, DataFrame]
+
+
+def run_database_update(star: Star, feed: DataFrame, output: str) -> JobResult:
+    """Merge one batch into all three tables at once. `read_star` opens the result."""
+    store = VersionedTables(feed.sparkSession, output)
+    with _merged_links(store, star.links, star.categories, feed) as link_tables:
+        return _commit(store, _merged_jobs(store, star.jobs, feed) | link_tables, "jobs")
+
 
 def run_job_upsert(jobs: DataFrame, feed: DataFrame, output: str) -> JobResult:
     """Merge one batch into the `jobs` table, and add versions without an id to `quarantine`."""
-    store = VersionedTables(jobs.sparkSession, output)
-    unusable = changes.without_id(feed)
-    if store.versions:
-        jobs = store.latest("jobs")
-        unusable = unusable.join(store.accumulated("quarantine"), "change_id", "left_anti")
-    store.commit({"jobs": changes.upsert_jobs(jobs, feed), "quarantine": unusable})
-    tables = {"jobs": store.latest("jobs"), "quarantine": store.accumulated("quarantine")}
-    return JobResult(tables["jobs"], {"table_sizes": table_shapes(tables)})
+    store = VersionedTables(feed.sparkSession, output)
+    return _commit(store, _merged_jobs(store, jobs, feed), "jobs")
 
 
 def run_link_merge(
     links: DataFrame, categories: DataFrame, feed: DataFrame, output: str
 ) -> JobResult:
-    """Merge one batch into the `job_categories` and `categories` tables.
+    """Merge one batch into the `job_categories` and `categories` tables."""
+    store = VersionedTables(feed.sparkSession, output)
+    with _merged_links(store, links, categories, feed) as tables:
+        return _commit(store, tables, "job_categories")
 
-    A third table, `applied`, remembers the version behind each id's links. The links themselves
-    cannot, because a version may leave its id with none.
-    """
-    store = VersionedTables(links.sparkSession, output)
+
+def _merged_jobs(store: VersionedTables, jobs: DataFrame, feed: DataFrame) -> Tables:
+    unusable = changes.without_id(feed)
+    if store.versions:
+        jobs = store.latest("jobs")
+        unusable = unusable.join(store.accumulated("quarantine"), "change_id", "left_anti")
+    return {"jobs": changes.upsert_jobs(jobs, feed), "quarantine": unusable}
+
+
+@contextmanager
+def _merged_links(
+    store: VersionedTables, links: DataFrame, categories: DataFrame, feed: DataFrame
+) -> Iterator[Tables]:
     feed = feed.select(JOB_ID, *changes.VERSION, CATEGORIES)
     if store.versions:
         links, categories = store.latest("job_categories"), store.latest("categories")
         winners = changes.newer_versions(feed, store.accumulated("applied"))
     else:
         winners = changes.latest_versions(feed)
+    with cached(winners):
+        yield {
+            "job_categories": changes.replace_links(links, winners),
+            "categories": stack([categories, changes.new_categories(categories, winners)]),
+            # The links cannot carry their version themselves, since a version may list none.
+            "applied": winners.drop(CATEGORIES),
+        }
+
 
-    with cached(winners), cached(category_items(winners)) as items:
-        store.commit(
-            {
-                "job_categories": changes.replace_links(links, winners, items),
-                "categories": stack([categories, changes.new_categories(categories, items)]),
-                "applied": winners.drop(CATEGORIES),
-            }
-        )
-    tables = {name: store.latest(name) for name in ("job_categories", "categories")}
-    return JobResult(tables["job_categories"], {"table_sizes": table_shapes(tables)})
+def _commit(store: VersionedTables, tables: Tables, main: str) -> JobResult:
+    written = store.commit(tables)
+    return JobResult(written[main], {"rows_written": table_shapes(written)})

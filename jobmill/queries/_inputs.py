@@ -17,6 +17,12 @@ def enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_jobs(read_star(spark, data_dir), load(spark, data_dir, "industry_map"))
 
 
+def kept_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched jobs after outlier removal. The fences do not need the industry join."""
+    fences = outliers.fit_fences(levelled_jobs(spark, data_dir))
+    return outliers.remove_outliers(enriched_jobs(spark, data_dir), fences=fences)
+
+
 def staged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored jobs per filtering stage, level and salary."""
     return outliers.staged_tally(levelled_jobs(spark, data_dir))

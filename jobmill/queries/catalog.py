@@ -7,11 +7,33 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmill.queries import dashboard, employers, feed, loading, modeling, quality, salaries
+from jobmill.queries import (
+    cleaning_steps,
+    dashboard,
+    database_steps,
+    employers,
+    feed,
+    loading,
+    modeling,
+    quality,
+    salaries,
+    salary_steps,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (loading, quality, salaries, dashboard, employers, feed, modeling)
+MODULES = (
+    loading,
+    quality,
+    salaries,
+    dashboard,
+    employers,
+    feed,
+    modeling,
+    cleaning_steps,
+    database_steps,
+    salary_steps,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -35,7 +35,8 @@ WITH RECURSIVE names AS MATERIALIZED (
        OR (least(length(a.stem), length(b.stem)) >= 10 AND levenshtein(a.stem, b.stem) = 1)
 ), reached(company, other) AS (
     SELECT company, company FROM names
-    UNION SELECT reached.company, linked.other FROM reached JOIN linked ON reached.other = linked.company
+    UNION
+    SELECT reached.company, linked.other FROM reached JOIN linked ON reached.other = linked.company
 )
 SELECT own.company, own.postings,
        first(peer.company ORDER BY peer.postings DESC, peer.company) AS canonical_company,
@@ -49,12 +50,14 @@ WITH adverts AS (
     SELECT {sql.COMPANY} AS company, upper({sql.cleaned("title")}) AS job_title,
            {sql.POSTED} AS posted, metadata_jobpostid
     FROM postings_raw
-    WHERE metadata_jobpostid IS NOT NULL AND company <> '' AND job_title <> '' AND posted IS NOT NULL
+    WHERE metadata_jobpostid IS NOT NULL AND posted IS NOT NULL
+      AND company <> '' AND job_title <> ''
 ), gaps AS (
     SELECT *, posted - lag(posted) OVER (PARTITION BY company, job_title ORDER BY posted) AS gap
     FROM adverts
 ), runs AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY company, job_title ORDER BY posted) AS run
+    SELECT *,
+           count(*) FILTER (gap > 30) OVER (PARTITION BY company, job_title ORDER BY posted) AS run
     FROM gaps
 )
 SELECT company, job_title, min(posted) AS first_posted, max(posted) AS last_posted,

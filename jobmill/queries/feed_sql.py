@@ -28,7 +28,8 @@ WITH counted AS (
               OR status_jobstatus IS DISTINCT FROM lag(status_jobstatus) OVER history AS starts
     FROM counted WINDOW history AS (PARTITION BY metadata_jobpostid ORDER BY changed_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY metadata_jobpostid ORDER BY changed_at) AS n
+    SELECT *,
+           count(*) FILTER (starts) OVER (PARTITION BY metadata_jobpostid ORDER BY changed_at) AS n
     FROM marked
 )
 SELECT metadata_jobpostid, n::INTEGER AS period_no, status_jobstatus, min(changed_at) AS valid_from,

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators import integrity, normalize, profiling
 from jobmill.plans.dashboard import LOAD_CHECK, run_sql
-from jobmill.plans.ingest import run_ingest
+from jobmill.plans.ingest import run_export, run_ingest
 from jobmill.plans.normalize import run_normalize
 from jobmill.schema import JOB_ID, SALARY, STATUS, TITLE
 from jobmill.session import work_folder
-from jobmill.sources import csv_files, csv_types
+from jobmill.sources import csv_types
 from jobmill.sources.csv_archive import archived_fields, unpack_archive
 from jobmill.sources.star import keyed_copies, read_star
-from jobmill.sources.tables import load, table_path, write_tables
+from jobmill.sources.tables import load, spread, table_path, write_tables
 
 
 def ingest_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,8 @@ def ingest_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw postings, exported as spreadsheet-friendly CSV and read back from those files."""
-    postings, output = load(spark, data_dir, "postings_raw"), work_folder(spark, "export")
-    csv_files.write_csv(postings, output)
-    return csv_files.read_written_csv(spark, output, postings.schema)
+    source = table_path(data_dir, "postings_raw")
+    return run_export(spark, source, work_folder(spark, "export")).table
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_posting_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw posting and listed category, in list order."""
-    return normalize.category_items(load(spark, data_dir, "postings_raw"))
+    return normalize.category_items(spread(load(spark, data_dir, "postings_raw")))
 
 
 def category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

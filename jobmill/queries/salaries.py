@@ -9,7 +9,13 @@ from jobmill.operators.enrich import with_level
 from jobmill.operators.repeated_trim import trim_until_stable
 from jobmill.plans.chains import run_salary_chain
 from jobmill.plans.salary import run_salary_analysis
-from jobmill.queries._inputs import enriched_jobs, industry_counts, levelled_jobs, staged_counts
+from jobmill.queries._inputs import (
+    enriched_jobs,
+    industry_counts,
+    kept_jobs,
+    levelled_jobs,
+    staged_counts,
+)
 from jobmill.schema import INDUSTRY, JOB_ID, LEVEL, SALARY, YEARS
 from jobmill.session import work_folder
 from jobmill.sources.tables import load, table_path
@@ -119,6 +125,4 @@ def industry_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_per_year_of_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each industry's starting salary and its rise per year of required experience."""
-    fences = outliers.fit_fences(levelled_jobs(spark, data_dir))
-    kept = outliers.remove_outliers(enriched_jobs(spark, data_dir), fences=fences)
-    return industry_reports.salary_lines(kept)
+    return industry_reports.salary_lines(kept_jobs(spark, data_dir))

@@ -206,7 +206,8 @@ arrays AS MATERIALIZED (
 RAW_ITEM_CTES = f"listed AS (FROM postings_raw), {ITEM_CTES}"
 
 # Both define `job`, `link` and `category`: as stored, or newly built from `listed`.
-STORED_STAR_CTES = "job AS (FROM jobs), link AS (FROM job_categories), category AS (FROM categories)"
+STORED_STAR_CTES = """
+job AS (FROM jobs), link AS (FROM job_categories), category AS (FROM categories)"""
 BUILT_STAR_CTES = f"""{ITEM_CTES},
 job AS (
     SELECT * EXCLUDE (categories) FROM listed
@@ -232,8 +233,10 @@ first_industry AS (
 ), plausible AS (
     SELECT * FROM enriched WHERE {PLAUSIBLE}
 ), fences AS (
-    SELECT experience_level, greatest(q1 - 1.5 * (q3 - q1), 1000) AS low, q3 + 1.5 * (q3 - q1) AS high
-    FROM (SELECT experience_level, quantile_cont(salary, 0.25) AS q1, quantile_cont(salary, 0.75) AS q3
+    SELECT experience_level, greatest(q1 - 1.5 * (q3 - q1), 1000) AS low,
+           q3 + 1.5 * (q3 - q1) AS high
+    FROM (SELECT experience_level, quantile_cont(salary, 0.25) AS q1,
+                 quantile_cont(salary, 0.75) AS q3
           FROM plausible GROUP BY ALL HAVING count(*) >= 10)
 ), kept AS (
     SELECT plausible.* FROM plausible LEFT JOIN fences USING (experience_level)

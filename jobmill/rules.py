@@ -1,6 +1,8 @@
 """The thresholds and word lists that decide which postings and salaries count."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
+from typing import TypeVar
 
 # Postings known to carry a wrong salary. They are dropped when no denylist table is given.
 DEFAULT_DENIED_IDS = ("MCF-2024-0351969", "MCF-2024-0492535")
@@ -65,3 +67,27 @@ class SalaryRules:
 
 CLEANING_RULES = CleaningRules()
 SALARY_RULES = SalaryRules()
+
+Rules = TypeVar("Rules", CleaningRules, SalaryRules)
+
+
+def load_rules(path: str) -> tuple[CleaningRules, SalaryRules]:
+    """Read the `[cleaning]` and `[salary]` tables of a TOML file. What it omits stays default."""
+    with open(path, "rb") as file:
+        sections = tomllib.load(file)
+    if unknown := sections.keys() - {"cleaning", "salary"}:
+        raise ValueError(f"unknown sections in {path}: {', '.join(sorted(unknown))}")
+    cleaning = _overridden(CLEANING_RULES, sections.get("cleaning", {}))
+    return cleaning, _overridden(SALARY_RULES, sections.get("salary", {}))
+
+
+def _overridden(defaults: Rules, overrides: dict[str, object]) -> Rules:
+    changes = {}
+    for name, value in overrides.items():
+        if name not in vars(defaults):
+            raise ValueError(f"unknown rule: {name}")
+        kind = type(getattr(defaults, name))
+        if not isinstance(value, {tuple: list, float: int | float}.get(kind, kind)):
+            raise ValueError(f"rule {name} cannot be {value!r}")
+        changes[name] = kind(value)
+    return replace(defaults, **changes)

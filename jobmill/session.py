@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # ICU's case tables take seconds to build in every JVM, and cleaned text is ASCII anyway.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

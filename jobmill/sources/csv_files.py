@@ -14,9 +14,9 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 from jobmill.functions.numbers import nan_to_null, parse_as
 from jobmill.operators.frames import MissingColumnsError, column, require_columns
 from jobmill.schema import EXPORT_COLUMNS, POSTING_SCHEMA
-from jobmill.sources.storage import require_path
+from jobmill.sources.storage import require_path, require_replaceable
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The words that spreadsheets and statistics tools write for a missing value.
 MISSING_WORDS = (
@@ -129,7 +129,8 @@ def write_csv(frame: DataFrame, path: str, *, byte_order_mark: bool = True) -> N
     }
     first, *rest = frame.columns
     table = frame.withColumns(numbers).toDF(BYTE_ORDER_MARK * byte_order_mark + first, *rest)
-    table.write.mode("overwrite").options(**_DIALECT, header=True, emptyValue="").csv(path)
+    writer = table.write.mode("overwrite").options(**_DIALECT, header=True, emptyValue="")
+    writer.csv(require_replaceable(frame.sparkSession, path))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -143,11 +144,13 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 def _tidy_fields(names: Sequence[str]) -> list[Column]:
     """The fields without missing-value words, and the record's text only if it is too long."""
-    missing = F.lit(["", *MISSING_WORDS])
+    missing = [F.lit(word) for word in ("", *MISSING_WORDS)]
     fields = {name: column(name) for name in names}
-    values = [F.when(~F.array_contains(missing, x), x).alias(name) for name, x in fields.items()]
-    # The parser also hands over short records, so count the separators outside quotes.
-    record = F.col(OVERLONG)
+    values = [F.when(~field.isin(missing), field).alias(name) for name, field in fields.items()]
+    # Spark refuses to scan for a misfit's text alone, as a count of the sound records would.
+    # Appending no characters of the first field keeps a real column in every such scan.
+    record = F.concat(OVERLONG, F.left(F.coalesce(fields[names[0]], F.lit("")), F.lit(0)))
+    # Short records are misfits too, so count the separators outside quotes.
     separators = F.length(F.regexp_replace(record, '"[^"]*+"|[^",]++', ""))
     return [*values, F.when(separators >= len(names), record).alias(OVERLONG)]
 

@@ -3,16 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmill.operators.changes import apply_moves
 from jobmill.operators.frames import require_columns
 from jobmill.operators.normalize import Star
 from jobmill.schema import JOB_ID
+from jobmill.sources.storage import require_replaceable
 from jobmill.sources.tables import load, write_tables
+from jobmill.sources.versioned import VersionedTables
 
 LINKS_BY_CATEGORY = "job_categories_by_category"
+MOVED_LINKS = "moved_links"
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """The three tables in a folder. Raises if one is absent or lacks its key columns."""
+    """The three tables in a folder, whether they were built at once, updated or streamed.
+
+    Raises if a table is absent or lacks its key columns.
+    """
+    store = VersionedTables(spark, folder)
+    if store.has(MOVED_LINKS):
+        links = apply_moves(store.accumulated("job_categories"), store.accumulated(MOVED_LINKS))
+        return Star(store.accumulated("jobs"), links, store.accumulated("categories"))
+    if store.versions:
+        return Star(*map(store.latest, ("jobs", "job_categories", "categories")))
 
     def table(name: str, *keys: str) -> DataFrame:
         return require_columns(load(spark, folder, name), keys, f"table {name}")
@@ -61,11 +74,17 @@ def publish_bucketed(frame: DataFrame, key: str, name: str, path: str, buckets:
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     # Gathering rows by bucket avoids one file per task and bucket; oversized buckets are split.
     gathered = frame.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    writer = gathered.write.mode("overwrite").format("parquet").option("path", path)
+    location = require_replaceable(frame.sparkSession, path)
+    writer = gathered.write.mode("overwrite").format("parquet").option("path", location)
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return frame.sparkSession.table(name)
 
 
+def dashboard_links(star: Star) -> DataFrame:
+    """The links under the dashboard's column names."""
+    return star.links.select("job_id", "category_id").toDF(JOB_ID, "cat_id")
+
+
 def register_views(star: Star) -> None:
     """Expose the tables to SQL under their own names and under the dashboard's.
 
@@ -74,8 +93,7 @@ def register_views(star: Star) -> None:
     categories view carries both sets of columns.
     """
     dashboard_names = {"cat_id": F.col("category_id"), "cat_name": F.col("category_name")}
-    dashboard_links = star.links.select("job_id", "category_id").toDF(JOB_ID, "cat_id")
     star.jobs.createOrReplaceTempView("jobs")
     star.categories.withColumns(dashboard_names).createOrReplaceTempView("categories")
     star.links.createOrReplaceTempView("job_categories")
-    dashboard_links.createOrReplaceTempView("jobcategories")
+    dashboard_links(star).createOrReplaceTempView("jobcategories")

@@ -18,12 +18,29 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return the path if it is free, empty or earlier Spark output; else raise `FileExistsError`.
+
+    Overwriting clears a folder first, which must never happen to a mistyped path.
+    """
+    occupied = is_file(spark, path) or exists(spark, f"{path}/*")
+    if occupied and not exists(spark, f"{path}/{{_SUCCESS,_temporary,part-*,*=*}}"):
+        raise FileExistsError(f"{path} is not the output of an earlier run; not replacing it")
+    return path
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file rather than a folder or a pattern."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of one file in bytes."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     return [status.getPath().getName() for status in _matches(spark, f"{folder}/*")]

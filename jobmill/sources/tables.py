@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,13 @@ from jobmill.operators.frames import literal_table, lower_case_names, require_co
 from jobmill.rules import DEFAULT_DENIED_IDS
 from jobmill.schema import JOB_ID
 from jobmill.session import run_together
-from jobmill.sources.storage import require_path
+from jobmill.sources.storage import file_size, require_path, require_replaceable
 from jobmill.taxonomy import DEFAULT_INDUSTRIES
 
+# Parquet's usual row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 * 1024**2
+_MIN_BYTES_PER_TASK = 256 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table `name`, be it one file or many."""
@@ -28,10 +33,28 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a table that is stored in too few pieces to keep the cores busy.
+
+    This pays off before costly work on each row, such as parsing. A table with enough files or
+    row groups is returned as it is, so large inputs are never shuffled.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return table
+    size = sum(file_size(spark, unquote(file)) for file in files)
+    pieces = len(files) + size // _ROW_GROUP_BYTES
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return table.repartition(tasks) if tasks > 2 * pieces else table
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a table, and return it as read from its files."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    writer = frame.write.mode("overwrite").partitionBy(*partition_by)
+    writer.parquet(require_replaceable(spark, path))
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.session import run_together
-from jobmill.sources.storage import child_names, write_marker
+from jobmill.sources.storage import child_names, exists, write_marker
 from jobmill.sources.tables import write_table
 
 
@@ -23,16 +23,23 @@ class VersionedTables:
         self.folder = folder
         self.versions = sorted(map(int, child_names(spark, f"{folder}/_commits")))
 
-    def commit(self, tables: Mapping[str, DataFrame], version: int | None = None) -> None:
-        """Write the tables as one version, by default the next one."""
+    def commit(
+        self, tables: Mapping[str, DataFrame], version: int | None = None
+    ) -> dict[str, DataFrame]:
+        """Write the tables as one version, by default the next, and return them as written."""
         if version is None:
             version = max(self.versions, default=-1) + 1
         if version in self.versions:
             raise ValueError(f"version {version} of {self.folder} is already committed")
         writes = [partial(write_table, tables[name], self._path(name, version)) for name in tables]
-        run_together(self.spark, *writes)
+        written = dict(zip(tables, run_together(self.spark, *writes), strict=True))
         write_marker(self.spark, f"{self.folder}/_commits/{version}", sorted(tables))
         self.versions = sorted([*self.versions, version])
+        return written
+
+    def has(self, table: str) -> bool:
+        """Whether the latest version includes the table."""
+        return bool(self.versions) and exists(self.spark, self._path(table, self.versions[-1]))
 
     def latest(self, table: str) -> DataFrame:
         """A table of which each version is a whole replacement."""
@@ -43,8 +50,8 @@ class VersionedTables:
         return self._read(table, self.versions)
 
     def _read(self, table: str, versions: list[int]) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
+        if not self.has(table):
+            raise FileNotFoundError(f"no table {table} has been committed to {self.folder}")
         return self.spark.read.parquet(*[self._path(table, version) for version in versions])
 
     def _path(self, table: str, version: int) -> str:

@@ -1,19 +1,19 @@
 """Adding CSV exports to the job database as they arrive in a folder."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.operators.changes import new_categories
-from jobmill.operators.normalize import Star, category_items, normalize
-from jobmill.operators.skew import splittable_join
-from jobmill.schema import CATEGORY_SCHEMA, EXPORT_COLUMNS, JOB_SCHEMA, LINK_SCHEMA
+from jobmill.operators.changes import new_categories, with_stored_position
+from jobmill.operators.normalize import normalize
+from jobmill.schema import EXPORT_COLUMNS, LINK_SCHEMA
 from jobmill.session import cached
 from jobmill.sources.csv_files import overlong_records, scan_fields, typed_postings
+from jobmill.sources.star import MOVED_LINKS, read_star
 from jobmill.sources.storage import require_path
 from jobmill.sources.versioned import VersionedTables
-from jobmill.streaming.runtime import RunningJob, file_reader, start
-
-_LINK_KEY = ["job_id", "category_id"]
+from jobmill.streaming.runtime import RunningJob, commit_batches, file_reader
 
 
 def start_normalizing(
@@ -24,59 +24,40 @@ def start_normalizing(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> RunningJob:
-    """Load each CSV file below `folder` exactly once. The job's main table is the links."""
+    """Load each CSV file below `folder` exactly once into a database that `read_star` can open.
+
+    The job's main table is the links.
+    """
     reader = file_reader(spark, files_per_batch).option("multiLine", True)
     fields = scan_fields(reader, require_path(spark, folder), EXPORT_COLUMNS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store = VersionedTables(spark, output)
-        if batch_id not in store.versions:
-            load_batch(store, batch, batch_id)
+    def read() -> DataFrame:
+        if not VersionedTables(spark, output).versions:
+            return spark.createDataFrame([], LINK_SCHEMA)
+        return read_star(spark, output).links
 
-    query = start(fields.writeStream.foreachBatch(write), output, interval)
-    return RunningJob(query, lambda: read_loaded(spark, output).links)
+    return RunningJob(commit_batches(fields, output, interval, load_batch), read)
 
 
 def load_batch(store: VersionedTables, fields: DataFrame, batch_id: int) -> None:
     """Commit a batch's jobs and quarantine, and those of its categories and links that are new.
 
     Stored files are never rewritten. If a repeated posting lists a stored link at an earlier
-    place, that place goes into the small `moved_links` table, which `read_loaded` applies.
+    place, that place goes into the small `moved_links` table, which `read_star` applies.
     """
     postings = typed_postings(fields)
-    with cached(fields), cached(category_items(postings)) as items:
-        star = normalize(postings, items)
-        tables = {
-            **star.tables(),
-            "moved_links": star.links.limit(0),
-            "quarantine": overlong_records(fields),
-        }
+    star = normalize(postings)
+    tables = star.tables() | {
+        MOVED_LINKS: star.links.limit(0),
+        "quarantine": overlong_records(fields),
+    }
+    with ExitStack() as caches:
+        caches.enter_context(cached(fields))
         if store.versions:
-            # Narrowing the stored links first lets a small batch be matched without shuffling them.
-            stored = store.accumulated("job_categories")
-            stored = splittable_join(stored, items, _LINK_KEY, "left_semi", nulls_match=True)
-            links = _with_stored_position(star.links, stored)
-            position, stored_position = F.col("list_position"), F.col("stored_position")
-            tables["job_categories"] = links.where(stored_position.isNull()).drop(stored_position)
-            tables["moved_links"] = links.where(position < stored_position).drop(stored_position)
-            tables["categories"] = new_categories(store.accumulated("categories"), items)
+            links = with_stored_position(star.links, store.accumulated("job_categories"))
+            caches.enter_context(cached(links))
+            position, stored = F.col("list_position"), F.col("stored_position")
+            tables["job_categories"] = links.where(stored.isNull()).drop(stored)
+            tables[MOVED_LINKS] = links.where(position < stored).drop(stored)
+            tables["categories"] = new_categories(store.accumulated("categories"), postings)
         store.commit(tables, batch_id)
-
-
-def read_loaded(spark: SparkSession, output: str) -> Star:
-    """The three tables as of the last committed batch."""
-    store = VersionedTables(spark, output)
-    if not store.versions:
-        schemas = (JOB_SCHEMA, LINK_SCHEMA, CATEGORY_SCHEMA)
-        return Star(*[spark.createDataFrame([], schema) for schema in schemas])
-    moves = store.accumulated("moved_links").groupBy(*_LINK_KEY)
-    earliest = moves.agg(F.min("list_position").alias("list_position"))
-    links = _with_stored_position(store.accumulated("job_categories"), earliest).select(
-        *_LINK_KEY, F.least("list_position", "stored_position").alias("list_position")
-    )
-    return Star(store.accumulated("jobs"), links, store.accumulated("categories"))
-
-
-def _with_stored_position(links: DataFrame, stored: DataFrame) -> DataFrame:
-    positions = stored.withColumnRenamed("list_position", "stored_position")
-    return splittable_join(links, positions, _LINK_KEY, "left", nulls_match=True)

@@ -101,6 +101,22 @@ def replace_days(
     return RunningJob(start(writer, output, interval), _reader(rows, path))
 
 
+def commit_batches(
+    rows: DataFrame,
+    output: str,
+    interval: str | None,
+    commit: Callable[[VersionedTables, DataFrame, int], None],
+) -> StreamingQuery:
+    """Let `commit` store each batch as the version of its number. A replayed batch is skipped."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store = VersionedTables(batch.sparkSession, output)
+        if batch_id not in store.versions:
+            commit(store, batch, batch_id)
+
+    return start(rows.writeStream.foreachBatch(write), output, interval)
+
+
 def frozen(
     spark: SparkSession, output: str, name: str, compute: Callable[[], DataFrame]
 ) -> DataFrame:

@@ -26,8 +26,7 @@ def start_cleaning(
     """
     judged = cleaning.assign_tiers(first_deliveries(feed), denylist, rules)
     destination = F.coalesce(F.concat(F.lit("tier_"), F.lower("tier")), F.lit("quarantine"))
-    rows = cleaning.tidy_text(judged).drop(*rules.unused_columns)
-    rows = rows.withColumn("destination", destination)
+    rows = judged.withColumn("destination", destination)
     return append_to_table(rows, output, "versions", interval, "destination")
 
 

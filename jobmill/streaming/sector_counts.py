@@ -1,5 +1,7 @@
 """Live counts of postings per sector and status, by the latest version of each posting."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from jobmill.operators.frames import stack
 from jobmill.schema import CATEGORIES, JOB_ID, STATUS
 from jobmill.session import cached
 from jobmill.sources.versioned import VersionedTables
-from jobmill.streaming.runtime import RunningJob, frozen, start
+from jobmill.streaming.runtime import RunningJob, commit_batches, frozen
 
 COUNT_SCHEMA = f"sector string, {STATUS} string, postings bigint"
 
@@ -26,17 +28,13 @@ def start_sector_status(
     spark = feed.sparkSession
     sectors = frozen(spark, output, "industry_map", lambda: industry_map)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store = VersionedTables(spark, output)
-        if batch_id not in store.versions:
-            apply_batch(store, batch, batch_id, sectors)
-
     def read() -> DataFrame:
         store = VersionedTables(spark, output)
         return store.latest("counts") if store.versions else spark.createDataFrame([], COUNT_SCHEMA)
 
-    writer = feed.select(JOB_ID, *VERSION, STATUS, CATEGORIES).writeStream.foreachBatch(write)
-    return RunningJob(start(writer, output, interval), read)
+    versions = feed.select(JOB_ID, *VERSION, STATUS, CATEGORIES)
+    commit = partial(apply_batch, industry_map=sectors)
+    return RunningJob(commit_batches(versions, output, interval, commit), read)
 
 
 def apply_batch(
