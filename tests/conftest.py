@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from jobmill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -38,3 +39,16 @@ def data_dir() -> str:
 def small_dir() -> str:
     """Tables of about 1,300 postings, for tests that run a job several times."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Tables full of nulls, repeats and boundary values."""
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without rows, and an export that has only its header."""
+    header_only = odd_tables()["posting_csv"][:1]
+    return write_folder(tmp_path_factory.mktemp("empty"), posting_csv=header_only)

@@ -16,7 +16,7 @@ CELLS = [
     cell((2, "Hotels"), (1, "Software")),
     cell((3, "Cafés & Kitchens"), (2, "Hotels"), (3, "Cafés & Kitchens")),
     cell((4, "Radio"), (9, "Unmapped")),
-    cell((4, "radio"), ("2", " Hotels \t"), (7.9, 404)),
+    cell((4, "radio"), ("2", " Hotels\u00a0\t"), (7.9, 404)),
     cell((1, "Software"), ("tbc", "Pending")),
     cell((True, "Software")),
     cell((None, "Software"), (2, None)),
@@ -31,13 +31,16 @@ CELLS = [
     "[]",
     "17",
     "",
-    "\t　\x1f",
+    "\t\u3000\x1f",
     None,
 ]
 
 VALUES = {
     "categories": CELLS[:5] * 6 + CELLS,
-    "employmenttypes": ["Permanent", "Full Time", "Contract"] * 5 + ["permanent", "", "Casual", None],
+    "employmenttypes": [
+        *["Permanent", "Full Time", "Contract"] * 5,
+        *["permanent", "", "Casual", None],
+    ],
     "metadata_expirydate": ["2024-02-15", "2024-05-01", "2022-12-31", "9999-12-31", "", None],
     "metadata_ispostedonbehalf": [True, False, None],
     "metadata_newpostingdate": [
@@ -71,10 +74,10 @@ VALUES = {
     "status_id": [0],
     "status_jobstatus": ["Open", "Closed", "Re-open"] * 3 + ["open", "Open ", None],
     "title": [
-        *["Data Engineer", "data  engineer!", "  R&D   Chef (C++) ", "HR Manager"] * 5,
+        *["Data Engineer", "data\u00a0 engineer!", "  R&D   Chef (C++) ", "HR Manager"] * 5,
         'Nurse "Night", Day\\Night\nshift\\',
         "Part-Time Cashier",
-        "part  timepart time",
+        "part\u2003 timepart time",
         "International Temp Intern, temp",
         "Packer $12.50/hr",
         "2 HR Executives",
@@ -159,10 +162,14 @@ def _feed(dice: random.Random, postings: list[dict]) -> list[dict]:
 def _archive(dice: random.Random, files: dict[str, list[dict]]) -> list[tuple]:
     records = []
     for number, (name, postings) in enumerate(files.items()):
-        header = "﻿" * (number == 0) + ",".join(column.title() for column in EXPORT_COLUMNS)
+        header = "\ufeff" * (number == 0) + ",".join(column.title() for column in EXPORT_COLUMNS)
         texts = [header, "", "," * 18, "," * 19]
         for row in postings:
-            spoiled = {c: dice.choice(odd) for c, odd in CSV_ODDITIES.items() if dice.random() < 0.1}
+            spoiled = {
+                column: dice.choice(values)
+                for column, values in CSV_ODDITIES.items()
+                if dice.random() < 0.1
+            }
             fields = [(row | spoiled)[column] for column in EXPORT_COLUMNS]
             texts.append(_record(dice.choice([fields] * 18 + [fields[:6], [*fields, "a,b"]])))
         records += [(name, record_no, text) for record_no, text in enumerate(texts)]

@@ -1,8 +1,11 @@
 """Building small tables, and comparing results regardless of row order."""
 
+import csv
+import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobmill.schema import FEED_SCHEMA, JOB_SCHEMA, LINK_SCHEMA, POSTING_SCHEMA
+from jobmill.schema import EXPORT_COLUMNS, FEED_SCHEMA, JOB_SCHEMA, LINK_SCHEMA, POSTING_SCHEMA
 
 NAN = float("nan")
 
@@ -74,6 +77,23 @@ def frame(spark: SparkSession, rows: Iterable, schema: StructType | str) -> Data
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def evaluate(
+    spark: SparkSession, function: Callable, values: Sequence, kind: str = "string"
+) -> list:
+    """What a column function gives for each of the values."""
+    table = frame(spark, enumerate(values), f"place int, value {kind}").repartition(2)
+    return [result for _, result in sorted(table.select("place", function(table.value)).collect())]
+
+
+def export_text(postings: Iterable[dict], *extra_records: str) -> str:
+    """The postings as the text of a CSV export."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, EXPORT_COLUMNS, lineterminator="\n")
+    writer.writeheader()
+    writer.writerows(postings)
+    return text.getvalue() + "".join(f"{record}\n" for record in extra_records)
+
+
 def write_rows(path: Path, rows: Iterable, table: str) -> str:
     """Write rows as one Parquet file with the schema of the named table."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -125,6 +145,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = spark.conf.getAll
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])
+
+
+def file_names(folder: Path) -> set[str]:
+    """The files below a folder. Spark names them anew on each write, so this shows rewrites."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if value is not None else "" for value in row if type(value) is not float]
     floats = [(math.isnan(x), float(f"{x:.9g}") if x == x else 0) for x in row if type(x) is float]

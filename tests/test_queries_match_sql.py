@@ -3,23 +3,12 @@
 import pytest
 
 from jobmill.queries.catalog import all_queries, statement_of
-from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_folder
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
-UNSTATED = [name for name in QUERIES if name not in STATED]
-
-
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    header_only = odd_tables()["posting_csv"][:1]
-    return write_folder(tmp_path_factory.mktemp("empty"), posting_csv=header_only)
+# Sampled types follow the data by design, so that query has a test of its own below.
+UNSTATED = [name for name in QUERIES if name not in (*STATED, "csv_scan_sampled_types")]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -35,3 +24,12 @@ def test_other_queries_keep_their_schema_on_odd_and_empty_tables(spark, odd_dir,
     assert odd.dtypes == empty.dtypes
     assert odd.collect()
     assert len(empty.collect()) <= len(odd.collect())
+
+
+def test_sampled_types_load_every_record_of_odd_and_empty_tables(spark, odd_dir, empty_dir):
+    load = QUERIES["csv_scan_sampled_types"]
+    odd, empty = load(spark, odd_dir), load(spark, empty_dir)
+    assert odd.columns == empty.columns
+    assert dict(odd.dtypes)["metadata_repostcount"] == "float"
+    assert len(odd.collect()) == QUERIES["ingest_postings_csv"](spark, odd_dir).count()
+    assert empty.collect() == []
