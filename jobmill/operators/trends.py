@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.dates import iso_date, iso_month, month_number
-from jobmill.functions.text import clean_company, survives_cleaning
-from jobmill.operators.distribution import describe
+from jobmill.functions.text import clean_text, survives_cleaning
+from jobmill.operators.distribution import describe, tally, weighted_count
 from jobmill.operators.employers import with_company
 from jobmill.operators.frames import share_of_total
 from jobmill.operators.outliers import keep_plausible, salary_tally
-from jobmill.operators.skew import splittable_join
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import EXPIRY_DATE, INDUSTRY, JOB_ID, LEVEL, POSTING_DATE, SALARY, TITLE
 
@@ -92,37 +91,27 @@ def daily_live_postings(postings: DataFrame) -> DataFrame:
 def readvertised_runs(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """Chains of postings by one company under one title that use at least two ids.
 
-    Runs are found among a vacancy's distinct days, so the window stays small however many
-    postings the vacancy has. The ids are counted afterwards.
+    No window sees a vacancy's postings. They are first counted by day and by the day on which
+    their id was last seen, which is enough to tell whether an id is new to its run.
     """
-    vacancy, day = ["company", "job_title"], F.col("day")
-    adverts = (
+    vacancy, day, seen_before = ["company", "job_title"], F.col("day"), F.col("seen_before")
+    sightings = (
         with_company(postings)
         .where(F.col(JOB_ID).isNotNull() & survives_cleaning(F.col(TITLE)))
-        .select(
-            "company",
-            clean_company(F.col(TITLE)).alias("job_title"),
-            iso_date(F.col(POSTING_DATE)).alias("day"),
-            JOB_ID,
-        )
-        .where(day.isNotNull())
-        .distinct()
+        .groupBy("company", F.upper(clean_text(F.col(TITLE))).alias("job_title"), JOB_ID)
+        .agg(F.sort_array(F.collect_set(iso_date(F.col(POSTING_DATE)))).alias("days"))
+        .select(*vacancy, "days", F.posexplode("days").alias("place", "day"))
+        .withColumn("seen_before", F.get("days", F.col("place") - 1))
     )
 
-    in_order = Window.partitionBy(*vacancy).orderBy("day")
+    in_order = Window.partitionBy(*vacancy).orderBy(day)
     continues = F.datediff(day, F.lag(day).over(in_order)) <= max_gap_days
-    run_days = (
-        adverts.groupBy(*vacancy, "day")
-        .count()
+    is_new_to_run = seen_before.isNull() | (seen_before < F.col("first_posted"))
+    return (
+        tally(sightings, *vacancy, day, seen_before)
         .withColumn("run_start", F.when(continues, None).otherwise(day))
         .withColumn("first_posted", F.max("run_start").over(in_order))
-        .withColumn("adverts", F.sum("count").over(Window.partitionBy(*vacancy, "first_posted")))
-        .where(F.col("adverts") > 1)
-        .select(*vacancy, "day", "first_posted")
-    )
-    return (
-        splittable_join(adverts, run_days, [*vacancy, "day"], nulls_match=True)
         .groupBy(*vacancy, "first_posted")
-        .agg(F.max(day).alias("last_posted"), F.count_distinct(JOB_ID).alias("postings"))
+        .agg(F.max(day).alias("last_posted"), weighted_count(is_new_to_run).alias("postings"))
         .where(F.col("postings") > 1)
     )

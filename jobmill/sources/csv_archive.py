@@ -7,19 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.sources.csv_files import FILE_NAME, split_fields, well_formed
+from jobmill.sources.storage import require_replaceable
 
-RECORDS_PER_PART = 200_000
+# Records per unpacked part: from a few megabytes up to about one input split.
+MIN_PART_SIZE = 10_000
+MAX_PART_SIZE = 400_000
 
 
-def unpack_archive(archive: DataFrame, folder: str, part_size: int = RECORDS_PER_PART) -> str:
+def unpack_archive(archive: DataFrame, folder: str, part_size: int | None = None) -> str:
     """Write the archived files out as CSV under `folder/file_name=.../part=.../`.
 
     A CSV file with quoted line breaks can only be written and read by a single task, so a large
     file becomes several consecutive parts that each repeat the header.
 
+    Args:
+        part_size: Records per part. By default, few enough to give every core some parts.
+
     Returns:
         The folder, ready for `read_fields`.
     """
+    spark = archive.sparkSession
+    if part_size is None:
+        share = archive.count() // (2 * spark.sparkContext.defaultParallelism)
+        part_size = min(max(share, MIN_PART_SIZE), MAX_PART_SIZE)
     number = F.col("record_no")
     records = archive.select(FILE_NAME, "record_no", "record_text")
     placed = records.withColumn("part", F.floor(number / part_size))
@@ -32,7 +42,7 @@ def unpack_archive(archive: DataFrame, folder: str, part_size: int = RECORDS_PER
         .drop("record_no")
         .write.mode("overwrite")
         .partitionBy(FILE_NAME, "part")
-        .text(folder)
+        .text(require_replaceable(spark, folder))
     )
     return folder
 
