@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions import categories
 from jobmill.operators import market, normalize, profiling
-from jobmill.schema import CATEGORIES, JOB_ID, STATUS
+from jobmill.schema import CATEGORIES, EXPORT_COLUMNS, JOB_ID, STATUS
 from jobmill.session import work_folder
 from jobmill.sources import csv_files, csv_types
 from jobmill.sources.csv_archive import unpack_archive
@@ -17,7 +17,14 @@ from jobmill.sources.tables import load, spread
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the export files as text, before typing, with their file."""
-    return csv_files.well_formed(csv_files.read_fields(spark, _exports(spark, data_dir)))
+    fields = csv_files.well_formed(csv_files.read_fields(spark, _exports(spark, data_dir)))
+    return fields.select(*EXPORT_COLUMNS, csv_files.export_name())
+
+
+def csv_scan_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed postings of the export files, read the way that very large files are read."""
+    fields = csv_files.read_fields(spark, _exports(spark, data_dir), max_whole_file=0)
+    return csv_files.typed_postings(fields)
 
 
 def csv_scan_sampled_types(spark: SparkSession, data_dir: str) -> DataFrame:

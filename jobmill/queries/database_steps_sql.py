@@ -5,6 +5,7 @@ from jobmill.queries import shared_sql as sql
 _SECTORS = f"WITH {sql.STORED_STAR_CTES}, {sql.SECTOR_CTES}"
 
 CSV_SCAN = f"WITH {sql.CSV_CTES} SELECT * EXCLUDE (file_name, record_no), file_name FROM csv_fields"
+CSV_SCAN_IN_SPLITS = f"WITH {sql.CSV_CTES} FROM ingested"
 
 PARSE_CATEGORIES = f"""
 WITH {sql.RAW_ITEM_CTES}

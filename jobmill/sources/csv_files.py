@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 from jobmill.functions.numbers import nan_to_null, parse_as
 from jobmill.operators.frames import MissingColumnsError, column, require_columns
 from jobmill.schema import EXPORT_COLUMNS, POSTING_SCHEMA
+from jobmill.sources.csv_records import FILE_PATH, read_records
 from jobmill.sources.storage import require_path, require_replaceable
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -39,10 +40,12 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-# Columns that the readers put beside a record's fields.
 FILE_NAME = "file_name"
 OVERLONG = "overlong_record"
 
+# Larger files are worth a second pass and a shuffle, to share them among many tasks.
+MAX_WHOLE_FILE_BYTES = 1024**3
+
 # Quotes are escaped by doubling, so a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # With column pruning the parser would not notice a wrong number of fields.
@@ -56,32 +59,47 @@ def read_fields(
     required: Sequence[str] = EXPORT_COLUMNS,
     *,
     multiline: bool = True,
+    max_whole_file: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of a CSV file or folder as text fields, named by the header in lower case.
 
-    Empty fields, missing-value words and missing trailing fields are null. `file_name` says where
+    Empty fields, missing-value words and missing trailing fields are null. `file_path` says where
     a record came from, and `overlong_record` holds its text if it has more fields than the header.
 
     Args:
         required: Columns that the header must have. It is read from one file, and the scan fails
             on any file with a different one.
-        multiline: Whether quoted fields may hold line breaks. If so, each file is read by one
-            task; turn it off for huge files that have none, and Spark splits them.
+        multiline: Whether quoted fields may hold line breaks. Without them, Spark can split any
+            file by itself.
+        max_whole_file: With line breaks, files of more bytes than this go through `read_records`.
     """
     reader = spark.read.options(**_DIALECT, **_FILES, multiLine=multiline)
     header = require_columns(reader.csv(require_path(spark, path)), required, f"header of {path}")
     if not header.columns:
         raise MissingColumnsError(f"{path} has no header")
-    return scan_fields(reader, path, [name.lower() for name in header.columns])
+    names = [name.lower() for name in header.columns]
+
+    # Spark applies conditions on the file size to its listing, without opening any file.
+    is_large = F.col("_metadata.file_size") > max_whole_file
+    if not multiline or header.where(is_large).isEmpty():
+        return scan_fields(reader, path, names)
+    large_records = _below_header(read_records(spark, path, is_large), names)
+    small_fields = scan_fields(reader, path, names, ~is_large)
+    return small_fields.unionByName(split_fields(large_records, "record_text", names))
 
 
 def scan_fields(
-    reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    names: Sequence[str],
+    which_files: Column | None = None,
 ) -> DataFrame:
-    """Like `read_fields` for a header that is known beforehand, in a batch or as a stream."""
+    """Read fields with Spark's CSV source, in a batch or as a stream, for a known header."""
     reader = reader.options(**_KEEP_MISFITS, **_FILES, enforceSchema=False)
     records = reader.schema(_text_schema(names)).csv(path)
-    return records.select(*_tidy_fields(names), _export_name().alias(FILE_NAME))
+    if which_files is not None:
+        records = records.where(which_files)
+    return records.select(*_tidy_fields(names), F.col("_metadata.file_path").alias(FILE_PATH))
 
 
 def split_fields(records: DataFrame, text: str, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -101,12 +119,21 @@ def well_formed(fields: DataFrame) -> DataFrame:
 def overlong_records(fields: DataFrame) -> DataFrame:
     """The records whose fields cannot be matched to columns, with the file that holds them."""
     misfits = fields.where(F.col(OVERLONG).isNotNull())
-    return misfits.select(FILE_NAME, F.col(OVERLONG).alias("record_text"))
+    return misfits.select(export_name(), F.col(OVERLONG).alias("record_text"))
+
+
+def export_name() -> Column:
+    """The `file_name` in a `file_path`. A part in a `file_name=...` folder takes that name."""
+    own_name = F.substring_index(FILE_PATH, "/", -1)
+    part_of = F.regexp_extract(FILE_PATH, f"/{FILE_NAME}=([^/]+)/", 1)
+    # The path is a URI, and a folder's name was escaped once before that, as a partition value.
+    name = F.when(part_of != "", _unescape(part_of)).otherwise(own_name)
+    return _unescape(name).alias(FILE_NAME)
 
 
 def typed_postings(fields: DataFrame, schema: StructType = POSTING_SCHEMA) -> DataFrame:
     """Well-formed records with the schema's types and order. Unknown columns follow as text."""
-    postings = well_formed(fields).drop(FILE_NAME)
+    postings = well_formed(fields).drop(FILE_PATH)
     known = [
         parse_as(column(field.name), field.dataType).alias(field.name)
         for field in schema
@@ -155,10 +182,14 @@ def _tidy_fields(names: Sequence[str]) -> list[Column]:
     return [*values, F.when(separators >= len(names), record).alias(OVERLONG)]
 
 
-def _export_name() -> Column:
-    """The file's name, or the export's if the file is one part in a `file_name=...` folder."""
-    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{FILE_NAME}=([^/]+)/", 1)
-    # The name was escaped twice: once as a partition value, and again as part of a URI.
-    for _ in range(2):
-        folder = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.nullif(folder, F.lit("")), F.col("_metadata.file_name"))
+def _below_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data rows of `read_records`. Reading them fails if a header has other names."""
+    expected = ",".join(names)
+    is_expected = F.lower(F.replace("record_text", F.lit('"'))) == expected
+    mismatch = F.raise_error(F.concat(F.lit(f"the header is not {expected} in "), FILE_PATH))
+    is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(mismatch)
+    return records.where(is_data).select(FILE_PATH, "record_text")
+
+
+def _unescape(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

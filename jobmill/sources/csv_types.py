@@ -1,5 +1,7 @@
 """Choosing compact column types from the first records of each CSV file."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,7 +15,14 @@ from pyspark.sql.types import (
 
 from jobmill.functions.numbers import BOOLEAN_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN
 from jobmill.schema import CATEGORIES
-from jobmill.sources.csv_files import FILE_NAME, read_fields, typed_postings, well_formed
+from jobmill.sources.csv_files import (
+    FILE_NAME,
+    read_fields,
+    scan_fields,
+    typed_postings,
+    well_formed,
+)
+from jobmill.sources.csv_records import FILE_PATH, read_records
 
 SAMPLE_SIZE = 1_000
 
@@ -40,27 +49,7 @@ def sample_types(fields: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame
     """
     # Spark keeps each file's first records per task before it shuffles them for this window.
     place = F.row_number().over(Window.partitionBy(FILE_NAME).orderBy("record_no"))
-    sample = fields.withColumn("record_no", place).where(F.col("record_no") <= sample_size)
-    values = _cells(sample).groupBy(*_COLUMN_KEY, "value").count()
-
-    kind, rows, distinct = F.col("kind"), F.sum("count"), F.count("value")
-    inferred = (
-        F.when(F.col("column_name") == CATEGORIES, "text")
-        .when(F.every(kind == "boolean"), "boolean")
-        .when(F.every(kind == "int"), "int")
-        .when(F.every(kind.isin("int", "float", "missing")), "float")
-        .when(distinct * 2 < rows, "category")
-        .otherwise("text")
-    )
-    return (
-        values.withColumn("kind", _kind(F.col("value")))
-        .groupBy(*_COLUMN_KEY)
-        .agg(
-            rows.alias("sample_rows"),
-            distinct.alias("distinct_values"),
-            inferred.alias("inferred_type"),
-        )
-    )
+    return _types_of(fields.withColumn("record_no", place).where(F.col("record_no") <= sample_size))
 
 
 def audit_sampled_types(fields: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -89,24 +78,43 @@ def audit_sampled_types(fields: DataFrame, sample_size: int = SAMPLE_SIZE) -> Da
 def read_with_sampled_types(
     spark: SparkSession, path: str, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Load whole CSV files with the types of their samples, numbers narrowed to 32 bits.
+    """Load a whole CSV file with the types of its sample, numbers narrowed to 32 bits.
 
-    Where files disagree, a column gets the narrowest type that suits all samples. Later values
-    that do not fit become null; `audit_sampled_types` counts them.
+    The files of a folder all get the types of the first by name. Later values that do not fit
+    become null; `audit_sampled_types` counts them.
     """
     fields = read_fields(spark, path, required=())
-    # One task reads a whole file from its start, so these ids rise in file order.
-    numbered = well_formed(fields).withColumn("record_no", F.monotonically_increasing_id())
-    choices = sample_types(numbered, sample_size).groupBy("column_name")
-    chosen = dict(choices.agg(F.collect_set("inferred_type")).collect())
-    schema = StructType(
-        [
-            StructField(name, COMPACT_TYPES[_common_type(set(chosen[name]))])
-            for name in fields.columns
-            if name in chosen
-        ]
+    names = well_formed(fields).drop(FILE_PATH).columns
+    first_file = unquote(min(fields.inputFiles()))
+    head = well_formed(scan_fields(spark.read.option("multiLine", True), first_file, names))
+    sample = head.limit(sample_size).withColumnRenamed(FILE_PATH, FILE_NAME)
+    # One row per column.
+    chosen = dict(_types_of(sample).select("column_name", "inferred_type").collect())
+    columns = [StructField(name, COMPACT_TYPES[chosen.get(name, "text")]) for name in names]
+    return typed_postings(fields, StructType(columns))
+
+
+def _types_of(sample: DataFrame) -> DataFrame:
+    values = _cells(sample).groupBy(*_COLUMN_KEY, "value").count()
+
+    kind, rows, distinct = F.col("kind"), F.sum("count"), F.count("value")
+    inferred = (
+        F.when(F.col("column_name") == CATEGORIES, "text")
+        .when(F.every(kind == "boolean"), "boolean")
+        .when(F.every(kind == "int"), "int")
+        .when(F.every(kind.isin("int", "float", "missing")), "float")
+        .when(distinct * 2 < rows, "category")
+        .otherwise("text")
+    )
+    return (
+        values.withColumn("kind", _kind(F.col("value")))
+        .groupBy(*_COLUMN_KEY)
+        .agg(
+            rows.alias("sample_rows"),
+            distinct.alias("distinct_values"),
+            inferred.alias("inferred_type"),
+        )
     )
-    return typed_postings(fields, schema)
 
 
 def _cells(fields: DataFrame) -> DataFrame:
@@ -121,9 +129,3 @@ def _kind(value: Column) -> Column:
         .when(value.rlike(BOOLEAN_PATTERN), "boolean")
         .otherwise("text")
     )
-
-
-def _common_type(types: set[str]) -> str:
-    if types == {"int", "float"}:
-        return "float"
-    return next(iter(types)) if len(types) == 1 else "text"

@@ -45,9 +45,9 @@ class VersionedTables:
         """A table of which each version is a whole replacement."""
         return self._read(table, self.versions[-1:])
 
-    def accumulated(self, table: str) -> DataFrame:
-        """A table to which each version adds rows."""
-        return self._read(table, self.versions)
+    def accumulated(self, table: str, since: int = 0) -> DataFrame:
+        """A table to which each version adds rows, from version `since` on."""
+        return self._read(table, [version for version in self.versions if version >= since])
 
     def _read(self, table: str, versions: list[int]) -> DataFrame:
         if not self.has(table):

@@ -16,6 +16,10 @@ from jobmill.streaming.runtime import RunningJob, commit_batches, frozen
 
 COUNT_SCHEMA = f"sector string, {STATUS} string, postings bigint"
 
+# Batches between compactions of the log. This is part of the stored layout: an output folder
+# must keep the value that it was started with.
+COMPACT_EVERY = 25
+
 
 def start_sector_status(
     feed: DataFrame, industry_map: DataFrame, output: str, *, interval: str | None = None
@@ -42,21 +46,25 @@ def apply_batch(
 ) -> None:
     """Commit the counts after one batch, together with the batch's part of the `versions` log.
 
-    Only the batch's ids are recounted: the log is scanned for them, but never rewritten.
+    Only the batch's ids are recounted. The log is scanned for them and then appended to; now and
+    then a batch writes the latest version of every id, and later batches read on from there.
     """
     names = F.array_distinct(parse_categories(F.col(CATEGORIES))["category_name"])
     with cached(latest_versions(batch).withColumn(CATEGORIES, names)) as arrived:
+        logged, parts = arrived, [_sector_counts(arrived, industry_map)]
         if store.versions:
-            known = store.accumulated("versions").join(arrived, JOB_ID, "left_semi")
+            last_compaction = store.versions[-1] // COMPACT_EVERY * COMPACT_EVERY
+            log = store.accumulated("versions", since=last_compaction)
+            known = log.join(arrived, JOB_ID, "left_semi")
             parts = [
                 store.latest("counts"),
                 _sector_counts(latest_versions(known), industry_map, sign=-1),
                 _sector_counts(latest_versions(stack([known, arrived])), industry_map),
             ]
-        else:
-            parts = [_sector_counts(arrived, industry_map)]
+            if batch_id % COMPACT_EVERY == 0:
+                logged = latest_versions(stack([log, arrived]))
         counts = stack(parts).groupBy("sector", STATUS).agg(F.sum("postings").alias("postings"))
-        store.commit({"versions": arrived, "counts": counts.where("postings > 0")}, batch_id)
+        store.commit({"versions": logged, "counts": counts.where("postings > 0")}, batch_id)
 
 
 def _sector_counts(versions: DataFrame, industry_map: DataFrame, sign: int = 1) -> DataFrame:

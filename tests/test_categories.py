@@ -14,6 +14,7 @@ CASES = {
     '[{"id":"7","category":"A"},{"id":7.9,"category":5}]': ("complete", [(7, "A"), (7, "5")]),
     '[{"id":-7.9,"category":""}]': ("complete", [(-7, "")]),
     '[{"id":1,"category":"A \\/ B","extra":{"id":2}}]': ("complete", [(1, "A / B")]),
+    '[{"id":1,"id":2,"category":"A"}]': ("complete", [(2, "A")]),
     '[7,null,{"id":1,"category":"A"}]': ("partial", [(1, "A")]),
     '[{"id":"x"},{"id":2,"category":"B"}]': ("partial", [(2, "B")]),
     '[{"id":"x","category":"A"},{"id":2,"category":"B"}]': ("bad_id", []),

@@ -4,6 +4,7 @@ import csv
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from jobmill.operators.frames import MissingColumnsError
 from jobmill.plans.ingest import run_export, run_ingest
@@ -11,7 +12,17 @@ from jobmill.schema import JOB_ID
 from jobmill.sources import csv_files, csv_types
 from jobmill.sources.csv_archive import unpack_archive
 from jobmill.sources.tables import load
-from tests.support import NAN, assert_same_rows, export_text, frame, posting, rows_of, write_rows
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    export_text,
+    frame,
+    physical_plan,
+    posting,
+    rows_of,
+    settings,
+    write_rows,
+)
 
 OVERLONG = '"quoted, with\na break"' + ",x" * 19
 
@@ -87,6 +98,35 @@ def test_fields_written_by_another_tool_are_read_unchanged(spark, tmp_path):
     assert_same_rows(csv_files.read_fields(spark, str(tmp_path), ()).select("a", "b"), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_anywhere_even_inside_a_field(spark, tmp_path, line_end):
+    texts = [*awkward_texts(2000), "a field, longer than a split\n" * 100]
+    files = {"large.csv": list(zip(texts, reversed(texts))), "small.csv": [("x\ny", "z")]}
+    for name, rows in files.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("a", "B"), *rows, (), "123"])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        fields = csv_files.read_fields(spark, str(tmp_path), (), max_whole_file=100)
+        assert "FileScan text" in physical_plan(fields)
+        sound = csv_files.well_formed(fields).select("a", "b")
+        assert_same_rows(sound, files["large.csv"] + files["small.csv"])
+        assert_same_rows(csv_files.overlong_records(fields), [(name, "1,2,3") for name in files])
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [('a,b\n1,"2\n3,4\n', "never closed"), ("a,c\n1,2\n3,4\n", "header")],
+)
+def test_a_large_file_with_an_open_quote_or_another_header_is_refused(
+    spark, tmp_path, content, complaint
+):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
+    (tmp_path / "2.csv").write_text(content)
+    with pytest.raises(SparkRuntimeException, match=complaint):
+        csv_files.read_fields(spark, str(tmp_path), (), max_whole_file=10).collect()
+
+
 def test_exported_files_are_read_alike_by_spark_and_by_another_tool(spark, tmp_path):
     texts = awkward_texts(3000)
     table = frame(spark, zip(texts, reversed(texts)), "a string, b string").repartition(3)
@@ -155,12 +195,12 @@ def test_types_come_from_the_sample_and_later_misfits_are_counted(spark):
     )
 
 
-def test_whole_files_load_with_32_bit_types_that_suit_every_sample(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,x,flag,categories\n1,1,true,1\n2,2,false,2\nmany,3,true,3\n")
+def test_whole_files_load_with_the_32_bit_types_of_the_sample(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,x,flag,categories\n1,1,true,1\n2,2.5,false,2\nmany,3,true,3\n")
     (tmp_path / "b.csv").write_text("n,x,flag,categories\n4,0.5,TRUE,4\n")
     loaded = csv_types.read_with_sampled_types(spark, str(tmp_path), sample_size=2)
     assert [kind for _, kind in loaded.dtypes] == ["int", "float", "boolean", "string"]
     assert_same_rows(
         loaded,
-        [(1, 1.0, True, "1"), (2, 2.0, False, "2"), (None, 3.0, True, "3"), (4, 0.5, True, "4")],
+        [(1, 1.0, True, "1"), (2, 2.5, False, "2"), (None, 3.0, True, "3"), (4, 0.5, True, "4")],
     )

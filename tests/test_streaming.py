@@ -111,6 +111,16 @@ def test_sector_counts_withdraw_superseded_versions_after_each_batch(spark, tmp_
     assert counts_after(version(4, "a", "2024-07-04", categories=None), "Digital") == []
 
 
+def test_sector_counts_survive_compactions_of_their_log(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobmill.streaming.sector_counts.COMPACT_EVERY", 2)
+    rows = odd_tables()["posting_feed"]
+    for batch in range(6):
+        deliver(tmp_path / "feed", rows[batch::6])
+    feed = read_feed(spark, str(tmp_path / "feed"), files_per_batch=1)
+    job = start_sector_status(feed, load(spark, odd_dir, "industry_map"), str(tmp_path / "out"))
+    assert_matches_sql(job.result(), feed_sql.STREAM_SECTOR_STATUS, odd_dir)
+
+
 def test_exports_are_loaded_once_and_links_stay_free_of_repeats(spark, tmp_path):
     exports, output = tmp_path / "exports", tmp_path / "out"
     exports.mkdir()
