@@ -58,11 +58,11 @@ def industry_coverage(
     )
 
 
-def look_up_jobs(jobs: DataFrame, links: DataFrame, wanted: DataFrame) -> DataFrame:
+def look_up_jobs(star: Star, wanted: DataFrame) -> DataFrame:
     """The stored rows of the ids in `wanted`, once per link, or once if they have none."""
     ids = wanted.select(JOB_ID).distinct()
-    linked_ids = ids.join(links.withColumnRenamed("job_id", JOB_ID), JOB_ID, "left")
-    return splittable_join(jobs.where(F.col(JOB_ID).isNotNull()), linked_ids, [JOB_ID])
+    linked_ids = ids.join(star.links.withColumnRenamed("job_id", JOB_ID), JOB_ID, "left")
+    return splittable_join(star.jobs.where(F.col(JOB_ID).isNotNull()), linked_ids, [JOB_ID])
 
 
 def look_up_ids(star: Star, ids: list[str]) -> DataFrame:

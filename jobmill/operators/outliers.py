@@ -1,7 +1,7 @@
 """Removing salary outliers in two stages: a fixed plausible range, then fences per level.
 
-Every function here expects `experience_level` and `average_salary`. Fences are computed from a
-tally and joined back, so the jobs themselves are never shuffled by level.
+Jobs and tallies need `experience_level` and `average_salary`. Fences are computed from a tally
+and joined back, so the jobs themselves are never shuffled by level.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.numbers import nan_to_null
 from jobmill.operators.distribution import describe, tally
+from jobmill.operators.enrich import enrich_jobs, with_level
 from jobmill.operators.frames import has_columns, in_each_of
+from jobmill.operators.normalize import Star
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import JOB_ID, LEVEL, SALARY
 from jobmill.session import checkpoint
@@ -77,6 +79,18 @@ def remove_outliers(
     return with_fences(plausible, fences).where(_within_fences()).drop(*_FENCES)
 
 
+def enrich_and_filter(
+    star: Star,
+    industry_map: DataFrame,
+    rules: SalaryRules = SALARY_RULES,
+    fences: DataFrame | None = None,
+) -> DataFrame:
+    """The 'iqr' stage with levels and industries. Fitting the fences skips the industry join."""
+    if fences is None and has_columns(star.jobs, SALARY):
+        fences = fit_fences(with_level(star.jobs), rules)
+    return remove_outliers(enrich_jobs(star, industry_map), rules, fences)
+
+
 def by_stage(frame: DataFrame, fences: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFrame:
     """Repeat each job or tally row once per `stage` that it reaches."""
     plausible = is_plausible(rules)

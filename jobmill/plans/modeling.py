@@ -32,13 +32,10 @@ def run_salary_training(
 
     Without training rows there is no model, and the result is empty.
     """
-    star = read_star(spark, database)
-    enriched = enrich.enrich_jobs(star, read_industry_map(spark, industry_map_path))
-    fences = outliers.fit_fences(enrich.with_level(star.jobs), rules)
+    star, industry_map = read_star(spark, database), read_industry_map(spark, industry_map_path)
+    kept = outliers.enrich_and_filter(star, industry_map, rules)
     columns = [JOB_ID, TITLE, COMPANY_NAME, YEARS, LEVEL, INDUSTRY, SALARY]
-    examples = outliers.remove_outliers(enriched, rules, fences).select(
-        *columns, is_held_out(holdout_from).alias("held_out")
-    )
+    examples = kept.select(*columns, is_held_out(holdout_from).alias("held_out"))
     training, held_out = _write_split(examples, output)
 
     model = salary_model.train_salary_model(training)

@@ -11,7 +11,6 @@ from jobmill.operators.skew import splittable_join
 from jobmill.plans.ingest import open_postings
 from jobmill.plans.result import JobResult, write_reports
 from jobmill.schema import CATEGORIES, JOB_ID
-from jobmill.session import cached
 from jobmill.sources.star import write_star
 from jobmill.sources.tables import spread
 
@@ -28,9 +27,9 @@ def run_normalize(spark: SparkSession, source: str, output: str) -> JobResult:
 
 
 def build_star(postings: DataFrame, output: str) -> Star:
-    """Write the three tables. The links are stored in two orders, but computed only once."""
-    with cached(distinct_links(spread(postings))) as links:
-        return write_star(replace(normalize(postings), links=links), output)
+    """Write the three tables. Only the links need every category cell parsed, on all cores."""
+    links = distinct_links(spread(postings))
+    return write_star(replace(normalize(postings), links=links), output)
 
 
 def _resolved_links(star: Star) -> DataFrame:

@@ -40,31 +40,24 @@ def run_salary_analysis(
     """
     star = read_star(spark, database)
     industry_map = read_industry_map(spark, industry_map_path)
-    staged = fences = None
-    if has_columns(star.jobs, SALARY):
-        counts = outliers.salary_tally(enrich.with_level(star.jobs), LEVEL)
-        fences = checkpoint(outliers.level_fences(counts, rules))
-        staged = outliers.by_stage(counts, fences, rules)
-    else:
+    if not has_columns(star.jobs, SALARY):
         logger.warning("the jobs have no %s, so nothing is filtered or reported on", SALARY)
+        return _publish_kept_jobs(write_kept_jobs(star, industry_map, output, rules), output, rules)
 
-    def report_stages() -> dict[str, DataFrame]:
-        if staged is None:
-            return {}
-        written = write_reports(spark, stage_reports(staged, rules), output)
+    counts = outliers.salary_tally(enrich.with_level(star.jobs), LEVEL)
+    fences = checkpoint(outliers.level_fences(counts, rules))
+
+    def compare_stages() -> dict[str, DataFrame]:
+        reports = stage_reports(outliers.by_stage(counts, fences, rules), rules)
+        written = write_reports(spark, reports, output)
         overview = salary_reports.label_overview(written["salary_overview"])
         return written | {"salary_overview": overview}
 
-    def extract_and_report() -> JobResult:
+    def analyze_kept_jobs() -> JobResult:
         kept = write_kept_jobs(star, industry_map, output, rules, fences)
-        extract, reports = run_together(
-            spark,
-            partial(write_extract, kept, output),
-            lambda: write_reports(spark, kept_job_reports(kept, rules), output),
-        )
-        return JobResult(extract, reports)
-
-    reports, result = run_together(spark, report_stages, extract_and_report)
+        return _publish_kept_jobs(kept, output, rules)
+
+    reports, result = run_together(spark, compare_stages, analyze_kept_jobs)
     return JobResult(result.table, {**reports, **result.reports})
 
 
@@ -76,11 +69,8 @@ def write_kept_jobs(
     fences: DataFrame | None = None,
 ) -> DataFrame:
     """Write the labelled jobs of the 'iqr' stage, at full precision."""
-    if fences is None and has_columns(star.jobs, SALARY):
-        fences = outliers.fit_fences(enrich.with_level(star.jobs), rules)
-    labelled = enrich.drop_unanalyzed_columns(enrich.enrich_jobs(star, industry_map))
-    kept = outliers.remove_outliers(labelled, rules, fences)
-    return write_table(kept, table_path(output, KEPT_TABLE))
+    kept = outliers.enrich_and_filter(star, industry_map, rules, fences)
+    return write_table(enrich.drop_unanalyzed_columns(kept), table_path(output, KEPT_TABLE))
 
 
 def modeling_extract(kept: DataFrame) -> DataFrame:
@@ -119,3 +109,12 @@ def kept_job_reports(kept: DataFrame, rules: SalaryRules = SALARY_RULES) -> dict
     if has_columns(kept, SALARY, YEARS):
         reports["correlation"] = salary_reports.experience_salary_correlation(kept)
     return reports
+
+
+def _publish_kept_jobs(kept: DataFrame, output: str, rules: SalaryRules) -> JobResult:
+    spark = kept.sparkSession
+
+    def report() -> dict[str, DataFrame]:
+        return write_reports(spark, kept_job_reports(kept, rules), output)
+
+    return JobResult(*run_together(spark, partial(write_extract, kept, output), report))

@@ -4,9 +4,6 @@ The given tables are only ever read. The first batch starts from them, and each
 latest version in `output`. Jobs and links can be updated together or in folders of their own.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from jobmill.operators import changes
@@ -15,7 +12,7 @@ from jobmill.operators.normalize import Star
 from jobmill.operators.profiling import table_shapes
 from jobmill.plans.result import JobResult
 from jobmill.schema import CATEGORIES, JOB_ID
-from jobmill.session import cached
+from jobmill.session import checkpoint
 from jobmill.sources.versioned import VersionedTables
 
 Tables = dict[str, DataFrame]
@@ -24,8 +21,8 @@ Tables = dict[str, DataFrame]
 def run_database_update(star: Star, feed: DataFrame, output: str) -> JobResult:
     """Merge one batch into all three tables at once. `read_star` opens the result."""
     store = VersionedTables(feed.sparkSession, output)
-    with _merged_links(store, star.links, star.categories, feed) as link_tables:
-        return _commit(store, _merged_jobs(store, star.jobs, feed) | link_tables, "jobs")
+    link_tables = _merged_links(store, star.links, star.categories, feed)
+    return _commit(store, _merged_jobs(store, star.jobs, feed) | link_tables, "jobs")
 
 
 def run_job_upsert(jobs: DataFrame, feed: DataFrame, output: str) -> JobResult:
@@ -39,8 +36,7 @@ def run_link_merge(
 ) -> JobResult:
     """Merge one batch into the `job_categories` and `categories` tables."""
     store = VersionedTables(feed.sparkSession, output)
-    with _merged_links(store, links, categories, feed) as tables:
-        return _commit(store, tables, "job_categories")
+    return _commit(store, _merged_links(store, links, categories, feed), "job_categories")
 
 
 def _merged_jobs(store: VersionedTables, jobs: DataFrame, feed: DataFrame) -> Tables:
@@ -51,23 +47,22 @@ def _merged_jobs(store: VersionedTables, jobs: DataFrame, feed: DataFrame) -> Ta
     return {"jobs": changes.upsert_jobs(jobs, feed), "quarantine": unusable}
 
 
-@contextmanager
 def _merged_links(
     store: VersionedTables, links: DataFrame, categories: DataFrame, feed: DataFrame
-) -> Iterator[Tables]:
+) -> Tables:
     feed = feed.select(JOB_ID, *changes.VERSION, CATEGORIES)
     if store.versions:
         links, categories = store.latest("job_categories"), store.latest("categories")
         winners = changes.newer_versions(feed, store.accumulated("applied"))
     else:
         winners = changes.latest_versions(feed)
-    with cached(winners):
-        yield {
-            "job_categories": changes.replace_links(links, winners),
-            "categories": stack([categories, changes.new_categories(categories, winners)]),
-            # The links cannot carry their version themselves, since a version may list none.
-            "applied": winners.drop(CATEGORIES),
-        }
+    winners = checkpoint(winners)
+    return {
+        "job_categories": changes.replace_links(links, winners),
+        "categories": stack([categories, changes.new_categories(categories, winners)]),
+        # The links cannot carry their version themselves, since a version may list none.
+        "applied": winners.drop(CATEGORIES),
+    }
 
 
 def _commit(store: VersionedTables, tables: Tables, main: str) -> JobResult:

@@ -18,9 +18,9 @@ def enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched jobs after outlier removal. The fences do not need the industry join."""
-    fences = outliers.fit_fences(levelled_jobs(spark, data_dir))
-    return outliers.remove_outliers(enriched_jobs(spark, data_dir), fences=fences)
+    """The enriched jobs after outlier removal."""
+    industry_map = load(spark, data_dir, "industry_map")
+    return outliers.enrich_and_filter(read_star(spark, data_dir), industry_map)
 
 
 def staged_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from jobmill.schema import JOB_ID, SALARY, STATUS, TITLE
 from jobmill.session import work_folder
 from jobmill.sources import csv_types
 from jobmill.sources.csv_archive import archived_fields, unpack_archive
-from jobmill.sources.star import keyed_copies, read_star
-from jobmill.sources.tables import load, spread, table_path, write_tables
+from jobmill.sources.star import read_star, write_star
+from jobmill.sources.tables import load, spread, table_path
 
 
 def ingest_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,8 @@ def sql_over_star(spark: SparkSession, data_dir: str, statement: str = LOAD_CHEC
 
 def star_lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state of every posting in the feed, from copies organized by key."""
-    copies = keyed_copies(load(spark, data_dir, "jobs"), load(spark, data_dir, "job_categories"))
-    stored = write_tables(spark, copies, work_folder(spark, "keyed"))
-    feed = load(spark, data_dir, "posting_feed")
-    found = integrity.look_up_jobs(stored["jobs"], stored["job_categories"], feed)
+    stored = write_star(read_star(spark, data_dir), work_folder(spark, "keyed"))
+    found = integrity.look_up_jobs(stored, load(spark, data_dir, "posting_feed"))
     return found.select(JOB_ID, TITLE, STATUS, SALARY, "category_id", "list_position")
 
 

@@ -66,8 +66,6 @@ EXPORT_COLUMNS = (
     *POSTING_SCHEMA.names[5:],
 )
 
-JOB_SCHEMA = StructType([field for field in POSTING_SCHEMA if field.name != CATEGORIES])
-
 LINK_SCHEMA = StructType(
     [
         StructField("job_id", StringType()),
@@ -76,10 +74,6 @@ LINK_SCHEMA = StructType(
     ]
 )
 
-CATEGORY_SCHEMA = StructType(
-    [StructField("category_id", LongType()), StructField("category_name", StringType())]
-)
-
 # One delivery of one whole version of a posting.
 FEED_SCHEMA = StructType(
     [

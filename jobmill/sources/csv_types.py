@@ -22,7 +22,7 @@ from jobmill.sources.csv_files import (
     typed_postings,
     well_formed,
 )
-from jobmill.sources.csv_records import FILE_PATH, read_records
+from jobmill.sources.csv_records import FILE_PATH
 
 SAMPLE_SIZE = 1_000
 

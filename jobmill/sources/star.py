@@ -1,5 +1,7 @@
 """Storing the job database, and exposing it to SQL."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from jobmill.operators.changes import apply_moves
 from jobmill.operators.frames import require_columns
 from jobmill.operators.normalize import Star
 from jobmill.schema import JOB_ID
+from jobmill.session import run_together
 from jobmill.sources.storage import require_replaceable
-from jobmill.sources.tables import load, write_tables
+from jobmill.sources.tables import load, table_path, write_table
 from jobmill.sources.versioned import VersionedTables
 
 LINKS_BY_CATEGORY = "job_categories_by_category"
@@ -46,23 +49,27 @@ def clustered(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
-def keyed_copies(jobs: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
-    """Jobs and links clustered by job id, and the links once more by category id."""
-    return {
-        "jobs": clustered(jobs, JOB_ID),
-        "job_categories": clustered(links, "job_id", "category_id"),
-        LINKS_BY_CATEGORY: clustered(links, "category_id", "job_id"),
-    }
+def write_star(star: Star, folder: str) -> Star:
+    """Create or replace the tables, and return them as read from their files.
 
+    Jobs and links are clustered by job id, and a second copy of the links by category id.
+    """
 
-def write_star(star: Star, folder: str) -> Star:
-    """Create or replace the tables, organized by key, and return them as read from their files."""
-    tables = {
-        **keyed_copies(star.jobs, star.links),
-        "categories": star.categories.sortWithinPartitions("category_id", "category_name"),
-    }
-    written = write_tables(star.jobs.sparkSession, tables, folder)
-    return Star(written["jobs"], written["job_categories"], written["categories"])
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return write_table(table, table_path(folder, name))
+
+    def write_links() -> DataFrame:
+        links = write("job_categories", clustered(star.links, "job_id", "category_id"))
+        write(LINKS_BY_CATEGORY, clustered(links, "category_id"))
+        return links
+
+    categories = star.categories.sortWithinPartitions("category_id", "category_name")
+    writes = [
+        partial(write, "jobs", clustered(star.jobs, JOB_ID)),
+        write_links,
+        partial(write, "categories", categories),
+    ]
+    return Star(*run_together(star.jobs.sparkSession, *writes))
 
 
 def publish_bucketed(frame: DataFrame, key: str, name: str, path: str, buckets: int) -> DataFrame:

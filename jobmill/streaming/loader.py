@@ -1,14 +1,12 @@
 """Adding CSV exports to the job database as they arrive in a folder."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.operators.changes import new_categories, with_stored_position
 from jobmill.operators.normalize import normalize
 from jobmill.schema import EXPORT_COLUMNS, LINK_SCHEMA
-from jobmill.session import cached
+from jobmill.session import cached, checkpoint
 from jobmill.sources.csv_files import overlong_records, scan_fields, typed_postings
 from jobmill.sources.star import MOVED_LINKS, read_star
 from jobmill.sources.storage import require_path
@@ -51,11 +49,10 @@ def load_batch(store: VersionedTables, fields: DataFrame, batch_id: int) -> None
         MOVED_LINKS: star.links.limit(0),
         "quarantine": overlong_records(fields),
     }
-    with ExitStack() as caches:
-        caches.enter_context(cached(fields))
+    with cached(fields):
         if store.versions:
-            links = with_stored_position(star.links, store.accumulated("job_categories"))
-            caches.enter_context(cached(links))
+            stored_links = store.accumulated("job_categories")
+            links = checkpoint(with_stored_position(checkpoint(star.links), stored_links))
             position, stored = F.col("list_position"), F.col("stored_position")
             tables["job_categories"] = links.where(stored.isNull()).drop(stored)
             tables[MOVED_LINKS] = links.where(position < stored).drop(stored)

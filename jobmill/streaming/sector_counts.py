@@ -10,7 +10,7 @@ from jobmill.operators.changes import VERSION, latest_versions
 from jobmill.operators.enrich import map_industries
 from jobmill.operators.frames import stack
 from jobmill.schema import CATEGORIES, JOB_ID, STATUS
-from jobmill.session import cached
+from jobmill.session import checkpoint
 from jobmill.sources.versioned import VersionedTables
 from jobmill.streaming.runtime import RunningJob, commit_batches, frozen
 
@@ -50,21 +50,21 @@ def apply_batch(
     then a batch writes the latest version of every id, and later batches read on from there.
     """
     names = F.array_distinct(parse_categories(F.col(CATEGORIES))["category_name"])
-    with cached(latest_versions(batch).withColumn(CATEGORIES, names)) as arrived:
-        logged, parts = arrived, [_sector_counts(arrived, industry_map)]
-        if store.versions:
-            last_compaction = store.versions[-1] // COMPACT_EVERY * COMPACT_EVERY
-            log = store.accumulated("versions", since=last_compaction)
-            known = log.join(arrived, JOB_ID, "left_semi")
-            parts = [
-                store.latest("counts"),
-                _sector_counts(latest_versions(known), industry_map, sign=-1),
-                _sector_counts(latest_versions(stack([known, arrived])), industry_map),
-            ]
-            if batch_id % COMPACT_EVERY == 0:
-                logged = latest_versions(stack([log, arrived]))
-        counts = stack(parts).groupBy("sector", STATUS).agg(F.sum("postings").alias("postings"))
-        store.commit({"versions": logged, "counts": counts.where("postings > 0")}, batch_id)
+    arrived = checkpoint(latest_versions(batch).withColumn(CATEGORIES, names))
+    logged, parts = arrived, [_sector_counts(arrived, industry_map)]
+    if store.versions:
+        last_compaction = store.versions[-1] // COMPACT_EVERY * COMPACT_EVERY
+        log = store.accumulated("versions", since=last_compaction)
+        known = log.join(arrived, JOB_ID, "left_semi")
+        parts = [
+            store.latest("counts"),
+            _sector_counts(latest_versions(known), industry_map, sign=-1),
+            _sector_counts(latest_versions(stack([known, arrived])), industry_map),
+        ]
+        if batch_id % COMPACT_EVERY == 0:
+            logged = latest_versions(stack([log, arrived]))
+    counts = stack(parts).groupBy("sector", STATUS).agg(F.sum("postings").alias("postings"))
+    store.commit({"versions": logged, "counts": counts.where("postings > 0")}, batch_id)
 
 
 def _sector_counts(versions: DataFrame, industry_map: DataFrame, sign: int = 1) -> DataFrame:

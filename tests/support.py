@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobmill.schema import EXPORT_COLUMNS, FEED_SCHEMA, JOB_SCHEMA, LINK_SCHEMA, POSTING_SCHEMA
+from jobmill.schema import EXPORT_COLUMNS, FEED_SCHEMA, LINK_SCHEMA, POSTING_SCHEMA
 
 NAN = float("nan")
 
@@ -25,7 +25,7 @@ SCHEMAS = {
     "posting_csv": "record_id bigint, file_name string, record_no int, record_text string",
     "posting_denylist": "metadata_jobpostid string, remark string",
     "posting_feed": FEED_SCHEMA,
-    "jobs": JOB_SCHEMA,
+    "jobs": StructType([field for field in POSTING_SCHEMA if field.name != "categories"]),
     "job_categories": LINK_SCHEMA,
     "categories": "category_id bigint, category_name string, sector string",
     "industry_map": "category_name string, industry string",

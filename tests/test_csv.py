@@ -4,6 +4,7 @@ import csv
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from jobmill.operators.frames import MissingColumnsError
@@ -123,7 +124,8 @@ def test_a_large_file_with_an_open_quote_or_another_header_is_refused(
 ):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
     (tmp_path / "2.csv").write_text(content)
-    with pytest.raises(SparkRuntimeException, match=complaint):
+    # Spark wraps the error differently if several stages meet it at once.
+    with pytest.raises((SparkRuntimeException, Py4JJavaError), match=complaint):
         csv_files.read_fields(spark, str(tmp_path), (), max_whole_file=10).collect()
 
 
@@ -196,7 +198,7 @@ def test_types_come_from_the_sample_and_later_misfits_are_counted(spark):
 
 
 def test_whole_files_load_with_the_32_bit_types_of_the_sample(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,x,flag,categories\n1,1,true,1\n2,2.5,false,2\nmany,3,true,3\n")
+    (tmp_path / "a.csv").write_text("n,x,flag,categories\n1,1,true,1\n2,2.5,false,2\n?,3,true,3\n")
     (tmp_path / "b.csv").write_text("n,x,flag,categories\n4,0.5,TRUE,4\n")
     loaded = csv_types.read_with_sampled_types(spark, str(tmp_path), sample_size=2)
     assert [kind for _, kind in loaded.dtypes] == ["int", "float", "boolean", "string"]
