@@ -107,12 +107,15 @@ def tier_comparison(cleaned: DataFrame) -> DataFrame:
     """Size, employers and pay of each tier by employment type, from `clean_postings`."""
     tiers = {"A": F.lit(True), "B": F.col("in_tier_b"), "C": F.col("in_tier_c")}
     keys = ["tier", EMPLOYMENT_TYPE]
-    counts = tally(cleaned, "in_tier_b", "in_tier_c", EMPLOYMENT_TYPE, COMPANY_NAME, SALARY)
-    counts = in_each_of(checkpoint(counts), "tier", tiers)
+    # One pass counts the postings by company and, in rows of their own, by salary.
+    group = ["in_tier_b", "in_tier_c", EMPLOYMENT_TYPE]
+    sets = [[*group, COMPANY_NAME], [*group, SALARY]]
+    grouped = cleaned.groupingSets(sets, *group, COMPANY_NAME, SALARY)
+    counts = in_each_of(checkpoint(grouped.agg(F.count("*").alias(WEIGHT))), "tier", tiers)
 
     named = F.nullif(F.col(COMPANY_NAME), F.lit(""))
     companies = counts.groupBy(*keys).agg(F.count_distinct(named).alias("companies"))
-    salaries = counts.groupBy(*keys, SALARY).agg(F.sum(WEIGHT).alias(WEIGHT))
+    salaries = counts.where(F.col(SALARY).isNotNull())
     size_of_tier_a = F.max("row_count").over(Window.partitionBy(EMPLOYMENT_TYPE))
     return (
         describe(salaries, keys, SALARY)

@@ -1,5 +1,7 @@
 """Getting postings in and out of CSV, and into the job database."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators import integrity, normalize, profiling
@@ -7,10 +9,10 @@ from jobmill.plans.dashboard import LOAD_CHECK, run_sql
 from jobmill.plans.ingest import run_export, run_ingest
 from jobmill.plans.normalize import run_normalize
 from jobmill.schema import JOB_ID, SALARY, STATUS, TITLE
-from jobmill.session import work_folder
+from jobmill.session import run_together, work_folder
 from jobmill.sources import csv_types
 from jobmill.sources.csv_archive import archived_fields, unpack_archive
-from jobmill.sources.star import read_star, write_star
+from jobmill.sources.star import read_star, write_jobs, write_links
 from jobmill.sources.tables import load, spread, table_path
 
 
@@ -60,8 +62,13 @@ def sql_over_star(spark: SparkSession, data_dir: str, statement: str = LOAD_CHEC
 
 def star_lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state of every posting in the feed, from copies organized by key."""
-    stored = write_star(read_star(spark, data_dir), work_folder(spark, "keyed"))
-    found = integrity.look_up_jobs(stored, load(spark, data_dir, "posting_feed"))
+    folder = work_folder(spark, "keyed")
+    jobs, links = run_together(
+        spark,
+        partial(write_jobs, load(spark, data_dir, "jobs"), folder),
+        partial(write_links, load(spark, data_dir, "job_categories"), folder),
+    )
+    found = integrity.look_up_jobs(jobs, links, load(spark, data_dir, "posting_feed"))
     return found.select(JOB_ID, TITLE, STATUS, SALARY, "category_id", "list_position")
 
 

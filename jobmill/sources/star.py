@@ -49,25 +49,26 @@ def clustered(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
-def write_star(star: Star, folder: str) -> Star:
-    """Create or replace the tables, and return them as read from their files.
+def write_jobs(jobs: DataFrame, folder: str) -> DataFrame:
+    """Create or replace the jobs table, clustered by job id."""
+    return write_table(clustered(jobs, JOB_ID), table_path(folder, "jobs"))
 
-    Jobs and links are clustered by job id, and a second copy of the links by category id.
-    """
 
-    def write(name: str, table: DataFrame) -> DataFrame:
-        return write_table(table, table_path(folder, name))
+def write_links(links: DataFrame, folder: str) -> DataFrame:
+    """Create or replace the links, clustered by job id, and a copy clustered by category id."""
+    by_job = clustered(links, "job_id", "category_id")
+    written = write_table(by_job, table_path(folder, "job_categories"))
+    write_table(clustered(written, "category_id"), table_path(folder, LINKS_BY_CATEGORY))
+    return written
 
-    def write_links() -> DataFrame:
-        links = write("job_categories", clustered(star.links, "job_id", "category_id"))
-        write(LINKS_BY_CATEGORY, clustered(links, "category_id"))
-        return links
 
+def write_star(star: Star, folder: str) -> Star:
+    """Create or replace the three tables, and return them as read from their files."""
     categories = star.categories.sortWithinPartitions("category_id", "category_name")
     writes = [
-        partial(write, "jobs", clustered(star.jobs, JOB_ID)),
-        write_links,
-        partial(write, "categories", categories),
+        partial(write_jobs, star.jobs, folder),
+        partial(write_links, star.links, folder),
+        partial(write_table, categories, table_path(folder, "categories")),
     ]
     return Star(*run_together(star.jobs.sparkSession, *writes))
 

@@ -1,5 +1,8 @@
 """Every query that SQL can state gives what DuckDB gives, on usual, odd and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from jobmill.queries.catalog import all_queries, statement_of
@@ -11,11 +14,27 @@ STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 UNSTATED = [name for name in QUERIES if name not in (*STATED, "csv_scan_sampled_types")]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+
+    def compare(folder: str, name: str) -> None:
+        query = QUERIES[name]
+        assert_matches_sql(query(spark.newSession(), folder), statement_of(query), folder)
+
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for item in request.session.items:
+        if item.function is test_query_matches_its_statement:
+            tables, name = item.callspec.params["tables"], item.callspec.params["name"]
+            running[tables, name] = pool.submit(compare, request.getfixturevalue(tables), name)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), statement_of(QUERIES[name]), folder)
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
