@@ -5,9 +5,11 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from jobmill.commands import ARGUMENTS, COMMANDS, Outcome
+from jobmill.display import for_display
 from jobmill.plans.result import JobResult
 from jobmill.queries.catalog import all_queries
 from jobmill.rules import CLEANING_RULES, SALARY_RULES, load_rules
@@ -32,8 +34,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.cleaning_rules, args.salary_rules = rules
         spark = build_session(f"jobmill {args.command}", settings | dict(args.conf))
         _present(COMMANDS[args.command].run(spark, args), args)
-    except (OSError, ValueError) as error:
-        print(f"jobmill: {error}", file=sys.stderr)
+    except (OSError, ValueError, AnalysisException) as error:
+        # Spark follows its messages with the whole query plan.
+        message = str(error).strip().partition("\n")[0]
+        print(f"jobmill: {message}", file=sys.stderr)
         return 1
     return 0
 
@@ -70,7 +74,8 @@ def _setting(text: str) -> tuple[str, str]:
 def _present(outcome: Outcome, args: argparse.Namespace) -> None:
     """Print a job's reports, or else the first rows of the table."""
     if isinstance(outcome, JobResult):
-        tables = outcome.reports or {"result": outcome.table}
+        reports = {name: for_display(name, report) for name, report in outcome.reports.items()}
+        tables = reports or {"result": outcome.table}
     elif isinstance(outcome, DataFrame):
         tables = {"result": write_table(outcome, args.save) if args.save else outcome}
     else:

@@ -1,9 +1,10 @@
 """Grouping free-text titles into occupations, with a vocabulary learned from the titles.
 
 Advertisers decorate titles with places, pay, shifts and slogans in endless ways, but the bare name
-of the job recurs. So a short phrase that is often a whole title is taken to be an occupation, and
-every title goes to the best such phrase that it contains. A title that contains none goes to a
-general occupation such as 'engineer' if it has a word on which occupations end.
+of the job recurs. So a short phrase that is often a whole title, without any figures or
+punctuation, is taken to be an occupation, and every title goes to the best such phrase that it
+contains. A title that contains none goes to a general occupation such as 'engineer' if it has a
+word on which plain titles end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.binding import evaluate_once
 from jobmill.functions.text import any_of_pattern
-from jobmill.operators.distribution import QUARTILES, WEIGHT, describe, tally
+from jobmill.operators.distribution import QUARTILES, describe, tally
 from jobmill.operators.outliers import is_plausible
 from jobmill.operators.salary_reports import salary_figures
 from jobmill.operators.skew import splittable_join
@@ -43,6 +44,7 @@ MAX_PHRASE_WORDS = 4
 
 # A word may hold signs as in 'r&d', 'ui/ux' and 'c++'.
 _WORD = r"\p{L}++(?:[&/]\p{L}++)*+[+#]*+"
+_PLAIN_TITLE = rf"^ *+(?:{_WORD}[ -]*+)++\z"
 
 
 def assign_occupations(postings: DataFrame, min_support: int = 2) -> DataFrame:
@@ -51,11 +53,12 @@ def assign_occupations(postings: DataFrame, min_support: int = 2) -> DataFrame:
     The id is derived from the name, so it is stable between runs. All three may be null.
 
     Args:
-        min_support: The postings that must have a phrase as their whole title.
+        min_support: The postings that must have a phrase as their whole title, or as its end.
     """
     title = F.lower(TITLE)
     keyed = postings.withColumn("bare_title", _bare(title))
-    titles = checkpoint(tally(keyed.where(F.col(TITLE).isNotNull()), "bare_title"))
+    plain_uses = F.count_if(F.col(TITLE).rlike(_PLAIN_TITLE)).alias("plain_uses")
+    titles = checkpoint(keyed.groupBy("bare_title").agg(plain_uses))
 
     phrases = titles.select(
         F.xxhash64("bare_title").alias("title_key"),
@@ -111,15 +114,16 @@ def _phrases(words: Column) -> Column:
 
 
 def _vocabulary(titles: DataFrame, min_support: int) -> DataFrame:
-    """Short whole titles and their last words, if enough postings support them."""
+    """Short plain titles and their last words, if enough postings support them."""
     bare = F.col("bare_title")
     is_short = (bare != "") & (F.size(F.split(bare, " ")) <= MAX_PHRASE_WORDS)
     names = F.array_distinct(F.array(bare, F.substring_index(bare, " ", -1)))
     return (
-        titles.where(is_short & (F.col(WEIGHT) >= min_support))
-        .select(F.explode(names).alias("occupation"), WEIGHT)
+        titles.where(is_short & (F.col("plain_uses") > 0))
+        .select(F.explode(names).alias("occupation"), "plain_uses")
         .groupBy("occupation")
-        .agg(F.sum(WEIGHT).alias("support"))
+        .agg(F.sum("plain_uses").alias("support"))
+        .where(F.col("support") >= min_support)
     )
 
 

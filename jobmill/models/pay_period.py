@@ -26,8 +26,9 @@ def infer_pay_period(
     """Add each posting's `pay_period` and its pay per month.
 
     The periods lie so far apart that a figure fits what peers earn under at most one or two of
-    them. The likeliest period that fits is taken. If none does, as with placeholders and slipped
-    digits, the period is 'unknown'; without any figure it is 'missing'. Both have no monthly pay.
+    them. The likeliest period that fits is taken. If none does, a plausible monthly salary is
+    believed as it stands. Anything else, such as placeholders and slipped digits, is 'unknown',
+    and no figure at all is 'missing'. Those two have no monthly pay.
 
     Args:
         tolerance: A monthly figure fits if it is within this factor of the peers' typical pay.
@@ -45,6 +46,7 @@ def infer_pay_period(
     period = F.when(stated.isNull(), "missing")
     for name, per_month in PERIODS_PER_MONTH.items():
         period = period.when((relative * per_month).between(1 / tolerance, tolerance), name)
+    period = period.when(stated.between(rules.min_plausible, rules.max_plausible), "monthly")
 
     factor = F.coalesce(
         *[F.when(F.col("pay_period") == name, rate) for name, rate in PERIODS_PER_MONTH.items()]

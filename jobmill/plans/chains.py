@@ -44,7 +44,7 @@ def run_sector_chain(
 
     reports = stages.run("reports", report, inputs=(industry_map_path,))
     sectors = market.largest_first(load(spark, reports, "sector_status"))
-    return JobResult(sectors, {"sector_status": market.label_sector_report(sectors)})
+    return JobResult(sectors, {"sector_status": sectors})
 
 
 def run_salary_chain(

@@ -47,8 +47,7 @@ def run_dashboard(
     if has_columns(star.jobs, YEARS):
         reports["experience_histogram"] = market.experience_histogram(star.jobs)
     written = write_reports(spark, reports, output)
-    sectors = market.largest_first(written["sector_status"])
-    return JobResult(sectors, {**written, "sector_status": market.label_sector_report(sectors)})
+    return JobResult(market.largest_first(written["sector_status"]), written)
 
 
 def run_sql(

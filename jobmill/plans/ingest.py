@@ -26,7 +26,8 @@ def run_ingest(
     `postings.parquet` gets the typed records, and `quarantine.parquet` those with too many fields.
     The job stops before it writes anything if the input is missing or a header is wrong.
     """
-    with cached(csv_files.read_fields(spark, source, required, multiline=multiline)) as fields:
+    records = csv_files.read_fields(spark, source, required, multiline=multiline)
+    with cached(spread(records) if multiline else records) as fields:
         tables = {
             "postings": csv_files.typed_postings(fields),
             "quarantine": csv_files.overlong_records(fields),

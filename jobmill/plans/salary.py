@@ -48,10 +48,8 @@ def run_salary_analysis(
     fences = checkpoint(outliers.level_fences(counts, rules))
 
     def compare_stages() -> dict[str, DataFrame]:
-        reports = stage_reports(outliers.by_stage(counts, fences, rules), rules)
-        written = write_reports(spark, reports, output)
-        overview = salary_reports.label_overview(written["salary_overview"])
-        return written | {"salary_overview": overview}
+        staged = outliers.by_stage(counts, fences, rules)
+        return write_reports(spark, stage_reports(staged, rules), output)
 
     def analyze_kept_jobs() -> JobResult:
         kept = write_kept_jobs(star, industry_map, output, rules, fences)

@@ -4,9 +4,10 @@ import pytest
 
 from jobmill import cli
 from jobmill.commands import COMMANDS
+from jobmill.display import for_display
 from jobmill.rules import CLEANING_RULES, load_rules
 from jobmill.sources.tables import load
-from tests.support import cell, export_text, posting, version, write_rows
+from tests.support import cell, export_text, frame, posting, version, write_rows
 
 # Each command line, in an order in which its inputs exist, and something that it must print.
 SESSION = {
@@ -67,6 +68,19 @@ def test_bad_input_gives_a_message_and_a_failing_status(tmp_path, capsys):
     assert "list-queries" in capsys.readouterr().err
 
 
+def test_a_mistaken_statement_gives_one_line(small_dir, capsys):
+    assert cli.main(["sql", small_dir, "SELECT no_such_column FROM Jobs"]) == 1
+    assert capsys.readouterr().err.splitlines()[-1].startswith("jobmill: [UNRESOLVED_COLUMN")
+
+
+def test_reports_are_shown_by_stage_and_seniority_or_largest_first(spark):
+    rows = [("original", "3-5 years"), ("original", "11-15 years"), ("iqr", "No experience")]
+    report = frame(spark, rows[::-1], "stage string, experience_level string")
+    assert for_display("levels", report).collect() == rows
+    report = frame(spark, [("A", 900), ("B", 1000)], "sector string, postings bigint")
+    assert for_display("sector_status", report).collect() == [("B", "1,000"), ("A", "900")]
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert cli.main(["list-queries"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -153,6 +153,7 @@ def test_a_figure_is_judged_against_what_peers_earn(spark):
     expected = [
         (posting("junior", average_salary=30_000.0, **junior), "yearly", 2500.0),
         (posting("chief", average_salary=30_000.0, **chief), "monthly", 30_000.0),
+        (posting("underpaid", average_salary=1500.0, **chief), "monthly", 1500.0),
         (posting("by the hour", average_salary=15.0, **junior), "hourly", 2600.0),
         (posting("range only", average_salary=NAN, **junior), "monthly", 5000.0),
         (posting("placeholder", average_salary=1.0, **junior), "unknown", None),
@@ -194,11 +195,12 @@ def test_decorated_titles_join_the_occupation_that_they_contain(spark):
         "Submarine Engineer": ("engineer", None),
         "Game Developer": ("developer", None),
         "Lighthouse Keeper": (None, None),
+        "Diver (Harbour Park)": (None, None),
         "N/A": (None, None),
         "***": (None, None),
         None: (None, None),
     }
-    titles = [*established, *expected, "Data Engineer, Night Shift"]
+    titles = [*established, *expected, "Data Engineer, Night Shift", "Diver (Harbour Park)"]
     postings = frame(spark, [posting(title=title) for title in titles], "postings_raw")
     assigned = occupations.assign_occupations(postings).collect()
     assert len(assigned) == len(titles)
