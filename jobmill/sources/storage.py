@@ -2,8 +2,9 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,15 +36,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of one file in bytes."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_file_sizes(frame: DataFrame, max_files: int) -> list[int] | None:
+    """The bytes of each file that a frame reads, or None if there are more than `max_files`."""
+    files = frame._jdf.inputFiles()
+    if len(files) > max_files:
+        return None
+    places = (_resolve(frame.sparkSession, unquote(file)) for file in files)
+    return [file_system.getFileStatus(location).getLen() for file_system, location in places]
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder does not exist."""
-    return [status.getPath().getName() for status in _matches(spark, f"{folder}/*")]
+def last_child_name(spark: SparkSession, folder: str) -> str | None:
+    """The name that sorts last inside a folder; None if the folder is empty or absent."""
+    in_order = _matches(spark, f"{folder}/*")
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from jobmill.operators.frames import literal_table, lower_case_names, require_co
 from jobmill.rules import DEFAULT_DENIED_IDS
 from jobmill.schema import JOB_ID
 from jobmill.session import run_together
-from jobmill.sources.storage import file_size, require_path, require_replaceable
+from jobmill.sources.storage import input_file_sizes, require_path, require_replaceable
 from jobmill.taxonomy import DEFAULT_INDUSTRIES
 
 # Parquet's usual row group, which is the least that a task can read.
@@ -39,13 +38,12 @@ def spread(table: DataFrame) -> DataFrame:
     This pays off before costly work on each row, such as parsing. A table with enough files or
     row groups is returned as it is, so large inputs are never shuffled.
     """
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    sizes = input_file_sizes(table, max_files=cores // 2)
+    if not sizes:
         return table
-    size = sum(file_size(spark, unquote(file)) for file in files)
-    pieces = len(files) + size // _ROW_GROUP_BYTES
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    pieces = len(sizes) + sum(sizes) // _ROW_GROUP_BYTES
+    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
     return table.repartition(tasks) if tasks > 2 * pieces else table
 
 

@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.session import run_together
-from jobmill.sources.storage import child_names, exists, write_marker
+from jobmill.sources.storage import exists, last_child_name, write_marker
 from jobmill.sources.tables import write_table
 
 
 class VersionedTables:
-    """A folder of tables with one writer, stored as `<table>/version=<n>/`.
+    """A folder of tables with one writer, stored as `<table>/version=<n>/` from 0 on.
 
     A version counts only once its marker in `_commits/` exists, and that is written after all its
     tables. A run that stops midway thus leaves the earlier state readable, and repeating it just
@@ -21,20 +21,16 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.versions = sorted(map(int, child_names(spark, f"{folder}/_commits")))
-
-    def commit(
-        self, tables: Mapping[str, DataFrame], version: int | None = None
-    ) -> dict[str, DataFrame]:
-        """Write the tables as one version, by default the next, and return them as written."""
-        if version is None:
-            version = max(self.versions, default=-1) + 1
-        if version in self.versions:
-            raise ValueError(f"version {version} of {self.folder} is already committed")
+        last = last_child_name(spark, f"{folder}/_commits")
+        self.versions = range(0 if last is None else int(last) + 1)
+
+    def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write the tables as the next version, and return them as read from their files."""
+        version = len(self.versions)
         writes = [partial(write_table, tables[name], self._path(name, version)) for name in tables]
         written = dict(zip(tables, run_together(self.spark, *writes), strict=True))
-        write_marker(self.spark, f"{self.folder}/_commits/{version}", sorted(tables))
-        self.versions = sorted([*self.versions, version])
+        write_marker(self.spark, f"{self.folder}/_commits/{version:010}", sorted(tables))
+        self.versions = range(version + 1)
         return written
 
     def has(self, table: str) -> bool:
@@ -47,9 +43,9 @@ class VersionedTables:
 
     def accumulated(self, table: str, since: int = 0) -> DataFrame:
         """A table to which each version adds rows, from version `since` on."""
-        return self._read(table, [version for version in self.versions if version >= since])
+        return self._read(table, self.versions[since:])
 
-    def _read(self, table: str, versions: list[int]) -> DataFrame:
+    def _read(self, table: str, versions: range) -> DataFrame:
         if not self.has(table):
             raise FileNotFoundError(f"no table {table} has been committed to {self.folder}")
         return self.spark.read.parquet(*[self._path(table, version) for version in versions])

@@ -37,7 +37,7 @@ def start_normalizing(
     return RunningJob(commit_batches(fields, output, interval, load_batch), read)
 
 
-def load_batch(store: VersionedTables, fields: DataFrame, batch_id: int) -> None:
+def load_batch(store: VersionedTables, fields: DataFrame) -> None:
     """Commit a batch's jobs and quarantine, and those of its categories and links that are new.
 
     Stored files are never rewritten. If a repeated posting lists a stored link at an earlier
@@ -57,4 +57,4 @@ def load_batch(store: VersionedTables, fields: DataFrame, batch_id: int) -> None
             tables["job_categories"] = links.where(stored.isNull()).drop(stored)
             tables[MOVED_LINKS] = links.where(position < stored).drop(stored)
             tables["categories"] = new_categories(store.accumulated("categories"), postings)
-        store.commit(tables, batch_id)
+        store.commit(tables)

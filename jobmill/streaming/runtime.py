@@ -1,14 +1,15 @@
 """What all streaming jobs share: the feed as a source, restartable starts and idempotent sinks.
 
 No job sets a watermark, because a version may arrive or be delivered again at any time and must
-still count exactly once. The price is one state entry per version, so long-running jobs should
-keep their state on disk with `LARGE_STATE_SETTINGS`.
+still count exactly once. The price is state that grows with the versions, so long-running jobs
+should keep it on disk with `LARGE_STATE_SETTINGS`.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from jobmill.schema import FEED_SCHEMA
@@ -22,7 +23,7 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Bounds a micro-batch, and with it the copies of one key that a single task may have to take.
+# A backlog is worked off in batches of this size, so that a failure repeats little of it.
 MAX_BATCH_BYTES = 16 * 1024**3
 
 
@@ -60,8 +61,14 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each version once. Only its `change_id` is kept as state."""
-    return feed.dropDuplicates(["change_id"])
+    """Each version once. Only keys are kept as state, not the rows.
+
+    Streaming deduplication does not combine rows before its shuffle. Copies are therefore first
+    dropped per input split, so that a storm of redeliveries of one version is shared among tasks.
+    """
+    salted = feed.withColumn("_split", F.spark_partition_id())
+    thinned = salted.dropDuplicates(["change_id", "_split"]).drop("_split")
+    return thinned.dropDuplicates(["change_id"])
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -105,14 +112,17 @@ def commit_batches(
     rows: DataFrame,
     output: str,
     interval: str | None,
-    commit: Callable[[VersionedTables, DataFrame, int], None],
+    commit: Callable[[VersionedTables, DataFrame], None],
 ) -> StreamingQuery:
     """Let `commit` store each batch as the version of its number. A replayed batch is skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store = VersionedTables(batch.sparkSession, output)
-        if batch_id not in store.versions:
-            commit(store, batch, batch_id)
+        upcoming = len(store.versions)
+        if batch_id == upcoming:
+            commit(store, batch)
+        elif batch_id != upcoming - 1:
+            raise RuntimeError(f"the tables in {output} do not belong to its progress log")
 
     return start(rows.writeStream.foreachBatch(write), output, interval)
 

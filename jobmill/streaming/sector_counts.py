@@ -41,9 +41,7 @@ def start_sector_status(
     return RunningJob(commit_batches(versions, output, interval, commit), read)
 
 
-def apply_batch(
-    store: VersionedTables, batch: DataFrame, batch_id: int, industry_map: DataFrame
-) -> None:
+def apply_batch(store: VersionedTables, batch: DataFrame, industry_map: DataFrame) -> None:
     """Commit the counts after one batch, together with the batch's part of the `versions` log.
 
     Only the batch's ids are recounted. The log is scanned for them and then appended to; now and
@@ -61,10 +59,10 @@ def apply_batch(
             _sector_counts(latest_versions(known), industry_map, sign=-1),
             _sector_counts(latest_versions(stack([known, arrived])), industry_map),
         ]
-        if batch_id % COMPACT_EVERY == 0:
+        if len(store.versions) % COMPACT_EVERY == 0:
             logged = latest_versions(stack([log, arrived]))
     counts = stack(parts).groupBy("sector", STATUS).agg(F.sum("postings").alias("postings"))
-    store.commit({"versions": logged, "counts": counts.where("postings > 0")}, batch_id)
+    store.commit({"versions": logged, "counts": counts.where("postings > 0")})
 
 
 def _sector_counts(versions: DataFrame, industry_map: DataFrame, sign: int = 1) -> DataFrame:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from jobmill.session import cached, checkpoint, run_together, shared_folder, work_folder
-from jobmill.sources.storage import child_names
+from jobmill.sources.storage import signature
 
 
 def stand_in_session(master: str, configured: str | None, chosen: list[str]) -> SimpleNamespace:
@@ -32,9 +32,9 @@ def test_work_folders_are_unique_and_checkpoints_go_to_the_shared_folder(spark):
     first, second = work_folder(spark, "test"), work_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
     folder = spark.sparkContext.getCheckpointDir()
-    before = set(child_names(spark, folder))
+    before = signature(spark, folder)
     assert checkpoint(spark.range(3)).count() == 3
-    assert set(child_names(spark, folder)) - before
+    assert signature(spark, folder) > before
 
 
 def test_a_cache_is_released_even_after_a_failure(spark):

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from jobmill.queries import feed_sql
 from jobmill.schema import JOB_ID
@@ -121,6 +122,15 @@ def test_sector_counts_survive_compactions_of_their_log(spark, odd_dir, tmp_path
     assert_matches_sql(job.result(), feed_sql.STREAM_SECTOR_STATUS, odd_dir)
 
 
+def test_a_stream_refuses_tables_that_another_run_wrote(spark, tmp_path):
+    store = VersionedTables(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        store.commit({"jobs": spark.range(1)})
+    (tmp_path / "export.csv").write_text(export_text([posting()]))
+    with pytest.raises(StreamingQueryException, match="progress log"):
+        start_normalizing(spark, str(tmp_path / "*.csv"), store.folder).result()
+
+
 def test_exports_are_loaded_once_and_links_stay_free_of_repeats(spark, tmp_path):
     exports, output = tmp_path / "exports", tmp_path / "out"
     exports.mkdir()

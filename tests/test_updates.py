@@ -10,7 +10,7 @@ from jobmill.sources import versioned
 from jobmill.sources.star import read_star
 from jobmill.sources.versioned import VersionedTables
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, cell, frame, posting, rows_of, version
+from tests.support import assert_matches_sql, cell, file_names, frame, posting, rows_of, version
 
 
 def test_batches_in_any_order_and_twice_give_the_same_database(spark, odd_dir, tmp_path):
@@ -72,17 +72,17 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path, m
     assert statuses() == [("Re-open",)]
 
 
-def test_a_committed_version_is_never_written_again(spark, tmp_path):
-    store = VersionedTables(spark, str(tmp_path))
+def test_each_commit_adds_a_version_and_leaves_the_others_alone(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        store.latest("numbers")
-    for number in (2, 10):
-        store.commit({"numbers": spark.range(number, number + 1)}, number)
-    with pytest.raises(ValueError, match="already committed"):
-        store.commit({"numbers": spark.range(1)}, 2)
-    reopened = VersionedTables(spark, str(tmp_path))
-    assert rows_of(reopened.latest("numbers")) == [(10,)]
-    assert reopened.accumulated("numbers").count() == 2
+        VersionedTables(spark, str(tmp_path)).latest("numbers")
+    for number in range(12):
+        before = file_names(tmp_path)
+        VersionedTables(spark, str(tmp_path)).commit({"numbers": spark.range(number, number + 1)})
+        assert before < file_names(tmp_path)
+    store = VersionedTables(spark, str(tmp_path))
+    assert rows_of(store.latest("numbers")) == [(11,)]
+    assert rows_of(store.accumulated("numbers", since=10)) == [(10,), (11,)]
+    assert store.accumulated("numbers").count() == 12
 
 
 def test_periods_run_on_across_hours_and_null_is_a_status(spark):
