@@ -16,6 +16,7 @@ from jobmill.operators.distribution import (
     describe,
     quantile,
     rank_values,
+    tally,
     weighted_count,
     weighted_mean,
 )
@@ -24,6 +25,7 @@ from jobmill.operators.outliers import STAGES, fences_around, keep_plausible, sa
 from jobmill.operators.skew import splittable_join
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import JOB_ID, LEVEL, SALARY, TITLE, YEARS
+from jobmill.session import checkpoint
 
 
 def salary_figures(*statistics: str, in_cents: bool = False) -> list[Column]:
@@ -139,7 +141,7 @@ def experience_salary_correlation(jobs: DataFrame) -> DataFrame:
 def job_salary_percentiles(jobs: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFrame:
     """Each plausible job's standing within its level: percentile and ratio to the median."""
     plausible = keep_plausible(jobs, rules).select(JOB_ID, LEVEL, SALARY)
-    ranked = rank_values(salary_tally(plausible, LEVEL), [LEVEL], SALARY)
+    ranked = checkpoint(rank_values(tally(plausible, LEVEL, SALARY), [LEVEL], SALARY))
     medians = ranked.groupBy(LEVEL).agg(quantile(SALARY, 0.5).alias("median"))
     # At most one median for each of the ten levels.
     standings = ranked.join(F.broadcast(medians), LEVEL).select(

@@ -49,6 +49,8 @@ def _count_changes_within_hours(feed: DataFrame) -> DataFrame:
         .groupBy(JOB_ID, moment)
         .agg(F.max_by(status, "change_id").alias(STATUS))
         .withColumn("hour", F.unix_date(moment.cast("date")) * 24 + F.hour(moment))
+        # The join on hours implies this filter. Stated here, both its sides share one scan.
+        .where(F.col("hour").isNotNull())
         .withColumn("differs", differs)
         .withColumn("changes", F.count_if("differs").over(in_hour))
     )

@@ -88,6 +88,16 @@ def test_the_sector_report_reads_each_table_once_and_only_what_it_needs(spark, s
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"), [("posting_status_history", 1), ("top_employers_by_sector", 3)]
+)
+def test_branches_of_a_plan_share_their_scans(spark, small_dir, name, tables):
+    with settings(spark, NO_BROADCASTS):
+        result = all_queries()[name](spark, small_dir)
+        result.collect()
+    assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == tables
+
+
 @pytest.mark.parametrize("name", ["top_employers_by_sector", "infer_csv_types"])
 def test_leading_rows_are_chosen_before_the_shuffle(spark, small_dir, name):
     plan = physical_plan(all_queries()[name](spark, small_dir))
