@@ -7,7 +7,7 @@ the order stamp of what it applied, so batches may come late, out of order or tw
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.operators.frames import has_columns, stack
+from jobmill.operators.frames import has_columns, select_if_present, stack
 from jobmill.operators.normalize import distinct_categories, distinct_links
 from jobmill.operators.skew import splittable_join
 from jobmill.schema import JOB_ID
@@ -48,10 +48,11 @@ def upsert_jobs(jobs: DataFrame, feed: DataFrame) -> DataFrame:
     """
     changed_ids = feed.select(JOB_ID).distinct()
     untouched = splittable_join(jobs, changed_ids, [JOB_ID], "left_anti")
-    contenders = feed.select(*[name for name in jobs.columns if name not in VERSION], *VERSION)
+    content = [name for name in jobs.columns if name not in VERSION]
+    contenders = select_if_present(feed, [*content, *VERSION])
     if has_columns(jobs, *VERSION):
         merged_before = jobs.where(F.col("change_id").isNotNull())
-        contenders = contenders.unionByName(merged_before.join(changed_ids, JOB_ID, "left_semi"))
+        contenders = stack([contenders, merged_before.join(changed_ids, JOB_ID, "left_semi")])
     return stack([untouched, latest_versions(contenders)])
 
 

@@ -11,7 +11,16 @@ from jobmill.functions.text import any_of_pattern, clean_company, clean_text, ha
 from jobmill.operators.frames import require_columns
 from jobmill.operators.skew import splittable_join
 from jobmill.rules import CLEANING_RULES, CleaningRules
-from jobmill.schema import CATEGORIES, COMPANY_NAME, EMPLOYMENT_TYPE, JOB_ID, SALARY, TITLE, YEARS
+from jobmill.schema import (
+    CATEGORIES,
+    COMPANY_NAME,
+    EMPLOYMENT_TYPE,
+    JOB_ID,
+    SALARY,
+    SALARY_COLUMNS,
+    TITLE,
+    YEARS,
+)
 
 TIERS = ("A", "B", "C")
 
@@ -21,6 +30,12 @@ REJECTING_STEPS = (*ELIGIBILITY_STEPS, "salary_cap", "denylist")
 STEPS = (*REJECTING_STEPS, "experience_cap", "salary_floor")
 
 
+def required_columns(rules: CleaningRules = CLEANING_RULES) -> list[str]:
+    """The columns that cleaning and its reports use or drop. Any others pass through."""
+    texts = [JOB_ID, CATEGORIES, EMPLOYMENT_TYPE, TITLE, COMPANY_NAME]
+    return [*texts, YEARS, *SALARY_COLUMNS, *rules.unused_columns]
+
+
 def row_rules(title: Column, rules: CleaningRules = CLEANING_RULES) -> dict[str, Column]:
     """The condition that a posting must meet at each step but the denylist. Null does not meet it.
 

@@ -31,7 +31,7 @@ def splittable_join(
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     come straight from a shuffle and nothing downstream relies on the join's partitioning. A plain
     join next to an aggregate on the same key fails that test, and a hot key then lands in one
-    task. Null-safe equality partitions on different expressions, which always passes it. Spark
+    task. Null-safe equality partitions on other expressions than the aggregate, so it passes. Spark
     still broadcasts the lookup if it measures it to be small.
 
     Args:

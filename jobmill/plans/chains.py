@@ -15,7 +15,7 @@ from jobmill.plans.normalize import build_star
 from jobmill.plans.result import JobResult
 from jobmill.plans.stages import Stages
 from jobmill.rules import CLEANING_RULES, SALARY_RULES, CleaningRules, SalaryRules
-from jobmill.schema import INDUSTRY, POSTING_SCHEMA
+from jobmill.schema import INDUSTRY
 from jobmill.sources.star import read_star
 from jobmill.sources.tables import load, read_denylist, read_industry_map, read_table, write_tables
 
@@ -64,7 +64,7 @@ def run_salary_chain(
     """
     cleaning.check_tier(tier)
     stages = Stages(spark, output)
-    postings = require_columns(read_table(spark, source), POSTING_SCHEMA.names, source)
+    postings = require_columns(read_table(spark, source), cleaning.required_columns(cleaning_rules))
     cleaned = _clean(stages, postings, (tier,), denylist_path, cleaning_rules, source)
     star = _normalize(stages, cleaned, tier)
 

@@ -11,7 +11,7 @@ from jobmill.operators import audits, cleaning, cleaning_reports, profiling
 from jobmill.plans.ingest import open_postings
 from jobmill.plans.result import JobResult, write_reports
 from jobmill.rules import CLEANING_RULES, CleaningRules
-from jobmill.schema import CATEGORIES, POSTING_SCHEMA
+from jobmill.schema import CATEGORIES
 from jobmill.session import run_together
 from jobmill.sources.csv_files import write_csv
 from jobmill.sources.tables import read_denylist, spread, table_path, write_table
@@ -34,7 +34,7 @@ def run_cleaning(
         profile: Whether to write the data-quality reports too. They remove no rows, but each
             scans the columns it needs once more.
     """
-    postings = open_postings(spark, source, output, POSTING_SCHEMA.names)
+    postings = open_postings(spark, source, output, cleaning.required_columns(rules))
     denylist = read_denylist(spark, denylist_path)
 
     def report() -> dict[str, DataFrame]:

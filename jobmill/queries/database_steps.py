@@ -61,7 +61,10 @@ def keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def bucketed(table: DataFrame, key: str, label: str) -> DataFrame:
         name = f"jobmill_{label}_{uuid.uuid4().hex}"
-        return publish_bucketed(table, key, name, f"{folder}/{label}", buckets)
+        published = publish_bucketed(table, key, name, f"{folder}/{label}", buckets)
+        # The frame has the layout now, and dropping an external table keeps its files.
+        spark.sql(f"DROP TABLE {name}")
+        return published
 
     jobs, links = bucketed(star.jobs, JOB_ID, "jobs"), bucketed(star.links, "job_id", "links")
     return links.join(jobs, F.col("job_id") == F.col(JOB_ID)).select(*links.columns, STATUS)

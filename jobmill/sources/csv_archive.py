@@ -33,10 +33,11 @@ def unpack_archive(archive: DataFrame, folder: str, part_size: int | None = None
     number = F.col("record_no")
     records = archive.select(FILE_NAME, "record_no", "record_text")
     placed = records.withColumn("part", F.floor(number / part_size))
-    later_parts = placed.where(number >= part_size).select(FILE_NAME, "part").distinct()
-    repeated_headers = records.where(number == 0).join(later_parts, FILE_NAME)
+    headers = records.where(number == 0).dropDuplicates([FILE_NAME])
+    part_headers = headers.join(placed.select(FILE_NAME, "part").distinct(), FILE_NAME)
     (
-        placed.unionByName(repeated_headers)
+        placed.where(number > 0)
+        .unionByName(part_headers)
         .repartition(FILE_NAME, "part")
         .sortWithinPartitions(FILE_NAME, "part", "record_no")
         .drop("record_no")

@@ -64,7 +64,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def signature(spark: SparkSession, path: str) -> list[list[Any]]:
-    """Names, sizes and times that change when files are added to an input or replaced."""
+    """The name, file count, total size and modification time of whatever the path names."""
     file_system, _ = _resolve(spark, path)
     entries = []
     for status in _matches(spark, require_path(spark, path)):

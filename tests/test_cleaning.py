@@ -121,6 +121,13 @@ def test_the_cleaning_job_stops_without_its_input_or_a_column(spark, tables, tmp
     assert not output.exists()
 
 
+def test_the_cleaning_job_passes_other_columns_through(spark, tables, tmp_path):
+    source = str(tmp_path / "raw.parquet")
+    tables[0].withColumnRenamed("positionlevels", "numberOfVacancies").write.parquet(source)
+    result = run_cleaning(spark, source, str(tmp_path / "out"), profile=False)
+    assert "numberofvacancies" in result.table.columns
+
+
 def test_rejects_are_filed_by_reason_and_replaced_on_a_rerun(tables, tmp_path):
     postings, denylist = tables
     first = review.run_rejects(postings, denylist, str(tmp_path))

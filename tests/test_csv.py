@@ -167,7 +167,8 @@ def test_an_archive_unpacks_into_ordered_parts_that_each_have_the_header(spark,
     name = "50% a+b=c.csv"
     texts = ["a,b", *[f"{number},x" for number in range(1, 7)], "1,2,3"]
     records = [(place, name, place, text) for place, text in enumerate(texts)]
-    archive = frame(spark, reversed(records), "posting_csv").repartition(3)
+    header_again = (99, name, 0, texts[0])
+    archive = frame(spark, [*reversed(records), header_again], "posting_csv").repartition(3)
     unpack_archive(archive, str(tmp_path), part_size=3)
 
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/part=*/part-*"))]
