@@ -214,3 +214,25 @@ def test_occupations_cover_the_titles_with_far_fewer_names(spark, data_dir):
     assigned = occupations.assign_occupations(load(spark, data_dir, "postings_raw")).toPandas()
     assert assigned["occupation"].notna().mean() > 0.97
     assert assigned["occupation"].nunique() < assigned[TITLE].nunique() / 5
+
+
+def test_occupation_pay_matches_pandas_on_odd_postings(spark, odd_dir):
+    assigned = occupations.assign_occupations(load(spark, odd_dir, "postings_raw"))
+    expected = [
+        (*keys, len(pay), *pay[pay.between(1000, 50_000)].quantile([0.25, 0.5, 0.75]).tolist())
+        for keys, pay in assigned.toPandas().groupby(["occupationid", "occupation"])[SALARY]
+    ]
+    assert expected
+    assert_same_rows(occupations.occupation_salaries(assigned), expected)
+
+
+def test_the_pay_period_summary_matches_pandas_and_loses_no_odd_posting(spark, odd_dir):
+    postings = load(spark, odd_dir, "postings_raw")
+    converted, expected = pay_period.infer_pay_period(postings), []
+    for period, rows in converted.toPandas().groupby("pay_period"):
+        monthly = rows["monthly_salary"]
+        rescued = monthly.between(1000, 50_000) & ~rows[SALARY].between(1000, 50_000)
+        mean = float(monthly.mean()) if monthly.notna().any() else None
+        expected.append((period, len(rows), int(rescued.sum()), mean))
+    assert sum(row[1] for row in expected) == postings.count()
+    assert_same_rows(pay_period.pay_period_summary(converted), expected)
