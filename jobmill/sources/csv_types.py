@@ -81,7 +81,7 @@ def read_with_sampled_types(
     """Load a whole CSV file with the types of its sample, numbers narrowed to 32 bits.
 
     The files of a folder all get the types of the first by name. Later values that do not fit
-    become null; `audit_sampled_types` counts them.
+    become null; `audit_sampled_types` counts those that are of another kind.
     """
     fields = read_fields(spark, path, required=())
     names = well_formed(fields).drop(FILE_PATH).columns

@@ -26,6 +26,8 @@ LARGE_STATE_SETTINGS = {
 # A backlog is worked off in batches of this size, so that a failure repeats little of it.
 MAX_BATCH_BYTES = 16 * 1024**3
 
+_PROGRESS = "_progress"
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -47,9 +49,11 @@ class RunningJob:
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose batches are limited by a number of files, or else by size."""
+    # By default, a file that is a week older than the newest one is silently passed over.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
             through what has arrived and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/_progress").start()
+    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/{_PROGRESS}").start()
 
 
 def append_to_table(
@@ -115,6 +119,9 @@ def commit_batches(
     commit: Callable[[VersionedTables, DataFrame], None],
 ) -> StreamingQuery:
     """Let `commit` store each batch as the version of its number. A replayed batch is skipped."""
+    spark, foreign = rows.sparkSession, f"the tables in {output} do not match its progress log"
+    if VersionedTables(spark, output).versions and not exists(spark, f"{output}/{_PROGRESS}"):
+        raise ValueError(foreign)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store = VersionedTables(batch.sparkSession, output)
@@ -122,7 +129,7 @@ def commit_batches(
         if batch_id == upcoming:
             commit(store, batch)
         elif batch_id != upcoming - 1:
-            raise RuntimeError(f"the tables in {output} do not belong to its progress log")
+            raise ValueError(foreign)
 
     return start(rows.writeStream.foreachBatch(write), output, interval)
 

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, and across stops and replayed batches."""
 
+import os
 import random
 from pathlib import Path
 
@@ -122,13 +123,33 @@ def test_sector_counts_survive_compactions_of_their_log(spark, odd_dir, tmp_path
     assert_matches_sql(job.result(), feed_sql.STREAM_SECTOR_STATUS, odd_dir)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    def deliveries() -> list[tuple]:
+        feed = read_feed(spark, str(tmp_path / "feed"))
+        days = start_quality_monitor(feed, str(tmp_path / "out")).result()
+        return rows_of(days.select("deliveries"))
+
+    deliver(tmp_path / "feed", [version(1, "a", "2024-07-01")])
+    assert deliveries() == [(1,)]
+    deliver(tmp_path / "feed", [version(2, "b", "2024-07-01")])
+    os.utime(tmp_path / "feed" / "delivery-1.parquet", (10**9, 10**9))
+    assert deliveries() == [(2,)]
+
+
 def test_a_stream_refuses_tables_that_another_run_wrote(spark, tmp_path):
-    store = VersionedTables(spark, str(tmp_path / "out"))
+    def load_new_export(name: str, output: str) -> None:
+        (tmp_path / name).write_text(export_text([posting()]))
+        start_normalizing(spark, str(tmp_path / "*.csv"), str(tmp_path / output)).result()
+
+    VersionedTables(spark, str(tmp_path / "foreign")).commit({"jobs": spark.range(1)})
+    with pytest.raises(ValueError, match="progress log"):
+        load_new_export("1.csv", "foreign")
+
+    load_new_export("2.csv", "shared")
     for _ in range(2):
-        store.commit({"jobs": spark.range(1)})
-    (tmp_path / "export.csv").write_text(export_text([posting()]))
+        VersionedTables(spark, str(tmp_path / "shared")).commit({"jobs": spark.range(1)})
     with pytest.raises(StreamingQueryException, match="progress log"):
-        start_normalizing(spark, str(tmp_path / "*.csv"), store.folder).result()
+        load_new_export("3.csv", "shared")
 
 
 def test_exports_are_loaded_once_and_links_stay_free_of_repeats(spark, tmp_path):
