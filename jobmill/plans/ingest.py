@@ -27,7 +27,7 @@ def run_ingest(
     The job stops before it writes anything if the input is missing or a header is wrong.
     """
     records = csv_files.read_fields(spark, source, required, multiline=multiline)
-    with cached(spread(records) if multiline else records) as fields:
+    with cached(spread(records, splittable=False) if multiline else records) as fields:
         tables = {
             "postings": csv_files.typed_postings(fields),
             "quarantine": csv_files.overlong_records(fields),

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmill.operators.frames import literal_table, lower_case_names, require_columns
 from jobmill.rules import DEFAULT_DENIED_IDS
@@ -12,8 +13,8 @@ from jobmill.session import run_together
 from jobmill.sources.storage import input_file_sizes, require_path, require_replaceable
 from jobmill.taxonomy import DEFAULT_INDUSTRIES
 
-# Parquet's usual row group, which is the least that a task can read.
-_ROW_GROUP_BYTES = 128 * 1024**2
+# By default Spark does not split a file that is smaller than this.
+_MIN_SPLIT_BYTES = 4 * 1024**2
 _MIN_BYTES_PER_TASK = 256 * 1024
 
 
@@ -32,18 +33,23 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name))
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, *, splittable: bool = True) -> DataFrame:
     """Deal out a table that is stored in too few pieces to keep the cores busy.
 
     This pays off before costly work on each row, such as parsing. A table with enough files or
     row groups is returned as it is, so large inputs are never shuffled.
+
+    Args:
+        splittable: Whether tasks can share a file, as with Parquet, or each must read a whole one.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     sizes = input_file_sizes(table, max_files=cores // 2)
     if not sizes:
         return table
-    pieces = len(sizes) + sum(sizes) // _ROW_GROUP_BYTES
-    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
+    pieces, tasks = len(sizes), min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
+    if splittable and max(sizes) > _MIN_SPLIT_BYTES:
+        # Only splits that hold a row group have rows. Counting them reads no column.
+        pieces = table.select(F.spark_partition_id()).distinct().count()
     return table.repartition(tasks) if tasks > 2 * pieces else table
 
 

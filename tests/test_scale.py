@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +74,14 @@ def test_only_a_table_in_too_few_pieces_is_spread(spark, tmp_path):
     assert spread(many_files) is many_files
 
 
+def test_one_file_with_many_row_groups_is_not_spread(spark, tmp_path):
+    path, rows = str(tmp_path / "table.parquet"), 2**19 * spark.sparkContext.defaultParallelism
+    values = np.random.default_rng(0).random(rows)
+    pq.write_table(pa.table({"value": values}), path, row_group_size=100_000)
+    table = spark.read.parquet(path)
+    assert spread(table) is table
+
+
 def test_cleaning_pushes_its_cheap_rules_to_the_scan_and_cleans_text_once(spark, small_dir):
     tables = load(spark, small_dir, "postings_raw"), load(spark, small_dir, "posting_denylist")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
