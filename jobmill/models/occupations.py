@@ -15,7 +15,7 @@ from jobmill.functions.text import any_of_pattern
 from jobmill.operators.distribution import QUARTILES, describe, tally
 from jobmill.operators.outliers import is_plausible
 from jobmill.operators.salary_reports import salary_figures
-from jobmill.operators.skew import splittable_join
+from jobmill.operators.skew import broadcast_if_small, splittable_join
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import SALARY, TITLE
 from jobmill.session import checkpoint
@@ -66,7 +66,7 @@ def assign_occupations(postings: DataFrame, min_support: int = 2) -> DataFrame:
     )
     # A specific occupation beats a one-word one; then the better established one wins.
     merit = F.struct(F.col("occupation").contains(" "), "support", "occupation")
-    best = (
+    best = checkpoint(
         splittable_join(phrases, _vocabulary(titles, min_support), ["occupation"])
         .groupBy("title_key")
         .agg(F.max_by("occupation", merit).alias("occupation"))
@@ -75,7 +75,7 @@ def assign_occupations(postings: DataFrame, min_support: int = 2) -> DataFrame:
     keyed = keyed.withColumn("title_key", F.xxhash64("bare_title"))
     seniority = F.regexp_extract(title, rf"\b(?:{any_of_pattern(SENIORITY_WORDS)})\b", 0)
     return (
-        splittable_join(keyed, best, ["title_key"], "left")
+        splittable_join(keyed, broadcast_if_small(best), ["title_key"], "left")
         .withColumn("occupationid", F.lpad(F.hex(_hash_or_null("occupation")), 16, "0"))
         .withColumn("seniority", F.nullif(seniority, F.lit("")))
         .drop("bare_title", "title_key")

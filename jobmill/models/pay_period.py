@@ -2,14 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from jobmill.functions.numbers import nan_to_null, to_cents
 from jobmill.operators.enrich import with_level
 from jobmill.operators.outliers import is_plausible
-from jobmill.operators.skew import splittable_join
+from jobmill.operators.skew import broadcast_if_small, splittable_join
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import LEVEL, POSITION_LEVEL, SALARY, SALARY_MAX, SALARY_MIN
+from jobmill.session import checkpoint
 
 # Periods per month, likeliest period first. A full-time year has 52 weeks of 40 hours.
 PERIODS_PER_MONTH = {"monthly": 1.0, "yearly": 1 / 12, "hourly": 52 * 40 / 12}
@@ -38,7 +38,8 @@ def infer_pay_period(
         and `monthly_salary`. The middle of the range stands in for a missing average.
     """
     levelled = with_level(postings)
-    compared = splittable_join(levelled, peer_pay(levelled, rules), _PEERS, nulls_match=True)
+    expected = broadcast_if_small(checkpoint(peer_pay(levelled, rules)))
+    compared = splittable_join(levelled, expected, _PEERS, nulls_match=True)
 
     low, high = nan_to_null(F.col(SALARY_MIN)), nan_to_null(F.col(SALARY_MAX))
     stated = F.coalesce(nan_to_null(F.col(SALARY)), (low + high) / 2, low, high)
@@ -68,14 +69,17 @@ def peer_pay(levelled: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFram
         F.count(log_pay).alias("rows"), F.zeroifnull(F.sum(log_pay)).alias("log_sum")
     )
 
-    def blend(scope: WindowSpec, prior: Column) -> Column:
-        total, rows = F.sum("log_sum").over(scope), F.sum("rows").over(scope)
+    def blend(total: Column, rows: Column, prior: Column) -> Column:
         return (total + prior * _PRIOR_ROWS) / (rows + _PRIOR_ROWS)
 
-    estimate = F.log(F.lit(rules.min_plausible * rules.max_plausible)) / 2
-    for keys in ([], [LEVEL], _PEERS):
-        estimate = blend(Window.partitionBy(*keys), estimate)
-    return groups.select(*_PEERS, to_cents(F.exp(estimate)).alias("expected_monthly"))
+    total, rows, all_levels = F.sum("log_sum"), F.sum("rows"), Window.partitionBy()
+    middle = F.log(F.lit(rules.min_plausible * rules.max_plausible)) / 2
+    overall = blend(F.sum(total).over(all_levels), F.sum(rows).over(all_levels), middle)
+    levels = groups.groupBy(LEVEL).agg(blend(total, rows, overall).alias("level_estimate"))
+    estimate = blend(F.col("log_sum"), F.col("rows"), F.col("level_estimate"))
+    # At most one row for each of the ten levels.
+    blended = groups.join(F.broadcast(levels), LEVEL)
+    return blended.select(*_PEERS, to_cents(F.exp(estimate)).alias("expected_monthly"))
 
 
 def pay_period_summary(converted: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFrame:

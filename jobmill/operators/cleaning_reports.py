@@ -9,20 +9,24 @@ from jobmill.functions.numbers import nan_to_null
 from jobmill.functions.text import clean_text
 from jobmill.operators.cleaning import ELIGIBILITY_STEPS, REJECTING_STEPS, STEPS, screen
 from jobmill.operators.distribution import QUARTILES, WEIGHT, describe, tally
-from jobmill.operators.frames import in_each_of, label_grid, share_of_total, stack
+from jobmill.operators.frames import in_each_of, label_grid, stack
+from jobmill.operators.skew import number_rows
 from jobmill.rules import CLEANING_RULES, CleaningRules
 from jobmill.schema import COMPANY_NAME, EMPLOYMENT_TYPE, JOB_ID, SALARY, SALARY_COLUMNS, TITLE
 from jobmill.session import checkpoint
 
 
 def employment_mix(postings: DataFrame) -> DataFrame:
-    """Postings per employment type, most frequent first. Untyped rows count only in the total."""
+    """Postings per employment type, ranked by number. Untyped rows count only in the total."""
     counts = postings.groupBy(EMPLOYMENT_TYPE).agg(F.count("*").alias("postings"))
-    by_size = Window.orderBy(F.desc("postings"), EMPLOYMENT_TYPE)
-    return (
-        counts.withColumn("percentage", share_of_total("postings") * 100)
-        .where(F.col(EMPLOYMENT_TYPE).isNotNull())
-        .withColumn("type_rank", F.row_number().over(by_size))
+    kind, size = F.col(EMPLOYMENT_TYPE), F.col("postings")
+    # The column is free text, so there is no telling how many types a damaged export has.
+    ranked = number_rows(counts, [kind.isNull(), size.desc(), kind], "type_rank")
+    return ranked.where(kind.isNotNull()).select(
+        kind,
+        size,
+        (size / ranked.agg(F.sum(size)).scalar() * 100).alias("percentage"),
+        F.col("type_rank").cast("int"),
     )
 
 

@@ -38,7 +38,7 @@ def star_join(star: Star) -> DataFrame:
 def status_counts(jobs: DataFrame) -> DataFrame:
     """Postings and their share for each status as it is spelled, null included."""
     counts = jobs.groupBy(STATUS).agg(F.count("*").alias("postings"))
-    return counts.withColumn("share", share_of_total("postings"))
+    return counts.withColumn("share", F.col("postings") / jobs.agg(F.count("*")).scalar())
 
 
 def headline_metrics(jobs: DataFrame, categories: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from jobmill.operators.distribution import (
 )
 from jobmill.operators.frames import label_grid, stack
 from jobmill.operators.outliers import STAGES, fences_around, keep_plausible, salary_tally
-from jobmill.operators.skew import splittable_join
+from jobmill.operators.skew import broadcast_if_small, splittable_join
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import JOB_ID, LEVEL, SALARY, TITLE, YEARS
 from jobmill.session import checkpoint
@@ -150,7 +150,7 @@ def job_salary_percentiles(jobs: DataFrame, rules: SalaryRules = SALARY_RULES) -
         (F.col("last_rank") / F.col("group_size")).alias("salary_percentile"),
         (F.col(SALARY) / F.col("median")).alias("ratio_to_median"),
     )
-    return splittable_join(plausible, standings, [LEVEL, SALARY])
+    return splittable_join(plausible, broadcast_if_small(standings), [LEVEL, SALARY])
 
 
 def title_salary_benchmarks(postings: DataFrame, rules: SalaryRules = SALARY_RULES) -> DataFrame:

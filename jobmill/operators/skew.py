@@ -13,7 +13,8 @@ MAX_BROADCAST_ROWS = 100_000
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a narrow lookup and broadcast it if it is small; a larger one is joined by shuffle.
 
-    Spark judges stored tables by their files, but grossly overestimates the result of a join.
+    Spark judges stored tables by their files, but grossly overestimates the result of a join or an
+    aggregate. It would start to shuffle the large side before it found out.
     """
     return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
 
