@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from jobmill.session import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow lookup and broadcast it if it is small; a larger one is joined by shuffle.
+def broadcast_if_small(
+    lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Measure a lookup and broadcast it if it is small; a larger one is joined by shuffle.
 
     Spark judges stored tables by their files, but grossly overestimates the result of a join or an
     aggregate. It would start to shuffle the large side before it found out.
     """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    widths = lookup.select(F.octet_length(F.struct("*").cast("string")).alias("bytes"))
+    rows, size = widths.agg(F.count("*"), F.sum("bytes")).first()
+    return F.broadcast(lookup) if rows <= max_rows and (size or 0) <= max_bytes else lookup
 
 
 def splittable_join(

@@ -32,7 +32,7 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file rather than a folder or a pattern."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
@@ -41,7 +41,7 @@ def input_file_sizes(frame: DataFrame, max_files: int) -> list[int] | None:
     files = frame._jdf.inputFiles()
     if len(files) > max_files:
         return None
-    places = (_resolve(frame.sparkSession, unquote(file)) for file in files)
+    places = (resolve(frame.sparkSession, unquote(file)) for file in files)
     return [file_system.getFileStatus(location).getLen() for file_system, location in places]
 
 
@@ -53,7 +53,7 @@ def last_child_name(spark: SparkSession, folder: str) -> str | None:
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one file at or below the path, passing over markers and checksums."""
-    file_system, _ = _resolve(spark, path)
+    file_system, _ = resolve(spark, path)
     for status in _matches(spark, path):
         files = file_system.listFiles(status.getPath(), True)
         while files.hasNext():
@@ -65,7 +65,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 def signature(spark: SparkSession, path: str) -> list[list[Any]]:
     """The name, file count, total size and modification time of whatever the path names."""
-    file_system, _ = _resolve(spark, path)
+    file_system, _ = resolve(spark, path)
     entries = []
     for status in _matches(spark, require_path(spark, path)):
         summary = file_system.getContentSummary(status.getPath())
@@ -76,7 +76,7 @@ def signature(spark: SparkSession, path: str) -> list[list[Any]]:
 
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Create or replace a small JSON file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(json.dumps(content).encode()))
@@ -86,7 +86,7 @@ def write_marker(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The content of a marker, or None if it is absent or was cut off while being written."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -98,11 +98,12 @@ def read_marker(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path in that system's terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _matches(spark: SparkSession, pattern: str) -> Any:
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return file_system.globStatus(location) or []
