@@ -121,7 +121,7 @@ def _mark_ended(rows: DataFrame) -> DataFrame:
         F.min_by("row", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")).alias("first"),
     )
     kept = F.col("row") == F.col("first")
-    marked = splittable_join(rows, groups, ["bucket"])
+    marked = splittable_join(rows, groups, ["bucket"], "left")
     return marked.select("doc", "keep_id", "group_size", kept.alias("kept"))
 
 
