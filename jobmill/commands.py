@@ -49,6 +49,7 @@ ARGUMENTS = {
     "--industry-map": {"help": "Parquet table with the industry of each category name"},
     "--tier": {"help": "the tier to load", "choices": TIERS},
     "--single-line": {"help": "no field holds a line break", "action": "store_true"},
+    "--sampled-types": {"help": "choose compact types from the data", "action": "store_true"},
     "--no-profile": {"help": "skip the data-quality reports", "action": "store_true"},
     "--interval": {"help": "keep running, and look for input this often, like '1 minute'"},
     "--save": {"help": "write the whole result to this Parquet table"},
@@ -65,10 +66,11 @@ def _command(name: str, *arguments: str) -> Callable[[Runner], Runner]:
     return register
 
 
-@_command("ingest", "exports", "output", "--single-line")
+@_command("ingest", "exports", "output", "--single-line", "--sampled-types")
 def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
-    """Load CSV exports into a typed table, setting over-long records aside."""
-    return run_ingest(spark, args.exports, args.output, multiline=not args.single_line)
+    """Load CSV exports into a typed table, setting malformed records aside."""
+    options = {"multiline": not args.single_line, "sampled_types": args.sampled_types}
+    return run_ingest(spark, args.exports, args.output, **options)
 
 
 @_command("export", "postings", "output")

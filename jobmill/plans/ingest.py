@@ -1,14 +1,15 @@
 """Loading CSV exports into a typed table, and exporting a table as CSV."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.frames import require_columns
 from jobmill.plans.result import JobResult
 from jobmill.schema import EXPORT_COLUMNS
-from jobmill.session import cached
 from jobmill.sources import csv_files
+from jobmill.sources.csv_types import with_sampled_types
 from jobmill.sources.storage import first_data_file, require_path
 from jobmill.sources.tables import read_table, spread, write_tables
 
@@ -20,19 +21,21 @@ def run_ingest(
     *,
     required: Sequence[str] = EXPORT_COLUMNS,
     multiline: bool = True,
+    sampled_types: bool = False,
 ) -> JobResult:
-    """Parse the CSV files at `source` once, and replace two tables in `output`.
+    """Load the CSV files at `source`, and replace two tables in `output`.
 
-    `postings.parquet` gets the typed records, and `quarantine.parquet` those with too many fields.
-    The job stops before it writes anything if the input is missing or a header is wrong.
+    `postings.parquet` gets the typed records, and `quarantine.parquet` the malformed ones. Both
+    are written straight from the files, and only the first parses their fields. The job stops
+    before it writes anything if the input is missing or a header is wrong.
+
+    Args:
+        sampled_types: Take the compact types that the data suggests instead of the declared ones.
     """
-    records = csv_files.read_fields(spark, source, required, multiline=multiline)
-    with cached(spread(records, splittable=False) if multiline else records) as fields:
-        tables = {
-            "postings": csv_files.typed_postings(fields),
-            "quarantine": csv_files.overlong_records(fields),
-        }
-        written = write_tables(spark, tables, output)
+    fields = csv_files.read_fields(spark, source, required, multiline=multiline)
+    typed = partial(with_sampled_types, widen=True) if sampled_types else csv_files.typed_postings
+    tables = {"postings": typed(fields), "quarantine": csv_files.malformed_records(fields)}
+    written = write_tables(spark, tables, output)
     quarantined = written["quarantine"].groupBy(csv_files.FILE_NAME).count()
     return JobResult(written["postings"], {"quarantined_records": quarantined})
 

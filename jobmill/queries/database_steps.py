@@ -22,14 +22,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed postings of the export files, read the way that very large files are read."""
-    fields = csv_files.read_fields(spark, _exports(spark, data_dir), max_whole_file=0)
-    return csv_files.typed_postings(fields)
+    """The typed postings of the export files, straight from their splits and without storing them."""
+    return csv_files.typed_postings(csv_files.read_fields(spark, _exports(spark, data_dir)))
 
 
 def csv_scan_sampled_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of the export files, in the compact types that their first records suggest."""
-    return csv_types.read_with_sampled_types(spark, _exports(spark, data_dir))
+    """All records of the export files, in compact types that are widened where values demand."""
+    fields = csv_files.read_fields(spark, _exports(spark, data_dir))
+    return csv_types.with_sampled_types(fields, widen=True)
 
 
 def parse_categories(spark: SparkSession, data_dir: str) -> DataFrame:

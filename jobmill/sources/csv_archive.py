@@ -17,8 +17,8 @@ MAX_PART_SIZE = 400_000
 def unpack_archive(archive: DataFrame, folder: str, part_size: int | None = None) -> str:
     """Write the archived files out as CSV under `folder/file_name=.../part=.../`.
 
-    A CSV file with quoted line breaks can only be written and read by a single task, so a large
-    file becomes several consecutive parts that each repeat the header.
+    A file can only be written by a single task, so a large one becomes several consecutive parts
+    that each repeat the header.
 
     Args:
         part_size: Records per part. By default, few enough to give every core some parts.

@@ -4,17 +4,17 @@ Files are read as text first and typed afterwards, so that one bad value costs o
 than the record or the job.
 """
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from jobmill.functions.numbers import nan_to_null, parse_as
-from jobmill.operators.frames import MissingColumnsError, column, require_columns
+from jobmill.operators.frames import MissingColumnsError, column
 from jobmill.schema import EXPORT_COLUMNS, POSTING_SCHEMA
-from jobmill.sources.csv_records import FILE_PATH, read_records
+from jobmill.sources.csv_records import FILE_PATH, PLACE, data_records, is_sound, scan_lines
 from jobmill.sources.storage import require_path, require_replaceable
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -41,16 +41,10 @@ MISSING_WORDS = (
 )
 
 FILE_NAME = "file_name"
-OVERLONG = "overlong_record"
-
-# Larger files are worth a second pass and a shuffle, to share them among many tasks.
-MAX_WHOLE_FILE_BYTES = 1024**3
+MALFORMED = "malformed_record"
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# With column pruning the parser would not notice a wrong number of fields.
-_KEEP_MISFITS = {**_DIALECT, "columnNameOfCorruptRecord": OVERLONG, "columnPruning": "false"}
-_FILES = {"header": "true", "recursiveFileLookup": "true"}
 
 
 def read_fields(
@@ -59,67 +53,57 @@ def read_fields(
     required: Sequence[str] = EXPORT_COLUMNS,
     *,
     multiline: bool = True,
-    max_whole_file: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of a CSV file or folder as text fields, named by the header in lower case.
 
-    Empty fields, missing-value words and missing trailing fields are null. `file_path` says where
-    a record came from, and `overlong_record` holds its text if it has more fields than the header.
+    Every record that is not empty gives one row, by the same rules for files of any size. Empty
+    fields, missing-value words and missing trailing fields are null. `file_path` and `record_place`
+    say where a record came from. `malformed_record` holds its text if it has more fields than the
+    header, or text after a closing quote.
 
     Args:
-        required: Columns that the header must have. It is read from one file, and the scan fails
-            on any file with a different one.
-        multiline: Whether quoted fields may hold line breaks. Without them, Spark can split any
-            file by itself.
-        max_whole_file: With line breaks, files of more bytes than this go through `read_records`.
+        required: Columns that the header must have. It is read from one file, and any file with a
+            different one is an error.
+        multiline: Whether quoted fields may hold line breaks. If not, a line that leaves a quote
+            open is malformed and does not affect the next.
     """
-    reader = spark.read.options(**_DIALECT, **_FILES, multiLine=multiline)
-    header = require_columns(reader.csv(require_path(spark, path)), required, f"header of {path}")
-    if not header.columns:
+    lines = scan_lines(spark.read, require_path(spark, path))
+    first = lines.where(~F.col("value").isin("", "\r")).first()
+    if first is None:
         raise MissingColumnsError(f"{path} has no header")
-    names = [name.lower() for name in header.columns]
+    [names] = csv.reader([first.value.lower()], strict=True)
+    if missing := [name for name in required if name.lower() not in names]:
+        raise MissingColumnsError(f"header of {path} lacks the columns: {', '.join(missing)}")
+    return fields_of_lines(lines, names, multiline=multiline)
 
-    # Spark applies conditions on the file size to its listing, without opening any file.
-    is_large = F.col("_metadata.file_size") > max_whole_file
-    if not multiline or header.where(is_large).isEmpty():
-        return scan_fields(reader, path, names)
-    large_records = _below_header(read_records(spark, path, is_large), names)
-    small_fields = scan_fields(reader, path, names, ~is_large)
-    return small_fields.unionByName(split_fields(large_records, "record_text", names))
 
-
-def scan_fields(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    names: Sequence[str],
-    which_files: Column | None = None,
-) -> DataFrame:
-    """Read fields with Spark's CSV source, in a batch or as a stream, for a known header."""
-    reader = reader.options(**_KEEP_MISFITS, **_FILES, enforceSchema=False)
-    records = reader.schema(_text_schema(names)).csv(path)
-    if which_files is not None:
-        records = records.where(which_files)
-    return records.select(*_tidy_fields(names), F.col("_metadata.file_path").alias(FILE_PATH))
+def fields_of_lines(lines: DataFrame, names: Sequence[str], *, multiline: bool = True) -> DataFrame:
+    """Like `read_fields`, for a batch of `scan_lines` with a known header."""
+    return split_fields(data_records(lines, names, multiline=multiline), "record_text", names)
 
 
 def split_fields(records: DataFrame, text: str, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
-    """Replace a column of whole CSV records by their fields and `overlong_record`."""
-    others = [name for name in records.columns if name != text]
-    parsed = F.from_csv(text, _text_schema(names).toDDL(), _KEEP_MISFITS)
+    """Replace a column of whole CSV records by their fields and `malformed_record`."""
+    others, record = [name for name in records.columns if name != text], F.col(text)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    parsed = F.from_csv(record, schema.toDDL(), _DIALECT)
+    malformed = F.when(~is_sound(record, len(names)), record).alias(MALFORMED)
     # Behind a generator the record is parsed once, whatever filters follow.
-    fields = records.where(F.col(text) != "").select(*others, F.inline(F.array(parsed)))
-    return fields.select(*others, *_tidy_fields(names))
+    fields = records.where(record != "").select(*others, record, F.inline(F.array(parsed)))
+    missing = [F.lit(word) for word in ("", *MISSING_WORDS)]
+    values = [F.when(~column(name).isin(missing), column(name)).alias(name) for name in names]
+    return fields.select(*others, *values, malformed)
 
 
 def well_formed(fields: DataFrame) -> DataFrame:
-    """The records that have no more fields than the header."""
-    return fields.where(F.col(OVERLONG).isNull()).drop(OVERLONG)
+    """The records whose fields can be matched to the header's columns."""
+    return fields.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 
 
-def overlong_records(fields: DataFrame) -> DataFrame:
-    """The records whose fields cannot be matched to columns, with the file that holds them."""
-    misfits = fields.where(F.col(OVERLONG).isNotNull())
-    return misfits.select(export_name(), F.col(OVERLONG).alias("record_text"))
+def malformed_records(fields: DataFrame) -> DataFrame:
+    """The other records, with the file that holds them."""
+    misfits = fields.where(F.col(MALFORMED).isNotNull())
+    return misfits.select(export_name(), F.col(MALFORMED).alias("record_text"))
 
 
 def export_name() -> Column:
@@ -133,7 +117,7 @@ def export_name() -> Column:
 
 def typed_postings(fields: DataFrame, schema: StructType = POSTING_SCHEMA) -> DataFrame:
     """Well-formed records with the schema's types and order. Unknown columns follow as text."""
-    postings = well_formed(fields).drop(FILE_PATH)
+    postings = well_formed(fields).drop(FILE_PATH, PLACE)
     known = [
         parse_as(column(field.name), field.dataType).alias(field.name)
         for field in schema
@@ -165,31 +149,5 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.options(**_DIALECT, header=True, multiLine=True).schema(schema).csv(path)
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, OVERLONG)])
-
-
-def _tidy_fields(names: Sequence[str]) -> list[Column]:
-    """The fields without missing-value words, and the record's text only if it is too long."""
-    missing = [F.lit(word) for word in ("", *MISSING_WORDS)]
-    fields = {name: column(name) for name in names}
-    values = [F.when(~field.isin(missing), field).alias(name) for name, field in fields.items()]
-    # Spark refuses to scan for a misfit's text alone, as a count of the sound records would.
-    # Appending no characters of the first field keeps a real column in every such scan.
-    record = F.concat(OVERLONG, F.left(F.coalesce(fields[names[0]], F.lit("")), F.lit(0)))
-    # Short records are misfits too, so count the separators outside quotes.
-    separators = F.length(F.regexp_replace(record, '"[^"]*+"|[^",]++', ""))
-    return [*values, F.when(separators >= len(names), record).alias(OVERLONG)]
-
-
-def _below_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data rows of `read_records`. Reading them fails if a header has other names."""
-    expected = ",".join(names)
-    is_expected = F.lower(F.replace("record_text", F.lit('"'))) == expected
-    mismatch = F.raise_error(F.concat(F.lit(f"the header is not {expected} in "), FILE_PATH))
-    is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(mismatch)
-    return records.where(is_data).select(FILE_PATH, "record_text")
-
-
 def _unescape(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

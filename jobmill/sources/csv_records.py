@@ -1,72 +1,200 @@
-"""Reading the records of very large CSV files in parallel, although fields may hold line breaks.
+"""Finding the records of CSV files of any size in parallel, although fields may hold line breaks.
 
 Spark's CSV source reads such a file in one task, because a task that starts in the middle cannot
-know whether it is inside quotes. But that follows from counting: a line with an odd number of
-quotes either opens or closes a broken record, and such lines alternate through the file. So the
-file is read as plain lines in any number of splits, and each split only has to learn how many odd
-lines came before it. This relies on standard quoting, where a field with a quote is itself quoted.
+know whether it is inside quotes. Here files are read as plain lines, in any number of splits. A
+first pass reduces each split to what it does to that state, which tells every split how it starts.
+In the second, each task joins its own lines into records. Only the few records that straddle two
+splits are shuffled.
+
+A quote opens a field only at the field's start; elsewhere, as in `27" monitor`, it is text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from jobmill.operators.skew import MAX_BROADCAST_ROWS
+from jobmill.session import checkpoint
+
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_PATH = "file_path"
+PLACE = "record_place"
+
+_OPENED = r'"(?:[^"]++|"")*+'
+_UNQUOTED = r'[^",][^,]*+'
+_LEAVES_OPEN = rf'^(?:(?:{_OPENED}"[^,]*+|{_UNQUOTED})?+,)*+{_OPENED}\z'
 
 _SPLIT = [FILE_PATH, "split"]
+_PIECE = f"{FILE_PATH} string, split long, number long, value binary, goes_on boolean, open boolean"
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each line below `path`, in a batch or as a stream, with its `file_path` and its `split`."""
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    origin = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return origin.toDF(*_SPLIT, "value")
+
 
+def is_sound(record: Column, width: int) -> Column:
+    """Whether a record has at most `width` fields, each quoted properly or not at all."""
+    field = f'(?:{_OPENED}"|{_UNQUOTED})?+'
+    return record.rlike(rf"^{field}(?:,{field}){{0,{width - 1}}}+\z")
 
-def read_records(spark: SparkSession, path: str, which_files: Column | None = None) -> DataFrame:
-    """Each unparsed `record_text`, with `file_path`, a sortable `place` in it, and `is_header`.
+
+def data_records(lines: DataFrame, names: Sequence[str], *, multiline: bool = True) -> DataFrame:
+    """Each `record_text` below a header, with its `file_path` and a sortable `record_place`.
+
+    Empty records are left out. This fails at once if a file's header does not have the `names`, in
+    any case, or if a file ends inside quotes.
 
     Args:
-        which_files: A condition on `_metadata` that picks some of the files below `path`.
+        lines: A batch from `scan_lines`, still in the order in which it is read.
+        multiline: Whether quoted fields may hold line breaks. If not, every line is a record.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = _count_odd_lines(text if which_files is None else text.where(which_files))
-
-    seen, value = F.col("odd_lines"), F.col("value")
-    is_whole = (F.col("is_odd") == 0) & (seen % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("place", value)))["value"]
-    # The lines of a file's n-th broken record have seen 2n - 1 odd lines, and its last one 2n.
-    mended = (
-        lines.where(~is_whole)
-        .groupBy(FILE_PATH, F.shiftright(seen + 1, 1))
-        .agg(
-            F.min("place").alias("place"),
-            F.max("is_header").alias("is_header"),
-            F.array_join(in_order, "\n").alias("value"),
-        )
+    value = F.col("value")
+    # A split is read from its start, so these ids rise in file order, also when a task is retried.
+    lines = lines.withColumns(
+        {
+            "line": F.monotonically_increasing_id(),
+            "if_outside": F.lit(multiline) & value.rlike(_LEAVES_OPEN),
+            "if_inside": F.lit(multiline) & F.concat(F.lit('"'), value).rlike(_LEAVES_OPEN),
+        }
+    )
+    unusual = checkpoint(_unusual_splits(lines, names))
+    count, straddled = unusual.agg(F.count("*"), F.bool_or("starts_inside")).first()
+
+    def pieces(how: str) -> DataFrame:
+        if count <= MAX_BROADCAST_ROWS:
+            started = lines.join(F.broadcast(unusual), _SPLIT, how)
+        else:
+            started = lines.join(unusual, _SPLIT, how).repartition(*_SPLIT)
+            started = started.sortWithinPartitions(*_SPLIT, "line")
+        usual = {
+            "starts_inside": F.coalesce("starts_inside", F.lit(False)),
+            "has_header": F.coalesce("has_header", F.col("split") == 0),
+            "value": value.cast("binary"),
+        }
+        joined = started.withColumns(usual).drop("line").mapInArrow(_join_lines, _PIECE)
+        placed = {PLACE: F.struct("split", "number"), "value": value.cast("string")}
+        return joined.where(F.col("number") > 0).withColumns(placed)
+
+    is_part = F.col("goes_on") | F.col("open")
+    records = pieces("left").where(~is_part).select(FILE_PATH, PLACE, value)
+    if straddled:
+        records = records.unionByName(_mend(pieces("inner").where(is_part)))
+    return records.select(FILE_PATH, PLACE, _without_line_end(value).alias("record_text"))
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _unusual_splits(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The splits that start or end inside quotes, or that hold a header without being the first."""
+    line, filled = F.col("line"), ~F.col("value").isin("", "\r")
+    # A line leaves the state alone, flips it, or settles it whatever it was. Flips are rare.
+    settles = F.col("if_outside") == F.col("if_inside")
+    flips = F.col("if_outside") & ~F.col("if_inside")
+    splits = lines.groupBy(_SPLIT).agg(
+        F.max_by(F.col("if_outside").cast("int"), F.when(settles, line)).alias("settled"),
+        F.max(F.when(settles, line).otherwise(-1)).alias("settled_at"),
+        F.collect_list(F.when(flips, line)).alias("flips"),
+        F.min_by("value", F.when(filled, line)).alias("opening"),
     )
-    record_text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    columns = [FILE_PATH, "place", "is_header", record_text.alias("record_text")]
-    return lines.where(is_whole).select(*columns).union(mended.select(*columns))
-
-
-def _count_odd_lines(text: DataFrame) -> DataFrame:
-    """Each line, with the `odd_lines` of its file up to and including itself."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = text.select(
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        F.col("_metadata.file_block_start").alias("split"),
-        "value",
-        (quotes % 2).alias("is_odd"),
+
+    in_file = Window.partitionBy(FILE_PATH).orderBy("split")
+    since_settled = Window.partitionBy(FILE_PATH, "times_settled").orderBy("split")
+    later_flips = F.size(F.filter("flips", lambda at: at > F.col("settled_at")))
+    turns = F.sum(F.coalesce("settled", F.lit(0)) + later_flips).over(since_settled)
+    is_first_filled = F.col("opening").isNotNull() & (F.count("opening").over(in_file) == 1)
+    splits = (
+        splits.withColumn("times_settled", F.count("settled").over(in_file))
+        .withColumn("ends_inside", turns % 2 == 1)
+        .withColumns(
+            {
+                "starts_inside": F.lag("ends_inside", 1, False).over(in_file),
+                "is_last": F.lead("split").over(in_file).isNull(),
+                "has_header": is_first_filled,
+            }
+        )
     )
 
-    odd = F.col("odd")
-    in_file = Window.partitionBy(FILE_PATH)
-    is_balanced = F.sum(odd).over(in_file) % 2 == 0
-    unbalanced = F.raise_error(F.concat(F.lit("a quote is never closed in "), FILE_PATH))
-    carried = F.when(is_balanced, F.sum(odd).over(in_file.orderBy("split")) - odd)
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("is_odd").alias("odd"))
-    splits = splits.select(*_SPLIT, carried.otherwise(unbalanced).alias("odd_before"))
+    def refuse(complaint: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{complaint} in "), FILE_PATH))
 
-    # A split is read from its start, so these ids rise in file order, also when a task is retried.
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    is_first = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    return (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .withColumns({"is_header": is_first, "odd_in_split": F.sum("is_odd").over(in_split)})
-        .join(splits, _SPLIT)
-        .withColumn("odd_lines", F.col("odd_before") + F.col("odd_in_split"))
-        .withColumn("place", F.struct("split", "line"))
+    expected = ",".join(names).replace('"', "")
+    header = F.lower(F.replace(_without_line_end(F.col("opening")), F.lit('"')))
+    has_header, ends_inside = F.col("has_header"), F.col("ends_inside")
+    is_unusual = (
+        F.when(has_header & (header != expected), refuse(f"the header is not {expected}"))
+        .when(F.col("is_last") & ends_inside, refuse("a quote is never closed"))
+        .otherwise(F.col("starts_inside") | ends_inside | (has_header & (F.col("split") > 0)))
     )
+    return splits.where(is_unusual).select(*_SPLIT, "starts_inside", "has_header")
+
+
+def _mend(parts: DataFrame) -> DataFrame:
+    """Put straddling records together. A split has at most two parts, its first and its last."""
+    begun = F.count_if(~F.col("goes_on")).over(Window.partitionBy(FILE_PATH).orderBy(PLACE))
+    in_order = F.sort_array(F.collect_list(F.struct(PLACE, "value")))["value"]
+    records = parts.withColumn("begun", begun).groupBy(FILE_PATH, "begun")
+    whole = [F.min(PLACE).alias(PLACE), F.array_join(in_order, "\n").alias("value")]
+    return records.agg(*whole).drop("begun")
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-empty records of each split, numbered from 1, or from 0 if the first is a header."""
+    for _, runs in groupby(_cut_at_splits(batches), lambda run: [run[key][0] for key in _SPLIT]):
+        first = next(runs)
+        number = 0 if first["has_header"][0].as_py() else 1
+        for pieces in _pieces(chain([first], runs), first["starts_inside"][0].as_py()):
+            is_empty = pc.is_in(pieces["value"], pa.array([b"", b"\r"]))
+            pieces = pieces.filter(pc.or_(pc.invert(is_empty), pieces["goes_on"]))
+            yield pieces.add_column(2, "number", pa.array(np.arange(len(pieces)) + number))
+            number += len(pieces)
+
+
+def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _SPLIT], axis=0)
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield batch[start:end]
+
+
+def _pieces(runs: Iterator[pa.RecordBatch], inside: bool) -> Iterator[pa.RecordBatch]:
+    """Join one split's lines. The first piece `goes_on` from before; the last may stay `open`."""
+    goes_on, waiting = inside, []
+    for run in runs:
+        outcomes = zip(run["if_outside"].to_pylist(), run["if_inside"].to_pylist(), strict=True)
+        _, *states = accumulate(outcomes, lambda state, outcome: outcome[state], initial=inside)
+        inside, lines = states[-1], pa.concat_batches([*waiting, run])
+        ends = np.flatnonzero(~np.array(states)) + 1 + len(lines) - len(run)
+        if len(ends):
+            yield _joined(lines, ends, goes_on, is_open=False)
+            goes_on, lines = False, lines[ends[-1] :]
+        waiting = [lines]
+    if inside:
+        yield _joined(waiting[0], [len(waiting[0])], goes_on, is_open=True)
+
+
+def _joined(
+    lines: pa.RecordBatch, ends: Sequence[int], goes_on: bool, *, is_open: bool
+) -> pa.RecordBatch:
+    offsets = np.append(0, ends).astype(np.int32)
+    line_feed = pa.scalar(b"\n", lines["value"].type)
+    columns = {key: lines[key].take(offsets[:-1]) for key in _SPLIT} | {
+        "value": pc.binary_join(pa.ListArray.from_arrays(offsets, lines["value"]), line_feed),
+        "goes_on": (offsets[:-1] == 0) & goes_on,
+        "open": np.full(len(ends), is_open),
+    }
+    return pa.record_batch(columns)

@@ -1,39 +1,20 @@
 """Choosing compact column types from the first records of each CSV file."""
 
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    FloatType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from jobmill.functions.numbers import BOOLEAN_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN
+from jobmill.operators.frames import column
 from jobmill.schema import CATEGORIES
-from jobmill.sources.csv_files import (
-    FILE_NAME,
-    read_fields,
-    scan_fields,
-    typed_postings,
-    well_formed,
-)
-from jobmill.sources.csv_records import FILE_PATH
+from jobmill.sources.csv_files import FILE_NAME, well_formed
+from jobmill.sources.csv_records import FILE_PATH, PLACE
 
 SAMPLE_SIZE = 1_000
 
-# Text stays a string; Parquet dictionary-encodes the repetitive 'category' columns by itself.
-COMPACT_TYPES = {
-    "boolean": BooleanType(),
-    "int": IntegerType(),
-    "float": FloatType(),
-    "category": StringType(),
-    "text": StringType(),
-}
+# From narrow to wide. Parquet dictionary-encodes repetitive strings by itself.
+COMPACT_TYPES = ("boolean", "int", "bigint", "float", "double", "string")
 
 _COLUMN_KEY = [FILE_NAME, "column_name"]
 
@@ -75,23 +56,66 @@ def audit_sampled_types(fields: DataFrame, sample_size: int = SAMPLE_SIZE) -> Da
     )
 
 
-def read_with_sampled_types(
-    spark: SparkSession, path: str, sample_size: int = SAMPLE_SIZE
+def with_sampled_types(
+    fields: DataFrame, sample_size: int = SAMPLE_SIZE, *, widen: bool = False
 ) -> DataFrame:
-    """Load a whole CSV file with the types of its sample, numbers narrowed to 32 bits.
+    """The well-formed records of `read_fields`, in the narrowest types that fit every file's sample.
 
-    The files of a folder all get the types of the first by name. Later values that do not fit
-    become null; `audit_sampled_types` counts those that are of another kind.
+    Numbers get 32 bits if that changes none of them. No value is lost: a later one that does not
+    fit fails the job with its file, column and text.
+
+    Args:
+        widen: Read all records once more first, and widen the columns that have such a value.
     """
-    fields = read_fields(spark, path, required=())
-    names = well_formed(fields).drop(FILE_PATH).columns
-    first_file = unquote(min(fields.inputFiles()))
-    head = well_formed(scan_fields(spark.read.option("multiLine", True), first_file, names))
-    sample = head.limit(sample_size).withColumnRenamed(FILE_PATH, FILE_NAME)
-    # One row per column.
-    chosen = dict(_types_of(sample).select("column_name", "inferred_type").collect())
-    columns = [StructField(name, COMPACT_TYPES[chosen.get(name, "text")]) for name in names]
-    return typed_postings(fields, StructType(columns))
+    records = well_formed(fields)
+    names = records.drop(FILE_PATH, PLACE).columns
+    number = F.row_number().over(Window.partitionBy(FILE_PATH).orderBy(PLACE))
+    sample = records.withColumn(PLACE, number).where(F.col(PLACE) <= sample_size)
+    types = {name: ["string"] if name == CATEGORIES else COMPACT_TYPES for name in names}
+    types = _fitting_types(sample, types, is_sample=True)
+    if widen:
+        types = _fitting_types(records, types, is_sample=False)
+    return records.select(*[_cast_or_fail(name, types[name][0]) for name in names])
+
+
+def _fitting_types(
+    records: DataFrame, types: Mapping[str, Sequence[str]], *, is_sample: bool
+) -> dict[str, list[str]]:
+    """Those of each column's types that hold all its values. Sampled gaps count as in the audit."""
+    cells = records.select(F.posexplode(F.array(*map(column, types))).alias("place", "value"))
+    value = F.col("value")
+    takes_gaps = ("float", "double", "string") if is_sample else COMPACT_TYPES
+    verdicts = [
+        F.every(F.when(value.isNull(), kind in takes_gaps).otherwise(_fits(value, kind))).alias(kind)
+        for kind in COMPACT_TYPES
+    ]
+    # One row per column, or none without records.
+    fits = {row.place: row for row in cells.groupBy("place").agg(*verdicts).collect()}
+    return {
+        name: [kind for kind in kinds if fits[place][kind]] if fits else ["string"]
+        for place, (name, kinds) in enumerate(types.items())
+    }
+
+
+def _fits(text: Column, kind: str) -> Column:
+    """Whether a type holds the value that a text stands for."""
+    if kind == "boolean":
+        return text.rlike(BOOLEAN_PATTERN)
+    if kind in ("int", "bigint"):
+        return text.rlike(INTEGER_PATTERN) & text.try_cast(kind).isNotNull()
+    if kind in ("float", "double"):
+        written_back = text.try_cast(kind).cast("string")
+        same_number = written_back.try_cast("double") == text.try_cast("double")
+        # Beyond this size, doubles skip whole numbers, which would change long ids.
+        return text.rlike(NUMBER_PATTERN) & same_number & (F.abs(text.try_cast("double")) < 2**53)
+    return F.lit(True)
+
+
+def _cast_or_fail(name: str, kind: str) -> Column:
+    text = column(name)
+    complaint = F.concat(F.lit(f"{name} is not of type {kind}: '"), text, F.lit("' in "), FILE_PATH)
+    typed = F.when(text.isNull() | _fits(text, kind), text.try_cast(kind))
+    return typed.otherwise(F.raise_error(complaint)).alias(name)
 
 
 def _types_of(sample: DataFrame) -> DataFrame:

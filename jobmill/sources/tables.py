@@ -33,21 +33,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name))
 
 
-def spread(table: DataFrame, *, splittable: bool = True) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Deal out a table that is stored in too few pieces to keep the cores busy.
 
     This pays off before costly work on each row, such as parsing. A table with enough files or
     row groups is returned as it is, so large inputs are never shuffled.
-
-    Args:
-        splittable: Whether tasks can share a file, as with Parquet, or each must read a whole one.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     sizes = input_file_sizes(table, max_files=cores // 2)
     if not sizes:
         return table
     pieces, tasks = len(sizes), min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
-    if splittable and max(sizes) > _MIN_SPLIT_BYTES:
+    if max(sizes) > _MIN_SPLIT_BYTES:
         # Only splits that hold a row group have rows. Counting them reads no column.
         pieces = table.select(F.spark_partition_id()).distinct().count()
     return table.repartition(tasks) if tasks > 2 * pieces else table

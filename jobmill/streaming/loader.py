@@ -7,7 +7,8 @@ from jobmill.operators.changes import new_categories, with_stored_position
 from jobmill.operators.normalize import normalize
 from jobmill.schema import EXPORT_COLUMNS, LINK_SCHEMA
 from jobmill.session import cached, checkpoint
-from jobmill.sources.csv_files import overlong_records, scan_fields, typed_postings
+from jobmill.sources.csv_files import fields_of_lines, malformed_records, typed_postings
+from jobmill.sources.csv_records import scan_lines
 from jobmill.sources.star import MOVED_LINKS, read_star
 from jobmill.sources.storage import require_path
 from jobmill.sources.versioned import VersionedTables
@@ -26,28 +27,28 @@ def start_normalizing(
 
     The job's main table is the links.
     """
-    reader = file_reader(spark, files_per_batch).option("multiLine", True)
-    fields = scan_fields(reader, require_path(spark, folder), EXPORT_COLUMNS)
+    lines = scan_lines(file_reader(spark, files_per_batch), require_path(spark, folder))
 
     def read() -> DataFrame:
         if not VersionedTables(spark, output).versions:
             return spark.createDataFrame([], LINK_SCHEMA)
         return read_star(spark, output).links
 
-    return RunningJob(commit_batches(fields, output, interval, load_batch), read)
+    return RunningJob(commit_batches(lines, output, interval, load_batch), read)
 
 
-def load_batch(store: VersionedTables, fields: DataFrame) -> None:
+def load_batch(store: VersionedTables, lines: DataFrame) -> None:
     """Commit a batch's jobs and quarantine, and those of its categories and links that are new.
 
     Stored files are never rewritten. If a repeated posting lists a stored link at an earlier
     place, that place goes into the small `moved_links` table, which `read_star` applies.
     """
+    fields = fields_of_lines(lines, EXPORT_COLUMNS)
     postings = typed_postings(fields)
     star = normalize(postings)
     tables = star.tables() | {
         MOVED_LINKS: star.links.limit(0),
-        "quarantine": overlong_records(fields),
+        "quarantine": malformed_records(fields),
     }
     with cached(fields):
         if store.versions:

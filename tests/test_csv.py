@@ -66,7 +66,7 @@ def test_columns_are_found_by_name_and_unknown_ones_pass_through(spark, tmp_path
         {"title": "Chef", "average_salary": 1000.0, "views.total": "7"}
     ]
     assert postings.count() == 1
-    assert csv_files.overlong_records(fields).count() == 1
+    assert csv_files.malformed_records(fields).count() == 1
 
 
 def test_ingest_stops_for_a_missing_input_or_header_column(spark, tmp_path):
@@ -100,7 +100,7 @@ def test_fields_written_by_another_tool_are_read_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_anywhere_even_inside_a_field(spark, tmp_path, line_end):
+def test_a_file_is_split_anywhere_even_inside_a_field(spark, tmp_path, line_end):
     texts = [*awkward_texts(2000), "a field, longer than a split\n" * 100]
     files = {"large.csv": list(zip(texts, reversed(texts))), "small.csv": [("x\ny", "z")]}
     for name, rows in files.items():
@@ -108,25 +108,25 @@ def test_a_large_file_is_split_anywhere_even_inside_a_field(spark, tmp_path, lin
             csv.writer(file, lineterminator=line_end).writerows([("a", "B"), *rows, (), "123"])
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        fields = csv_files.read_fields(spark, str(tmp_path), (), max_whole_file=100)
+        fields = csv_files.read_fields(spark, str(tmp_path), ())
         assert "FileScan text" in physical_plan(fields)
         sound = csv_files.well_formed(fields).select("a", "b")
         assert_same_rows(sound, files["large.csv"] + files["small.csv"])
-        assert_same_rows(csv_files.overlong_records(fields), [(name, "1,2,3") for name in files])
+        assert_same_rows(csv_files.malformed_records(fields), [(name, "1,2,3") for name in files])
 
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [('a,b\n1,"2\n3,4\n', "never closed"), ("a,c\n1,2\n3,4\n", "header")],
 )
-def test_a_large_file_with_an_open_quote_or_another_header_is_refused(
+def test_a_file_with_an_open_quote_or_another_header_is_refused(
     spark, tmp_path, content, complaint
 ):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
     (tmp_path / "2.csv").write_text(content)
     # Spark wraps the error differently if several stages meet it at once.
     with pytest.raises((SparkRuntimeException, Py4JJavaError), match=complaint):
-        csv_files.read_fields(spark, str(tmp_path), (), max_whole_file=10).collect()
+        csv_files.read_fields(spark, str(tmp_path), ()).collect()
 
 
 def test_exported_files_are_read_alike_by_spark_and_by_another_tool(spark, tmp_path):
@@ -174,7 +174,7 @@ def test_an_archive_unpacks_into_ordered_parts_that_each_have_the_header(spark,
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/part=*/part-*"))]
     assert parts == [texts[:3], ["a,b", *texts[3:6]], ["a,b", *texts[6:]]]
     fields = csv_files.read_fields(spark, str(tmp_path), ())
-    assert rows_of(csv_files.overlong_records(fields)) == [(name, "1,2,3")]
+    assert rows_of(csv_files.malformed_records(fields)) == [(name, "1,2,3")]
 
 
 def test_types_come_from_the_sample_and_later_misfits_are_counted(spark):
@@ -198,12 +198,64 @@ def test_types_come_from_the_sample_and_later_misfits_are_counted(spark):
     )
 
 
+def sampled(spark, folder, files: dict[str, str], **options):
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    return csv_types.with_sampled_types(csv_files.read_fields(spark, str(folder), ()), 2, **options)
+
+
 def test_whole_files_load_with_the_32_bit_types_of_the_sample(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,x,flag,categories\n1,1,true,1\n2,2.5,false,2\n?,3,true,3\n")
-    (tmp_path / "b.csv").write_text("n,x,flag,categories\n4,0.5,TRUE,4\n")
-    loaded = csv_types.read_with_sampled_types(spark, str(tmp_path), sample_size=2)
+    files = {
+        "a.csv": "n,x,flag,categories\n1,1,true,1\n2,2.5,false,2\nNA,3,true,3\n",
+        "b.csv": "n,x,flag,categories\n4,0.5,TRUE,4\n",
+    }
+    loaded = sampled(spark, tmp_path, files)
     assert [kind for _, kind in loaded.dtypes] == ["int", "float", "boolean", "string"]
     assert_same_rows(
         loaded,
         [(1, 1.0, True, "1"), (2, 2.5, False, "2"), (None, 3.0, True, "3"), (4, 0.5, True, "4")],
     )
+
+
+def test_files_that_disagree_get_types_that_hold_them_all(spark, tmp_path):
+    files = {"a.csv": "a,b,c,d\n1,2,3,4\n", "b.csv": "a,b,c,d\n4500.5,hello,3000000000,1234567.89\n"}
+    loaded = sampled(spark, tmp_path, files)
+    assert [kind for _, kind in loaded.dtypes] == ["float", "string", "bigint", "double"]
+    assert_same_rows(loaded, [(1.0, "2", 3, 4.0), (4500.5, "hello", 3_000_000_000, 1234567.89)])
+
+
+def test_a_misfit_after_the_sample_fails_the_load_or_widens_its_column(spark, tmp_path):
+    files = {"late.csv": "n,unused\n1,\n2,\n3000000000,text\n"}
+    with pytest.raises(SparkRuntimeException, match="n is not of type int: '3000000000' in .*late"):
+        sampled(spark, tmp_path, files).collect()
+    widened = [(1, None), (2, None), (3_000_000_000, "text")]
+    assert_same_rows(sampled(spark, tmp_path, files, widen=True), widened)
+    source, output = str(tmp_path / "late.csv"), str(tmp_path / "out")
+    assert_same_rows(run_ingest(spark, source, output, required=(), sampled_types=True).table, widened)
+
+
+@pytest.mark.parametrize("split_bytes", ["5", "128m"])
+def test_odd_quoting_is_read_alike_in_any_splits_and_no_record_is_lost(spark, tmp_path, split_bytes):
+    files = {
+        'a,b\n1,27" monitor\n2,x\n3,5" nail\n4,y\n': ['27" monitor', "x", '5" nail', "y"],
+        'a,b\n1,one " only': ['one " only'],
+        'a,b\r\n1,"x\r\ny"\r\n': ["x\r\ny"],
+        '\n\r\n\n\n\n\n\na,b\n1,"\n\n\n\n\n\n\n\n\n\n\n"\n2,z\n': ["\n" * 11, "z"],
+        'a,b\n1,"closed"early\n2,"lost its end\n3,"w"\n4,v\n': ["v"],
+        "": [],
+    }
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    output = str(tmp_path / "out")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        accepted = run_ingest(spark, str(tmp_path / "*.csv"), output, required=()).table
+    assert_same_rows(accepted.select("b"), [(text,) for own in files.values() for text in own])
+    quarantined = load(spark, output, "quarantine").select("record_text")
+    assert rows_of(quarantined) == [('1,"closed"early',), ('2,"lost its end\n3,"w"',)]
+
+
+def test_records_are_neither_shuffled_nor_cached(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(export_text([posting(title="two\nlines")]))
+    plan = physical_plan(csv_files.typed_postings(csv_files.read_fields(spark, str(tmp_path))))
+    assert "hashpartitioning" not in plan and "InMemoryTableScan" not in plan
+    assert plan.count("from_csv") == 1
