@@ -4,8 +4,9 @@ The cell must be a strict JSON array. Its *items* are the objects that have both
 category; other elements are skipped. An id is a number, which is truncated, or integer text. One
 item with any other id makes the whole cell untrustworthy, and it then counts as empty.
 
-Cells are parsed as variants because `from_json` would repair or discard too much: it wraps a bare
-object in a list, and loses a whole list over one scalar element or one quoted id.
+A cell is cut into its elements first, and each is then parsed alone. Parsing it with one schema
+would wrap a bare object in a list, and lose a whole list over one scalar element or one quoted id.
+If an object repeats a key, the last value counts.
 """
 
 from pyspark.sql import Column
@@ -16,7 +17,8 @@ from jobmill.functions.text import has_text, strip_whitespace
 
 PARSE_OUTCOMES = ("blank", "not_array", "no_items", "bad_id", "partial", "complete")
 
-_END_OF_CELL = "end of cell"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # How the job board writes nearly every cell: no spacing, no escapes and nothing to trim.
 _PLAIN_ITEM = r'\{"id":[1-9]\d{0,17},"category":"\p{Alnum}[^"\\\p{Cntrl}]*+(?<=\p{Graph})"\}'
@@ -56,18 +58,31 @@ def parse_outcome(cell: Column) -> Column:
 
 
 def _elements(cell: Column) -> Column:
-    """The array's elements as `(id, category)` structs, or null if the cell is no JSON array."""
+    """The array's elements as `_fields`, null for those that are no object; null for no array."""
     # The parser stops after the first JSON value. Parsing the cell with a marker behind it makes
-    # trailing text an error.
-    marked = F.try_parse_json(F.concat(F.lit("["), cell, F.lit(f',"{_END_OF_CELL}"]')))
+    # trailing text an error, and a cell cannot hold its own digest to forge that marker.
+    marker = F.md5(cell)
+    marked = _json_list(F.concat(F.lit("["), cell, F.lit(',"'), marker, F.lit('"]')))
+    is_array = cell.rlike(r"^\s*+\[") & (F.get(marked, 1) == marker)
+    # With all strings emptied, one that holds JSON no longer looks like an object.
+    shapes = _json_list(F.regexp_replace(cell, _JSON_STRING, '""'))
 
-    def unwrap(parsed: Column) -> Column:
-        return F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_OF_CELL,
-            F.try_variant_get(parsed, "$[0]", "array<struct<id: variant, category: string>>"),
-        )
+    def if_object(element: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("{"), _fields(element))
+
+    return F.when(is_array, F.zip_with(_json_list(cell), shapes, if_object))
+
+
+def _json_list(text: Column) -> Column:
+    return F.from_json(text, "array<string>", _STRICT)
 
-    return evaluate_once(marked, unwrap)
+
+def _fields(element: Column) -> Column:
+    """An object's id and category as `text`, and `typed` to tell a number from a string."""
+    return F.struct(
+        F.from_json(element, "id string, category string").alias("text"),
+        F.from_json(element, "id variant").alias("typed"),
+    )
 
 
 def _items(elements: Column) -> Column:
@@ -75,15 +90,14 @@ def _items(elements: Column) -> Column:
 
 
 def _is_item(element: Column) -> Column:
-    has_id = element["id"].isNotNull() & ~F.is_variant_null(element["id"])
-    return has_id & element["category"].isNotNull()
+    return element["text"]["id"].isNotNull() & element["text"]["category"].isNotNull()
 
 
 def _typed_item(element: Column) -> Column:
-    is_boolean = element["id"].cast("string").isin("true", "false")
+    is_boolean = element["text"]["id"].isin("true", "false")
     return F.struct(
-        F.when(~is_boolean, element["id"].try_cast("bigint")).alias("category_id"),
-        strip_whitespace(element["category"]).alias("category_name"),
+        F.when(~is_boolean, element["typed"]["id"].try_cast("bigint")).alias("category_id"),
+        strip_whitespace(element["text"]["category"]).alias("category_name"),
     )
 
 

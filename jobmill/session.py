@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark then discards this run's checkpoints once unused; a stream makes some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # If a JSON object repeats a key, take its last value instead of rejecting the whole cell.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line behind each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # ICU's case tables take seconds to build in every JVM, and cleaned text is ASCII anyway.

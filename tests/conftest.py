@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from jobmill.session import build_session
+from jobmill.session import SETTINGS, build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_folder
 
@@ -31,16 +31,31 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def plain_spark(spark) -> SparkSession:
+    """A session with Spark's own defaults in place of the library's SQL settings."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(key)
+    return session
+
+
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables of about 13,000 postings: large enough for fences, sketches and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables of about 1,300 postings, for tests that run a job several times."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

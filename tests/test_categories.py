@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,6 +16,11 @@ CASES = {
     '[{"id":-7.9,"category":""}]': ("complete", [(-7, "")]),
     '[{"id":1,"category":"A \\/ B","extra":{"id":2}}]': ("complete", [(1, "A / B")]),
     '[{"id":1,"id":2,"category":"A"}]': ("complete", [(2, "A")]),
+    '[{"id":1,"category":"A","x":1,"x":{"y":1,"y":2}}]': ("complete", [(1, "A")]),
+    ' [ {"category":"é {","id":1e1} ]\n': ("complete", [(10, "é {")]),
+    '[{"id":{"y":1,"y":2},"category":"A"}]': ("bad_id", []),
+    '[{"id":1,"category":"A"}],"end of cell"': ("not_array", []),
+    '[{"id":1,"category":"A","x":NaN}]': ("not_array", []),
     '[7,null,{"id":1,"category":"A"}]': ("partial", [(1, "A")]),
     '[{"id":"x"},{"id":2,"category":"B"}]': ("partial", [(2, "B")]),
     '[{"id":"x","category":"A"},{"id":2,"category":"B"}]': ("bad_id", []),
@@ -47,7 +53,10 @@ def parsed(spark, cells):
     return [list(map(tuple, items)) for items in evaluate(spark, parse_categories, cells)]
 
 
-def test_items_and_outcome_of_each_kind_of_cell(spark):
+@pytest.mark.parametrize("allow_duplicate_keys", [True, False])
+def test_items_and_outcome_of_each_kind_of_cell_in_any_session(plain_spark, allow_duplicate_keys):
+    spark = plain_spark
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", allow_duplicate_keys)
     cells = list(CASES)
     found = zip(evaluate(spark, parse_outcome, cells), parsed(spark, cells))
     assert dict(zip(cells, found)) == CASES
