@@ -5,6 +5,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -63,15 +64,15 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def signature(spark: SparkSession, path: str) -> list[list[Any]]:
-    """The name, file count, total size and modification time of whatever the path names."""
-    file_system, _ = resolve(spark, path)
-    entries = []
-    for status in _matches(spark, require_path(spark, path)):
-        summary = file_system.getContentSummary(status.getPath())
-        name, modified = status.getPath().toString(), status.getModificationTime()
-        entries.append([name, summary.getFileCount(), summary.getLength(), modified])
-    return entries
+def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """The number of data files below a path, and a digest of each one's path, size and timestamp.
+
+    Spark lists the files, and reads none of them.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(require_path(spark, path))
+    halves = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime") for seed in (1, 2)]
+    return tuple(files.agg(F.count("*"), *map(F.bit_xor, halves)).first())
 
 
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:

@@ -2,16 +2,18 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from jobmill.plans import chains
 from jobmill.plans.stages import Stages
 from jobmill.queries.dashboard_sql import CSV_TO_SECTOR_REPORT
 from jobmill.queries.salaries_sql import POSTINGS_TO_INDUSTRY_SALARIES
+from jobmill.schema import POSTING_SCHEMA
 from jobmill.sources.csv_archive import unpack_archive
 from jobmill.sources.storage import write_marker
 from jobmill.sources.tables import load, table_path
-from tests.support import assert_matches_sql, file_names
+from tests.support import arrow_table, assert_matches_sql, export_text, file_names, posting
 
 
 class Stopped(Exception):
@@ -97,3 +99,25 @@ def test_stages_run_again_after_a_changed_input_or_an_unfinished_attempt(spark,
 
     source.write_text("longer")
     assert run() == ["first", "second"]
+
+
+@pytest.mark.parametrize("chain", [chains.run_sector_chain, chains.run_salary_chain])
+def test_a_correction_of_the_same_length_in_a_nested_file_reruns_a_chain(spark, tmp_path, chain):
+    folder, output = tmp_path / "input" / "month=1", tmp_path / "out"
+    folder.mkdir(parents=True)
+
+    def jobs_after_writing(salary: float) -> tuple[int, int]:
+        rows = [posting("a"), posting("b", average_salary=salary)]
+        if chain is chains.run_sector_chain:
+            (path := folder / "export.csv").write_text(export_text(rows))
+        else:
+            table, path = arrow_table(rows, POSTING_SCHEMA), folder / "export.parquet"
+            pq.write_table(table, path, compression="none")
+        chain(spark, str(folder.parent), str(output))
+        return load(spark, str(output / "database"), "jobs").count(), path.stat().st_size
+
+    jobs, size = jobs_after_writing(900_000.0)
+    assert (jobs, jobs_after_writing(100_000.0)) == (1, (2, size))
+    everything = file_names(output)
+    chain(spark, str(folder.parent), str(output))
+    assert file_names(output) == everything
