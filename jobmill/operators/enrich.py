@@ -65,13 +65,20 @@ def primary_industries(star: Star, industry_map: DataFrame) -> DataFrame:
     Ties go to the industry that sorts first. Links that were stored without their place in the
     list are taken in the order of their category ids.
     """
-    place = "list_position" if has_columns(star.links, "list_position") else "category_id"
-    return (
-        links_with_industry(star, industry_map)
-        .where(F.col("job_id").isNotNull() & F.col(INDUSTRY).isNotNull())
-        .groupBy(F.col("job_id").alias(JOB_ID))
-        .agg(F.min(F.struct(place, INDUSTRY))[INDUSTRY].alias(INDUSTRY))
-    )
+    links = links_with_industry(star, industry_map)
+    known = links.where(F.col("job_id").isNotNull() & F.col(INDUSTRY).isNotNull())
+    job_id = F.col("job_id").alias(JOB_ID)
+    if not has_columns(star.links, "list_position"):
+        first = F.min(F.struct("category_id", INDUSTRY))[INDUSTRY]
+        return known.groupBy(job_id).agg(first.alias(INDUSTRY))
+
+    # With place and industry packed into one number, the minimum needs no sort of the links.
+    names = F.array_union(F.collect_set(INDUSTRY), F.lit([UNMAPPED_INDUSTRY]))
+    industries = industry_map.agg(F.sort_array(names)).scalar()
+    place = F.shiftleft(F.coalesce("list_position", F.lit(-1)).cast("bigint"), 32)
+    choices = known.select(job_id, (place + F.array_position(industries, F.col(INDUSTRY))).alias("n"))
+    firsts = choices.groupBy(JOB_ID).agg(F.pmod(F.min("n"), F.lit(2**32)).cast("int").alias("n"))
+    return firsts.select(JOB_ID, F.element_at(industries, F.col("n")).alias(INDUSTRY))
 
 
 def enrich_jobs(star: Star, industry_map: DataFrame) -> DataFrame:

@@ -63,6 +63,8 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark):
     with settings(spark, NO_BROADCASTS):
         assert "Broadcast" in physical_plan(rows.join(broadcast_if_small(lookup, 10), "id"))
         assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(lookup, 9), "id"))
+        too_wide = broadcast_if_small(lookup.withColumn("text", F.lit("x" * 100)), max_bytes=999)
+        assert "Broadcast" not in physical_plan(rows.join(too_wide, "id"))
 
 
 def test_only_a_table_in_too_few_pieces_is_spread(spark, tmp_path):
@@ -133,3 +135,7 @@ def test_leading_rows_are_chosen_before_the_shuffle(spark, small_dir, name):
 def test_queries_need_no_python_workers_and_no_nested_loops(spark, small_dir, name):
     plan = physical_plan(all_queries()[name](spark, small_dir))
     assert not re.search("Python|InPandas|CartesianProduct|NestedLoop", plan)
+
+
+def test_a_jobs_industry_is_chosen_without_sorting_its_links(spark, small_dir):
+    assert "SortAggregate" not in physical_plan(all_queries()["enrich_jobs"](spark, small_dir))
