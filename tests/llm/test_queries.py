@@ -15,7 +15,7 @@ from jobmill.queries.catalog import statement_of
 from jobmill.sources import scratch
 from jobmill.sources.tables import load, write_table
 from tests.llm.corpus import documents, with_clashes
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan
 
 
 def column(folder: str, table: str, name: str) -> dict:
@@ -94,13 +94,21 @@ def test_mixing_and_line_dedup_run_no_python_on_executors(spark, small_dir, monk
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", "".join(plans))
 
 
+def is_card(number: str) -> bool:
+    doubled = "".join(str(2 * int(digit)) for digit in number[::2])
+    return number[0] in "23456" and sum(map(int, doubled + number[1::2])) % 10 == 0
+
+
 def test_no_address_or_card_number_is_left_and_clean_texts_are_untouched(spark, data_dir):
-    texts, private = column(data_dir, "documents", "text"), r"\S+@\S+|\d{16}|\d+\.\d+\.\d+\.\d+|555-\d+"
+    texts = column(data_dir, "documents", "text")
     rows = queries.texts_with_surrogates(spark, data_dir).collect()
     assert len(rows) == len(texts) and any(row.n_replaced for row in rows)
     for row in rows:
-        assert not any(value in row.text for value in re.findall(private, texts[row.doc_id]))
-        assert row.text == texts[row.doc_id] or re.search(r"\d\d|@|AKIA", texts[row.doc_id])
+        before = texts[row.doc_id]
+        private = re.findall(r"\S+@\S+|\d+\.\d+\.\d+\.\d+|555-\d+", before)
+        assert not any(value in row.text for value in private)
+        assert all((n in row.text) != is_card(n) for n in re.findall(r"\b\d{16}\b", before))
+        assert row.text == before or re.search(r"\d\d|@|token = ", before)
 
 
 def test_each_stage_of_the_pipeline_takes_effect_on_usual_and_odd_rows(spark, data_dir, tmp_path):
