@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.categories import parse_categories
-from jobmill.models.features import text_tokens
+from jobmill.models.features import fingerprint, in_millionths, text_tokens
 from jobmill.operators.frames import share_of_total
 from jobmill.operators.skew import splittable_join
 from jobmill.schema import CATEGORIES
@@ -44,19 +44,25 @@ def train_category_model(training: DataFrame, smoothing: float = 20.0) -> DataFr
 
 def suggest_categories(model: DataFrame, postings: DataFrame) -> DataFrame:
     """Add the likeliest `suggested_category`, which is null only if the model is empty."""
-    keyed = postings.withColumn("tokens", _tokens()).withColumn("text_key", F.xxhash64("tokens"))
+    keyed = postings.withColumn("tokens", _tokens()).withColumn("text_key", fingerprint("tokens"))
     texts = keyed.select("text_key", "tokens").dropDuplicates(["text_key"])
+    priors = model.where(F.col("token") == PRIOR_TOKEN)
+    priors = priors.select("category", in_millionths("weight").alias("score"))
+    choice = F.max(F.struct("score", "category"))
     best = (
-        texts.select("text_key", F.explode("tokens").alias("token"))
+        texts.select("text_key", F.explode(F.array_remove("tokens", PRIOR_TOKEN)).alias("token"))
         .join(model, "token")
         .groupBy("text_key", "category")
-        # Whole millionths add up to the same score in any order, so ties break the same way.
-        .agg(F.sum((F.col("weight") * 1e6).cast("bigint")).alias("score"))
+        .agg(F.sum(in_millionths("weight")).alias("evidence"))
+        .join(priors, "category")
+        .withColumn("score", F.col("score") + F.col("evidence"))
         .groupBy("text_key")
-        .agg(F.max(F.struct("score", "category"))["category"].alias("suggested_category"))
+        .agg(choice.alias("best"))
     )
+    # Evidence is never negative, so of the categories without any only the commonest can win.
+    winner = F.greatest("best", priors.agg(choice).scalar())["category"]
     suggested = splittable_join(keyed, best, ["text_key"], "left")
-    return suggested.drop("tokens", "text_key")
+    return suggested.withColumn("suggested_category", winner).drop("tokens", "text_key", "best")
 
 
 def holdout_accuracy(model: DataFrame, suggested: DataFrame) -> DataFrame:

@@ -27,3 +27,13 @@ def text_tokens() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(TITLE, F.lit(""))), F.lit(r"\p{L}+"), 0)
     employer = token("company", F.translate(clean_company(F.col(COMPANY_NAME)), " .", ""))
     return F.array_append(F.array_distinct(words), employer)
+
+
+def fingerprint(value: Column | str) -> Column:
+    """A 128-bit key for a text or a list of tokens. With 64 bits, billions would collide."""
+    return F.struct(*[F.xxhash64(F.lit(half), value).alias(half) for half in ("high", "low")])
+
+
+def in_millionths(weight: str) -> Column:
+    """A weight as a whole number, so that it adds up to the same score in any order."""
+    return (F.col(weight) * 1e6).cast("bigint")

@@ -1,7 +1,7 @@
 """Grouping free-text titles into occupations, with a vocabulary learned from the titles.
 
 Advertisers decorate titles with places, pay, shifts and slogans in endless ways, but the bare name
-of the job recurs. So a short phrase that is often a whole title, without any figures or
+of the job recurs. So a phrase that is often a whole title, without any figures or
 punctuation, is taken to be an occupation, and every title goes to the best such phrase that it
 contains. A title that contains none goes to a general occupation such as 'engineer' if it has a
 word on which plain titles end.
@@ -10,8 +10,8 @@ word on which plain titles end.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.functions.binding import evaluate_once
 from jobmill.functions.text import any_of_pattern
+from jobmill.models.features import fingerprint
 from jobmill.operators.distribution import QUARTILES, describe, tally
 from jobmill.operators.outliers import is_plausible
 from jobmill.operators.salary_reports import salary_figures
@@ -40,8 +40,6 @@ FILLER_WORDS = (
     "null",
 )
 
-MAX_PHRASE_WORDS = 4
-
 # A word may hold signs as in 'r&d', 'ui/ux' and 'c++'.
 _WORD = r"\p{L}++(?:[&/]\p{L}++)*+[+#]*+"
 _PLAIN_TITLE = rf"^ *+(?:{_WORD}[ -]*+)++\z"
@@ -60,19 +58,16 @@ def assign_occupations(postings: DataFrame, min_support: int = 2) -> DataFrame:
     plain_uses = F.count_if(F.col(TITLE).rlike(_PLAIN_TITLE)).alias("plain_uses")
     titles = checkpoint(keyed.groupBy("bare_title").agg(plain_uses))
 
-    phrases = titles.select(
-        F.xxhash64("bare_title").alias("title_key"),
-        F.explode(_phrases(F.split("bare_title", " "))).alias("occupation"),
-    )
+    vocabulary = checkpoint(_vocabulary(titles, min_support))
     # A specific occupation beats a one-word one; then the better established one wins.
     merit = F.struct(F.col("occupation").contains(" "), "support", "occupation")
     best = checkpoint(
-        splittable_join(phrases, _vocabulary(titles, min_support), ["occupation"])
+        splittable_join(_phrases(titles, vocabulary), vocabulary, ["occupation"])
         .groupBy("title_key")
         .agg(F.max_by("occupation", merit).alias("occupation"))
     )
 
-    keyed = keyed.withColumn("title_key", F.xxhash64("bare_title"))
+    keyed = keyed.withColumn("title_key", fingerprint("bare_title"))
     seniority = F.regexp_extract(title, rf"\b(?:{any_of_pattern(SENIORITY_WORDS)})\b", 0)
     return (
         splittable_join(keyed, broadcast_if_small(best), ["title_key"], "left")
@@ -100,26 +95,34 @@ def _bare(title: Column) -> Column:
     return F.trim(F.regexp_replace(words, f"(?<![^ ])(?:(?:{rank}) |(?:{filler})(?: |$))", ""))
 
 
-def _phrases(words: Column) -> Column:
-    """Every different run of up to `MAX_PHRASE_WORDS` consecutive words."""
+def _phrases(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each title's words, and its runs of words that start like an occupation and are as long.
 
-    def runs(all_words: Column) -> Column:
-        def starting_at(_word: Column, place: Column) -> Column:
-            lengths = range(1, MAX_PHRASE_WORDS + 1)
-            return F.array(*[F.array_join(F.slice(all_words, place + 1, n), " ") for n in lengths])
+    Looking up the lengths by the first two words avoids listing every run of a long title.
+    """
+    words = F.split("bare_title", " ").alias("words")
+    worded = titles.select(fingerprint("bare_title").alias("title_key"), words)
+    shapes = vocabulary.select(
+        F.substring_index("occupation", " ", 2).alias("opening"),
+        F.size(F.split("occupation", " ")).alias("length"),
+    )
 
-        return F.flatten(F.transform(all_words, starting_at))
+    def run(length: Column | int) -> Column:
+        return F.array_join(F.slice("words", F.col("start"), length), " ")
 
-    return F.array_distinct(evaluate_once(words, runs))
+    starts = worded.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
+    openings = starts.select("title_key", "start", run(2).alias("opening"))
+    likely = splittable_join(openings, shapes.where(F.col("length") > 1).distinct(), ["opening"])
+    longer = likely.join(worded, "title_key").select("title_key", run(F.col("length")))
+    return worded.select("title_key", F.explode("words").alias("occupation")).union(longer)
 
 
 def _vocabulary(titles: DataFrame, min_support: int) -> DataFrame:
-    """Short plain titles and their last words, if enough postings support them."""
+    """Plain titles of any length and their last words, if enough postings support them."""
     bare = F.col("bare_title")
-    is_short = (bare != "") & (F.size(F.split(bare, " ")) <= MAX_PHRASE_WORDS)
     names = F.array_distinct(F.array(bare, F.substring_index(bare, " ", -1)))
     return (
-        titles.where(is_short & (F.col("plain_uses") > 0))
+        titles.where((bare != "") & (F.col("plain_uses") > 0))
         .select(F.explode(names).alias("occupation"), "plain_uses")
         .groupBy("occupation")
         .agg(F.sum("plain_uses").alias("support"))

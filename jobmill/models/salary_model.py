@@ -1,55 +1,54 @@
 """Predicting a posting's salary from its title, employer, required years, level and industry.
 
-The model is a ridge regression of log salary on hashed tokens. Its size is fixed by the hash
-space rather than by the vocabulary, and scoring needs no shuffle.
+The model is a ridge regression of log salary on tokens, kept as a table with a weight for every
+token that was seen in training.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.models.features import text_tokens, token
+from jobmill.models.features import fingerprint, in_millionths, text_tokens, token
+from jobmill.models.ridge import fit_ridge
 from jobmill.operators.distribution import describe
+from jobmill.operators.frames import literal_table
 from jobmill.operators.outliers import salary_tally
+from jobmill.operators.skew import splittable_join
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import INDUSTRY, LEVEL, SALARY, YEARS
-from jobmill.session import cached
 
-# Larger training sets get a larger hash space, between these powers of two.
-MIN_HASH_BITS = 14
-MAX_HASH_BITS = 20
+# The weight of this token is the mean log salary.
+BASE_TOKEN = ""
 
 
 def train_salary_model(
-    training: DataFrame, penalty: float = 1.5, max_iterations: int = 25
-) -> PipelineModel | None:
-    """Fit the model to enriched jobs with positive salaries; None if there are none.
+    training: DataFrame, penalty: float = 1.5, tolerance: float = 0.03, max_iterations: int = 50
+) -> DataFrame | None:
+    """The `(token, weight)` rows fitted to enriched jobs with positive salaries; None without any.
 
-    Args:
-        penalty: How strongly the effect of a rarely seen token is pulled towards zero.
+    See `fit_ridge` for the arguments.
     """
-    rows = training.count()
-    if rows == 0:
+    base = training.agg(F.avg(F.log(SALARY))).first()[0]
+    if base is None:
         return None
-    bits = min(max((rows // 4).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=penalty / rows, standardization=False, maxIter=max_iterations
-    )
-    examples = hasher.transform(_with_tokens(training))
-    with cached(examples.select("features", F.log(SALARY).alias("label"))) as labelled:
-        return PipelineModel([hasher, regression.fit(labelled)])
+    examples = _with_tokens(training).select("tokens", (F.log(SALARY) - base).alias("label"))
+    weights = fit_ridge(examples, penalty, tolerance, max_iterations)
+    return weights.union(literal_table(training.sparkSession, token=[BASE_TOKEN], weight=[base]))
 
 
 def predict_salaries(
-    model: PipelineModel, jobs: DataFrame, rules: SalaryRules = SALARY_RULES
+    model: DataFrame, jobs: DataFrame, rules: SalaryRules = SALARY_RULES
 ) -> DataFrame:
     """Add a `predicted_salary` within the plausible range to enriched jobs."""
-    estimate = F.exp("prediction")
+    keyed = _with_tokens(jobs).withColumn("features_key", fingerprint("tokens"))
+    distinct = keyed.select("features_key", "tokens").dropDuplicates(["features_key"])
+    uses = distinct.select("features_key", F.explode("tokens").alias("token"))
+    effects = uses.join(model, "token").groupBy("features_key")
+    effects = effects.agg((F.sum(in_millionths("weight")) / 1e6).alias("effect"))
+
+    base = model.where(F.col("token") == BASE_TOKEN).select("weight").scalar()
+    estimate = F.exp(base + F.coalesce("effect", F.lit(0.0)))
     bounded = F.least(F.greatest(estimate, F.lit(rules.min_plausible)), F.lit(rules.max_plausible))
-    scored = model.transform(_with_tokens(jobs))
+    scored = splittable_join(keyed.drop("tokens"), effects, ["features_key"], "left")
     return scored.select(*jobs.columns, bounded.alias("predicted_salary"))
 
 

@@ -1,5 +1,7 @@
 """Segmenting employers by hiring volume, pay, seniority and use of contracts, with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +14,8 @@ from jobmill.rules import CLEANING_RULES, SALARY_RULES, SalaryRules
 from jobmill.schema import EMPLOYMENT_TYPE, SALARY, YEARS
 from jobmill.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 
 def hiring_profiles(
     postings: DataFrame,
@@ -35,10 +39,20 @@ def hiring_profiles(
     )
 
 
-def segment_employers(profiles: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
+def segment_employers(
+    profiles: DataFrame,
+    segments: int = 6,
+    seed: int = 1,
+    tolerance: float = 0.02,
+    max_iterations: int = 40,
+) -> DataFrame:
     """Add a `segment` to `hiring_profiles`, numbered from 1 for the lowest paying one.
 
     Volume and pay enter as logarithms, and all four features are standardized.
+
+    Args:
+        tolerance: The fit ends when no centre moves by more standard deviations than this.
+        max_iterations: It ends with a warning if that takes so many iterations.
     """
     profiles = checkpoint(profiles)
     measures = F.array(F.log("mean_salary"), F.log("postings"), "mean_years", "contract_share")
@@ -47,7 +61,9 @@ def segment_employers(profiles: DataFrame, segments: int = 6, seed: int = 1) ->
     measured = profiles.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     scaled = scaler.fit(measured).transform(measured)
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02).fit(scaled)
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=tolerance).fit(scaled)
+    if model.summary.numIter >= max_iterations:
+        logger.warning("the segments may not have settled after %d iterations", max_iterations)
 
     pay = [center[0] for center in model.clusterCenters()]
     by_pay = sorted(range(len(pay)), key=pay.__getitem__)

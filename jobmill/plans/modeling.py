@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +11,8 @@ from jobmill.operators import enrich, outliers
 from jobmill.plans.result import JobResult, write_reports
 from jobmill.rules import SALARY_RULES, SalaryRules
 from jobmill.schema import COMPANY_NAME, INDUSTRY, JOB_ID, LEVEL, SALARY, TITLE, YEARS
-from jobmill.session import run_together
 from jobmill.sources.star import read_star
-from jobmill.sources.tables import read_industry_map, spread, table_path, write_table
+from jobmill.sources.tables import read_industry_map, read_table, spread, table_path, write_table
 
 SALARY_MODEL_FOLDER = "salary_model"
 
@@ -43,16 +41,11 @@ def run_salary_training(
         nothing = held_out.limit(0).withColumn("predicted_salary", F.lit(None).cast("double"))
         return JobResult(write_table(nothing, table_path(output, "predictions")))
 
-    def evaluate() -> JobResult:
-        scored = salary_model.predict_salaries(model, held_out, rules)
-        scored = write_table(scored, table_path(output, "predictions"))
-        error = salary_model.holdout_error(scored, training)
-        return JobResult(scored, write_reports(spark, {"holdout_error": error}, output))
-
-    def save() -> None:
-        model.write().overwrite().save(f"{output}/{SALARY_MODEL_FOLDER}")
-
-    return run_together(spark, evaluate, save)[0]
+    model = write_table(model, f"{output}/{SALARY_MODEL_FOLDER}")
+    scored = salary_model.predict_salaries(model, held_out, rules)
+    scored = write_table(scored, table_path(output, "predictions"))
+    error = salary_model.holdout_error(scored, training)
+    return JobResult(scored, write_reports(spark, {"holdout_error": error}, output))
 
 
 def run_salary_scoring(
@@ -67,7 +60,7 @@ def run_salary_scoring(
     """Predict the salary of every job in `database` with a model that was saved earlier."""
     star = read_star(spark, database)
     enriched = enrich.enrich_jobs(star, read_industry_map(spark, industry_map_path))
-    scored = salary_model.predict_salaries(PipelineModel.load(model_path), enriched, rules)
+    scored = salary_model.predict_salaries(read_table(spark, model_path), enriched, rules)
     return JobResult(write_table(scored, table_path(output, "predictions")))
 
 

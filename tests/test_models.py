@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmill.models import occupations, pay_period, segments
 from jobmill.models.pay_premium import employer_pay_premium
+from jobmill.models.ridge import fit_ridge
 from jobmill.operators.employers import with_company
 from jobmill.operators.enrich import enrich_jobs
 from jobmill.operators.outliers import keep_plausible
@@ -186,12 +187,16 @@ def test_periods_planted_in_monthly_salaries_are_recovered(spark, data_dir):
 
 def test_decorated_titles_join_the_occupation_that_they_contain(spark):
     established = ["Data Engineer", "Team Lead", "C++ Developer", "Engineer", "N/A"] * 5
+    five_words = "heating ventilation air conditioning technician"
+    established += [five_words.title()] * 5
     expected = {
         "URGENT!! Senior DATA ENGINEER (Harbour Park) $5,000": ("data engineer", "senior"),
         "Data Engineer, Night Shift": ("data engineer", None),
         "word " * 2000 + "data engineer": ("data engineer", None),
         "Junior C++ Developer 🚀": ("c++ developer", "junior"),
         "Part-Time Team Lead": ("team lead", "lead"),
+        f"Senior {five_words} (West)": (five_words, "senior"),
+        "Heating Ventilation Technician!": ("technician", None),
         "Submarine Engineer": ("engineer", None),
         "Game Developer": ("developer", None),
         "Lighthouse Keeper": (None, None),
@@ -236,3 +241,16 @@ def test_the_pay_period_summary_matches_pandas_and_loses_no_odd_posting(spark, o
         expected.append((period, len(rows), int(rescued.sum()), mean))
     assert sum(row[1] for row in expected) == postings.count()
     assert_same_rows(pay_period.pay_period_summary(converted), expected)
+
+
+def test_token_weights_solve_the_ridge_equations_or_come_with_a_warning(spark, caplog):
+    dice, tokens = np.random.default_rng(0), np.array(list("abcde"))
+    present, labels = dice.random((60, 5)) < 0.5, dice.normal(size=60)
+    rows = [(tokens[own].tolist(), label) for own, label in zip(present, labels.tolist())]
+    examples = frame(spark, rows, "tokens array<string>, label double")
+    design = present.astype(float)
+    expected = np.linalg.solve(design.T @ design + 2 * np.eye(5), design.T @ labels)
+    weights = [weight for _, weight in sorted(fit_ridge(examples, 2, 1e-6, 20).collect())]
+    assert weights == pytest.approx(expected.tolist(), abs=1e-5) and "converged" not in caplog.text
+    fit_ridge(examples, 2, 1e-6, 1)
+    assert "not converged" in caplog.text
