@@ -15,7 +15,6 @@ from jobmill.queries.catalog import all_queries
 from jobmill.rules import CLEANING_RULES, SALARY_RULES, load_rules
 from jobmill.session import build_session
 from jobmill.sources.tables import write_table
-from jobmill.streaming.runtime import LARGE_STATE_SETTINGS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,11 +27,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("jobmill").setLevel(logging.INFO)
-    settings = dict(LARGE_STATE_SETTINGS) if args.command.startswith("stream-") else {}
     try:
         rules = load_rules(args.rules) if args.rules else (CLEANING_RULES, SALARY_RULES)
         args.cleaning_rules, args.salary_rules = rules
-        spark = build_session(f"jobmill {args.command}", settings | dict(args.conf))
+        spark = build_session(f"jobmill {args.command}", dict(args.conf))
         _present(COMMANDS[args.command].run(spark, args), args)
     except (OSError, ValueError, AnalysisException) as error:
         # Spark follows its messages with the whole query plan.

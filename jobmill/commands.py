@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.cleaning import TIERS
-from jobmill.operators.integrity import look_up_ids
+from jobmill.operators.drift import drift_report
+from jobmill.operators.integrity import look_up_categories, look_up_ids
 from jobmill.plans import chains, modeling, review, updates
 from jobmill.plans.cleaning import run_cleaning
 from jobmill.plans.dashboard import LOAD_CHECK, run_dashboard, run_sql
@@ -43,6 +44,7 @@ ARGUMENTS = {
     "output": {"help": "folder to write into"},
     "statement": {"help": "Spark SQL, or a load check", "nargs": "?", "default": LOAD_CHECK},
     "ids": {"help": "posting ids", "nargs": "+"},
+    "category_ids": {"help": "category ids", "nargs": "+", "type": int},
     "name": {"help": "a name from list-queries"},
     "data_dir": {"help": "folder of Parquet tables"},
     "--denylist": {"help": "Parquet table of posting ids to drop"},
@@ -160,6 +162,20 @@ def _lookup(spark: SparkSession, args: Namespace) -> Outcome:
     return look_up_ids(read_star(spark, args.database), args.ids)
 
 
+@_command("lookup-categories", "database", "category_ids", "--save")
+def _lookup_categories(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fetch the stored postings of some categories."""
+    return look_up_categories(read_star(spark, args.database, by_category=True), args.category_ids)
+
+
+@_command("drift", "postings", "database", "--industry-map", "--save")
+def _drift(spark: SparkSession, args: Namespace) -> Outcome:
+    """Compare a new export's mix of postings with that of the job database."""
+    export, star = read_table(spark, args.postings), read_star(spark, args.database)
+    industry_map = read_industry_map(spark, args.industry_map)
+    return drift_report(export, star, industry_map, args.salary_rules).orderBy("measure", "bucket")
+
+
 @_command("update", "database", "feed", "output")
 def _update(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge a batch of the feed into a versioned copy of the job database."""

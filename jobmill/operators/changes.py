@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.operators.frames import has_columns, select_if_present, stack
-from jobmill.operators.normalize import distinct_categories, distinct_links
+from jobmill.operators.normalize import distinct_links
 from jobmill.operators.skew import splittable_join
 from jobmill.schema import JOB_ID
 
@@ -35,49 +35,65 @@ def newer_versions(feed: DataFrame, applied: DataFrame) -> DataFrame:
     return latest_versions(feed).join(stamps, outdated, "left_anti")
 
 
+def in_arrival_order(feed: DataFrame, batches: int) -> list[DataFrame]:
+    """A backlog of versions cut into batches of about equal size, to be committed one by one."""
+    arrival = F.col("received_at")
+    shares = [part / batches for part in range(1, batches + 1)]
+    ends = feed.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0] or []
+    is_later = (arrival > F.lit(end).cast("timestamp_ntz") for end in ends[:-1])
+    batch = sum((F.when(later, 1).otherwise(0) for later in is_later), F.lit(0))
+    return [feed.where(batch == number) for number in range(max(len(ends), 1))]
+
+
 def without_id(feed: DataFrame) -> DataFrame:
     """The versions that cannot be merged because they name no posting, once each."""
     return feed.where(F.col(JOB_ID).isNull()).distinct()
 
 
-def upsert_jobs(jobs: DataFrame, feed: DataFrame) -> DataFrame:
-    """Replace all rows of each id in the feed by its latest version, and add the new ids.
+def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows in the range of a batch's keys. A scan of clustered files skips the rest."""
+    value = F.col(key)
+    lowest, highest, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(value.isNull())).first()
+    return stored.where(value.between(lowest, highest) | (value.isNull() & F.lit(bool(has_null))))
 
-    The result carries `changed_at` and `change_id`, null in rows that no feed has touched, and is
-    itself a valid `jobs` for the next batch.
-    """
-    changed_ids = feed.select(JOB_ID).distinct()
-    untouched = splittable_join(jobs, changed_ids, [JOB_ID], "left_anti")
-    content = [name for name in jobs.columns if name not in VERSION]
-    contenders = select_if_present(feed, [*content, *VERSION])
-    if has_columns(jobs, *VERSION):
-        merged_before = jobs.where(F.col("change_id").isNotNull())
-        contenders = stack([contenders, merged_before.join(changed_ids, JOB_ID, "left_semi")])
-    return stack([untouched, latest_versions(contenders)])
+
+def job_rows(jobs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The versions as rows for `jobs`, followed by their `changed_at` and `change_id`."""
+    return select_if_present(versions, [*jobs.drop(*VERSION).columns, *VERSION])
+
+
+def link_rows(versions: DataFrame) -> DataFrame:
+    """The links that one version per id lists, with its `change_id`."""
+    stamps = versions.select(F.col(JOB_ID).alias("job_id"), "change_id")
+    return distinct_links(versions).join(stamps, "job_id")
 
 
-def replace_links(links: DataFrame, versions: DataFrame) -> DataFrame:
-    """Replace all links of the ids in `versions` by the categories that those list, if any.
+def override(stored: DataFrame, changed_ids: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Replace all stored jobs or links of the changed ids by `job_rows` or `link_rows`, if any.
 
-    `origin` says whether a link is still the 'stored' one or came from the 'feed'.
+    Jobs that no feed has touched have a null `change_id`. The `origin` of a link says whether it is
+    still the 'stored' one or came from the 'feed'.
     """
-    if not has_columns(links, "origin"):
-        links = links.withColumn("origin", F.lit("stored"))
-    changed_ids = versions.select(F.col(JOB_ID).alias("job_id"))
-    untouched = splittable_join(links, changed_ids, ["job_id"], "left_anti")
-    return stack([untouched, distinct_links(versions).withColumn("origin", F.lit("feed"))])
+    key = JOB_ID
+    if not has_columns(stored, JOB_ID):
+        key, new_rows = "job_id", new_rows.drop("change_id").withColumn("origin", F.lit("feed"))
+        if not has_columns(stored, "origin"):
+            stored = stored.withColumn("origin", F.lit("stored"))
+    untouched = splittable_join(stored, changed_ids.select(JOB_ID).toDF(key), [key], "left_anti")
+    return stack([untouched, new_rows])
 
 
-def new_categories(categories: DataFrame, postings: DataFrame) -> DataFrame:
-    """The postings' pairs of id and name that `categories` does not have yet."""
+def new_categories(categories: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of id and name among `category_items` that `categories` does not have yet."""
     pair = ["category_id", "category_name"]
-    return distinct_categories(postings).join(categories, pair, "left_anti")
+    return items.select(pair).distinct().join(categories, pair, "left_anti")
 
 
 def with_stored_position(links: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to a batch of links the `stored_position` of each, which is null for a new link."""
     # Narrowing the stored links first lets a small batch be matched without shuffling them.
-    known = splittable_join(stored, links, _LINK_KEY, "left_semi", nulls_match=True)
+    near = near_keys(stored, links, "job_id")
+    known = splittable_join(near, links, _LINK_KEY, "left_semi", nulls_match=True)
     known = known.withColumnRenamed("list_position", "stored_position")
     return splittable_join(links, known, _LINK_KEY, "left", nulls_match=True)
 

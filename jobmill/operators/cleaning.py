@@ -4,12 +4,16 @@ Tier A has passed the six rules that reject a posting. Tier B also asks for beli
 and tier C also for a minimum salary.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.text import any_of_pattern, clean_company, clean_text, has_text
 from jobmill.operators.frames import require_columns
-from jobmill.operators.skew import splittable_join
+from jobmill.operators.membership import mark_suspects
+from jobmill.operators.skew import salted_left_join, splittable_join
 from jobmill.rules import CLEANING_RULES, CleaningRules
 from jobmill.schema import (
     CATEGORIES,
@@ -29,6 +33,8 @@ ELIGIBILITY_STEPS = ("blank_categories", "employment_type", "title_keyword", "ho
 REJECTING_STEPS = (*ELIGIBILITY_STEPS, "salary_cap", "denylist")
 STEPS = (*REJECTING_STEPS, "experience_cap", "salary_floor")
 
+OUTCOME = "screening"
+
 
 def required_columns(rules: CleaningRules = CLEANING_RULES) -> list[str]:
     """The columns that cleaning and its reports use or drop. Any others pass through."""
@@ -89,15 +95,29 @@ def clean_postings(
     postings: DataFrame, denylist: DataFrame, rules: CleaningRules = CLEANING_RULES
 ) -> DataFrame:
     """Tier A with tidied text, and the never-null flags `in_tier_b` and `in_tier_c`."""
-    # These two rules are applied early as well, so that they reach the scan.
-    candidates = passing(postings, "employment_type", "salary_cap", rules=rules)
-    tier = F.col("tier")
-    return (
-        assign_tiers(candidates, denylist, rules)
-        .where(tier.isNotNull())
-        .withColumns({"in_tier_b": tier != "A", "in_tier_c": tier == "C"})
-        .drop("tier", "reason")
-    )
+    eligible = _eligible(passing(postings, "salary_cap", rules=rules), rules)
+    return drop_denied(eligible, denylist)
+
+
+def prescreen(
+    postings: DataFrame, denylist: DataFrame, rules: CleaningRules = CLEANING_RULES
+) -> DataFrame:
+    """The postings that pass `ELIGIBILITY_STEPS`, as in `clean_postings` but without any shuffle.
+
+    Their `screening` is 'capped' for too high a salary, 'suspect' for an id that may be on the
+    denylist, and otherwise 'clear', which means tier A.
+    """
+    marked = mark_suspects(_eligible(postings, rules), denylist, [JOB_ID], OUTCOME)
+    unless_capped = F.when(F.col(OUTCOME), "suspect").otherwise("clear")
+    within_cap = row_rules(F.col(TITLE), rules)["salary_cap"]
+    return marked.withColumn(OUTCOME, F.when(within_cap, unless_capped).otherwise("capped"))
+
+
+def check_suspects(suspects: DataFrame, denylist: DataFrame) -> DataFrame:
+    """Settle the suspects of `prescreen` as 'denied' or 'clear'."""
+    denied = denylist.select(JOB_ID).distinct().withColumn(OUTCOME, F.lit("denied"))
+    checked = splittable_join(suspects.drop(OUTCOME), denied, [JOB_ID], "left")
+    return checked.withColumn(OUTCOME, F.coalesce(OUTCOME, F.lit("clear")))
 
 
 def check_tier(tier: str) -> None:
@@ -126,7 +146,7 @@ def assign_tiers(
 ) -> DataFrame:
     """Every posting, tidied, with either its innermost `tier` or the `reason` it is rejected.
 
-    Works on streams as well as on tables.
+    Works on a stream of the change feed as well as on tables.
     """
     failed = F.col("failed_step")
     tier = (
@@ -148,6 +168,24 @@ def rejected(
     return screened.where(F.col("reason").isin(*REJECTING_STEPS))
 
 
+def _eligible(postings: DataFrame, rules: CleaningRules) -> DataFrame:
+    # These two rules need no cleaned text, so they are applied at the scan.
+    candidates = passing(postings, "blank_categories", "employment_type", rules=rules)
+    tidied = tidy_text(drop_unused_columns(candidates, rules))
+    conditions = row_rules(F.col(TITLE), rules)
+
+    def meets(*steps: str) -> Column:
+        return reduce(and_, map(conditions.get, steps)).eqNullSafe(True)
+
+    # A filter would sink below the cleaning of the title and repeat it; a generator stays put.
+    one_if_kept = F.explode(F.when(meets("title_keyword", "hourly_title"), F.array(F.lit(0))))
+    flags = {
+        "in_tier_b": meets("experience_cap"),
+        "in_tier_c": meets("experience_cap", "salary_floor"),
+    }
+    return tidied.withColumn("_kept", one_if_kept).drop("_kept").withColumns(flags)
+
+
 def _with_failed_step(
     postings: DataFrame, title: Column, denylist: DataFrame, rules: CleaningRules
 ) -> DataFrame:
@@ -159,5 +197,8 @@ def _with_failed_step(
     denied = denylist.select(JOB_ID).distinct().withColumn("_denied", F.lit("denylist"))
     failed = F.col("failed_step")
     first_failure = F.coalesce(F.when(failed.isin(*REJECTING_STEPS), failed), "_denied", failed)
-    marked = splittable_join(judged, denied, [JOB_ID], "left")
+    if postings.isStreaming:
+        marked = salted_left_join(judged, denied, JOB_ID, F.col("change_id"))
+    else:
+        marked = splittable_join(judged, denied, [JOB_ID], "left")
     return marked.withColumn("failed_step", first_failure).drop("_denied")

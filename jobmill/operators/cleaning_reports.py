@@ -18,7 +18,12 @@ from jobmill.session import checkpoint
 
 def employment_mix(postings: DataFrame) -> DataFrame:
     """Postings per employment type, ranked by number. Untyped rows count only in the total."""
-    counts = postings.groupBy(EMPLOYMENT_TYPE).agg(F.count("*").alias("postings"))
+    return rank_employment_types(tally(postings, EMPLOYMENT_TYPE))
+
+
+def rank_employment_types(counts: DataFrame) -> DataFrame:
+    """`employment_mix` from a tally by employment type and any other columns."""
+    counts = counts.groupBy(EMPLOYMENT_TYPE).agg(F.sum(WEIGHT).alias("postings"))
     kind, size = F.col(EMPLOYMENT_TYPE), F.col("postings")
     # The column is free text, so there is no telling how many types a damaged export has.
     ranked = number_rows(counts, [kind.isNull(), size.desc(), kind], "type_rank")
@@ -58,13 +63,18 @@ def describe_salaries(
 ) -> DataFrame:
     """Statistics of the three salary columns, before and after the salary cap and the denylist."""
     failed = F.coalesce("failed_step", F.lit(""))
-    phases = {"before": ~failed.isin(*ELIGIBILITY_STEPS), "after": ~failed.isin(*REJECTING_STEPS)}
-    values = screen(postings, denylist, rules).unpivot(
-        "failed_step", list(SALARY_COLUMNS), "column_name", "value"
-    )
+    screened = screen(postings, denylist, rules)
+    kept = F.when(~failed.isin(*ELIGIBILITY_STEPS), ~failed.isin(*REJECTING_STEPS))
+    return describe_eligible(screened.withColumn("kept", kept))
+
+
+def describe_eligible(flagged: DataFrame) -> DataFrame:
+    """`describe_salaries` from postings whose `kept` is true in tier A, and null if ineligible."""
+    phases = {"before": F.col("kept").isNotNull(), "after": F.col("kept")}
+    values = flagged.unpivot("kept", list(SALARY_COLUMNS), "column_name", "value")
     value = nan_to_null(F.col("value").cast("double")).alias("value")
-    counts = checkpoint(tally(values, "failed_step", "column_name", value))
-    every_row = label_grid(postings.sparkSession, phase=phases, column_name=SALARY_COLUMNS)
+    counts = checkpoint(tally(values, "kept", "column_name", value))
+    every_row = label_grid(flagged.sparkSession, phase=phases, column_name=SALARY_COLUMNS)
     counts = stack([in_each_of(counts, "phase", phases), every_row.withColumn(WEIGHT, F.lit(0))])
     return describe(counts, ["phase", "column_name"], "value", list(QUARTILES)).select(
         "phase",

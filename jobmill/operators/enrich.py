@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.functions.categories import parse_categories
 from jobmill.functions.experience import UNKNOWN_LEVEL, experience_level
 from jobmill.functions.numbers import parse_number
 from jobmill.operators.frames import has_columns
 from jobmill.operators.normalize import Star
 from jobmill.operators.skew import splittable_join
-from jobmill.schema import INDUSTRY, JOB_ID, LEVEL, SALARY, YEARS
+from jobmill.schema import CATEGORIES, INDUSTRY, JOB_ID, LEVEL, SALARY, YEARS
 from jobmill.taxonomy import UNKNOWN_INDUSTRY, UNMAPPED_INDUSTRY
 
 # Columns of a job that the salary analysis has no use for.
@@ -52,6 +53,14 @@ def map_industries(named: DataFrame, industry_map: DataFrame, into: str = INDUST
     return named.join(mapping, "category_name", "left").fillna({into: UNMAPPED_INDUSTRY})
 
 
+def with_listed_industry(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
+    """Add the industry of the first item in each posting's own category cell, or Unknown."""
+    first = F.slice(parse_categories(F.col(CATEGORIES))["category_name"], 1, 1)
+    named = postings.withColumn("category_name", F.explode_outer(first))
+    industry = F.when(F.col("category_name").isNull(), UNKNOWN_INDUSTRY).otherwise(F.col(INDUSTRY))
+    return map_industries(named, industry_map).withColumn(INDUSTRY, industry).drop("category_name")
+
+
 def links_with_industry(star: Star, industry_map: DataFrame) -> DataFrame:
     """Each link with its industry, once per name of its category; null for an unknown category."""
     named = star.links.join(star.categories, "category_id", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.operators.frames import in_each_of, stack
+from jobmill.operators.membership import suspects
 from jobmill.operators.normalize import Star
 from jobmill.operators.skew import splittable_join
 from jobmill.schema import INDUSTRY, JOB_ID
@@ -72,6 +73,17 @@ def look_up_ids(star: Star, ids: list[str]) -> DataFrame:
     return star.jobs.where(is_wanted).join(links, JOB_ID, "left")
 
 
+def look_up_categories(star: Star, category_ids: list[int]) -> DataFrame:
+    """The links of some categories, each with its job's rows, or once if no job is found.
+
+    Open the database `by_category`, and the scan skips the links of all other categories.
+    """
+    links = star.links.where(F.col("category_id").isin(category_ids))
+    jobs = star.jobs.withColumnRenamed(JOB_ID, "job_id").withColumn("job_found", F.lit(True))
+    found = splittable_join(links, suspects(jobs, links, ["job_id"]), ["job_id"], "left")
+    return found.fillna(False, ["job_found"])
+
+
 def _rows_per_key(owners: DataFrame, links: DataFrame, key: str) -> DataFrame:
     """Each key's rows in both tables. One aggregate does the work of a full outer join."""
     is_link = F.col("is_link")

@@ -41,8 +41,7 @@ def category_items(postings: DataFrame) -> DataFrame:
 
 def distinct_links(postings: DataFrame) -> DataFrame:
     """One link per job id and category id, at its earliest place in any list of that id."""
-    links = category_items(postings).groupBy("job_id", "category_id")
-    return links.agg(F.min("list_position").alias("list_position"))
+    return normalize(postings).links
 
 
 def category_mentions(postings: DataFrame) -> DataFrame:
@@ -52,15 +51,16 @@ def category_mentions(postings: DataFrame) -> DataFrame:
     return items.groupBy("category_id", "category_name").agg(F.sum(WEIGHT).alias("mentions"))
 
 
-def distinct_categories(postings: DataFrame) -> DataFrame:
-    """The different pairs of id and name. One id may have several names."""
-    return category_mentions(postings).drop("mentions")
+def normalize(postings: DataFrame, items: DataFrame | None = None) -> Star:
+    """Split postings into the three tables. One category id may have several names.
 
-
-def normalize(postings: DataFrame) -> Star:
-    """Split postings into the three tables."""
-    links = distinct_links(postings)
-    return Star(postings.drop(CATEGORIES), links, distinct_categories(postings))
+    Args:
+        items: The postings' `category_items`, if they were stored so as to be parsed only once.
+    """
+    items = category_items(postings) if items is None else items
+    links = items.groupBy("job_id", "category_id").agg(F.min("list_position").alias("list_position"))
+    categories = items.select("category_id", "category_name").distinct()
+    return Star(postings.drop(CATEGORIES), links, categories)
 
 
 def category_usage(postings: DataFrame) -> DataFrame:

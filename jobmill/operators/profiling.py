@@ -31,6 +31,12 @@ def blank_profile(frame: DataFrame, scopes: Mapping[str, Column] | None = None)
     """
     scopes = scopes or {"all": F.lit(True)}
     flags = {name: f"_in_scope_{place}" for place, name in enumerate(scopes)}
+    census = blank_census(frame, {flag: scopes[name] for name, flag in flags.items()})
+    return sum_blanks(census, frame.columns, {name: F.col(flag) for name, flag in flags.items()})
+
+
+def blank_census(frame: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
+    """A tally by the named `groups`, with the present and the filled values of all `columns`."""
 
     def counts(field: StructField) -> Column:
         present = F.count(comparable(field))
@@ -38,22 +44,23 @@ def blank_profile(frame: DataFrame, scopes: Mapping[str, Column] | None = None)
         filled = F.count_if(has_text(column(field.name))) if is_text else present
         return _column_row(field, non_null=present, filled=filled)
 
-    # Rows are counted once per combination of scopes, and those few counts are then added up.
-    parts = (
-        frame.groupBy(*[scopes[name].alias(flag) for name, flag in flags.items()])
-        .agg(F.count("*").alias("rows"), F.array(*map(counts, frame.schema)).alias("columns"))
-        .select(*flags.values(), "rows", F.inline("columns"))
+    return frame.groupBy(*[group.alias(name) for name, group in groups.items()]).agg(
+        F.count("*").alias(WEIGHT), F.array(*map(counts, frame.schema)).alias("columns")
     )
-    scoped = in_each_of(parts, "scope", {name: F.col(flag) for name, flag in flags.items()})
-    every_row = label_grid(frame.sparkSession, scope=scopes, column_name=frame.columns)
+
+
+def sum_blanks(census: DataFrame, names: list[str], scopes: Mapping[str, Column]) -> DataFrame:
+    """`blank_profile` of the columns `names`, from the rows of a census that are in each scope."""
+    scoped = in_each_of(census, "scope", scopes).select("scope", WEIGHT, F.inline("columns"))
+    every_row = label_grid(census.sparkSession, scope=scopes, column_name=names)
     return (
         stack([scoped, every_row])
         .fillna(0)
         .groupBy("scope", "column_name")
         .agg(
-            F.sum("rows").alias("total_rows"),
+            F.sum(WEIGHT).alias("total_rows"),
             F.sum("non_null").alias("non_null"),
-            F.sum(F.col("rows") - F.col("filled")).alias("blanks"),
+            F.sum(F.col(WEIGHT) - F.col("filled")).alias("blanks"),
         )
         .withColumn("has_blank", F.col("blanks") > 0)
     )
@@ -92,13 +99,20 @@ def validation_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _distinct_counts(frame: DataFrame) -> DataFrame:
     """Rows and distinct values per column. Repeats collapse before the shuffle of narrow cells."""
-    texts = [comparable(field).cast("string").alias(field.name) for field in frame.schema]
-    cells = frame.select(*texts).unpivot([], None, "column_name", "value")
+    # A cell has one slot for each type in the table, so that no value has to be turned into text.
+    types = dict.fromkeys(field.dataType for field in frame.schema)
+    slots = {f"value_{place}": kind for place, kind in enumerate(types)}
+
+    def cell(field: StructField) -> Column:
+        values = {kind: F.lit(None) for kind in types} | {field.dataType: comparable(field)}
+        return _column_row(field, **{slot: values[kind].cast(kind) for slot, kind in slots.items()})
+
+    cells = frame.select(F.inline(F.array(*map(cell, frame.schema))))
     every_column = label_grid(frame.sparkSession, column_name=frame.columns, **{WEIGHT: [0]})
     return (
-        stack([tally(cells, "column_name", "value"), every_column])
+        stack([tally(cells, "column_name", *slots), every_column])
         .groupBy("column_name")
-        .agg(F.sum(WEIGHT).alias("row_count"), F.count("value").alias("distinct_values"))
+        .agg(F.sum(WEIGHT).alias("row_count"), sum(map(F.count, slots)).alias("distinct_values"))
     )
 
 

@@ -53,6 +53,21 @@ def splittable_join(
     return rows.join(lookup, condition, how).drop(*aliases.values())
 
 
+def salted_left_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, salts: int = 16
+) -> DataFrame:
+    """A left join that shares out a frequent key without adaptive execution, which streams lack.
+
+    The rows of a key go to `salts` tasks by a hash of `spread_by`, and the lookup is repeated for
+    each. Rows with a null key match nothing, and so go to all tasks.
+    """
+    draw = F.hash(spread_by)
+    salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, F.lit(salts)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", salt)
+    return splittable_join(salted, repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, without moving them into one partition.
 

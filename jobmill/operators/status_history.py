@@ -1,5 +1,7 @@
 """Turning the versions of each posting into periods of unchanged status."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,19 +10,23 @@ from jobmill.schema import JOB_ID, STATUS
 _SLICE = [JOB_ID, "hour"]
 
 
-def status_periods(feed: DataFrame) -> DataFrame:
+def status_periods(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per posting and period, with when it began and ended and how many versions it had.
 
     Of versions with the same `changed_at` only the last counts. No window spans a posting's whole
     history: status changes are counted within each hour, and only one summary row per hour is
     lined up with the posting's other hours.
+
+    Args:
+        carry: More columns of the feed, to be given as of each period's first version.
     """
-    versions = _count_changes_within_hours(feed)
+    versions = _count_changes_within_hours(feed, carry)
     numbered = versions.join(_first_period_of_hours(versions), _SLICE).select(
         JOB_ID,
         (F.col("first_period") + F.col("changes")).cast("int").alias("period_no"),
         STATUS,
         "changed_at",
+        *carry,
     )
 
     # Every version is also offered to the period before its own, which ends at the earliest one.
@@ -35,11 +41,12 @@ def status_periods(feed: DataFrame) -> DataFrame:
             F.min(moment).alias("valid_from"),
             F.min(F.when(~is_own, moment)).alias("valid_to"),
             F.count_if(is_own).alias("versions"),
+            *[F.min_by(name, moment).alias(name) for name in carry],
         )
     )
 
 
-def _count_changes_within_hours(feed: DataFrame) -> DataFrame:
+def _count_changes_within_hours(feed: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The versions that count, each with the status `changes` since its hour's first version."""
     moment, status = F.col("changed_at"), F.col(STATUS)
     in_hour = Window.partitionBy(*_SLICE).orderBy(moment)
@@ -47,7 +54,7 @@ def _count_changes_within_hours(feed: DataFrame) -> DataFrame:
     return (
         feed.where(F.col(JOB_ID).isNotNull())
         .groupBy(JOB_ID, moment)
-        .agg(F.max_by(status, "change_id").alias(STATUS))
+        .agg(*[F.max_by(name, "change_id").alias(name) for name in (STATUS, *carry)])
         .withColumn("hour", F.unix_date(moment.cast("date")) * 24 + F.hour(moment))
         # The join on hours implies this filter. Stated here, both its sides share one scan.
         .where(F.col("hour").isNotNull())

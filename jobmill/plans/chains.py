@@ -9,7 +9,7 @@ from jobmill.operators.frames import require_columns
 from jobmill.operators.normalize import Star
 from jobmill.operators.profiling import table_shapes
 from jobmill.plans import salary
-from jobmill.plans.cleaning import CLEANED_TABLE, write_tiers
+from jobmill.plans.cleaning import read_cleaned, write_tiers
 from jobmill.plans.ingest import run_ingest
 from jobmill.plans.normalize import build_star
 from jobmill.plans.result import JobResult
@@ -105,7 +105,7 @@ def _clean(
         write_tiers(postings, read_denylist(stages.spark, denylist_path), folder, rules, tiers)
 
     folder = stages.run("tiers", write, inputs=(source, denylist_path), settings=(rules, tiers))
-    return load(stages.spark, folder, CLEANED_TABLE)
+    return read_cleaned(stages.spark, folder)
 
 
 def _normalize(stages: Stages, cleaned: DataFrame, tier: str) -> Star:

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.text import has_text
 from jobmill.operators import audits, cleaning, cleaning_reports, profiling
+from jobmill.operators.cleaning import OUTCOME
+from jobmill.operators.distribution import weighted_count
 from jobmill.plans.ingest import open_postings
 from jobmill.plans.result import JobResult, write_reports
 from jobmill.rules import CLEANING_RULES, CleaningRules
-from jobmill.schema import CATEGORIES
-from jobmill.session import run_together
+from jobmill.schema import CATEGORIES, EMPLOYMENT_TYPE
+from jobmill.session import checkpoint, run_together
 from jobmill.sources.csv_files import write_csv
-from jobmill.sources.tables import read_denylist, spread, table_path, write_table
+from jobmill.sources.tables import load, read_denylist, spread, table_path, write_table
 
-CLEANED_TABLE = "cleaned"
+SCREENED_TABLE = "screened"
+CHECKED_TABLE = "checked_suspects"
 
 
 def run_cleaning(
@@ -31,18 +34,18 @@ def run_cleaning(
     """Clean the postings table or CSV export at `source`, replacing earlier output.
 
     Args:
-        profile: Whether to write the data-quality reports too. They remove no rows, but each
-            scans the columns it needs once more.
+        profile: Whether to write the data-quality reports too. They remove no rows, and scan the
+            postings three more times.
     """
     postings = open_postings(spark, source, output, cleaning.required_columns(rules))
     denylist = read_denylist(spark, denylist_path)
 
     def report() -> dict[str, DataFrame]:
-        reports = quality_reports(postings, denylist, rules) if profile else {}
-        return write_reports(spark, reports, output)
+        return write_reports(spark, quality_reports(postings, rules), output) if profile else {}
 
-    clean = partial(write_tiers, postings, denylist, output, rules)
-    return JobResult(*run_together(spark, clean, report))
+    clean = partial(write_tiers, postings, denylist, output, rules, describe=profile)
+    cleaned, reports = run_together(spark, clean, report)
+    return JobResult(cleaned.table, {**reports, **cleaned.reports})
 
 
 def write_tiers(
@@ -51,16 +54,41 @@ def write_tiers(
     output: str,
     rules: CleaningRules = CLEANING_RULES,
     tiers: Sequence[str] = cleaning.TIERS,
-) -> DataFrame:
-    """Write tier A with its tier flags as `cleaned.parquet`, and from it each tier as CSV."""
-    cleaned = cleaning.clean_postings(spread(postings), denylist, rules)
-    cleaned = write_table(cleaned, table_path(output, CLEANED_TABLE))
+    *,
+    describe: bool = False,
+) -> JobResult:
+    """Screen the postings in one pass, and write each tier as CSV. The result is tier A with flags.
+
+    Only the few suspects of the denylist are read again and joined to it.
+
+    Args:
+        describe: Whether to report on the salaries before and after outliers are removed.
+    """
+    spark = postings.sparkSession
+    screened = cleaning.prescreen(spread(postings), denylist, rules)
+    screened = write_table(screened, table_path(output, SCREENED_TABLE), [OUTCOME])
+    suspects = screened.where(F.col(OUTCOME) == "suspect")
+    write_table(cleaning.check_suspects(suspects, denylist), table_path(output, CHECKED_TABLE))
+    eligible = _read_eligible(spark, output)
+    cleaned = _tier_a(eligible)
+
+    def report() -> dict[str, DataFrame]:
+        if not describe:
+            return {}
+        flagged = eligible.withColumn("kept", F.col(OUTCOME) == "clear")
+        salaries = cleaning_reports.describe_eligible(flagged)
+        return write_reports(spark, {"salaries": salaries}, output)
+
     exports = [
         partial(write_csv, cleaning.select_tier(cleaned, tier), tier_path(output, tier))
         for tier in tiers
     ]
-    run_together(postings.sparkSession, *exports)
-    return cleaned
+    return JobResult(cleaned, run_together(spark, report, *exports)[0])
+
+
+def read_cleaned(spark: SparkSession, output: str) -> DataFrame:
+    """Tier A with its flags, from the Parquet tables that the cleaning job left in `output`."""
+    return _tier_a(_read_eligible(spark, output))
 
 
 def tier_path(output: str, tier: str) -> str:
@@ -81,15 +109,29 @@ def repeated_postings(postings: DataFrame, rules: CleaningRules = CLEANING_RULES
 
 
 def quality_reports(
-    postings: DataFrame, denylist: DataFrame, rules: CleaningRules = CLEANING_RULES
+    postings: DataFrame, rules: CleaningRules = CLEANING_RULES
 ) -> dict[str, DataFrame]:
-    """The evidence for the cleaning rules: blanks, constants, conflicts, repeats and outliers."""
-    categorized = cleaning.drop_blank_categories(postings)
+    """The evidence for the cleaning rules. One aggregate gives blanks, ranges and the type mix."""
+    ranges = audits.salary_range_checks()
+    groups = {"categorized": has_text(F.col(CATEGORIES)), EMPLOYMENT_TYPE: F.col(EMPLOYMENT_TYPE)}
+    census = checkpoint(profiling.blank_census(postings, groups | ranges))
+    scopes = {"raw": F.lit(True), "categorized": F.col("categorized")}
+    categorized = census.where("categorized")
+    violations = categorized.agg(*[weighted_count(F.col(check)) for check in ranges])
     return {
-        "blanks": blank_report(postings),
+        "blanks": profiling.sum_blanks(census, postings.columns, scopes),
         "distinct_values": profiling.distinct_profile(postings),
-        "salary_ranges": audits.violation_totals(audits.salary_range_violations(categorized)),
+        "salary_ranges": violations.toDF("inverted_ranges", "averages_outside").fillna(0),
         "duplicates": audits.duplicate_totals(repeated_postings(postings, rules)),
-        "employment_mix": cleaning_reports.employment_mix(categorized),
-        "salaries": cleaning_reports.describe_salaries(postings, denylist, rules),
+        "employment_mix": cleaning_reports.rank_employment_types(categorized),
     }
+
+
+def _read_eligible(spark: SparkSession, output: str) -> DataFrame:
+    checked = load(spark, output, CHECKED_TABLE)
+    screened = spark.read.schema(checked.schema).parquet(table_path(output, SCREENED_TABLE))
+    return screened.where(F.col(OUTCOME) != "suspect").unionByName(checked)
+
+
+def _tier_a(eligible: DataFrame) -> DataFrame:
+    return eligible.where(F.col(OUTCOME) == "clear").drop(OUTCOME)

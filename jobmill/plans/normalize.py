@@ -1,17 +1,19 @@
 """The normalizing job: build the job database from raw or cleaned postings."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.operators.normalize import Star, distinct_links, normalize
+from jobmill.operators.normalize import Star, category_items, normalize
 from jobmill.operators.profiling import validation_profile
 from jobmill.operators.skew import splittable_join
 from jobmill.plans.ingest import open_postings
 from jobmill.plans.result import JobResult, write_reports
 from jobmill.schema import CATEGORIES, JOB_ID
-from jobmill.sources.star import write_star
+from jobmill.session import run_together
+from jobmill.sources.scratch import Scratch
+from jobmill.sources.star import write_categories, write_jobs, write_links
 from jobmill.sources.tables import spread
 
 
@@ -27,9 +29,18 @@ def run_normalize(spark: SparkSession, source: str, output: str) -> JobResult:
 
 
 def build_star(postings: DataFrame, output: str) -> Star:
-    """Write the three tables. Only the links need every category cell parsed, on all cores."""
-    links = distinct_links(spread(postings))
-    return write_star(replace(normalize(postings), links=links), output)
+    """Write the three tables. Each category cell is parsed once, into a narrow table of items."""
+    spark = postings.sparkSession
+
+    def write_listings() -> list[DataFrame]:
+        with Scratch(spark, "items") as scratch:
+            star = normalize(postings, scratch.table(category_items(spread(postings))))
+            links = partial(write_links, star.links, output)
+            return run_together(spark, links, partial(write_categories, star.categories, output))
+
+    write_rows = partial(write_jobs, postings.drop(CATEGORIES), output)
+    jobs, (links, categories) = run_together(spark, write_rows, write_listings)
+    return Star(jobs, links, categories)
 
 
 def _resolved_links(star: Star) -> DataFrame:

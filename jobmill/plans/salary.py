@@ -99,7 +99,7 @@ def kept_job_reports(kept: DataFrame, rules: SalaryRules = SALARY_RULES) -> dict
     """The size of the extract, and the reports on the 'iqr' stage alone."""
     reports = {"extract_size": table_shapes({EXTRACT_FOLDER: modeling_extract(kept)})}
     if has_columns(kept, SALARY):
-        counts = outliers.salary_tally(kept, INDUSTRY, LEVEL)
+        counts = checkpoint(outliers.salary_tally(kept, INDUSTRY, LEVEL))
         ranking = checkpoint(industry_reports.rank_industries(counts, rules))
         reports["industry_ranking"] = industry_reports.mark_extremes(ranking)
         reports["industry_insights"] = industry_reports.industry_insights(ranking, rules)

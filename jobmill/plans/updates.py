@@ -1,70 +1,119 @@
 """Bringing the stored tables up to date from batches of the change feed.
 
-The given tables are only ever read. The first batch starts from them, and each later one from the
-latest version in `output`. Jobs and links can be updated together or in folders of their own.
+The given tables are only ever read. The first batch makes merged copies of them in `output`. Later
+batches add just their own rows beside those, so an update costs about as much as its batch, and
+readers let them override the older rows. Once the changed ids amount to a good part of a table, it
+is written anew. All parts are clustered by key, and `read_star` opens the result.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmill.operators import changes
 from jobmill.operators.frames import stack
-from jobmill.operators.normalize import Star
+from jobmill.operators.normalize import Star, category_items
 from jobmill.operators.profiling import table_shapes
 from jobmill.plans.result import JobResult
 from jobmill.schema import CATEGORIES, JOB_ID
-from jobmill.session import checkpoint
-from jobmill.sources.versioned import VersionedTables
+from jobmill.sources.scratch import Scratch
+from jobmill.sources.star import CHANGED_IDS, CLUSTER_KEYS, LINKS_BY_CATEGORY, changed, current
+from jobmill.sources.versioned import Tables, VersionedTables
 
-Tables = dict[str, DataFrame]
+# Tables are written anew once so many versions per stored row have been added beside them.
+REWRITE_SHARE = 0.25
 
+_CLUSTER_BY = {
+    **CLUSTER_KEYS,
+    **{changed(name): keys for name, keys in CLUSTER_KEYS.items()},
+    **dict.fromkeys(("applied", CHANGED_IDS), (JOB_ID,)),
+}
 
-def run_database_update(star: Star, feed: DataFrame, output: str) -> JobResult:
-    """Merge one batch into all three tables at once. `read_star` opens the result."""
+
+def run_database_update(
+    star: Star, feed: DataFrame, output: str, rewrite_share: float = REWRITE_SHARE
+) -> JobResult:
+    """Merge one batch into all three tables at once, and quarantine versions without an id.
+
+    The categories gain the new pairs of every version, so they do not depend on the batches.
+    """
     store = VersionedTables(feed.sparkSession, output)
-    link_tables = _merged_links(store, star.links, star.categories, feed)
-    return _commit(store, _merged_jobs(store, star.jobs, feed) | link_tables, "jobs")
+    tables = {"jobs": star.jobs, "job_categories": star.links, LINKS_BY_CATEGORY: star.links}
+    listing = feed.where(F.col(JOB_ID).isNotNull())
+    with Scratch(store.spark, "update") as scratch:
+        winners = scratch.table(_winners(store, feed))
+        replace, add = _categories(store, star.categories, listing), _quarantine(store, feed)
+        return _commit(store, tables, winners, replace, add, rewrite_share)
 
 
-def run_job_upsert(jobs: DataFrame, feed: DataFrame, output: str) -> JobResult:
+def run_job_upsert(
+    jobs: DataFrame, feed: DataFrame, output: str, rewrite_share: float = REWRITE_SHARE
+) -> JobResult:
     """Merge one batch into the `jobs` table, and add versions without an id to `quarantine`."""
     store = VersionedTables(feed.sparkSession, output)
-    return _commit(store, _merged_jobs(store, jobs, feed), "jobs")
+    with Scratch(store.spark, "update") as scratch:
+        winners = scratch.table(_winners(store, feed.drop(CATEGORIES)))
+        return _commit(store, {"jobs": jobs}, winners, {}, _quarantine(store, feed), rewrite_share)
 
 
 def run_link_merge(
-    links: DataFrame, categories: DataFrame, feed: DataFrame, output: str
+    links: DataFrame,
+    categories: DataFrame,
+    feed: DataFrame,
+    output: str,
+    rewrite_share: float = REWRITE_SHARE,
 ) -> JobResult:
-    """Merge one batch into the `job_categories` and `categories` tables."""
+    """Merge one batch into `job_categories`, and its latest versions' pairs into `categories`."""
     store = VersionedTables(feed.sparkSession, output)
-    return _commit(store, _merged_links(store, links, categories, feed), "job_categories")
+    with Scratch(store.spark, "update") as scratch:
+        winners = scratch.table(_winners(store, feed.select(JOB_ID, *changes.VERSION, CATEGORIES)))
+        replace = _categories(store, categories, winners)
+        return _commit(store, {"job_categories": links}, winners, replace, {}, rewrite_share)
 
 
-def _merged_jobs(store: VersionedTables, jobs: DataFrame, feed: DataFrame) -> Tables:
-    unusable = changes.without_id(feed)
-    if store.versions:
-        jobs = store.latest("jobs")
-        unusable = unusable.join(store.accumulated("quarantine"), "change_id", "left_anti")
-    return {"jobs": changes.upsert_jobs(jobs, feed), "quarantine": unusable}
+def _winners(store: VersionedTables, feed: DataFrame) -> DataFrame:
+    if not store.versions:
+        return changes.latest_versions(feed)
+    return changes.newer_versions(feed, changes.near_keys(store.read("applied"), feed, JOB_ID))
+
 
+def _categories(store: VersionedTables, given: DataFrame, versions: DataFrame) -> Tables:
+    known = store.read("categories") if store.versions else given
+    return {"categories": stack([known, changes.new_categories(known, category_items(versions))])}
 
-def _merged_links(
-    store: VersionedTables, links: DataFrame, categories: DataFrame, feed: DataFrame
-) -> Tables:
-    feed = feed.select(JOB_ID, *changes.VERSION, CATEGORIES)
+
+def _quarantine(store: VersionedTables, feed: DataFrame) -> Tables:
+    unusable = changes.without_id(feed)
     if store.versions:
-        links, categories = store.latest("job_categories"), store.latest("categories")
-        winners = changes.newer_versions(feed, store.accumulated("applied"))
-    else:
-        winners = changes.latest_versions(feed)
-    winners = checkpoint(winners)
-    return {
-        "job_categories": changes.replace_links(links, winners),
-        "categories": stack([categories, changes.new_categories(categories, winners)]),
-        # The links cannot carry their version themselves, since a version may list none.
-        "applied": winners.drop(CATEGORIES),
+        seen = changes.near_keys(store.read("quarantine"), unusable, "change_id")
+        unusable = unusable.join(seen, "change_id", "left_anti")
+    return {"quarantine": unusable}
+
+
+def _commit(
+    store: VersionedTables,
+    given: Tables,
+    winners: DataFrame,
+    replace: Tables,
+    add: Tables,
+    rewrite_share: float,
+) -> JobResult:
+    """Apply `winners` to the `given` tables, of which the first is the job's result."""
+    main, stamps = next(iter(given)), winners.select(JOB_ID, *changes.VERSION)
+    new_rows = {
+        name: changes.job_rows(table, winners) if name == "jobs" else changes.link_rows(winners)
+        for name, table in given.items()
     }
+    beside = {CHANGED_IDS: stamps} | {changed(name): rows for name, rows in new_rows.items()}
+    # The links cannot carry their version themselves, since a version may list none.
+    replace, add = dict(replace), {**add, "applied": stamps}
 
-
-def _commit(store: VersionedTables, tables: Tables, main: str) -> JobResult:
-    written = store.commit(tables)
-    return JobResult(written[main], {"rows_written": table_shapes(written)})
+    waiting = store.read(CHANGED_IDS).count() + winners.count() if store.versions else None
+    if waiting is not None and waiting <= rewrite_share * store.read(main).count():
+        add |= beside
+    else:
+        replace |= {name: rows.limit(0) for name, rows in beside.items()}
+        for name, rows in new_rows.items():
+            before = current(store, name) if store.versions else given[name]
+            replace[name] = changes.override(before, stamps, rows)
+    written = store.commit(replace, add, _CLUSTER_BY)
+    return JobResult(current(store, main), {"rows_written": table_shapes(written)})

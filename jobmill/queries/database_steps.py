@@ -10,8 +10,9 @@ from jobmill.operators import market, normalize, profiling
 from jobmill.schema import CATEGORIES, EXPORT_COLUMNS, JOB_ID, STATUS
 from jobmill.session import work_folder
 from jobmill.sources import csv_files, csv_types
+from jobmill.sources.bucketed import crowded_keys, join_bucketed, publish_bucketed
 from jobmill.sources.csv_archive import unpack_archive
-from jobmill.sources.star import dashboard_links, publish_bucketed, read_star, write_star
+from jobmill.sources.star import dashboard_links, read_star, write_star
 from jobmill.sources.tables import load, spread
 
 
@@ -54,20 +55,20 @@ def star_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_shapes(copy.tables())
 
 
-def keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_layout(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Each link with its job's status, joined without a shuffle from two bucketed tables."""
     star, folder = read_star(spark, data_dir), work_folder(spark, "bucketed")
-    buckets = spark.sparkContext.defaultParallelism
+    crowded = crowded_keys([star.jobs.select(JOB_ID), star.links.select("job_id")], buckets)
 
     def bucketed(table: DataFrame, key: str, label: str) -> DataFrame:
         name = f"jobmill_{label}_{uuid.uuid4().hex}"
-        published = publish_bucketed(table, key, name, f"{folder}/{label}", buckets)
+        published = publish_bucketed(table, key, name, f"{folder}/{label}", buckets, crowded)
         # The frame has the layout now, and dropping an external table keeps its files.
         spark.sql(f"DROP TABLE {name}")
         return published
 
     jobs, links = bucketed(star.jobs, JOB_ID, "jobs"), bucketed(star.links, "job_id", "links")
-    return links.join(jobs, F.col("job_id") == F.col(JOB_ID)).select(*links.columns, STATUS)
+    return join_bucketed(links, jobs, "job_id", JOB_ID, crowded).select(*star.links.columns, STATUS)
 
 
 def rename_reorder(spark: SparkSession, data_dir: str) -> DataFrame:

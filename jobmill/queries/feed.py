@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmill.operators.changes import in_arrival_order
+from jobmill.operators.skew import splittable_join
 from jobmill.operators.status_history import status_periods
-from jobmill.plans.updates import run_job_upsert, run_link_merge
-from jobmill.schema import COMPANY_NAME, JOB_ID, TITLE
+from jobmill.operators.time_to_close import survival_table
+from jobmill.plans.updates import run_database_update, run_job_upsert, run_link_merge
+from jobmill.schema import COMPANY_NAME, JOB_ID, SALARY, STATUS, TITLE
 from jobmill.session import work_folder
 from jobmill.sources.csv_archive import unpack_archive
+from jobmill.sources.star import read_star
 from jobmill.sources.tables import load, table_path
 from jobmill.streaming.daily import start_daily_salaries, start_quality_monitor
 from jobmill.streaming.loader import start_normalizing
@@ -27,6 +31,24 @@ def merge_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_link_merge(*tables, work_folder(spark, "link-merge")).table
 
 
+def refresh_star_from_feed(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """All three stored tables, joined, after the feed was merged into them in batches."""
+    star, output = read_star(spark, data_dir), work_folder(spark, "refreshed")
+    for batch in in_arrival_order(load(spark, data_dir, "posting_feed"), batches):
+        run_database_update(star, batch, output)
+    star = read_star(spark, output)
+    links = star.links.join(star.categories, "category_id", "left")
+    rows = splittable_join(star.jobs, links.withColumnRenamed("job_id", JOB_ID), [JOB_ID], "left")
+    link = ("category_id", "list_position", "category_name", "sector")
+    return rows.select(JOB_ID, "change_id", TITLE, STATUS, SALARY, *link)
+
+
+def posting_time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each industry's open and re-opened postings still open after so many days."""
+    feed, industry_map = (load(spark, data_dir, n) for n in ("posting_feed", "industry_map"))
+    return survival_table(feed, industry_map)
+
+
 def posting_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's periods of unchanged status."""
     return status_periods(load(spark, data_dir, "posting_feed"))

@@ -38,6 +38,49 @@ SELECT metadata_jobpostid, n::INTEGER AS period_no, status_jobstatus, min(change
 FROM numbered GROUP BY metadata_jobpostid, n, status_jobstatus
 """
 
+REFRESH_STAR_FROM_FEED = f"""
+WITH named AS (
+    WITH listed AS (FROM posting_feed WHERE metadata_jobpostid IS NOT NULL), {sql.ITEM_CTES}
+    SELECT category_id, category_name, sector FROM categories
+    UNION ALL
+    SELECT DISTINCT category_id, category_name, NULL
+    FROM items ANTI JOIN categories USING (category_id, category_name)
+)
+SELECT metadata_jobpostid, change_id, title, status_jobstatus, average_salary,
+       category_id, list_position, category_name, sector
+FROM ({UPSERT_JOBS})
+LEFT JOIN ({MERGE_CATEGORY_LINKS}) ON job_id = metadata_jobpostid
+LEFT JOIN named USING (category_id)
+"""
+
+POSTING_TIME_TO_CLOSE = f"""
+WITH listed AS (
+    FROM posting_feed QUALIFY row_number() OVER (
+        PARTITION BY metadata_jobpostid, changed_at ORDER BY change_id DESC) = 1
+), {sql.ITEM_CTES}, {sql.LISTED_INDUSTRY_CTES}, periods AS (
+    SELECT *, lead(status_jobstatus) OVER (PARTITION BY metadata_jobpostid ORDER BY period_no)
+              IS NOT DISTINCT FROM 'Closed' AS closed,
+           coalesce(valid_to, (SELECT max(changed_at) FROM posting_feed)) AS ended
+    FROM ({POSTING_STATUS_HISTORY})
+), lengths AS (
+    SELECT industry, p.status_jobstatus, date_sub('day', valid_from, ended)::INTEGER AS days_open,
+           count(*) FILTER (closed) AS closed_periods,
+           count(*) FILTER (NOT closed) AS censored_periods
+    FROM periods p JOIN listed_industry v
+        ON p.metadata_jobpostid = v.metadata_jobpostid AND valid_from = changed_at
+    WHERE p.status_jobstatus IN ('Open', 'Re-open')
+    GROUP BY ALL
+), risks AS (
+    SELECT industry, status_jobstatus, days_open, sum(closed_periods + censored_periods) OVER (
+               PARTITION BY industry, status_jobstatus ORDER BY days_open DESC)::BIGINT AS at_risk,
+           closed_periods, censored_periods
+    FROM lengths
+)
+SELECT *, product(1 - closed_periods / at_risk) OVER (
+    PARTITION BY industry, status_jobstatus ORDER BY days_open) AS still_open_share
+FROM risks
+"""
+
 STREAM_CLEAN_POSTINGS = f"""
 WITH uncleaned AS {sql.VERSIONS}, {sql.TIER_CTES}
 SELECT change_id, metadata_jobpostid, title, postedcompany_name,

@@ -4,15 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmill.operators import integrity, normalize, profiling
+from jobmill.operators import drift, integrity, normalize, profiling
 from jobmill.plans.dashboard import LOAD_CHECK, run_sql
 from jobmill.plans.ingest import run_export, run_ingest
 from jobmill.plans.normalize import run_normalize
-from jobmill.schema import JOB_ID, SALARY, STATUS, TITLE
+from jobmill.schema import COMPANY_NAME, JOB_ID, SALARY, STATUS, TITLE
 from jobmill.session import run_together, work_folder
 from jobmill.sources import csv_types
 from jobmill.sources.csv_archive import archived_fields, unpack_archive
-from jobmill.sources.star import read_star, write_jobs, write_links
+from jobmill.sources.star import read_star, write_jobs, write_links, write_star
 from jobmill.sources.tables import load, spread, table_path
 
 
@@ -72,6 +72,26 @@ def star_lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(JOB_ID, TITLE, STATUS, SALARY, "category_id", "list_position")
 
 
+def star_lookup_by_category(
+    spark: SparkSession, data_dir: str, category_ids: list[int] | None = None
+) -> DataFrame:
+    """The stored postings of some categories, by default the Digital ones, from a keyed copy."""
+    folder = work_folder(spark, "keyed")
+    copy = write_star(read_star(spark, data_dir), folder)
+    if category_ids is None:
+        digital = copy.categories.where("sector = 'Digital'").select("category_id").distinct()
+        category_ids = [row.category_id for row in digital.collect()]
+    found = integrity.look_up_categories(read_star(spark, folder, by_category=True), category_ids)
+    link = ("category_id", "job_id", "list_position", "job_found")
+    return found.select(*link, TITLE, COMPANY_NAME, STATUS, SALARY)
+
+
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the raw export's mix of industry, level, pay, type and status is from the stored."""
+    export, industry_map = (load(spark, data_dir, n) for n in ("postings_raw", "industry_map"))
+    return drift.drift_report(spread(export), read_star(spark, data_dir), industry_map)
+
+
 def star_validation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each stored table and the distinct values of each of its columns."""
     return profiling.validation_profile(read_star(spark, data_dir).tables())

@@ -126,3 +126,39 @@ UNION ALL
 SELECT category_id, NULL, NULL, 'orphan', count(*)
 FROM job_categories ANTI JOIN categories USING (category_id) GROUP BY category_id
 """
+
+STAR_LOOKUP_BY_CATEGORY = """
+SELECT category_id, job_id, list_position, metadata_jobpostid IS NOT NULL AS job_found,
+       title, postedcompany_name, status_jobstatus, average_salary
+FROM job_categories LEFT JOIN jobs ON job_id = metadata_jobpostid
+WHERE category_id IN (SELECT category_id FROM categories WHERE sector = 'Digital')
+"""
+
+EXPORT_DRIFT_REPORT = f"""
+WITH {sql.STORED_SALARY_CTES}, {sql.RAW_ITEM_CTES}, {sql.LISTED_INDUSTRY_CTES}, sides AS (
+    SELECT false AS is_new, employmenttypes, status_jobstatus, experience_level, industry, salary
+    FROM enriched
+    UNION ALL
+    SELECT true, employmenttypes, status_jobstatus, {sql.LEVEL}, industry,
+           {sql.present("average_salary")}
+    FROM listed_industry
+), bucketed AS (
+    SELECT * EXCLUDE (salary, quartiles), CASE
+        WHEN salary IS NULL THEN 'missing'
+        WHEN salary NOT BETWEEN 1000 AND 50000 THEN 'implausible'
+        ELSE 'Q' || (1 + coalesce(len([q FOR q IN quartiles IF q < salary]), 0))
+    END AS average_salary
+    FROM sides, (SELECT quantile_cont(salary, [0.25, 0.5, 0.75]) AS quartiles FROM plausible)
+), counted AS (
+    SELECT measure, bucket,
+           count(*) FILTER (NOT is_new) AS stored_rows, count(*) FILTER (is_new) AS new_rows
+    FROM bucketed UNPIVOT INCLUDE NULLS (bucket FOR measure IN (
+        employmenttypes, status_jobstatus, experience_level, industry, average_salary))
+    GROUP BY measure, bucket
+), shares AS (
+    SELECT *, stored_rows / (SELECT nullif(count(*), 0) FROM jobs) AS stored_share,
+           new_rows / (SELECT nullif(count(*), 0) FROM postings_raw) AS new_share
+    FROM counted
+)
+SELECT *, sum(abs(stored_share - new_share)) OVER (PARTITION BY measure) / 2 AS drift FROM shares
+"""

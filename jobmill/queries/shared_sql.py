@@ -205,6 +205,16 @@ arrays AS MATERIALIZED (
 )"""
 RAW_ITEM_CTES = f"listed AS (FROM postings_raw), {ITEM_CTES}"
 
+# From `parsed`, defines `listed_industry`: each posting with the industry of its first item.
+LISTED_INDUSTRY_CTES = """
+listed_industry AS (
+    SELECT named.*, CASE WHEN main IS NULL THEN 'Unknown'
+                         ELSE coalesce(industry, 'Other / Miscellaneous') END AS industry
+    FROM (SELECT *, if(len([i FOR i IN found IF i.id IS NULL]) = 0, found[1].name, NULL) AS main
+          FROM parsed) named
+    LEFT JOIN industry_map ON main = category_name
+)"""
+
 # Both define `job`, `link` and `category`: as stored, or newly built from `listed`.
 STORED_STAR_CTES = """
 job AS (FROM jobs), link AS (FROM job_categories), category AS (FROM categories)"""

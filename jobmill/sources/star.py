@@ -5,48 +5,67 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.operators.changes import apply_moves
+from jobmill.operators.changes import apply_moves, latest_versions, override
 from jobmill.operators.frames import require_columns
 from jobmill.operators.normalize import Star
 from jobmill.schema import JOB_ID
 from jobmill.session import run_together
-from jobmill.sources.storage import require_replaceable
-from jobmill.sources.tables import load, table_path, write_table
+from jobmill.sources.storage import exists
+from jobmill.sources.tables import clustered, load, table_path, write_table
 from jobmill.sources.versioned import VersionedTables
 
 LINKS_BY_CATEGORY = "job_categories_by_category"
 MOVED_LINKS = "moved_links"
+CHANGED_IDS = "changed_ids"
 
+CLUSTER_KEYS = {
+    "jobs": (JOB_ID,),
+    "job_categories": ("job_id", "category_id"),
+    LINKS_BY_CATEGORY: ("category_id",),
+}
 
-def read_star(spark: SparkSession, folder: str) -> Star:
+
+def read_star(spark: SparkSession, folder: str, *, by_category: bool = False) -> Star:
     """The three tables in a folder, whether they were built at once, updated or streamed.
 
     Raises if a table is absent or lacks its key columns.
+
+    Args:
+        by_category: Take the links from their copy that is clustered by category, if there is one.
     """
     store = VersionedTables(spark, folder)
-    if store.has(MOVED_LINKS):
-        links = apply_moves(store.accumulated("job_categories"), store.accumulated(MOVED_LINKS))
-        return Star(store.accumulated("jobs"), links, store.accumulated("categories"))
+    has_copy = by_category and (
+        store.has(LINKS_BY_CATEGORY) or exists(spark, table_path(folder, LINKS_BY_CATEGORY))
+    )
+    links = LINKS_BY_CATEGORY if has_copy else "job_categories"
     if store.versions:
-        return Star(*map(store.latest, ("jobs", "job_categories", "categories")))
+        return Star(current(store, "jobs"), current(store, links), store.read("categories"))
 
     def table(name: str, *keys: str) -> DataFrame:
         return require_columns(load(spark, folder, name), keys, f"table {name}")
 
     return Star(
         jobs=table("jobs", JOB_ID),
-        links=table("job_categories", "job_id", "category_id"),
+        links=table(links, "job_id", "category_id"),
         categories=table("categories", "category_id", "category_name"),
     )
 
 
-def clustered(frame: DataFrame, *keys: str) -> DataFrame:
-    """Arrange rows so that each file holds one sorted key range, which lookups can skip to.
+def changed(table: str) -> str:
+    """The table of the rows that updates have added beside `table`."""
+    return f"changed_{table}"
 
-    The source partition is the last part of the range key. That lets a very frequent key, null
-    included, spread over as many files as it needs.
-    """
-    return frame.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
+
+def current(store: VersionedTables, table: str) -> DataFrame:
+    """The jobs or links of an updated or streamed database, with what later batches changed."""
+    rows = store.read(table)
+    if table != "jobs" and store.has(MOVED_LINKS):
+        return apply_moves(rows, store.read(MOVED_LINKS))
+    if not store.has(CHANGED_IDS) or store.read(CHANGED_IDS).isEmpty():
+        return rows
+    stamps = store.read(CHANGED_IDS)
+    latest = store.read(changed(table)).join(latest_versions(stamps), "change_id", "left_semi")
+    return override(rows, stamps, latest)
 
 
 def write_jobs(jobs: DataFrame, folder: str) -> DataFrame:
@@ -62,32 +81,22 @@ def write_links(links: DataFrame, folder: str) -> DataFrame:
     return written
 
 
+def write_categories(categories: DataFrame, folder: str) -> DataFrame:
+    """Create or replace the categories table."""
+    in_order = categories.sortWithinPartitions("category_id", "category_name")
+    return write_table(in_order, table_path(folder, "categories"))
+
+
 def write_star(star: Star, folder: str) -> Star:
     """Create or replace the three tables, and return them as read from their files."""
-    categories = star.categories.sortWithinPartitions("category_id", "category_name")
     writes = [
         partial(write_jobs, star.jobs, folder),
         partial(write_links, star.links, folder),
-        partial(write_table, categories, table_path(folder, "categories")),
+        partial(write_categories, star.categories, folder),
     ]
     return Star(*run_together(star.jobs.sparkSession, *writes))
 
 
-def publish_bucketed(frame: DataFrame, key: str, name: str, path: str, buckets: int) -> DataFrame:
-    """Store a catalog table bucketed by `key`. Equally bucketed tables join without a shuffle.
-
-    Such a join reads each bucket in one task, so it suits ids that are close to unique. For data
-    with a dominant id, prefer the clustered files of `write_star`.
-    """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    # Gathering rows by bucket avoids one file per task and bucket; oversized buckets are split.
-    gathered = frame.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    location = require_replaceable(frame.sparkSession, path)
-    writer = gathered.write.mode("overwrite").format("parquet").option("path", location)
-    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
-    return frame.sparkSession.table(name)
-
-
 def dashboard_links(star: Star) -> DataFrame:
     """The links under the dashboard's column names."""
     return star.links.select("job_id", "category_id").toDF(JOB_ID, "cat_id")

@@ -1,54 +1,85 @@
 """Tables that are updated by adding numbered versions, never by changing files in place."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.session import run_together
-from jobmill.sources.storage import exists, last_child_name, write_marker
-from jobmill.sources.tables import write_table
+from jobmill.sources.storage import last_child_name, read_marker, write_marker
+from jobmill.sources.tables import clustered, write_table
+
+Tables = Mapping[str, DataFrame]
 
 
 class VersionedTables:
-    """A folder of tables with one writer, stored as `<table>/version=<n>/` from 0 on.
+    """A folder of tables with one writer, stored in parts `<table>/version=<n>/`.
+
+    A version counts only once its marker in `_commits/` exists, which is written last and lists
+    the parts of every table. Readers thus see all tables before a commit or all after it, and a run
+    that stops midway can just be repeated. Parts that are no longer listed are kept.
 
-    A version counts only once its marker in `_commits/` exists, and that is written after all its
-    tables. A run that stops midway thus leaves the earlier state readable, and repeating it just
-    overwrites the unfinished version. Old versions are kept.
+    Added parts merge like the digits of a binary counter. After n additions a table has at most
+    log2(n) + 2 parts, no row was written more than log2(n) + 1 times, and the part that last
+    replaced the table is untouched.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        last = last_child_name(spark, f"{folder}/_commits")
-        self.versions = range(0 if last is None else int(last) + 1)
-
-    def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the tables as the next version, and return them as read from their files."""
-        version = len(self.versions)
-        writes = [partial(write_table, tables[name], self._path(name, version)) for name in tables]
-        written = dict(zip(tables, run_together(self.spark, *writes), strict=True))
-        write_marker(self.spark, f"{self.folder}/_commits/{version:010}", sorted(tables))
+        last = int(last_child_name(spark, f"{folder}/_commits") or -1)
+        # A run may have been killed while it wrote the last marker.
+        for version in count(last, -1):
+            self._parts = read_marker(spark, self._marker(version)) if version >= 0 else {}
+            if self._parts is not None:
+                break
         self.versions = range(version + 1)
-        return written
 
-    def has(self, table: str) -> bool:
-        """Whether the latest version includes the table."""
-        return bool(self.versions) and exists(self.spark, self._path(table, self.versions[-1]))
+    def commit(
+        self,
+        replace: Tables | None = None,
+        add: Tables | None = None,
+        cluster_by: Mapping[str, Sequence[str]] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Write the next version, and return its new parts. Tables that are not named carry on.
 
-    def latest(self, table: str) -> DataFrame:
-        """A table of which each version is a whole replacement."""
-        return self._read(table, self.versions[-1:])
+        Args:
+            replace: Tables in their new state.
+            add: More rows for other tables.
+            cluster_by: For some tables, the keys by which each part is `clustered`.
+        """
+        version, parts, rows = len(self.versions), dict(self._parts), dict(replace or {})
+        parts |= {name: [{"version": version, "additions": None}] for name in rows}
+        for name, more in (add or {}).items():
+            kept, additions = list(parts.get(name, [])), 1
+            while kept and kept[-1]["additions"] == additions:
+                more, additions = more.unionByName(self._read(name, [kept.pop()])), 2 * additions
+            parts[name], rows[name] = [*kept, {"version": version, "additions": additions}], more
 
-    def accumulated(self, table: str, since: int = 0) -> DataFrame:
-        """A table to which each version adds rows, from version `since` on."""
-        return self._read(table, self.versions[since:])
+        for name in rows.keys() & (cluster_by or {}):
+            rows[name] = clustered(rows[name], *cluster_by[name])
+        writes = [partial(write_table, rows[name], self._path(name, version)) for name in rows]
+        written = dict(zip(rows, run_together(self.spark, *writes), strict=True))
+        write_marker(self.spark, self._marker(version), parts)
+        self.versions, self._parts = range(version + 1), parts
+        return written
 
-    def _read(self, table: str, versions: range) -> DataFrame:
+    def has(self, table: str) -> bool:
+        """Whether the table was ever committed."""
+        return table in self._parts
+
+    def read(self, table: str) -> DataFrame:
+        """The table as of the latest version."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table} has been committed to {self.folder}")
-        return self.spark.read.parquet(*[self._path(table, version) for version in versions])
+        return self._read(table, self._parts[table])
+
+    def _read(self, table: str, parts: Sequence[Mapping]) -> DataFrame:
+        return self.spark.read.parquet(*[self._path(table, part["version"]) for part in parts])
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.folder}/{table}/version={version}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:010}"

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.operators.changes import new_categories, with_stored_position
-from jobmill.operators.normalize import normalize
+from jobmill.operators.normalize import category_items, normalize
 from jobmill.schema import EXPORT_COLUMNS, LINK_SCHEMA
-from jobmill.session import cached, checkpoint
 from jobmill.sources.csv_files import fields_of_lines, malformed_records, typed_postings
 from jobmill.sources.csv_records import scan_lines
-from jobmill.sources.star import MOVED_LINKS, read_star
+from jobmill.sources.scratch import Scratch
+from jobmill.sources.star import CLUSTER_KEYS, LINKS_BY_CATEGORY, MOVED_LINKS, read_star
 from jobmill.sources.storage import require_path
 from jobmill.sources.versioned import VersionedTables
 from jobmill.streaming.runtime import RunningJob, commit_batches, file_reader
@@ -40,22 +40,20 @@ def start_normalizing(
 def load_batch(store: VersionedTables, lines: DataFrame) -> None:
     """Commit a batch's jobs and quarantine, and those of its categories and links that are new.
 
-    Stored files are never rewritten. If a repeated posting lists a stored link at an earlier
-    place, that place goes into the small `moved_links` table, which `read_star` applies.
+    Stored files are never changed. If a repeated posting lists a stored link at an earlier place,
+    that place goes into the small `moved_links` table, which `read_star` applies.
     """
-    fields = fields_of_lines(lines, EXPORT_COLUMNS)
-    postings = typed_postings(fields)
-    star = normalize(postings)
-    tables = star.tables() | {
-        MOVED_LINKS: star.links.limit(0),
-        "quarantine": malformed_records(fields),
-    }
-    with cached(fields):
+    with Scratch(store.spark, "batch") as scratch:
+        fields = scratch.table(fields_of_lines(lines, EXPORT_COLUMNS))
+        postings = typed_postings(fields)
+        items = scratch.table(category_items(postings))
+        star = normalize(postings, items)
+        tables = star.tables() | {"quarantine": malformed_records(fields)}
         if store.versions:
-            stored_links = store.accumulated("job_categories")
-            links = checkpoint(with_stored_position(checkpoint(star.links), stored_links))
+            links = scratch.table(with_stored_position(star.links, store.read("job_categories")))
             position, stored = F.col("list_position"), F.col("stored_position")
             tables["job_categories"] = links.where(stored.isNull()).drop(stored)
             tables[MOVED_LINKS] = links.where(position < stored).drop(stored)
-            tables["categories"] = new_categories(store.accumulated("categories"), postings)
-        store.commit(tables)
+            tables["categories"] = new_categories(store.read("categories"), items)
+        tables[LINKS_BY_CATEGORY] = tables["job_categories"]
+        store.commit(add=tables, cluster_by=CLUSTER_KEYS)

@@ -1,18 +1,21 @@
 """What all streaming jobs share: the feed as a source, restartable starts and idempotent sinks.
 
 No job sets a watermark, because a version may arrive or be delivered again at any time and must
-still count exactly once. The price is state that grows with the versions, so long-running jobs
-should keep it on disk with `LARGE_STATE_SETTINGS`.
+still count exactly once. The price is state that grows with the versions, so it is kept on
+disk, in RocksDB, unless the session names another store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from jobmill.schema import FEED_SCHEMA
+from jobmill.session import setting
 from jobmill.sources.storage import exists, is_file, require_path
 from jobmill.sources.versioned import VersionedTables
 
@@ -65,17 +68,23 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each version once. Only keys are kept as state, not the rows.
+    """Each version once. The state holds one key per version, and not the rows.
 
-    Streaming deduplication does not combine rows before its shuffle. Copies are therefore first
-    dropped per input split, so that a storm of redeliveries of one version is shared among tasks.
+    Streaming deduplication does not combine rows before its shuffle. Each task therefore first
+    drops the copies within its own Arrow batches, so that a storm of redeliveries of one version
+    reaches the task that owns it as a trickle.
     """
-    salted = feed.withColumn("_split", F.spark_partition_id())
-    thinned = salted.dropDuplicates(["change_id", "_split"]).drop("_split")
-    return thinned.dropDuplicates(["change_id"])
 
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates(["change_id"])
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
+) -> StreamingQuery:
     """Start or resume a stream whose progress is kept inside `output`.
 
     Args:
@@ -83,7 +92,11 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
             through what has arrived and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/{_PROGRESS}").start()
+    # A stream takes a copy of the session's settings when it starts.
+    with ExitStack() as settings:
+        for key, default in LARGE_STATE_SETTINGS.items():
+            settings.enter_context(setting(spark, key, spark.conf.get(key, default)))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/{_PROGRESS}")
 
 
 def append_to_table(
@@ -92,7 +105,7 @@ def append_to_table(
     """Append to the Parquet table `name`. The sink's own log makes each row visible only once."""
     path = f"{output}/{name}"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return RunningJob(start(writer, output, interval), _reader(rows, path))
+    return RunningJob(start(rows.sparkSession, writer, output, interval), _reader(rows, path))
 
 
 def replace_days(
@@ -109,7 +122,7 @@ def replace_days(
         writer.partitionBy(day).parquet(path)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write)
-    return RunningJob(start(writer, output, interval), _reader(rows, path))
+    return RunningJob(start(rows.sparkSession, writer, output, interval), _reader(rows, path))
 
 
 def commit_batches(
@@ -131,7 +144,7 @@ def commit_batches(
         elif batch_id != upcoming - 1:
             raise ValueError(foreign)
 
-    return start(rows.writeStream.foreachBatch(write), output, interval)
+    return start(spark, rows.writeStream.foreachBatch(write), output, interval)
 
 
 def frozen(
@@ -141,7 +154,7 @@ def frozen(
     store = VersionedTables(spark, f"{output}/lookups/{name}")
     if not store.versions:
         store.commit({"table": compute()})
-    return store.latest("table")
+    return store.read("table")
 
 
 def _reader(rows: DataFrame, path: str) -> Callable[[], DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.categories import parse_categories
-from jobmill.operators.changes import VERSION, latest_versions
+from jobmill.operators.changes import VERSION, latest_versions, near_keys
 from jobmill.operators.enrich import map_industries
 from jobmill.operators.frames import stack
 from jobmill.schema import CATEGORIES, JOB_ID, STATUS
@@ -16,9 +16,8 @@ from jobmill.streaming.runtime import RunningJob, commit_batches, frozen
 
 COUNT_SCHEMA = f"sector string, {STATUS} string, postings bigint"
 
-# Batches between compactions of the log. This is part of the stored layout: an output folder
-# must keep the value that it was started with.
-COMPACT_EVERY = 25
+# Batches after which superseded versions are dropped from the log.
+COMPACT_EVERY = 1_000
 
 
 def start_sector_status(
@@ -34,7 +33,7 @@ def start_sector_status(
 
     def read() -> DataFrame:
         store = VersionedTables(spark, output)
-        return store.latest("counts") if store.versions else spark.createDataFrame([], COUNT_SCHEMA)
+        return store.read("counts") if store.versions else spark.createDataFrame([], COUNT_SCHEMA)
 
     versions = feed.select(JOB_ID, *VERSION, STATUS, CATEGORIES)
     commit = partial(apply_batch, industry_map=sectors)
@@ -44,25 +43,24 @@ def start_sector_status(
 def apply_batch(store: VersionedTables, batch: DataFrame, industry_map: DataFrame) -> None:
     """Commit the counts after one batch, together with the batch's part of the `versions` log.
 
-    Only the batch's ids are recounted. The log is scanned for them and then appended to; now and
-    then a batch writes the latest version of every id, and later batches read on from there.
+    Only the batch's ids are recounted. The log is clustered by id, so only their range of it is
+    read. It is then appended to; now and then a batch replaces it by every id's latest version.
     """
     names = F.array_distinct(parse_categories(F.col(CATEGORIES))["category_name"])
     arrived = checkpoint(latest_versions(batch).withColumn(CATEGORIES, names))
-    logged, parts = arrived, [_sector_counts(arrived, industry_map)]
+    replace, add, parts = {}, {"versions": arrived}, [_sector_counts(arrived, industry_map)]
     if store.versions:
-        last_compaction = store.versions[-1] // COMPACT_EVERY * COMPACT_EVERY
-        log = store.accumulated("versions", since=last_compaction)
-        known = log.join(arrived, JOB_ID, "left_semi")
+        log = store.read("versions")
+        known = checkpoint(near_keys(log, arrived, JOB_ID).join(arrived, JOB_ID, "left_semi"))
         parts = [
-            store.latest("counts"),
+            store.read("counts"),
             _sector_counts(latest_versions(known), industry_map, sign=-1),
             _sector_counts(latest_versions(stack([known, arrived])), industry_map),
         ]
         if len(store.versions) % COMPACT_EVERY == 0:
-            logged = latest_versions(stack([log, arrived]))
+            replace, add = {"versions": checkpoint(latest_versions(stack([log, arrived])))}, {}
     counts = stack(parts).groupBy("sector", STATUS).agg(F.sum("postings").alias("postings"))
-    store.commit({"versions": logged, "counts": counts.where("postings > 0")})
+    store.commit(replace | {"counts": counts.where("postings > 0")}, add, {"versions": [JOB_ID]})
 
 
 def _sector_counts(versions: DataFrame, industry_map: DataFrame, sign: int = 1) -> DataFrame:

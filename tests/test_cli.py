@@ -22,6 +22,8 @@ SESSION = {
     "lookup {t}/db J3 --save {t}/found.parquet": "J3",
     "update {t}/db {t}/feed {t}/updated": "applied",
     "lookup {t}/updated new": "90000.0",
+    "lookup-categories {t}/updated 1 2": "90000.0",
+    "drift {t}/ingested/postings.parquet {t}/updated": "implausible",
     "sector-chain {t}/exports {t}/sector-chain --tier C": "Engineering & Technical",
     "salary-chain {t}/ingested/postings.parquet {t}/salary-chain": "Engineering & Technical",
     "train-salaries {t}/db {t}/model": "baseline_error",

@@ -1,5 +1,6 @@
 """Building, storing and querying the job database."""
 
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -12,9 +13,19 @@ from jobmill.plans.cleaning import run_cleaning, tier_path
 from jobmill.plans.dashboard import run_dashboard, run_sql
 from jobmill.plans.normalize import run_normalize
 from jobmill.queries.database_steps import keyed_layout
-from jobmill.sources.star import LINKS_BY_CATEGORY, clustered, read_star
-from jobmill.sources.tables import load, write_table
-from tests.support import cell, frame, physical_plan, posting, rows_of, settings, write_rows
+from jobmill.sources.star import LINKS_BY_CATEGORY, read_star, write_star
+from jobmill.sources.tables import clustered, load, write_table, write_tables
+from tests.support import (
+    TINY_PARTITIONS,
+    assert_same_rows,
+    cell,
+    frame,
+    physical_plan,
+    posting,
+    rows_of,
+    settings,
+    write_rows,
+)
 
 POSTINGS = [
     posting("a", categories=cell((9, "Legal"), (2, "Insurance"), (9, "Legal"))),
@@ -103,3 +114,29 @@ def test_clustered_files_hold_sorted_ranges_and_share_out_a_hot_key(spark, tmp_p
 def test_bucketed_tables_join_without_a_shuffle(spark, small_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in physical_plan(keyed_layout(spark, small_dir))
+
+
+def test_a_crowded_id_is_joined_outside_the_buckets_by_many_tasks(spark, tmp_path):
+    numbers = spark.range(90_000, numPartitions=16)
+    job_id = "if(id % 3 = 0, '7', string(id)) metadata_jobpostid"
+    tables = {
+        "jobs": numbers.selectExpr(job_id, "md5(string(id)) status_jobstatus"),
+        "job_categories": numbers.selectExpr("string(id) job_id", "1L category_id"),
+        "categories": frame(spark, [], "categories"),
+    }
+    write_tables(spark, tables, str(tmp_path))
+    with settings(spark, TINY_PARTITIONS):
+        joined = keyed_layout(spark, str(tmp_path), buckets=12)
+        rows = joined.select(F.spark_partition_id(), "status_jobstatus").collect()
+    per_task = Counter(task for task, _ in rows)
+    assert per_task.total() == 90_000 and max(per_task.values()) < 15_000
+
+
+def test_a_written_database_has_exactly_the_given_rows(spark, odd_dir, tmp_path):
+    given = read_star(spark, odd_dir)
+    write_star(given, str(tmp_path))
+    for by_category in (False, True):
+        written = read_star(spark, str(tmp_path), by_category=by_category)
+        for name, table in written.tables().items():
+            assert table.dtypes == given.tables()[name].dtypes
+            assert_same_rows(table, given.tables()[name])

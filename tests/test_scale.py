@@ -15,16 +15,7 @@ from jobmill.queries.catalog import all_queries
 from jobmill.schema import JOB_ID, YEARS
 from jobmill.sources.star import read_star
 from jobmill.sources.tables import load, spread, write_table
-from tests.support import frame, physical_plan, rows_of, settings
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-TINY_PARTITIONS = {
-    **NO_BROADCASTS,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.shuffle.partitions": "64",
-}
+from tests.support import NO_BROADCASTS, TINY_PARTITIONS, frame, physical_plan, rows_of, settings
 
 
 @pytest.mark.parametrize("hot_id", ["7", None])

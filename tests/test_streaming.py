@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from jobmill.sources.tables import load
 from jobmill.sources.versioned import VersionedTables
 from jobmill.streaming.daily import start_daily_salaries, start_quality_monitor
 from jobmill.streaming.loader import start_normalizing
-from jobmill.streaming.runtime import LARGE_STATE_SETTINGS, read_feed
+from jobmill.streaming.runtime import read_feed
 from jobmill.streaming.screening import start_cleaning, start_salary_alerts
 from jobmill.streaming.sector_counts import start_sector_status
 from tests.odd_tables import odd_tables
@@ -79,13 +80,38 @@ def test_shuffled_batches_and_a_replay_do_not_change_the_result(spark, odd_dir,
     assert_matches_sql(run().select(*stated_columns), statement, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["cleaning", "alerts", "salaries", "quality"])
+def test_a_plain_session_keeps_one_key_per_version_in_rocksdb(plain_spark, odd_dir, tmp_path, name):
+    start, lookups, _ = JOBS[name]
+    rows = [version(number, "a", "2024-07-01", average_salary=1.0) for number in range(20)]
+    for _ in range(3):
+        deliver(tmp_path / "feed", rows * 2)
+    tables = [load(plain_spark, odd_dir, table) for table in lookups]
+    job = start(read_feed(plain_spark, str(tmp_path / "feed")), *tables, str(tmp_path / "out"))
+    job.result()
+    [state] = [own for own in job.query.lastProgress.stateOperators if own.operatorName == "dedupe"]
+    assert state.numRowsTotal == 20 and "rocksdbPutCount" in state.customMetrics
+    assert "RocksDB" not in plain_spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.parametrize("hot_id", ["hot", None])
+def test_the_versions_of_one_id_are_cleaned_by_many_tasks(spark, tmp_path, hot_id):
+    deliver(tmp_path / "feed", [version(number, hot_id, "2024-07-01") for number in range(2000)])
+    denylist = frame(spark, [("hot", None)], "posting_denylist")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feed = read_feed(spark, str(tmp_path / "feed"))
+        cleaned = start_cleaning(feed, denylist, str(tmp_path / "out")).result()
+    assert rows_of(cleaned.groupBy("reason").count()) == [(hot_id and "denylist", 2000)]
+    files = (tmp_path / "out" / "versions").rglob("*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) < 800
+
+
 def test_a_late_version_rewrites_only_its_own_day(spark, tmp_path):
     feed, table = tmp_path / "feed", tmp_path / "out" / "daily_salaries"
     beginner = version(3, "c", "2024-07-01", minimumyearsexperience=0, average_salary=5.0)
     deliver(feed, [version(1, "a", "2024-07-01"), version(2, "b", "2024-08-30"), beginner])
-    with settings(spark, LARGE_STATE_SETTINGS):
-        stream = read_feed(spark, str(feed))
-        job = start_daily_salaries(stream, str(table.parent), interval="100 milliseconds")
+    stream = read_feed(spark, str(feed))
+    job = start_daily_salaries(stream, str(table.parent), interval="100 milliseconds")
     try:
         job.query.processAllAvailable()
         untouched = file_names(table / "change_day=2024-08-30")
@@ -174,5 +200,5 @@ def test_exports_are_loaded_once_and_links_stay_free_of_repeats(spark, tmp_path)
         *[(None, 1, 0), (None, 2, 0)],
         *[("a", 1, 0), ("a", 2, 0), ("a", 3, 2), ("b", 1, 0), ("b", 2, 1)],
     ]
-    assert store.accumulated("job_categories").count() == 7
-    assert rows_of(store.accumulated("quarantine")) == [("2.csv", "," * 19)]
+    assert store.read("job_categories").count() == 7
+    assert rows_of(store.read("quarantine")) == [("2.csv", "," * 19)]

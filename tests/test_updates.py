@@ -2,28 +2,42 @@
 
 import pytest
 
+from jobmill.operators.integrity import look_up_categories, look_up_ids
 from jobmill.operators.status_history import status_periods
 from jobmill.plans.updates import run_database_update, run_job_upsert, run_link_merge
 from jobmill.queries import feed_sql
 from jobmill.schema import JOB_ID, STATUS
 from jobmill.sources import versioned
-from jobmill.sources.star import read_star
+from jobmill.sources.star import current, read_star
 from jobmill.sources.versioned import VersionedTables
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, cell, file_names, frame, posting, rows_of, version
-
-
-def test_batches_in_any_order_and_twice_give_the_same_database(spark, odd_dir, tmp_path):
+from tests.support import (
+    assert_matches_sql,
+    cell,
+    file_names,
+    frame,
+    physical_plan,
+    posting,
+    rows_of,
+    settings,
+    version,
+)
+
+
+@pytest.mark.parametrize("share", [0.25, 1000])
+def test_batches_in_any_order_and_twice_give_the_same_database(spark, odd_dir, tmp_path, share):
     newest_first = sorted(odd_tables()["posting_feed"], key=lambda row: row["changed_at"])[::-1]
     middle, newest, oldest = newest_first[100:250], newest_first[:100], newest_first[200:]
     for batch in (middle, newest, oldest, middle):
         feed = frame(spark, batch, "posting_feed")
-        run_database_update(read_star(spark, odd_dir), feed, str(tmp_path))
+        run_database_update(read_star(spark, odd_dir), feed, str(tmp_path), rewrite_share=share)
 
     updated = read_star(spark, str(tmp_path))
     assert_matches_sql(updated.jobs.drop("changed_at"), feed_sql.UPSERT_JOBS, odd_dir)
     assert_matches_sql(updated.links, feed_sql.MERGE_CATEGORY_LINKS, odd_dir)
-    quarantine = VersionedTables(spark, str(tmp_path)).accumulated("quarantine")
+    by_category = read_star(spark, str(tmp_path), by_category=True).links
+    assert_matches_sql(by_category, feed_sql.MERGE_CATEGORY_LINKS, odd_dir)
+    quarantine = VersionedTables(spark, str(tmp_path)).read("quarantine")
     without_id = {(row["change_id"],) for row in newest_first if row[JOB_ID] is None}
     assert without_id and rows_of(quarantine.select("change_id")) == rows_of(without_id)
 
@@ -47,7 +61,7 @@ def test_a_version_without_categories_keeps_older_versions_out(spark, tmp_path):
         ("c", 1, 1, "feed"),
         ("c", 2, 0, "feed"),
     ]
-    written = VersionedTables(spark, str(tmp_path)).latest("categories")
+    written = VersionedTables(spark, str(tmp_path)).read("categories")
     assert rows_of(written) == [(2, "Hotels", None), (1, "Software", "Digital")]
 
 
@@ -58,7 +72,7 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path, m
         run_job_upsert(jobs, frame(spark, rows, "posting_feed"), str(tmp_path))
 
     def statuses() -> list[tuple]:
-        return rows_of(VersionedTables(spark, str(tmp_path)).latest("jobs").select(STATUS))
+        return rows_of(current(VersionedTables(spark, str(tmp_path)), "jobs").select(STATUS))
 
     def lose_connection(*_arguments):
         raise ConnectionError
@@ -72,17 +86,43 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path, m
     assert statuses() == [("Re-open",)]
 
 
-def test_each_commit_adds_a_version_and_leaves_the_others_alone(spark, tmp_path):
+def test_each_commit_adds_a_version_and_few_parts_are_ever_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        VersionedTables(spark, str(tmp_path)).latest("numbers")
+        VersionedTables(spark, str(tmp_path)).read("last")
     for number in range(12):
-        before = file_names(tmp_path)
-        VersionedTables(spark, str(tmp_path)).commit({"numbers": spark.range(number, number + 1)})
+        before, rows = file_names(tmp_path), spark.range(number, number + 1)
+        VersionedTables(spark, str(tmp_path)).commit({"last": rows}, add={"all": rows})
         assert before < file_names(tmp_path)
+    (tmp_path / "_commits" / f"{12:010}").write_text('{"cut off')
     store = VersionedTables(spark, str(tmp_path))
-    assert rows_of(store.latest("numbers")) == [(11,)]
-    assert rows_of(store.accumulated("numbers", since=10)) == [(10,), (11,)]
-    assert store.accumulated("numbers").count() == 12
+    assert rows_of(store.read("last")) == [(11,)] and len(store.versions) == 12
+    assert rows_of(store.read("all")) == rows_of(zip(range(12)))
+    assert len({path.rpartition("/")[0] for path in store.read("all").inputFiles()}) == 2
+
+
+def test_a_small_batch_writes_only_its_own_rows_and_lookups_still_skip(spark, small_dir, tmp_path):
+    def update(change_id: int, category_id: int) -> dict[str, int]:
+        rows = [version(change_id, "new", "2024-07-01", categories=cell((category_id, "New")))]
+        feed = frame(spark, rows, "posting_feed")
+        result = run_database_update(read_star(spark, small_dir), feed, str(tmp_path))
+        return dict(result.reports["rows_written"].select("table_name", "row_count").collect())
+
+    assert update(1, 901)["jobs"] > 500
+    for change_id in (2, 3):
+        written = update(change_id, 900 + change_id)
+        assert written.pop("categories") > 48 and max(written.values()) <= 2
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        by_id = look_up_ids(read_star(spark, str(tmp_path)), ["new", "absent"])
+        updated = read_star(spark, str(tmp_path), by_category=True)
+        by_category = look_up_categories(updated, [901, 902, 903])
+        scans = [line for line in physical_plan(by_id).splitlines() if "/jobs/version=0" in line]
+        assert scans and all("In(metadata_jobpostid" in scan for scan in scans)
+        scans = [line for line in physical_plan(by_category).splitlines() if "/job_cat" in line]
+        assert scans and all("_by_category/" in scan and "In(category_id" in scan for scan in scans)
+    assert rows_of(by_id.select("change_id", "category_id")) == [(3, 903)]
+    assert rows_of(by_category.select("job_id", "category_id")) == [("new", 903)]
+    assert updated.categories.where("category_name = 'New'").count() == 3
 
 
 def test_periods_run_on_across_hours_and_null_is_a_status(spark):
