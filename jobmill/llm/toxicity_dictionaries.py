@@ -6,9 +6,10 @@ labels: those with a fragment that toxic documents share and ordinary ones all b
 """
 
 import math
+import random
 import statistics
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -100,10 +101,9 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, training: Training) -
             )
         )
         common = counts.where(F.col("in_ordinary") > 0).orderBy(F.desc("in_ordinary"), "window")
-        ordinary = [row.window for row in common.limit(training.max_windows).collect()]
+        ordinary = dict(common.limit(training.max_windows).drop("in_toxic").collect())
         toxic = _toxic_windows(sample, uses, counts, training, scratch)
-    toxic_set = set(toxic)
-    ordinary = [window for window in ordinary if window not in toxic_set]
+    ordinary = {window: count for window, count in ordinary.items() if window not in toxic}
     return Dictionaries(_train(toxic), _train(ordinary), training.window_words)
 
 
@@ -127,7 +127,8 @@ def _window_texts(window_words: int, text: bytes) -> list[str]:
 
 def _toxic_windows(
     sample: DataFrame, uses: DataFrame, counts: DataFrame, training: Training, scratch: Scratch
-) -> list[str]:
+) -> dict[str, int]:
+    """The windows that hold a cue, each with its number of toxic documents."""
     spaced = F.concat(F.lit(" "), "window", F.lit(" "))
     starts = F.sequence(F.lit(1), F.greatest(F.length(spaced) - FRAGMENT_CHARS + 1, F.lit(1)))
     fragments = counts.withColumn("start", F.explode(starts))
@@ -143,14 +144,14 @@ def _toxic_windows(
     holders = F.broadcast(holders.select("fragment", "window").limit(training.max_windows))
     evidence = uses.where("toxic").join(holders, "window").groupBy("fragment", "window")
 
-    documents, holding = defaultdict(set), defaultdict(set)
+    documents, holding = defaultdict(set), defaultdict(dict)
     for fragment, window, rows in evidence.agg(F.collect_set("row")).collect():
         documents[fragment].update(rows)
-        holding[fragment].add(window)
+        holding[fragment][window] = len(rows)
     toxic_share = (sample.where("toxic").count() + 1) / (sample.count() + 2)
     # Among all fragments, about one is in this many toxic documents and no other by chance.
     by_chance = math.log(totals.count() + 1) / -math.log(toxic_share)
-    return sorted({window for cue in _cues(documents, by_chance) for window in holding[cue]})
+    return dict(item for cue in _cues(documents, by_chance) for item in holding[cue].items())
 
 
 def _cues(documents: Mapping[str, set[int]], by_chance: float) -> set[str]:
@@ -181,18 +182,24 @@ def _framed(window: bytes) -> bytes:
     return b"\1" * 24 + b"<[({" + window + b"})]>"
 
 
-def _train(texts: Sequence[str]) -> bytes:
-    if not texts:
+def _train(documents: Mapping[str, int]) -> bytes:
+    """A dictionary from windows and their numbers of documents, which favours the common ones."""
+    if not documents:
         return b""
-    # The trainer wants many samples, and keeps only content that recurs.
-    samples = [_framed(text.encode()) for text in texts] * math.ceil(2_000 / len(texts))
+    repeats = {window: math.ceil(math.sqrt(documents[window]) / 3) for window in sorted(documents)}
+    samples = [_framed(window.encode()) for window, times in repeats.items() for _ in range(times)]
+    # The trainer wants many samples, and picks from each stretch of them in turn.
+    samples *= math.ceil(2_000 / len(samples))
+    random.Random(0).shuffle(samples)
     options = {"k": 256, "d": 8, "level": LEVEL, "split_point": 1.0}
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **options).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    # All entries start alike, so the search has to try many of them.
+    search = {"min_match": 5, "search_log": 7, "write_dict_id": False}
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=64, dict_size=DICTIONARY_BYTES, min_match=5, write_dict_id=False
+        LEVEL, source_size=64, dict_size=DICTIONARY_BYTES, **search
     )
     trained = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(dict_data=trained, compression_params=parameters)
