@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.operators.skew import splittable_join
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of white space other than a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -42,6 +44,16 @@ def whole_row() -> Column:
     return F.struct("*").alias("doc")
 
 
+def join_by_address(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Bring narrow `findings` back to the documents, which come wrapped as `doc`.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing each partition's share of
+    them spares the wide documents a sort.
+    """
+    rows = docs.select(whole_row(), address())
+    return splittable_join(rows, findings.hint("shuffle_hash"), ["address"], how)
+
+
 def unwrap(frame: DataFrame, **results: Column) -> DataFrame:
     """The columns inside `doc`, then the results. A result takes the place of its namesake."""
     columns = {name.lower(): F.col("doc")[name].alias(name) for name in _field_names(frame)}

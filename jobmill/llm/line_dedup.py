@@ -9,22 +9,21 @@ lines that this leaves in another component meet the rest of the bucket, tile by
 bitmap bound that rules out dissimilar pairs without ever losing a similar one.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.binding import evaluate_once
-from jobmill.llm.documents import address, unwrap, whole_row
+from jobmill.llm.documents import address, join_by_address, unwrap
 from jobmill.llm.union_find import find, union_find
+from jobmill.operators.membership import suspects
 from jobmill.operators.skew import splittable_join
 from jobmill.sources.scratch import Scratch, materialize
 
 # Two 64-bit hashes identify a line.
 _KEY = ["key_high", "key_low"]
 _CHAR_BYTES = 4
-_LOW_32_BITS = 0xFFFFFFFF
 _BITMAP_WORDS = 16
 
 
@@ -38,7 +37,6 @@ class FuzzyLines:
         bands, band_rows: The shape of the signature; see `recall`. More rows keep unrelated lines
             apart in a larger corpus, and need more bands for the same recall.
         tile_lines: About how many lines of a bucket one task holds at a time.
-        seed: Chooses the hash functions.
     """
 
     shingle_chars: int = 8
@@ -46,7 +44,6 @@ class FuzzyLines:
     bands: int = 10
     band_rows: int = 4
     tile_lines: int = 256
-    seed: int = 0
 
     def __post_init__(self) -> None:
         sizes = (self.shingle_chars, self.bands, self.band_rows, self.tile_lines)
@@ -72,13 +69,14 @@ def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
     """
     repeats = repeated_lines(docs, fuzzy).groupBy("address")
     removed = repeats.agg(F.collect_list("line_no").alias("removed"))
-    rows = splittable_join(docs.select(whole_row(), address()), removed, ["address"], "left")
+    rows = join_by_address(docs, removed, "left")
     text = F.col("doc.text")
     shortened = evaluate_once(F.split(text, "\n"), _without_removed)
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unwrap(
         rows,
         text=F.when(F.col("removed").isNull(), text).otherwise(shortened),
-        n_lines=F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)),
+        n_lines=F.coalesce(line_feeds + 1, F.lit(0)),
         n_removed=F.coalesce(F.array_size("removed"), F.lit(0)),
     )
 
@@ -87,24 +85,16 @@ def repeated_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFra
     """The lines that `dedup_lines` removes: `address`, `line_no` from 0, and the one `kept`."""
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        signed = scratch.table(_signatures(_distinct(lines), fuzzy))
-        members = scratch.table(_shared_buckets(signed))
-        keys = signed.select("node", *_KEY).join(members, "node", "left_semi")
-        texts = scratch.table(_distinct(lines).join(keys, _KEY))
-        forest = _link_buckets(members, texts.select("node", "line"), fuzzy, scratch)
-
-        # A component goes by the key of its root.
-        roots = find(texts.select(*_KEY, "node"), "node", forest)
-        names = texts.select("node", F.struct(*_KEY).alias("component"))
-        named = splittable_join(roots, names, ["node"]).drop("node")
-        places = splittable_join(lines.drop("line").distinct(), named, _KEY, "left")
-        component = F.coalesce("component", F.struct(*_KEY)).alias("component")
-        places = scratch.table(places.select(component, "place").select("component.*", "place"))
-
-        firsts = places.groupBy(_KEY).agg(F.min("place").alias("kept"), F.count("*").alias("n"))
-        repeats = splittable_join(places, firsts.where(F.col("n") > 1), _KEY)
-        later = repeats.where(F.col("place") != F.col("kept"))
-        return materialize(later.select("place.*", "kept"), "repeated-lines")
+        signed = scratch.table(_signatures(lines, fuzzy))
+        members = scratch.table(_shared_buckets(signed, scratch))
+        places = scratch.table(_places(lines, signed, members, scratch))
+        texts = places.where(F.col("line").isNotNull()).select("node", "line")
+        forest = _link_buckets(members, scratch.table(texts.distinct()), fuzzy, scratch)
+
+        places = find(places.drop("line"), "node", forest)
+        firsts = places.groupBy("node").agg(F.min("place").alias("kept"))
+        later = splittable_join(places, firsts, ["node"]).where(F.col("place") != F.col("kept"))
+        return materialize(later.select("place.*", "kept").distinct(), "repeated-lines")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -117,8 +107,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(line != "").select(*key, place, line.alias("line"))
 
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.select(*_KEY, "line").dropDuplicates(_KEY)
+def _places(lines: DataFrame, signed: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `place` of the nodes that repeat or share a bucket; for the latter, with the `line`."""
+    candidates = members.select("node").distinct().withColumn("candidate", F.lit(True))
+    marked = signed.drop("buckets").join(candidates, "node", "left")
+    wanted = scratch.table(marked.where(F.col("candidate") | (F.col("copies") > 1)))
+    found = splittable_join(suspects(lines, wanted, _KEY), wanted, _KEY)
+    return found.select("node", "place", F.when(F.col("candidate"), F.col("line")).alias("line"))
 
 
 def _wide(line: Column) -> Column:
@@ -142,34 +137,40 @@ def _shingle_set(line: Column, fuzzy: FuzzyLines) -> Column:
     return F.array_distinct(evaluate_once(_wide(line), cut))
 
 
-def _signatures(distinct: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """A `node` number and the `buckets` of each line.
+def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """A `node` number, the `copies` and the `buckets` of each distinct line.
 
-    The lines are already partitioned by key, so the shingles live only inside one generated loop.
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and
+    competes for the minimum of the one bin that its hash names. A band is the next few bins that
+    are not empty. Lines stay partitioned by key, so shingles live only inside one generated loop.
     """
-    wide = distinct.select(*_KEY, _wide(F.col("line")).alias("wide"))
-    starts = wide.withColumn("start", F.explode(_shingle_starts(F.col("wide"), fuzzy)))
-    shingle = F.shiftrightunsigned(_shingle(F.col("wide"), F.col("start"), fuzzy), 32)
-    shingles = starts.select(*_KEY, shingle.alias("shingle"))
-
-    draw = random.Random(fuzzy.seed)
-
-    def min_hash() -> Column:
-        return F.min((F.col("shingle") * (draw.getrandbits(31) | 1)).bitwiseAND(_LOW_32_BITS))
-
-    buckets = [
-        F.xxhash64(F.lit(band), *[min_hash() for _ in range(fuzzy.band_rows)])
-        for band in range(fuzzy.bands)
-    ]
-    signed = shingles.groupBy(_KEY).agg(F.array(*buckets).alias("buckets"))
-    return signed.withColumn("node", F.monotonically_increasing_id())
-
-
-def _shared_buckets(signed: DataFrame) -> DataFrame:
+    distinct = lines.groupBy(_KEY).agg(
+        F.count("*").alias("copies"), _wide(F.first("line")).alias("wide")
+    )
+    starts = distinct.withColumn("start", F.explode(_shingle_starts(F.col("wide"), fuzzy)))
+    shingles = starts.withColumn("shingle", _shingle(F.col("wide"), F.col("start"), fuzzy))
+    bins = [f"bin_{n}" for n in range(fuzzy.bands * fuzzy.band_rows)]
+    binned = shingles.withColumn("bin", F.pmod("shingle", F.lit(len(bins))))
+    least = (f"min(shingle) FILTER (WHERE bin = {n}) AS {name}" for n, name in enumerate(bins))
+    signed = binned.groupBy(*_KEY, "copies").agg(*map(F.expr, least))
+
+    filled = F.array_compact(F.array(*bins))
+    ringed = signed.withColumn("ring", F.flatten(F.array_repeat(filled, fuzzy.band_rows + 1)))
+    buckets = []
+    for band in range(fuzzy.bands):
+        before = [f"int({name} IS NOT NULL)" for name in bins[: band * fuzzy.band_rows]]
+        start = F.expr(" + ".join(["1", *before]))
+        buckets.append(F.xxhash64(F.slice("ring", start, fuzzy.band_rows)))
+    banded = ringed.select(*_KEY, "copies", F.array_distinct(F.array(*buckets)).alias("buckets"))
+    return banded.withColumn("node", F.monotonically_increasing_id())
+
+
+def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """The `node`s of each `bucket` that has several, with its `size`."""
     members = signed.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    return splittable_join(members, sizes.where(F.col("size") > 1), ["bucket"])
+    shared = scratch.table(sizes.where(F.col("size") > 1))
+    return splittable_join(suspects(members, shared, ["bucket"]), shared, ["bucket"])
 
 
 def _link_buckets(
@@ -181,27 +182,27 @@ def _link_buckets(
     pivots = members.select("*", company).groupBy("bucket").agg(central)
     members = scratch.table(splittable_join(members, pivots, ["bucket"]))
     members = members.where(F.col("node") != F.col("pivot"))
-    forest = union_find(_verified(members.select("node", "pivot"), texts, fuzzy), scratch)
+    forest = union_find(_verified(members.select("node", "pivot"), texts, fuzzy, scratch), scratch)
 
     labelled = members.where(F.col("size") > 2).withColumn("component", F.col("node"))
     labelled = scratch.table(find(find(labelled, "component", forest), "pivot", forest))
     pairs = _stray_pairs(labelled, texts, fuzzy, scratch)
-    more = scratch.table(_verified(pairs, texts, fuzzy))
+    more = _verified(pairs, texts, fuzzy, scratch)
     return forest if more.isEmpty() else union_find(forest.union(more), scratch)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, fuzzy: FuzzyLines, scratch: Scratch) -> DataFrame:
     """The distinct pairs of nodes whose lines are similar enough."""
     rows = pairs.toDF("one", "other").distinct()
     for end in ("one", "other"):
         rows = splittable_join(rows, texts.toDF(end, f"{end}_line"), [end])
-
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return 100 * common >= fuzzy.min_percent * (F.size(sets[0]) + F.size(sets[1]) - common)
-
-    sets = F.array(*[_shingle_set(F.col(f"{end}_line"), fuzzy) for end in ("one", "other")])
-    return rows.where(evaluate_once(sets, similar)).select("one", "other")
+    sets = {f"{end}_set": _shingle_set(F.col(f"{end}_line"), fuzzy) for end in ("one", "other")}
+    common = F.size(F.array_intersect(*sets)).cast("long").alias("common")
+    total = (F.size("one_set") + F.size("other_set")).alias("total")
+    # Filtering before the sizes are stored would build each set several times.
+    sized = scratch.table(rows.withColumns(sets).select("one", "other", common, total))
+    similar = 100 * F.col("common") >= fuzzy.min_percent * (F.col("total") - F.col("common"))
+    return sized.where(similar).select("one", "other")
 
 
 def _stray_pairs(
