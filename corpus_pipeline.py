@@ -6,6 +6,8 @@ but the last return their input's columns, whatever those are, and an empty inpu
 output. Texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.llm.exact_dedup import drop_copies
@@ -14,8 +16,9 @@ from jobmill.llm.near_dedup import drop_near_duplicates
 from jobmill.llm.packing import pack_documents
 from jobmill.llm.queries import MIX_BUDGET, MIX_WEIGHTS, training_labels
 from jobmill.llm.toxicity import drop_toxic
+from jobmill.session import build_session
 from jobmill.sources.scratch import Scratch, materialize
-from jobmill.sources.tables import load
+from jobmill.sources.tables import load, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row not at all, once or twice, so that the sources, null too, meet their weights."""
+    """Give each row up to twice, so that the sources, null among them, meet their weights."""
     return mix_sources(docs, cyclic_weights(docs, MIX_WEIGHTS), MIX_BUDGET)
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the documents and labels tables")
+    parser.add_argument("output", help="Parquet table to create or replace")
+    args = parser.parse_args()
+    write_table(run(build_session("jobmill corpus"), args.data_dir), args.output)
