@@ -17,7 +17,7 @@ from jobmill.plans.normalize import run_normalize
 from jobmill.plans.result import JobResult
 from jobmill.plans.salary import run_salary_analysis
 from jobmill.queries.catalog import all_queries
-from jobmill.schema import POSTING_SCHEMA
+from jobmill.schema import JOB_ID, POSTING_SCHEMA
 from jobmill.sources.star import read_star
 from jobmill.sources.tables import read_denylist, read_industry_map, read_table
 from jobmill.streaming import daily, loader, screening, sector_counts
@@ -49,6 +49,7 @@ ARGUMENTS = {
     "data_dir": {"help": "folder of Parquet tables"},
     "--denylist": {"help": "Parquet table of posting ids to drop"},
     "--industry-map": {"help": "Parquet table with the industry of each category name"},
+    "--id-column": {"help": "the column that identifies a posting", "default": JOB_ID},
     "--tier": {"help": "the tier to load", "choices": TIERS},
     "--single-line": {"help": "no field holds a line break", "action": "store_true"},
     "--sampled-types": {"help": "choose compact types from the data", "action": "store_true"},
@@ -102,10 +103,10 @@ def _rejects(spark: SparkSession, args: Namespace) -> Outcome:
     return review.run_rejects(postings, denylist, args.output, args.cleaning_rules)
 
 
-@_command("normalize", "source", "output")
+@_command("normalize", "source", "output", "--id-column")
 def _normalize(spark: SparkSession, args: Namespace) -> Outcome:
     """Build the job database from raw postings or from a cleaned tier."""
-    return run_normalize(spark, args.source, args.output)
+    return run_normalize(spark, args.source, args.output, id_column=args.id_column)
 
 
 @_command("dashboard", "database", "output", "--industry-map")

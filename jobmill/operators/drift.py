@@ -35,8 +35,10 @@ def drift_report(
         for is_new, side in sides.items()
     )
     buckets = labelled.unpivot("is_new", None, "measure", "bucket").groupBy("measure", "bucket")
-    rows = [F.count_if(~F.col("is_new")).alias("stored_rows"), F.count_if("is_new").alias("new_rows")]
-    shares = checkpoint(buckets.agg(*rows)).withColumns(
+    counts = buckets.agg(
+        F.count_if(~F.col("is_new")).alias("stored_rows"), F.count_if("is_new").alias("new_rows")
+    )
+    shares = checkpoint(counts).withColumns(
         {
             "stored_share": F.try_divide("stored_rows", F.lit(star.jobs.count())),
             "new_share": F.try_divide("new_rows", F.lit(export.count())),

@@ -85,9 +85,10 @@ def primary_industries(star: Star, industry_map: DataFrame) -> DataFrame:
     names = F.array_union(F.collect_set(INDUSTRY), F.lit([UNMAPPED_INDUSTRY]))
     industries = industry_map.agg(F.sort_array(names)).scalar()
     place = F.shiftleft(F.coalesce("list_position", F.lit(-1)).cast("bigint"), 32)
-    choices = known.select(job_id, (place + F.array_position(industries, F.col(INDUSTRY))).alias("n"))
-    firsts = choices.groupBy(JOB_ID).agg(F.pmod(F.min("n"), F.lit(2**32)).cast("int").alias("n"))
-    return firsts.select(JOB_ID, F.element_at(industries, F.col("n")).alias(INDUSTRY))
+    packed = place + F.array_position(industries, F.col(INDUSTRY))
+    firsts = known.withColumn("packed", packed).groupBy(job_id).agg(F.min("packed").alias("packed"))
+    rank = F.pmod("packed", F.lit(2**32)).cast("int")
+    return firsts.select(JOB_ID, F.element_at(industries, rank).alias(INDUSTRY))
 
 
 def enrich_jobs(star: Star, industry_map: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def normalize(postings: DataFrame, items: DataFrame | None = None) -> Star:
         items: The postings' `category_items`, if they were stored so as to be parsed only once.
     """
     items = category_items(postings) if items is None else items
-    links = items.groupBy("job_id", "category_id").agg(F.min("list_position").alias("list_position"))
+    earliest = F.min("list_position").alias("list_position")
+    links = items.groupBy("job_id", "category_id").agg(earliest)
     categories = items.select("category_id", "category_name").distinct()
     return Star(postings.drop(CATEGORIES), links, categories)
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmill.operators.frames import column
 from jobmill.operators.normalize import Star, category_items, normalize
 from jobmill.operators.profiling import validation_profile
 from jobmill.operators.skew import splittable_join
@@ -17,13 +18,19 @@ from jobmill.sources.star import write_categories, write_jobs, write_links
 from jobmill.sources.tables import spread
 
 
-def run_normalize(spark: SparkSession, source: str, output: str) -> JobResult:
+def run_normalize(
+    spark: SparkSession, source: str, output: str, *, id_column: str = JOB_ID
+) -> JobResult:
     """Create or replace the three tables in `output` from a postings table or CSV.
 
     The result lists the written links with their category names and the job rows they refer to.
     The `validation` report gives the shape and distinct counts of each table.
+
+    Args:
+        id_column: The column that identifies a posting. Its text becomes `metadata_jobpostid`.
     """
-    star = build_star(open_postings(spark, source, output, [JOB_ID, CATEGORIES]), output)
+    postings = open_postings(spark, source, output, [id_column, CATEGORIES])
+    star = build_star(postings.withColumn(JOB_ID, column(id_column).cast("string")), output)
     reports = write_reports(spark, {"validation": validation_profile(star.tables())}, output)
     return JobResult(_resolved_links(star), reports)
 

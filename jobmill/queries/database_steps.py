@@ -23,7 +23,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed postings of the export files, straight from their splits and without storing them."""
+    """The typed postings of the export files, straight from their splits, without storing them."""
     return csv_files.typed_postings(csv_files.read_fields(spark, _exports(spark, data_dir)))
 
 
@@ -62,7 +62,7 @@ def keyed_layout(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataF
 
     def bucketed(table: DataFrame, key: str, label: str) -> DataFrame:
         name = f"jobmill_{label}_{uuid.uuid4().hex}"
-        published = publish_bucketed(table, key, name, f"{folder}/{label}", buckets, crowded)
+        published = publish_bucketed(table, key, name, f"{folder}/{label}", buckets)
         # The frame has the layout now, and dropping an external table keeps its files.
         spark.sql(f"DROP TABLE {name}")
         return published

@@ -75,17 +75,6 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache `frame` while several outputs are written from it. Lost blocks are recomputed."""
-    frame.persist()
-    try:
-        frame.count()
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

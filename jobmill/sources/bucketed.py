@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.operators.frames import stack
+from jobmill.operators.skew import broadcast_if_small
 from jobmill.sources.storage import require_replaceable
 
-CROWDED = "crowded"
-
 
 def crowded_keys(keys: list[DataFrame], buckets: int) -> list:
     """The values that have more rows than half a bucket should in one of these one-column tables.
@@ -22,35 +21,36 @@ def crowded_keys(keys: list[DataFrame], buckets: int) -> list:
     return [row.key for row in stack(map(crowded, keys)).distinct().collect()]
 
 
-def publish_bucketed(
-    frame: DataFrame, key: str, name: str, path: str, buckets: int, crowded: list
-) -> DataFrame:
-    """Store a catalog table bucketed by `key`.
-
-    A bucketed join reads each bucket in one task. Rows whose key is null or `crowded` therefore go
-    to a partition of their own, which `join_bucketed` shares out among tasks.
+def publish_bucketed(frame: DataFrame, key: str, name: str, path: str, buckets: int) -> DataFrame:
+    """Store a catalog table bucketed and sorted by `key`.
 
     Args:
         buckets: Aim at a few hundred megabytes each. Tables to be joined need the same number.
     """
-    marked = frame.withColumn(CROWDED, F.col(key).isNull() | F.col(key).isin(crowded))
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     # Gathering rows by bucket avoids one file per task and bucket; oversized buckets are split.
-    gathered = marked.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    gathered = frame.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
     location = require_replaceable(frame.sparkSession, path)
     writer = gathered.write.mode("overwrite").format("parquet").option("path", location)
-    writer.partitionBy(CROWDED).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return frame.sparkSession.table(name)
 
 
 def join_bucketed(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, crowded: list
 ) -> DataFrame:
-    """The inner join of two tables from `publish_bucketed`. Only crowded keys are shuffled."""
-    is_crowded, one, other = F.col(CROWDED), F.col(left_key), F.col(right_key)
-    joined = left.where(~is_crowded).join(right.where(~is_crowded), one == other).drop(CROWDED)
+    """The inner join of two tables from `publish_bucketed`.
+
+    A bucketed join reads each bucket in one task. So the `crowded` keys, whose row groups that scan
+    skips, are joined apart, with their larger side dealt out evenly.
+    """
+    one, other = F.col(left_key), F.col(right_key)
     if not crowded:
-        return joined
-    # Null-safe equality does not match the buckets, so adaptive execution may split this join.
-    crowds = left.where(is_crowded & one.isNotNull())
-    return joined.union(crowds.join(right.where(is_crowded), one.eqNullSafe(other)).drop(CROWDED))
+        return left.join(right, one == other)
+    even = left.where(~one.isin(crowded)).join(right, one == other)
+    crowds = left.where(one.isin(crowded)), right.where(other.isin(crowded))
+    smaller, larger = sorted(crowds, key=DataFrame.count)
+    dealt = larger.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Null-safe equality ignores the buckets, so that without a broadcast the join can be split.
+    joined = dealt.join(broadcast_if_small(smaller), one.eqNullSafe(other))
+    return even.unionByName(joined)

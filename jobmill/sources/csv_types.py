@@ -59,7 +59,7 @@ def audit_sampled_types(fields: DataFrame, sample_size: int = SAMPLE_SIZE) -> Da
 def with_sampled_types(
     fields: DataFrame, sample_size: int = SAMPLE_SIZE, *, widen: bool = False
 ) -> DataFrame:
-    """The well-formed records of `read_fields`, in the narrowest types that fit every file's sample.
+    """The well-formed records of `read_fields`, in the narrowest types for all files' samples.
 
     Numbers get 32 bits if that changes none of them. No value is lost: a later one that does not
     fit fails the job with its file, column and text.
@@ -85,10 +85,12 @@ def _fitting_types(
     cells = records.select(F.posexplode(F.array(*map(column, types))).alias("place", "value"))
     value = F.col("value")
     takes_gaps = ("float", "double", "string") if is_sample else COMPACT_TYPES
-    verdicts = [
-        F.every(F.when(value.isNull(), kind in takes_gaps).otherwise(_fits(value, kind))).alias(kind)
-        for kind in COMPACT_TYPES
-    ]
+
+    def holds_all(kind: str) -> Column:
+        holds = F.when(value.isNull(), kind in takes_gaps).otherwise(_fits(value, kind))
+        return F.every(holds).alias(kind)
+
+    verdicts = map(holds_all, COMPACT_TYPES)
     # One row per column, or none without records.
     fits = {row.place: row for row in cells.groupBy("place").agg(*verdicts).collect()}
     return {

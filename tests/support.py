@@ -154,6 +154,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that is filled, once the block ends, with the plan of each action that ran in it."""
+
+    def so_far() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        latest = map(actions.apply, range(actions.size())[-200:])
+        return {action.executionId(): action.physicalPlanDescription() for action in latest}
+
+    last_before, plans = max(so_far(), default=-1), []
+    in_full = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, in_full):
+        yield plans
+    ran = [plan for number, plan in so_far().items() if number > last_before]
+    plans += [plan.partition("Initial Plan")[0] for plan in ran]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

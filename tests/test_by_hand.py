@@ -1,6 +1,7 @@
 """Reports on a few rows, against values worked out by hand rather than by a second program."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -130,7 +131,7 @@ def test_each_kind_of_orphan_and_repeat_is_found_with_its_rows(answer):
 def test_tied_employers_are_ranked_by_name_and_the_eleventh_only_counts(answer):
     jobs = [posting(name, postedcompany_name=name) for name in "KJIHGFEDCBAA"]
     jobs.append(posting("second", postedcompany_name="k"))
-    links = [(job_id, category, 0) for job_id in [*"ABCDEFGHIJK", "second"] for category in (1, 2, 3)]
+    links = product([*"ABCDEFGHIJK", "second"], (1, 2, 3), [0])
     categories = [(1, "A", "Digital"), (2, "B", "Digital"), (3, "C", None)]
     tied = [("Digital", name, 1, rank, 1 / 12) for rank, name in enumerate("ABCDEFGHI", 2)]
     top = answer("top_employers_by_sector", jobs=jobs, job_categories=links, categories=categories)
@@ -141,7 +142,8 @@ def test_equal_salaries_share_the_higher_percentile(answer):
     jobs = [*paid(1e3, 2e3, 2e3, 50e3, 50_001.0), *paid(9e3, minimumyearsexperience=None)]
     placed = answer("job_salary_percentiles", jobs=jobs).drop("metadata_jobpostid")
     in_level = [(1e3, 0.25, 0.5), (2e3, 0.75, 1.0), (2e3, 0.75, 1.0), (50e3, 1.0, 25.0)]
-    assert_same_rows(placed, [*[("3-5 years", *row) for row in in_level], ("Unknown", 9e3, 1.0, 1.0)])
+    expected = [*[("3-5 years", *row) for row in in_level], ("Unknown", 9e3, 1.0, 1.0)]
+    assert_same_rows(placed, expected)
 
 
 def test_a_salary_on_a_quartile_stays_in_the_lower_bucket_of_the_drift_report(answer):

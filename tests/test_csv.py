@@ -218,7 +218,10 @@ def test_whole_files_load_with_the_32_bit_types_of_the_sample(spark, tmp_path):
 
 
 def test_files_that_disagree_get_types_that_hold_them_all(spark, tmp_path):
-    files = {"a.csv": "a,b,c,d\n1,2,3,4\n", "b.csv": "a,b,c,d\n4500.5,hello,3000000000,1234567.89\n"}
+    files = {
+        "a.csv": "a,b,c,d\n1,2,3,4\n",
+        "b.csv": "a,b,c,d\n4500.5,hello,3000000000,1234567.89\n",
+    }
     loaded = sampled(spark, tmp_path, files)
     assert [kind for _, kind in loaded.dtypes] == ["float", "string", "bigint", "double"]
     assert_same_rows(loaded, [(1.0, "2", 3, 4.0), (4500.5, "hello", 3_000_000_000, 1234567.89)])
@@ -231,11 +234,12 @@ def test_a_misfit_after_the_sample_fails_the_load_or_widens_its_column(spark, tm
     widened = [(1, None), (2, None), (3_000_000_000, "text")]
     assert_same_rows(sampled(spark, tmp_path, files, widen=True), widened)
     source, output = str(tmp_path / "late.csv"), str(tmp_path / "out")
-    assert_same_rows(run_ingest(spark, source, output, required=(), sampled_types=True).table, widened)
+    ingested = run_ingest(spark, source, output, required=(), sampled_types=True)
+    assert_same_rows(ingested.table, widened)
 
 
 @pytest.mark.parametrize("split_bytes", ["5", "128m"])
-def test_odd_quoting_is_read_alike_in_any_splits_and_no_record_is_lost(spark, tmp_path, split_bytes):
+def test_odd_quoting_is_read_alike_in_any_splits_and_loses_nothing(spark, tmp_path, split_bytes):
     files = {
         'a,b\n1,27" monitor\n2,x\n3,5" nail\n4,y\n': ['27" monitor', "x", '5" nail', "y"],
         'a,b\n1,one " only': ['one " only'],

@@ -60,6 +60,13 @@ def test_a_cleaned_tier_can_be_normalized_from_its_csv(spark, tmp_path):
     assert rows_of(read_star(spark, str(tmp_path / "out")).links) == LINKS
 
 
+def test_another_column_can_identify_the_postings(spark, tmp_path):
+    source, schema = str(tmp_path / "raw.parquet"), "`Ad.No` int, categories string"
+    frame(spark, [(7, cell((9, "Legal")))], schema).write.parquet(source)
+    links = run_normalize(spark, source, str(tmp_path / "out"), id_column="Ad.No").table
+    assert rows_of(links) == [("7", 9, "Legal", 0, 1)]
+
+
 def test_normalizing_stops_without_input_or_categories(spark, tmp_path):
     source, output = str(tmp_path / "jobs.parquet"), str(tmp_path / "out")
     with pytest.raises(FileNotFoundError):

@@ -8,14 +8,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from jobmill.operators import cleaning, enrich, market
+from jobmill.operators import audits, cleaning, enrich, market
+from jobmill.operators.membership import suspects
 from jobmill.operators.normalize import Star
 from jobmill.operators.skew import broadcast_if_small, number_rows, splittable_join
+from jobmill.plans.cleaning import CHECKED_TABLE, run_cleaning
+from jobmill.plans.normalize import run_normalize
 from jobmill.queries.catalog import all_queries
 from jobmill.schema import JOB_ID, YEARS
 from jobmill.sources.star import read_star
-from jobmill.sources.tables import load, spread, write_table
-from tests.support import NO_BROADCASTS, TINY_PARTITIONS, frame, physical_plan, rows_of, settings
+from jobmill.sources.tables import load, spread, table_path, write_table
+from tests.support import (
+    NO_BROADCASTS,
+    TINY_PARTITIONS,
+    assert_same_rows,
+    executed_plans,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 
 @pytest.mark.parametrize("hot_id", ["7", None])
@@ -130,3 +142,33 @@ def test_queries_need_no_python_workers_and_no_nested_loops(spark, small_dir, na
 
 def test_a_jobs_industry_is_chosen_without_sorting_its_links(spark, small_dir):
     assert "SortAggregate" not in physical_plan(all_queries()["enrich_jobs"](spark, small_dir))
+
+
+def test_a_bloom_filter_flags_every_match_and_few_others_until_it_is_full(spark):
+    rows, keys = spark.range(50_000), spark.range(0, 50_000, 100)
+    for words, most in ((1024, 600), (1, 50_000)):
+        flagged = {row.id for row in suspects(rows, keys, ["id"], words).collect()}
+        assert flagged >= set(range(0, 50_000, 100)) and len(flagged) <= most
+
+
+def test_cleaning_scans_the_postings_four_times_and_joins_only_suspects(spark, small_dir, tmp_path):
+    source, denylist = (table_path(small_dir, n) for n in ("postings_raw", "posting_denylist"))
+    with settings(spark, NO_BROADCASTS), executed_plans(spark) as plans:
+        result = run_cleaning(spark, source, str(tmp_path), denylist_path=denylist)
+    scanning = [plan for plan in plans if "postings_raw.parquet" in plan]
+    assert sum(plan.count("postings_raw.parquet") for plan in scanning) == 4
+    assert not any("SortMergeJoin" in plan for plan in scanning)
+    assert load(spark, str(tmp_path), CHECKED_TABLE).count() < result.table.count() / 50
+
+    queries = all_queries()
+    same = {"blanks": "blank_profile", "employment_mix": None, "salaries": "describe_salaries"}
+    for name, query in same.items():
+        assert_same_rows(result.reports[name], queries[query or name](spark, small_dir))
+    violations = queries["salary_range_violations"](spark, small_dir)
+    assert_same_rows(result.reports["salary_ranges"], audits.violation_totals(violations))
+
+
+def test_normalizing_reads_and_parses_the_category_cells_once(spark, small_dir, tmp_path):
+    with executed_plans(spark) as plans:
+        run_normalize(spark, table_path(small_dir, "postings_raw"), str(tmp_path))
+    assert len(re.findall(r"ReadSchema: \S*categories:string", "".join(plans))) == 1

@@ -1,11 +1,12 @@
-"""Scratch space, caching and concurrent actions."""
+"""Scratch space, settings and concurrent actions."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from jobmill.session import cached, checkpoint, run_together, shared_folder, work_folder
-from jobmill.sources.storage import signature
+from jobmill.session import checkpoint, run_together, setting, shared_folder, work_folder
+from jobmill.sources.scratch import Scratch, materialize
+from jobmill.sources.storage import exists, signature
 
 
 def stand_in_session(master: str, configured: str | None, chosen: list[str]) -> SimpleNamespace:
@@ -37,12 +38,21 @@ def test_work_folders_are_unique_and_checkpoints_go_to_the_shared_folder(spark):
     assert signature(spark, folder) > before
 
 
-def test_a_cache_is_released_even_after_a_failure(spark):
-    numbers = spark.range(7)
-    with pytest.raises(ZeroDivisionError), cached(numbers):
-        assert numbers.is_cached
+def test_scratch_tables_are_removed_even_after_a_failure_and_results_stay(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
+        numbers = scratch.table(spark.range(7))
+        result = materialize(numbers, "test")
         raise ZeroDivisionError
-    assert not numbers.is_cached
+    assert not any(exists(spark, file) for file in numbers.inputFiles())
+    assert result.count() == 7
+
+
+@pytest.mark.parametrize("key", ["spark.sql.shuffle.partitions", "spark.jobmill.unset"])
+def test_a_changed_setting_is_restored(spark, key):
+    before = spark.conf.get(key, None)
+    with setting(spark, key, "3"):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) == before
 
 
 def test_concurrent_actions_keep_their_order_and_report_failures(spark):
