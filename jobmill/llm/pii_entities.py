@@ -25,7 +25,7 @@ _FORMS = [
             r"(?=[^\s\"']*\d)(?P<x>[^\s\"']{5,}[^\s\"'.,;])",
         ),
         ("iban", r"\b(?P<x>[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b"),
-        ("card", r"\b(?P<x>[2-6]\d{12,18}|[2-6]\d{3}(?:[ \-]\d{4}){3}|3\d{3}[ \-]\d{6}[ \-]\d{5})\b"),
+        ("card", r"\b(?P<x>[2-6]\d{3}(?:\d{9,15}|(?:[ \-]\d{4}){3}|[ \-]\d{6}[ \-]\d{5}))\b"),
         ("ssn", r"\b(?P<x>\d{3}-\d{2}-\d{4})\b"),
         ("ipv4", rf"(?<!\w|\d\.)(?P<x>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)"),
         ("ipv6", r"(?<![\w:])(?P<x>[\dA-Fa-f]{4}(?::[\dA-Fa-f]{0,4}){2,7})(?![\w:])"),

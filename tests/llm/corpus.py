@@ -34,7 +34,8 @@ def assert_clashes_survive(result: DataFrame, *names: str) -> None:
 
 def words(dice: random.Random, count: int) -> list[str]:
     """Invented words, which hardly ever repeat."""
-    return ["".join(dice.choices("abcdefghiklmnoprstué", k=dice.randint(3, 8))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstué"
+    return ["".join(dice.choices(letters, k=dice.randint(3, 8))) for _ in range(count)]
 
 
 def prose(dice: random.Random, count: int) -> str:

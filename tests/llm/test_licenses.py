@@ -18,7 +18,10 @@ def edit_distance(one: str, other: str) -> int:
 
 def found_in(spark, texts: list, *options) -> list[list[tuple]]:
     scanned = sorted(scan_licenses(documents(spark, enumerate(texts)), *options).collect())
-    return [[(n.label, n.edits, n.word, r.text[n.start : n.end]) for n in r.notices] for r in scanned]
+    return [
+        [(hit.label, hit.edits, hit.word, row.text[hit.start : hit.end]) for hit in row.notices]
+        for row in scanned
+    ]
 
 
 def test_notices_are_reported_with_their_edits_and_spans(spark):
@@ -55,7 +58,7 @@ def test_nulls_long_texts_repeated_rows_other_columns_and_empty_tables(spark):
     long = "under the hill " * 50_000 + "All rights reserved"
     rows = [(1, None), (2, ""), (None, "cc by nc"), (3, long), (3, long)]
     scanned = scan_licenses(with_clashes(documents(spark, rows), "notices"))
-    found = sorted((row.n_words, [notice.word for notice in row.notices]) for row in scanned.collect())
+    found = sorted((row.n_words, [hit.word for hit in row.notices]) for row in scanned.collect())
     assert found == [(0, []), (0, []), (3, [0]), *[(150_003, [150_000])] * 2]
     assert_clashes_survive(scanned.drop("n_words", "notices"))
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -35,7 +35,8 @@ def test_one_line_of_each_component_stays(spark):
     )
     staying = {n: [x for at, x in enumerate(texts[n]) if first[n, at] == (n, at)] for n in texts}
     expected = [
-        (n, "\n".join(kept), len(texts[n]), len(texts[n]) - len(kept)) for n, kept in staying.items()
+        (n, "\n".join(kept), len(texts[n]), len(texts[n]) - len(kept))
+        for n, kept in staying.items()
     ]
     docs = documents(spark, [(doc_id, "\n".join(own)) for doc_id, own in texts.items()])
     assert rows_of(dedup_lines(docs, FuzzyLines(tile_lines=8))) == rows_of(expected)
@@ -46,7 +47,8 @@ def test_lines_right_at_the_limit_are_found_as_often_as_promised(spark):
     for doc_id in range(1100):
         line = "".join(dice.choices("abcdefghijklmnopqrstuvwxyzé字🚀", k=107))
         rows.append((doc_id, f"{line}\n{line[: 87 if doc_id < 1000 else 86]}"))
-    shortened = [row.doc_id for row in dedup_lines(documents(spark, rows)).collect() if row.n_removed]
+    result = dedup_lines(documents(spark, rows)).collect()
+    shortened = [row.doc_id for row in result if row.n_removed]
     assert FuzzyLines().recall > 0.99
     assert len(shortened) >= 985 and max(shortened) < 1000
 
@@ -54,8 +56,8 @@ def test_lines_right_at_the_limit_are_found_as_often_as_promised(spark):
 def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
     rows = [(1, "a\n\na\nb"), (1, "a\n\na\nb"), (None, "b\nc"), (2, "a"), (3, None), (4, "")]
     result = dedup_lines(with_clashes(documents(spark, rows), "n_lines"))
-    assert rows_of(result.select("doc_id", "text", "n_lines", "n_removed")) == rows_of(
-        [*[(1, "a\n\nb", 4, 1)] * 2, (None, "c", 2, 1), (2, "", 1, 1), (3, None, 0, 0), (4, "", 1, 0)]
-    )
+    shortened = [*[(1, "a\n\nb", 4, 1)] * 2, (None, "c", 2, 1), (2, "", 1, 1)]
+    expected = rows_of([*shortened, (3, None, 0, 0), (4, "", 1, 0)])
+    assert rows_of(result.select("doc_id", "text", "n_lines", "n_removed")) == expected
     assert_clashes_survive(result)
     assert dedup_lines(documents(spark, [])).collect() == []

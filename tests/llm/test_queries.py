@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from jobmill.llm import __main__ as command_line
 from jobmill.llm import queries
 from jobmill.queries.catalog import statement_of
 from jobmill.sources import scratch
@@ -64,14 +65,16 @@ def test_held_out_documents_are_not_learned_from_yet_mostly_classified_right(spa
     learned = {row.doc_id for row in queries.training_labels(spark, data_dir).collect()}
     assert learned == toxic.keys() - held_out
 
-    rows = [row for row in queries.toxicity_scores(spark, data_dir).collect() if row.doc_id in toxic]
+    scored = queries.toxicity_scores(spark, data_dir).collect()
+    rows = [row for row in scored if row.doc_id in toxic]
     assert {row.doc_id for row in rows if row.held_out} == held_out
     outcomes = Counter((toxic[row.doc_id], row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
 def test_the_mix_takes_one_and_a_half_times_the_words(spark, data_dir):
-    texts, rows = column(data_dir, "documents", "text"), queries.source_mix(spark, data_dir).collect()
+    texts = column(data_dir, "documents", "text")
+    rows = queries.source_mix(spark, data_dir).collect()
     sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts.items()}
     assert {row.doc_id: row.size for row in rows} == sizes
     targets = {row.source: row.target for row in rows}
@@ -133,3 +136,10 @@ def test_the_pipeline_runs_on_an_empty_corpus(spark, small_dir, tmp_path):
         write_table(load(spark, small_dir, table).limit(0), str(tmp_path / f"{table}.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "batch_id" in packed.columns
+
+
+def test_the_command_line_writes_a_querys_result(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _name: spark)
+    command_line.main(["token_counts", small_dir, str(tmp_path / "counts.parquet")])
+    counts = column(str(tmp_path), "counts", "n_tokens")
+    assert counts.keys() == column(small_dir, "documents", "text").keys() and all(counts.values())

@@ -47,7 +47,8 @@ def test_unusable_repeated_and_short_vectors_and_empty_tables(spark):
     usable = {1: [1.0, 2.0], 2: [-3.0], 3: [], 4: [0.0, -1.0]}
     unusable = [(5, None), (6, [1.0, None]), (7, [NAN]), (8, [float("-inf")]), (None, [9.0])]
     rows = [*usable.items(), *unusable, (1, [1.0, 2.0]), (2, [7.0])]
-    table = with_clashes(frame(spark, rows, "vec_id long, embedding array<float>"), "score", "shard")
+    table = frame(spark, rows, "vec_id long, embedding array<float>")
+    table = with_clashes(table, "score", "shard", "vector")
     assert_same_rows(top_inner_products(table, table, 5), brute_force(usable, list(usable), 5))
     own = top_inner_products(table.where("vec_id = 1"), table, 1, skip_own_id=False)
     assert rows_of(own) == [(1, 1, 1, 5.0)]

@@ -33,7 +33,8 @@ def test_unlabelled_documents_are_told_apart_by_their_worst_window(spark, labell
     by_id = {row.doc_id: row for row in scored.collect()}
 
     assert sum(by_id[doc_id].predicted != toxic for doc_id, _, toxic in labelled[600:]) <= 3
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in by_id.values())
+    for row in by_id.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
     assert [by_id[doc_id].score for doc_id in (-1, -2, -3)] == [0, 0, 0]
     assert (by_id[-4].predicted, by_id[-4].worst_window, by_id[-5].predicted) == (1, "dolt", 0)
 
@@ -52,7 +53,12 @@ def test_filtering_keeps_repeated_rows_null_ids_and_other_columns(spark, labelle
 
 @pytest.mark.parametrize(
     ("rows", "labels", "predicted"),
-    [([], [(1, 1)], []), ([(1, "a")], [], [0]), ([(1, "a")], [(1, 0)], [0]), ([(1, "a")], [(1, 1)], [1])],
+    [
+        ([], [(1, 1)], []),
+        ([(1, "a")], [], [0]),
+        ([(1, "a")], [(1, 0)], [0]),
+        ([(1, "a")], [(1, 1)], [1]),
+    ],
 )
 def test_empty_tables_and_labels_of_one_kind(spark, rows, labels, predicted):
     scored = classify_toxicity(documents(spark, rows), frame(spark, labels, LABELS))
