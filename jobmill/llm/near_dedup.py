@@ -87,9 +87,9 @@ def _with_texts(
 ) -> DataFrame:
     """Each member with its text, its `block` of the group's `blocks`, and if it is the `pivot`."""
     members = scratch.table(groups.join(sets.select("id", "address", "n_shingles"), "id"))
-    shapes = members.groupBy("group").agg(
-        _blocks_needed(search).alias("blocks"), F.max_by("id", "weight").alias("central")
-    )
+    # Breaking ties by id makes a retried task choose the same pivot.
+    central = F.max_by("id", F.struct("weight", "id")).alias("central")
+    shapes = members.groupBy("group").agg(_blocks_needed(search).alias("blocks"), central)
     placed = splittable_join(members, shapes, ["group"]).withColumns(
         {"block": _own_part("blocks"), "pivot": F.col("id") == F.col("central")}
     )
@@ -114,8 +114,8 @@ def _confirmed_links(candidates: DataFrame, search: ChosenPaths, scratch: Scratc
         return links
     reached = in_blocks.select("group", "address", "core")
     rows = divided.join(reached, ["group", "address"], "left").fillna(True, ["core"])
-    rounds = rows.where(~F.col("core")).groupBy("group").agg(_blocks_needed(search).alias("shifts"))
-    rows = splittable_join(rows, rounds, ["group"])
+    shifts = rows.where(~F.col("core")).groupBy("group").agg(_blocks_needed(search).alias("shifts"))
+    rows = splittable_join(rows, shifts, ["group"])
     hosts = rows.withColumn("shift", F.explode(_all_parts("shifts")))
     strays = rows.where(~F.col("core")).withColumn("shift", _own_part("shifts"))
     tiles = hosts.unionByName(strays.withColumn("block", F.explode(_all_parts("blocks"))))
