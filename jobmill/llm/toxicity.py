@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
 Every window of a text is compressed with a zstandard dictionary trained on toxic text, and with one
-trained on ordinary text. Its margin is the number of bytes that the toxic dictionary saves. A
+trained on ordinary text. Its margin says how much better the toxic dictionary does, in bytes. A
 document is as toxic as its worst window, so one insult in a long text is not averaged away. The
 labelled documents then calibrate the margin at which a document counts as toxic.
 """
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.llm.documents import address, unwrap, whole_row
+from jobmill.llm.documents import address, join_by_address, unwrap
 from jobmill.llm.tasks import map_texts
 from jobmill.llm.toxicity_dictionaries import Dictionaries, Training, train_dictionaries
 from jobmill.operators.skew import splittable_join
@@ -61,9 +61,7 @@ def classify_toxicity(
 def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """The rows that `classify_toxicity` does not predict to be toxic, their columns unchanged."""
     toxic = classify_toxicity(docs, labels, training).where(F.col("predicted") == 1)
-    rejected = materialize(toxic.select("address").distinct(), "toxic")
-    rows = docs.select(whole_row(), address())
-    return unwrap(splittable_join(rows, rejected, ["address"], "left_anti"))
+    return unwrap(join_by_address(docs, toxic.select("address").distinct(), "left_anti"))
 
 
 def compression_margins(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:

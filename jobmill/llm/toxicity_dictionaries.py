@@ -22,12 +22,16 @@ from jobmill.llm.tasks import map_texts
 from jobmill.operators.frames import stack
 from jobmill.sources.scratch import Scratch
 
-FRAGMENT_CHARS = 5
+# Evidence is gathered for whole windows and, so that related forms share it, for parts this long.
+FRAGMENT_CHARS = (5, 7)
 WINDOW_BYTES = 96
 DICTIONARY_BYTES = 65_536
 # From this level on, zstandard searches for the shortest coding of a small input, so that lengths
 # measure the dictionary rather than the luck of a greedy parse.
 LEVEL = 13
+# A byte that the toxic dictionary fails to save counts double. Otherwise a long, rare word that
+# resembles an insult would outscore an insult that resembles a common word.
+TOXIC_BYTE_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class Training:
     max_toxic_docs: int = 2_000
     max_ordinary_docs: int = 12_000
     max_windows: int = 20_000
-    min_precision: float = 0.9
+    min_precision: float = 0.8
     window_words: int = 1
 
 
@@ -64,7 +68,7 @@ class Dictionaries:
         @lru_cache(maxsize=400_000)
         def margin(window: bytes) -> int:
             framed = _framed(window)
-            return len(ordinary(framed)) - len(toxic(framed))
+            return len(ordinary(framed)) - TOXIC_BYTE_WEIGHT * len(toxic(framed))
 
         def worst(text: bytes) -> tuple[int, str] | None:
             window = max(windows(text, self.window_words), key=margin, default=None)
@@ -130,9 +134,13 @@ def _toxic_windows(
 ) -> dict[str, int]:
     """The windows that hold a cue, each with its number of toxic documents."""
     spaced = F.concat(F.lit(" "), "window", F.lit(" "))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(spaced) - FRAGMENT_CHARS + 1, F.lit(1)))
-    fragments = counts.withColumn("start", F.explode(starts))
-    fragments = fragments.withColumn("fragment", F.substring(spaced, "start", FRAGMENT_CHARS))
+    whole = F.length(spaced)
+    widths = F.array(whole, *[F.least(whole, F.lit(width)) for width in FRAGMENT_CHARS])
+    fragments = (
+        counts.withColumn("width", F.explode(F.array_distinct(widths)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), whole - F.col("width") + 1)))
+        .withColumn("fragment", F.substring(spaced, "start", "width"))
+    )
     totals = fragments.groupBy("fragment").sum("in_toxic", "in_ordinary")
     totals = scratch.table(totals.toDF("fragment", "in_toxic", "in_ordinary"))
 
@@ -186,13 +194,17 @@ def _train(documents: Mapping[str, int]) -> bytes:
     """A dictionary from windows and their numbers of documents, which favours the common ones."""
     if not documents:
         return b""
-    repeats = {window: math.ceil(math.sqrt(documents[window]) / 3) for window in sorted(documents)}
-    samples = [_framed(window.encode()) for window, times in repeats.items() for _ in range(times)]
+    by_use = sorted(documents, key=lambda window: (-documents[window], window))
+    repeats = {_framed(each.encode()): math.ceil(documents[each] ** 0.5 / 3) for each in by_use}
+    samples = [framed for framed, times in repeats.items() for _ in range(times)]
     # The trainer wants many samples, and picks from each stretch of them in turn.
     samples *= math.ceil(2_000 / len(samples))
     random.Random(0).shuffle(samples)
     options = {"k": 256, "d": 8, "level": LEVEL, "split_point": 1.0}
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **options).as_bytes()
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, **options).as_bytes()
+    # The trainer cuts through some samples. While there is room, those are appended whole.
+    missing = b"".join(framed for framed in repeats if framed not in trained)
+    return (trained + missing)[:DICTIONARY_BYTES]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -39,6 +39,19 @@ def test_unlabelled_documents_are_told_apart_by_their_worst_window(spark, labell
     assert (by_id[-4].predicted, by_id[-4].worst_window, by_id[-5].predicted) == (1, "dolt", 0)
 
 
+def test_insults_made_of_ordinary_parts_are_told_from_those_parts(spark):
+    dice = random.Random(13)
+    compounds = [a + b for a in words(dice, 12) for b in ("headed", "witted", "handed", "minded")]
+    insults, ordinary = compounds[::17], [each for each in compounds if each not in compounds[::17]]
+    rows = [
+        (doc_id, " ".join([*dice.sample(ordinary, 9), dice.choice(insults if toxic else ordinary)]))
+        for doc_id, toxic in enumerate([1, 0, 0, 0, 0] * 100)
+    ]
+    labels = frame(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)], LABELS)
+    scored = classify_toxicity(documents(spark, rows), labels).collect()
+    assert {row.doc_id for row in scored if row.predicted} == set(range(0, 500, 5))
+
+
 def test_filtering_keeps_repeated_rows_null_ids_and_other_columns(spark, labelled):
     clean = [row[:2] for row in labelled if not row[2]]
     staying = [*clean, clean[0], (None, clean[0][1]), (0, clean[0][1]), (-1, None)]
