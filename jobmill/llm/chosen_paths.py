@@ -130,7 +130,7 @@ def _branch(members: DataFrame, branches: int, step: int) -> DataFrame:
 def _dense_nodes(large: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
     """The large nodes that are not worth branching, judged by about a leaf's worth of members.
 
-    The verdict only chooses how all members are compared; it leaves none of them out.
+    That only chooses how all members are compared; it leaves none of them out.
     """
     drawn = large.where(F.pmod(F.xxhash64("node", "id"), "size") < search.leaf_size)
     rows = drawn.select("node", "id").join(sketches, "id")
@@ -141,8 +141,8 @@ def _dense_nodes(large: DataFrame, sketches: DataFrame, search: ChosenPaths) ->
 def _if_dense(tolerance: int, rows: list[tuple]) -> Iterator[tuple]:
     nodes, sketches = zip(*rows, strict=True)
     alike = sketch_test(sketches, tolerance)
-    verdicts = [alike(*pair) for pair in combinations(range(len(rows)), 2)]
-    if verdicts and sum(verdicts) >= DENSE_SHARE * len(verdicts):
+    outcomes = [alike(*pair) for pair in combinations(range(len(rows)), 2)]
+    if outcomes and sum(outcomes) >= DENSE_SHARE * len(outcomes):
         yield nodes[:1]
 
 
