@@ -90,9 +90,9 @@ def _fitting_types(
         holds = F.when(value.isNull(), kind in takes_gaps).otherwise(_fits(value, kind))
         return F.every(holds).alias(kind)
 
-    verdicts = map(holds_all, COMPACT_TYPES)
+    checks = map(holds_all, COMPACT_TYPES)
     # One row per column, or none without records.
-    fits = {row.place: row for row in cells.groupBy("place").agg(*verdicts).collect()}
+    fits = {row.place: row for row in cells.groupBy("place").agg(*checks).collect()}
     return {
         name: [kind for kind in kinds if fits[place][kind]] if fits else ["string"]
         for place, (name, kinds) in enumerate(types.items())
