@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.binding import evaluate_once
-from jobmill.llm.documents import address, unwrap, whole_row
+from jobmill.llm.documents import address, join_by_address, unwrap
 from jobmill.llm.pii_entities import find_mentions
 from jobmill.llm.pii_names import GIVEN_NAMES
 from jobmill.llm.pii_surrogates import dress, propose
@@ -53,7 +53,7 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
         chosen = splittable_join(mentions, _assign(entities, key, scratch), ["kind", "value"])
         changes = materialize(_changes(chosen), "pii-changes")
 
-    rows = splittable_join(docs.select(whole_row(), address()), changes, ["address"], "left")
+    rows = join_by_address(docs, changes, "left")
     text = F.col("doc.text")
     edited = evaluate_once(text.cast("binary"), _splice)
     return unwrap(
