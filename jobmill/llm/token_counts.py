@@ -1,31 +1,33 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
 The best segmentation of a prefix does not depend on what follows it. Each task therefore inserts
-its distinct pre-tokens into a trie whose nodes hold the forward (Viterbi) score and token count of
-their prefix. A prefix is scored once however many pre-tokens share it, and a repeated pre-token
-costs one lookup of its stored terminal count. Nothing is shuffled.
+the distinct pre-tokens of a batch of texts into a trie whose nodes hold the forward (Viterbi) score
+and token count of their prefix. A prefix is scored once however many pre-tokens share it, and a
+text's count is the sum of the counts at its pre-tokens' terminal nodes. Nothing is shuffled.
 """
 
 import math
-import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm.documents import unwrap, whole_row
-from jobmill.llm.tasks import map_texts
+from jobmill.llm.tasks import text_bytes
 
 SPACE = "▁"
-# A word with the spaces before it, spaces before no word, or a line feed.
-_PRE_TOKEN = re.compile(f"{SPACE}*+[^{SPACE}\n]+|{SPACE}+|\n")
 # As in SentencePiece, a character without a piece scores this much less than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
+_COUNTS = ("n_pre_tokens", "n_tokens", "log_prob")
+_TEXTS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -56,7 +58,7 @@ class UnigramVocabulary:
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: UnigramVocabulary, *, max_nodes: int = 500_000
+    docs: DataFrame, vocabulary: UnigramVocabulary, *, max_nodes: int = 50_000
 ) -> DataFrame:
     """Every row with its `n_pre_tokens`, `n_tokens`, and the `log_prob` of those tokens.
 
@@ -73,30 +75,40 @@ def count_tokens(
     scores = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.scores))
     byte_fallback = vocabulary.byte_fallback
 
-    def start() -> partial:
+    @F.arrow_udf("struct<n_pre_tokens: long, n_tokens: long, log_prob: double>")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = ForwardTrie(UnigramVocabulary(scores.value, byte_fallback), max_nodes)
-        return partial(_count_text, trie)
+        return (_count_batch(trie, texts) for texts in batches)
+
+    counted = docs.select(whole_row(), count(text_bytes()).alias("counts"))
+    return unwrap(counted, **{name: F.col("counts")[name] for name in _COUNTS})
 
-    names = ("n_pre_tokens", "n_tokens", "log_prob")
-    counts = map_texts(start, "struct<n_pre_tokens: long, n_tokens: long, log_prob: double>")
-    counted = docs.select(whole_row(), counts.alias("counts"))
-    return unwrap(counted, **{name: F.col("counts")[name] for name in names})
 
+def pre_tokens(texts: pa.Array) -> pa.ListArray:
+    """The parts that no token spans: a word with the spaces before it, lone spaces, a line feed."""
+    plain = (text.replace(SPACE.encode(), b" ") for text in texts.to_pylist())
+    spaced = [text and b" " + text for text in plain]
+    text_starts = np.cumsum([0, *map(len, spaced)])
+    data = np.frombuffer(b"".join(spaced), np.uint8)
+    is_space, is_line_feed = data == ord(" "), data == ord("\n")
 
-def pre_tokens(text: str) -> list[str]:
-    """The parts of a text that no token spans, with `SPACE` for each space."""
-    return _PRE_TOKEN.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = (is_space[1:] & ~is_space[:-1]) | is_line_feed[1:] | is_line_feed[:-1]
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+    parts = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), parts)
 
 
-class ForwardTrie(dict):
-    """Maps a pre-token to its token count and score, inserting it when it is first looked up.
+class ForwardTrie:
+    """Prefixes of pre-tokens, each with the token count and score of its best segmentation.
 
     Nodes are numbers. Node 0 is the empty prefix, and an edge is a node and a code point in one
     integer, which keeps a node at about 150 bytes.
     """
 
     def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int) -> None:
-        super().__init__()
         self._max_nodes, self._byte_fallback = max_nodes, vocabulary.byte_fallback
         self._unknown = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # With the ends of all pieces listed, the search for longer ones can stop at the first miss.
@@ -109,7 +121,8 @@ class ForwardTrie(dict):
         """How many prefixes have been scored."""
         return len(self._edges)
 
-    def __missing__(self, pre_token: str) -> tuple[int, float]:
+    def insert(self, pre_token: str) -> tuple[int, float]:
+        """Score a pre-token's new prefixes, and return the count and score of its terminal node."""
         if len(self._edges) > self._max_nodes:
             self._reset()
         edges, node, path = self._edges, 0, [0]
@@ -119,8 +132,7 @@ class ForwardTrie(dict):
             if node is None:
                 node = edges[edge] = self._add_node(pre_token, path)
             path.append(node)
-        terminal = self[pre_token] = (self._counts[node], self._scores[node])
-        return terminal
+        return self._counts[node], self._scores[node]
 
     def _add_node(self, pre_token: str, path: list[int]) -> int:
         """Score the prefix that is one character longer than `path`, by its best last piece."""
@@ -142,15 +154,22 @@ class ForwardTrie(dict):
         return len(counts) - 1
 
     def _reset(self) -> None:
-        self.clear()
         self._edges: dict[int, int] = {}
         self._scores, self._counts = [0.0], [0]
 
 
-def _count_text(trie: ForwardTrie, text: bytes) -> tuple[int, int, float]:
-    parts = pre_tokens(text.decode(errors="replace"))
-    tokens, log_prob = 0, 0.0
-    for count, score in map(trie.__getitem__, parts):
-        tokens += count
-        log_prob += score
-    return len(parts), tokens, log_prob
+def _count_batch(trie: ForwardTrie, texts: pa.Array) -> pa.StructArray:
+    starts = range(0, len(texts), _TEXTS_AT_ONCE)
+    parts = pa.chunked_array([pre_tokens(texts.slice(start, _TEXTS_AT_ONCE)) for start in starts])
+    coded = pc.list_flatten(parts).combine_chunks().dictionary_encode()
+    # In sorted order, pre-tokens that share a prefix follow one another into the same trie.
+    order = pc.sort_indices(coded.dictionary)
+    distinct = (part.decode(errors="replace") for part in coded.dictionary.take(order).to_pylist())
+    terminals = np.empty(len(order), [("count", np.int64), ("score", np.float64)])
+    inserted = (trie.insert(part.replace(" ", SPACE)) for part in distinct)
+    terminals[order] = np.fromiter(inserted, terminals.dtype)
+
+    ends = np.cumsum(pc.list_value_length(parts))
+    per_text = map(terminals.take, np.split(coded.indices.to_numpy(), ends[:-1]))
+    sums = [(len(own), own["count"].sum(), own["score"].sum()) for own in per_text]
+    return pa.StructArray.from_arrays(list(zip(*sums, strict=True)), _COUNTS)

@@ -4,7 +4,7 @@ import os
 import random
 from collections.abc import Iterator
 
-import pytest
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
@@ -33,13 +33,13 @@ def segmentations(text: str) -> Iterator[tuple[int, float]]:
 def test_the_trie_finds_the_likeliest_and_then_shortest_segmentation(texts, max_nodes):
     trie = ForwardTrie(UnigramVocabulary(SCORES), max_nodes)
     for text in texts:
-        assert trie[text] == min(segmentations(text), key=lambda way: (-way[1], way[0]))
+        assert trie.insert(text) == min(segmentations(text), key=lambda way: (-way[1], way[0]))
 
 
 def test_a_shared_prefix_is_scored_once():
     trie = ForwardTrie(UnigramVocabulary(SCORES, byte_fallback=False), 1000)
-    assert [trie[text][0] for text in ("abab", "aba", "abaa", "abab", "🚀")] == [2, 2, 3, 2, 1]
-    assert trie.nodes == 6
+    counts = [trie.insert(text)[0] for text in ("abab", "aba", "abaa", "abab", "🚀")]
+    assert counts == [2, 2, 3, 2, 1] and trie.nodes == 6
 
 
 def test_counts_equal_those_of_the_tokenizers_library(spark):
@@ -58,7 +58,8 @@ def test_counts_equal_those_of_the_tokenizers_library(spark):
 
 
 def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
-    assert pre_tokens("a  b\nc ") == ["▁a", "▁▁b", "\n", "c", "▁"]
+    parts = pre_tokens(pa.array([b"a  b\nc ", b"", b" d"])).to_pylist()
+    assert parts == [[b" a", b"  b", b"\n", b"c", b" "], [], [b"  d"]]
     vocabulary = UnigramVocabulary(SCORES)
     docs = documents(spark, [(1, None), (2, ""), (None, "a"), (3, "a bab"), (3, "a bab")])
     counted = count_tokens(with_clashes(docs, "n_tokens"), vocabulary)
