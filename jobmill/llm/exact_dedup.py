@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobmill.functions.binding import evaluate_once
 from jobmill.llm.documents import single_spaced, unwrap, whole_row
 from jobmill.operators.frames import stack
 from jobmill.operators.skew import broadcast_if_small, splittable_join
@@ -28,6 +29,8 @@ from jobmill.sources.scratch import materialize
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 16
 
+_MAX_BYTES = 1024**3
+
 
 def mark_copies(
     docs: DataFrame, *, bucket_rows: int = 512, bucket_bytes: int = 16 * 1024**2
@@ -41,7 +44,8 @@ def mark_copies(
 
     Args:
         bucket_rows: A bucket with more rows is split further before it goes to a task.
-        bucket_bytes: Likewise for the bytes of its texts. Neither limit changes the result.
+        bucket_bytes: Likewise for the bytes of its texts. Neither limit changes the result. Raise
+            both for billions of rows, so that crowded buckets stay few enough to broadcast.
     """
     marked = _partition(docs, bucket_rows, bucket_bytes)
     return unwrap(marked, **{name: F.col(name) for name in ("keep_id", "group_size", "kept")})
@@ -73,14 +77,22 @@ def _key_bytes() -> Column:
     return single_spaced(F.col("doc.text")).cast("binary")
 
 
+def _digit(offset: int, width: int) -> Column:
+    """Some of the key's bytes, from just the start of the text unless that is mostly blank."""
+    head = single_spaced(F.left("doc.text", F.lit(min(2 * (offset + width), _MAX_BYTES))))
+
+    def long_enough(key: Column) -> Column:
+        return F.when(F.length(key) >= offset + width, key).otherwise(_key_bytes())
+
+    return F.substring(evaluate_once(head.cast("binary"), long_enough), offset + 1, width)
+
+
 def _partition(docs: DataFrame, bucket_rows: int, bucket_bytes: int) -> DataFrame:
     pending = docs.select(whole_row(), F.lit(0).cast("long").alias("bucket"))
     offset, width = 0, FIRST_DIGIT_BYTES
     fitting, ended = [], []
     while True:
-        rows = pending.withColumns(
-            {"offset": F.lit(offset), "digit": F.substring(_key_bytes(), offset + 1, width)}
-        )
+        rows = pending.withColumns({"offset": F.lit(offset), "digit": _digit(offset, width)})
         crowded = _crowded_buckets(rows, bucket_rows, bucket_bytes)
         if crowded.isEmpty():
             fitting.append(rows)
@@ -98,7 +110,7 @@ def _partition(docs: DataFrame, bucket_rows: int, bucket_bytes: int) -> DataFram
         )
         ended.append(_mark_ended(crowds.where("ended")))
         pending = crowds.where(~F.col("ended")).select("doc", "bucket")
-        offset, width = offset + width, min(width * DIGIT_GROWTH, 1024**3)
+        offset, width = offset + width, min(width * DIGIT_GROWTH, _MAX_BYTES)
     return stack([_split_in_tasks(stack(fitting)), *ended])
 
 

@@ -32,8 +32,10 @@ def test_every_row_gets_its_group_whether_or_not_buckets_are_crowded(spark, limi
     dice = random.Random(1)
     long = prose(dice, 4000)
     variants = [None, "", " ", "\t\n", "a b", "a \r\n b", " a b", "a b", "A b", "a\0", "a"]
-    variants += ["é" * 32, "é" * 32 + "x", "x" + "é" * 32, long, long + ".", long.replace(" ", "\n")]
-    rows = list(enumerate(dice.choices(variants, k=90)))
+    variants += ["é" * 32, "é" * 32 + "x", "x" + "é" * 32]
+    variants += [long, long + ".", long.replace(" ", "\n")]
+    variants += ["a" + " " * 300 + "b", "a" + "\t" * 300 + "c"]
+    rows = list(enumerate([*variants, *dice.choices(variants, k=80)]))
     rows += [rows[0], rows[0], (None, "a b"), (None, "no id"), (None, "no id"), (1, "same id")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         marked = mark_copies(documents(spark, rows), **limits).collect()
@@ -51,7 +53,7 @@ def test_every_row_gets_its_group_whether_or_not_buckets_are_crowded(spark, limi
 
 def test_a_text_with_a_third_of_the_rows_stays_spread_over_tasks(spark):
     text = F.when(F.col("id") % 3 == 0, "again " * 30).otherwise(F.col("id").cast("string"))
-    docs = spark.range(6000, numPartitions=8).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs = spark.range(6000, numPartitions=8).select("id", text).toDF("doc_id", "text")
     marked = mark_copies(docs).select("group_size", F.spark_partition_id()).collect()
     per_task = Counter(task for size, task in marked if size == 2000)
     assert per_task.total() == 2000 and max(per_task.values()) <= 1000
