@@ -10,6 +10,8 @@ bitmap bound that rules out dissimilar pairs without ever losing a similar one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from jobmill.sources.scratch import Scratch, materialize
 _KEY = ["key_high", "key_low"]
 _CHAR_BYTES = 4
 _BITMAP_WORDS = 16
+_PADDING = " \t\r"
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, with its key and its `place` in the corpus."""
     rows = docs.select(address(), "text")
     split = rows.select("address", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    line = F.btrim("raw", F.lit(" \t\r"))
+    raw = F.col("raw")
+    # Trimming walks the whole line, so it is done only where there is something to trim.
+    ends = [at_end(padding) for at_end in (raw.startswith, raw.endswith) for padding in _PADDING]
+    line = F.when(reduce(or_, ends), F.btrim(raw, F.lit(_PADDING))).otherwise(raw)
     key = [F.xxhash64(F.lit(half), line).alias(half) for half in _KEY]
     place = F.struct("address", "line_no").alias("place")
     return split.where(line != "").select(*key, place, line.alias("line"))
@@ -155,7 +161,7 @@ def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     signed = binned.groupBy(*_KEY, "copies").agg(*map(F.expr, least))
 
     filled = F.array_compact(F.array(*bins))
-    ringed = signed.withColumn("ring", F.flatten(F.array_repeat(filled, fuzzy.band_rows + 1)))
+    ringed = signed.withColumn("ring", F.flatten(F.array_repeat(filled, 2)))
     buckets = []
     for band in range(fuzzy.bands):
         before = [f"int({name} IS NOT NULL)" for name in bins[: band * fuzzy.band_rows]]
@@ -180,54 +186,59 @@ def _link_buckets(
     company = F.sum("size").over(Window.partitionBy("node")).alias("company")
     central = F.max_by("node", F.struct("company", "node")).alias("pivot")
     pivots = members.select("*", company).groupBy("bucket").agg(central)
-    members = scratch.table(splittable_join(members, pivots, ["bucket"]))
-    members = members.where(F.col("node") != F.col("pivot"))
-    forest = union_find(_verified(members.select("node", "pivot"), texts, fuzzy, scratch), scratch)
+    others = splittable_join(members, pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
+    # Buckets with the same pivot hold much the same lines, and from here on count as one.
+    spokes = scratch.table(others.groupBy("node", "pivot").agg(F.max("size").alias("size")))
+    forest = union_find(_verified(spokes.drop("size"), texts, fuzzy, scratch), scratch)
 
-    labelled = members.where(F.col("size") > 2).withColumn("component", F.col("node"))
-    labelled = scratch.table(find(find(labelled, "component", forest), "pivot", forest))
-    pairs = _stray_pairs(labelled, texts, fuzzy, scratch)
-    more = _verified(pairs, texts, fuzzy, scratch)
-    return forest if more.isEmpty() else union_find(forest.union(more), scratch)
+    labelled = spokes.where(F.col("size") > 2).drop("size")
+    labelled = labelled.withColumns({"component": F.col("node"), "core": F.col("pivot")})
+    labelled = scratch.table(find(find(labelled, "component", forest), "core", forest))
+    more = _verified(_stray_pairs(labelled, texts, fuzzy, scratch), texts, fuzzy, scratch)
+    merged = union_find(find(find(more, "one", forest), "other", forest), scratch)
+    return find(forest, "root", merged).unionByName(merged)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, fuzzy: FuzzyLines, scratch: Scratch) -> DataFrame:
-    """The distinct pairs of nodes whose lines are similar enough."""
-    rows = pairs.toDF("one", "other").distinct()
+    """The pairs of nodes whose lines are similar enough."""
+    rows = pairs.toDF("one", "other")
     for end in ("one", "other"):
         rows = splittable_join(rows, texts.toDF(end, f"{end}_line"), [end])
     sets = {f"{end}_set": _shingle_set(F.col(f"{end}_line"), fuzzy) for end in ("one", "other")}
-    common = F.size(F.array_intersect(*sets)).cast("long").alias("common")
-    total = (F.size("one_set") + F.size("other_set")).alias("total")
+    sizes = [F.size(each).cast("long") for each in (*sets, F.array_except(*sets))]
+    sized = rows.withColumns(sets).select("one", "other", *sizes)
     # Filtering before the sizes are stored would build each set several times.
-    sized = scratch.table(rows.withColumns(sets).select("one", "other", common, total))
-    similar = 100 * F.col("common") >= fuzzy.min_percent * (F.col("total") - F.col("common"))
+    sized = scratch.table(sized.toDF("one", "other", "in_one", "in_other", "only_in_one"))
+    common, union = F.col("in_one") - F.col("only_in_one"), F.col("in_other") + F.col("only_in_one")
+    similar = 100 * common >= fuzzy.min_percent * union
     return sized.where(similar).select("one", "other")
 
 
 def _stray_pairs(
     labelled: DataFrame, texts: DataFrame, fuzzy: FuzzyLines, scratch: Scratch
 ) -> DataFrame:
-    """The pairs in a bucket that could still join two components."""
-    is_stray = F.col("component") != F.col("pivot")
-    unsettled = labelled.where(is_stray).select("bucket").distinct()
-    members = scratch.table(splittable_join(labelled, unsettled, ["bucket"], "left_semi"))
+    """The pairs around a pivot that could still join two components."""
+    is_stray = F.col("component") != F.col("core")
+    around = labelled.groupBy("pivot").agg(
+        F.count("*").alias("size"), F.some(is_stray).alias("unsettled")
+    )
+    members = scratch.table(splittable_join(labelled, around.where("unsettled"), ["pivot"]))
     bitmaps = _bitmaps(texts.join(members, "node", "left_semi"), fuzzy)
     members = scratch.table(members.join(bitmaps, "node"))
 
     tiles = F.ceil(F.col("size") / fuzzy.tile_lines)
     hosts = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     strays = members.where(is_stray).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    meetings = strays.alias("a").join(hosts.alias("b"), ["bucket", "tile"])
+    meetings = strays.alias("a").join(hosts.alias("b"), ["pivot", "tile"])
 
     # Each differing bit needs a shingle that only one line has, and similar lines have few.
     words = [(F.col(f"a.bits_{n}"), F.col(f"b.bits_{n}")) for n in range(_BITMAP_WORDS)]
     differing = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in words)
     shingles = F.col("a.shingles") + F.col("b.shingles")
     possible = differing * (100 + fuzzy.min_percent) <= shingles * (100 - fuzzy.min_percent)
-    host_in_core = F.col("b.component") == F.col("b.pivot")
+    host_in_core = F.col("b.component") == F.col("b.core")
     untried = host_in_core | (F.col("a.component") < F.col("b.component"))
-    return meetings.where(untried & possible).select("a.node", "b.node")
+    return meetings.where(untried & possible).select("a.node", "b.node").distinct()
 
 
 def _bitmaps(texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
