@@ -1,8 +1,8 @@
 """Preparing a text corpus for training language models.
 
-The operators take a DataFrame of documents with a `doc_id` and a `text`; mixing also needs a
-`source`. Other columns may have any name. Where an operator returns its input with more columns,
-a result column replaces an input column of the same name.
+The operators take a DataFrame of documents with an integer `doc_id` and a `text`; mixing also
+needs a `source`. Other columns may have any name. Where an operator returns its input with more
+columns, a result column replaces an input column of the same name.
 
 Operators that need several passes run them when they are called, and keep what their result still
 reads in the shared folder (`spark.checkpoint.dir`). Their input must be the same on every read.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobmill.operators.skew import splittable_join
 
+ADDRESS = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of white space other than a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -34,9 +36,9 @@ def address() -> Column:
 
     Addresses sort by id, null last. Rows with the same id and text share one.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("address")
+    fields = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With the type that it has in a stored table, joins need no cast, which would cost a shuffle.
+    return fields.cast(ADDRESS).alias("address")
 
 
 def whole_row() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm.chosen_paths import ChosenPaths, candidate_cells
-from jobmill.llm.documents import address, unwrap, whole_row
+from jobmill.llm.documents import ADDRESS, address, unwrap, whole_row
 from jobmill.llm.shingles import components, jaccard_test, shingle_set, summarize
 from jobmill.llm.tasks import map_groups, map_texts, text_bytes
 from jobmill.llm.union_find import find, union_find
@@ -138,8 +138,7 @@ def _all_parts(parts: str) -> Column:
 
 
 def _link_tiles(tiles: DataFrame, keys: list[str], search: ChosenPaths) -> DataFrame:
-    place = tiles.schema["address"].dataType.simpleString()
-    returns = f"group long, address {place}, root {place}, core boolean"
+    returns = f"group long, address {ADDRESS}, root {ADDRESS}, core boolean"
     values = [F.col("group").alias("label"), "address", "core", "text"]
     return map_groups(tiles, keys, values, partial(_link_tile, search), returns)
 

@@ -19,6 +19,7 @@ from jobmill.sources.scratch import materialize
 
 # A word with the white space around it, so that the words of a text add up to the text.
 _SPACED_WORD = r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+_MAX_COPIES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,28 @@ def plan_batches(
         length: A document's length, such as a column of token counts. By default, its words.
     """
     length = word_count(F.col("text")) if length is None else length.cast("long")
+    return _plan(docs, packing, length)[0]
+
+
+def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """`plan_batches` by words, with each sequence's `text` in place of the address.
+
+    The pieces of a document, in order, add up to its text, white space included.
+    """
+    plan, most_copies = _plan(docs, packing, word_count(F.col("text")))
+    keys = ["address", "piece"]
+    cut = F.posexplode_outer(_pieces(F.col("text"), packing.max_length)).alias("piece", "text")
+    pieces = docs.select(address(), "text").select("address", cut).dropDuplicates(keys)
+    # A join that can be split shuffles the texts once more, which only a crowd of copies repays.
+    join = splittable_join if most_copies > _MAX_COPIES_PER_TASK else DataFrame.join
+    return join(plan, pieces, keys).select(*plan.drop("address").columns, "text")
+
+
+def _plan(docs: DataFrame, packing: Packing, length: Column) -> tuple[DataFrame, int]:
+    """`plan_batches`, and the most copies that any document has."""
     sequences = materialize(_sequences(docs, length, packing.max_length), "sequences")
-    histogram = dict(sequences.groupBy("length").count().collect())
+    by_length = sequences.groupBy("length").agg(F.count("*"), F.max("copy") + 1).collect()
+    histogram = {size: count for size, count, _ in by_length}
     boundaries = optimal_boundaries(histogram, packing.buckets) or [packing.max_length]
 
     rows_per_batch = [packing.batch_tokens // boundary for boundary in boundaries]
@@ -91,7 +112,7 @@ def plan_batches(
     bucket = sum((F.col("length") > boundary).cast("int") for boundary in boundaries)
     numbered = _number_in_buckets(sequences.withColumn("bucket", bucket), packing)
     place, capacity = F.col("place"), _of_bucket(rows_per_batch)
-    return numbered.select(
+    plan = numbered.select(
         "address.doc_id",
         *("copy", "piece", "start", "length", "bucket"),
         _of_bucket(boundaries).alias("padded_length"),
@@ -99,18 +120,7 @@ def plan_batches(
         (place % capacity).alias("slot"),
         "address",
     )
-
-
-def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """`plan_batches` by words, with each sequence's `text` in place of the address.
-
-    The pieces of a document, in order, add up to its text, white space included.
-    """
-    distinct = docs.select(address(), "text").dropDuplicates(["address"])
-    cut = F.posexplode_outer(_pieces(F.col("text"), packing.max_length)).alias("piece", "text")
-    pieces = distinct.select("address", cut)
-    packed = splittable_join(plan_batches(docs, packing), pieces, ["address", "piece"])
-    return packed.drop("address")
+    return plan, max((copies for *_, copies in by_length), default=0)
 
 
 def _add_bucket(
@@ -137,8 +147,12 @@ def _add_bucket(
 
 def _sequences(docs: DataFrame, length: Column, max_length: int) -> DataFrame:
     sized = docs.select(address(), length.alias("total")).groupBy("address", "total").count()
-    copies = sized.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    starts = F.when(F.col("total") > 0, F.sequence(F.lit(0), F.col("total") - 1, F.lit(max_length)))
+    first, last = F.col("first"), F.col("count") - 1
+    run_starts = F.explode(F.sequence(F.lit(0), last, F.lit(_MAX_COPIES_PER_TASK)))
+    runs = sized.where(F.col("total") > 0).withColumn("first", run_starts)
+    in_run = F.sequence(first, F.least(first + _MAX_COPIES_PER_TASK - 1, last))
+    copies = runs.repartition("address", "first").withColumn("copy", F.explode(in_run))
+    starts = F.sequence(F.lit(0), F.col("total") - 1, F.lit(max_length))
     pieces = copies.select("*", F.posexplode(starts).alias("piece", "start"))
     piece_length = F.least(F.col("total") - F.col("start"), F.lit(max_length)).alias("length")
     return pieces.select("address", "copy", "piece", "start", piece_length)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.binding import evaluate_once
-from jobmill.llm.documents import address, join_by_address, unwrap
+from jobmill.llm.documents import ADDRESS, address, join_by_address, unwrap
 from jobmill.llm.pii_entities import find_mentions
 from jobmill.llm.pii_names import GIVEN_NAMES
 from jobmill.llm.pii_surrogates import dress, propose
@@ -95,8 +95,7 @@ def _drawer(key: bytes, attempt: int) -> Callable[[dict[str, str]], str]:
 
 def _changes(chosen: DataFrame) -> DataFrame:
     """Per document: its `edits`, the byte from which the `rest` is kept, and the new `spans`."""
-    place = chosen.schema["address"].dataType.simpleString()
-    returns = f"address {place}, edits array<{_EDIT}>, rest int, spans array<{_SPAN}>"
+    returns = f"address {ADDRESS}, edits array<{_EDIT}>, rest int, spans array<{_SPAN}>"
     values = ["start", "byte", "kind", "written", "surrogate", F.col("address").alias("place")]
     return map_groups(chosen, ["address"], values, _plan_edits, returns)
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -13,12 +14,15 @@ from tests.support import rows_of
 
 
 def padding(histogram: dict[int, int], boundaries: list[int]) -> int:
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    padded = {size: min(limit for limit in boundaries if limit >= size) for size in histogram}
+    return sum(count * (padded[size] - size) for size, count in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=10), st.data())
-def test_no_other_boundaries_pad_less(histogram, data):
-    buckets = data.draw(st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=10),
+    st.integers(1, 5),
+)
+def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
     found = optimal_boundaries(histogram, buckets)
@@ -26,11 +30,12 @@ def test_no_other_boundaries_pad_less(histogram, data):
     assert padding(histogram, found) == min(padding(histogram, [*c, longest]) for c in choices)
 
 
-def test_batches_fill_their_budget_and_hold_every_word_once(spark):
+@pytest.mark.parametrize("copies", [3, 1500])
+def test_batches_fill_their_budget_and_hold_every_word_once(spark, copies):
     dice, packing = random.Random(9), Packing(max_length=20, buckets=4, batch_tokens=64, lanes=5)
     texts = [prose(dice, dice.randint(1, 45)) for _ in range(200)]
     texts += [" a\t\tb \n" * 30, "a " * 20, "a " * 20 + "a", prose(dice, 20_000)]
-    rows = [*enumerate(texts), *[(0, texts[0])] * 100, (0, "same id"), (None, "no id")]
+    rows = [*enumerate(texts), *[(0, texts[0])] * copies, (0, "same id"), (None, "no id")]
     docs = with_clashes(documents(spark, [*rows, (-1, None), (-2, ""), (-3, " \n")]), "length")
     packed = pack_documents(docs, packing).collect()
 
