@@ -9,8 +9,8 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -77,7 +77,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+            yield batch.take(pc.index_in(batch["change_id"].unique(), batch["change_id"]))
 
     return feed.mapInArrow(thin, feed.schema).dropDuplicates(["change_id"])
 
