@@ -71,7 +71,7 @@ def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
     repeat an id and text are one document and get the same result. An empty table gives no rows.
     """
     repeats = repeated_lines(docs, fuzzy).groupBy("address")
-    removed = repeats.agg(F.collect_list("line_no").alias("removed"))
+    removed = repeats.agg(F.collect_set("line_no").alias("removed"))
     rows = join_by_address(docs, removed, "left")
     text = F.col("doc.text")
     shortened = evaluate_once(F.split(text, "\n"), _without_removed)
@@ -85,7 +85,7 @@ def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
-    """The lines that `dedup_lines` removes: `address`, `line_no` from 0, and the one `kept`."""
+    """Each row's lines that `dedup_lines` removes: `address`, `line_no`, and the one `kept`."""
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         signed = scratch.table(_signatures(lines, fuzzy))
@@ -97,7 +97,7 @@ def repeated_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFra
         places = find(places.drop("line"), "node", forest)
         firsts = places.groupBy("node").agg(F.min("place").alias("kept"))
         later = splittable_join(places, firsts, ["node"]).where(F.col("place") != F.col("kept"))
-        return materialize(later.select("place.*", "kept").distinct(), "repeated-lines")
+        return materialize(later.select("place.*", "kept"), "repeated-lines")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -156,18 +156,19 @@ def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     starts = distinct.withColumn("start", F.explode(_shingle_starts(F.col("wide"), fuzzy)))
     shingles = starts.withColumn("shingle", _shingle(F.col("wide"), F.col("start"), fuzzy))
     bins = [f"bin_{n}" for n in range(fuzzy.bands * fuzzy.band_rows)]
-    binned = shingles.withColumn("bin", F.pmod("shingle", F.lit(len(bins))))
+    scaled = F.shiftright(F.shiftrightunsigned("shingle", 32) * len(bins), 32)
+    binned = shingles.withColumn("bin", scaled.cast("int"))
     least = (f"min(shingle) FILTER (WHERE bin = {n}) AS {name}" for n, name in enumerate(bins))
     signed = binned.groupBy(*_KEY, "copies").agg(*map(F.expr, least))
 
-    filled = F.array_compact(F.array(*bins))
+    minima = F.array(*bins)
+    filled = F.when(reduce(or_, map(F.isnull, bins)), F.array_compact(minima)).otherwise(minima)
     ringed = signed.withColumn("ring", F.flatten(F.array_repeat(filled, 2)))
-    buckets = []
-    for band in range(fuzzy.bands):
-        before = [f"int({name} IS NOT NULL)" for name in bins[: band * fuzzy.band_rows]]
-        start = F.expr(" + ".join(["1", *before]))
-        buckets.append(F.xxhash64(F.slice("ring", start, fuzzy.band_rows)))
-    banded = ringed.select(*_KEY, "copies", F.array_distinct(F.array(*buckets)).alias("buckets"))
+    buckets, start = [], F.lit(1)
+    for first in range(0, len(bins), fuzzy.band_rows):
+        buckets.append(F.xxhash64(F.lit(first), F.slice("ring", start, fuzzy.band_rows)))
+        start += sum(F.isnotnull(name).cast("int") for name in bins[first:][: fuzzy.band_rows])
+    banded = ringed.select(*_KEY, "copies", F.array(*buckets).alias("buckets"))
     return banded.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -247,13 +248,13 @@ def _bitmaps(texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     See Sandes, Teodoro and Melo, "Bitmap Filter: Speeding Up Exact Set Similarity Joins" (2020).
     """
     shingles = texts.select("node", F.explode(_shingle_set(F.col("line"), fuzzy)).alias("shingle"))
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS)).cast("int")
+    bits = shingles.withColumns({"word": word, "bit": F.expr("shiftleft(1L, int(shingle & 63))")})
     words = [
-        F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(f"bits_{n}")
+        F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0) AS bits_{n}")
         for n in range(_BITMAP_WORDS)
     ]
-    return shingles.groupBy("node").agg(F.count("*").alias("shingles"), *words)
+    return bits.groupBy("node").agg(F.count("*").alias("shingles"), *words)
 
 
 def _without_removed(lines: Column) -> Column:
