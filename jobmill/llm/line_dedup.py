@@ -149,17 +149,21 @@ def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and
     competes for the minimum of the one bin that its hash names. A band is the next few bins that
     are not empty. Lines stay partitioned by key, so shingles live only inside one generated loop.
+
+    With fewer shingles than bins, such bands repeat one another, and one differing shingle can
+    spoil them all. Those lines get `_small_set_buckets` as well.
     """
-    distinct = lines.groupBy(_KEY).agg(
-        F.count("*").alias("copies"), _wide(F.first("line")).alias("wide")
-    )
+    distinct = lines.groupBy(_KEY).agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    # These travel as text, since grouping by an array would turn off Spark's fast hash map.
+    packed = F.concat_ws(" ", _small_set_buckets(F.col("line"), fuzzy).cast("array<string>"))
+    distinct = distinct.withColumns({"wide": _wide(F.col("line")), "extra": packed})
     starts = distinct.withColumn("start", F.explode(_shingle_starts(F.col("wide"), fuzzy)))
     shingles = starts.withColumn("shingle", _shingle(F.col("wide"), F.col("start"), fuzzy))
     bins = [f"bin_{n}" for n in range(fuzzy.bands * fuzzy.band_rows)]
     scaled = F.shiftright(F.shiftrightunsigned("shingle", 32) * len(bins), 32)
     binned = shingles.withColumn("bin", scaled.cast("int"))
     least = (f"min(shingle) FILTER (WHERE bin = {n}) AS {name}" for n, name in enumerate(bins))
-    signed = binned.groupBy(*_KEY, "copies").agg(*map(F.expr, least))
+    signed = binned.groupBy(*_KEY, "copies", "extra").agg(*map(F.expr, least))
 
     minima = F.array(*bins)
     filled = F.when(reduce(or_, map(F.isnull, bins)), F.array_compact(minima)).otherwise(minima)
@@ -168,10 +172,46 @@ def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     for first in range(0, len(bins), fuzzy.band_rows):
         buckets.append(F.xxhash64(F.lit(first), F.slice("ring", start, fuzzy.band_rows)))
         start += sum(F.isnotnull(name).cast("int") for name in bins[first:][: fuzzy.band_rows])
-    banded = ringed.select(*_KEY, "copies", F.array(*buckets).alias("buckets"))
+    extra = F.when(F.col("extra") != "", F.split("extra", " ").cast("array<long>"))
+    both_kinds = F.concat(F.array(*buckets), extra.otherwise(F.array()))
+    banded = ringed.select(*_KEY, "copies", both_kinds.alias("buckets"))
     return banded.withColumn("node", F.monotonically_increasing_id())
 
 
+def _small_set_buckets(line: Column, fuzzy: FuzzyLines) -> Column:
+    """Bands of independent MinHashes for a line with few distinct shingles; null for other lines.
+
+    Few is as many as a line can have and still be similar to one with fewer shingles than bins, so
+    both lines of such a pair get these buckets. A long line that repeats itself has few, too.
+    """
+    hashes = fuzzy.bands * fuzzy.band_rows
+    few = (hashes - 1) * 100 // fuzzy.min_percent
+
+    def min_hash(shingles: Column, n: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(F.lit(n), shingle)))
+
+    def buckets(shingles: Column) -> Column:
+        minima = [min_hash(shingles, n) for n in range(hashes)]
+        bands = [F.xxhash64(*minima[band :: fuzzy.bands]) for band in range(fuzzy.bands)]
+        return F.when(F.size(shingles) <= few, F.array(*bands))
+
+    whole_set = _shingle_set(line, fuzzy)
+    return F.when(~_starts_varied(line, few + 1, fuzzy), evaluate_once(whole_set, buckets))
+
+
+def _starts_varied(line: Column, count: int, fuzzy: FuzzyLines) -> Column:
+    """Whether a line starts with `count` shingles that all differ.
+
+    A shingle is new if a piece of it is, so looking up a few pieces spares most lines the hashing.
+    """
+    step = (fuzzy.shingle_chars + 1) // 2
+    places, width = range(step, count + step, step), fuzzy.shingle_chars - step + 1
+    too_short = F.substring(line, places[-1] + fuzzy.shingle_chars - 1, 1) == ""
+    seen = [F.instr(line, F.substring(line, at, width)) < at for at in places]
+    head = F.substring(line, 1, count + fuzzy.shingle_chars - 1)
+    return ~F.greatest(too_short, *seen) | (F.size(_shingle_set(head, fuzzy)) == count)
+
+
 def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """The `node`s of each `bucket` that has several, with its `size`."""
     members = signed.select("node", F.explode("buckets").alias("bucket"))

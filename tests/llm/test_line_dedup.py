@@ -1,6 +1,8 @@
 """Repeated and similar lines, against comparing all pairs of lines."""
 
 import random
+from collections import Counter
+from math import ceil
 
 from jobmill.llm.line_dedup import FuzzyLines, dedup_lines
 from tests.llm.corpus import (
@@ -13,6 +15,16 @@ from tests.llm.corpus import (
 )
 from tests.support import rows_of
 
+# So many characters that lines drawn from them are unrelated.
+IDEOGRAPHS = [chr(code) for code in range(0x4E00, 0x9FA0)]
+
+
+def pairs_found(spark, pairs: list[tuple[int, str, str]]) -> Counter:
+    """For each label, how many of its pairs of lines lose a line."""
+    rows = [(n, f"{one}\n{other}", label) for n, (label, one, other) in enumerate(pairs)]
+    result = dedup_lines(documents(spark, rows, "label int")).collect()
+    return Counter(row.label for row in result if row.n_removed)
+
 
 def test_one_line_of_each_component_stays(spark):
     dice = random.Random(6)
@@ -53,6 +65,33 @@ def test_lines_right_at_the_limit_are_found_as_often_as_promised(spark):
     assert len(shortened) >= 985 and max(shortened) < 1000
 
 
+def test_short_lines_are_found_as_often_as_long_ones(spark):
+    dice, pairs, too_different = random.Random(8), [], 0
+    lengths = [*range(12, 26), 32, 42, 47, 52, 55, 56, 57, 67]
+    for length in lengths:
+        shortest_similar = ceil((length - 7) * 4 / 5) + 7
+        for n in range(1050):
+            line = "".join(dice.sample(IDEOGRAPHS, length))
+            if n < 1000:
+                pairs.append((length, line, line[:shortest_similar]))
+            else:
+                pairs.append((too_different, line, line[: shortest_similar - 1]))
+    found = pairs_found(spark, pairs)
+    assert {length: found[length] for length in lengths if found[length] < 985} == {}
+    assert found[too_different] == 0
+
+
+def test_long_lines_with_few_distinct_shingles_are_found_as_often(spark):
+    dice, pairs, periods = random.Random(9), [], [4, 8, 12]
+    for period in periods:
+        for _ in range(1000):
+            drawn = "".join(dice.sample(IDEOGRAPHS, period * 5 // 4))
+            line = drawn[:period] * (120 // period)
+            pairs.append((period, line, line + drawn[period:]))
+    found = pairs_found(spark, pairs)
+    assert {period: found[period] for period in periods if found[period] < 985} == {}
+
+
 def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
     rows = [(1, "a\n\na\nb"), (1, "a\n\na\nb"), (None, "b\nc"), (2, "a"), (3, None), (4, "")]
     result = dedup_lines(with_clashes(documents(spark, rows), "n_lines"))
