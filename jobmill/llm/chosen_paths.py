@@ -102,7 +102,9 @@ def candidate_cells(sets: DataFrame, search: ChosenPaths, scratch: Scratch) -> D
     leaves, cells = [], []
     for depth in range(1, search.max_depth + 1):
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
-        placed = scratch.table(splittable_join(members, nodes.where(F.col("size") > 1), ["node"]))
+        # Spark's size estimate ignores that branching multiplies rows, and would broadcast them.
+        shared = nodes.where(F.col("size") > 1).hint("merge")
+        placed = scratch.table(splittable_join(members, shared, ["node"]))
         leaves.append(placed.where(F.col("size") <= search.leaf_size).select("node", "id"))
         large = placed.where(F.col("size") > search.leaf_size)
         if depth == search.max_depth or large.isEmpty():

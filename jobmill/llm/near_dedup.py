@@ -18,9 +18,13 @@ from jobmill.llm.shingles import components, jaccard_test, shingle_set, summariz
 from jobmill.llm.tasks import map_groups, map_texts, text_bytes
 from jobmill.llm.union_find import find, union_find
 from jobmill.operators.skew import splittable_join
+from jobmill.session import broadcasts_up_to
 from jobmill.sources.scratch import Scratch, materialize
 
 _SUMMARY = "struct<n_shingles: long, fingerprint: binary, tokens: binary, sketch: binary>"
+# Every table here grows with the corpus, and Spark sizes it by a share of its compressed files. As
+# a hash table in memory it is tens of times larger.
+_BROADCAST_BYTES = 256 * 1024
 
 
 def near_duplicate_components(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -36,7 +40,8 @@ def near_duplicate_components(docs: DataFrame, search: ChosenPaths = ChosenPaths
     columns are ignored, and an empty table gives an empty result.
     """
     summary = map_texts(lambda: partial(summarize, shingle_words=search.shingle_words), _SUMMARY)
-    with Scratch(docs.sparkSession, "near-dedup") as scratch:
+    spark = docs.sparkSession
+    with broadcasts_up_to(spark, _BROADCAST_BYTES), Scratch(spark, "near-dedup") as scratch:
         rows = docs.select(address(), summary.alias("summary")).select("address", "summary.*")
         rows = scratch.table(rows)
         sets = scratch.table(_distinct_sets(rows))

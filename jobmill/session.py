@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and the ways in which jobs reuse a result."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def build_session(
     app_name: str = "jobmill", settings: Mapping[str, str] | None = None
@@ -75,6 +78,16 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def broadcasts_up_to(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Lower the size up to which Spark broadcasts a table unasked, for the length of a block."""
+    size = spark.conf.get(_BROADCAST_LIMIT).strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size).groups()
+    in_force = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    with setting(spark, _BROADCAST_LIMIT, str(min(in_force, max_bytes))):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -1,6 +1,7 @@
 """Near duplicates and union-find, against comparing all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -17,7 +18,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tests.support import frame, rows_of
+from tests.support import executed_plans, frame, rows_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -62,6 +63,18 @@ def test_pairs_right_at_the_limit_are_found_and_those_just_below_are_not(spark):
     assert {row.doc_id for row in found.collect() if not row.kept} == set(range(1, 1000, 2))
 
 
+def test_neither_the_members_of_the_trees_nor_the_sketches_are_broadcast(spark):
+    dice = random.Random(10)
+    texts = [prose(dice, 12) for _ in range(12_000)]
+    docs = documents(spark, enumerate([*texts, texts[0] + " more"]))
+    with executed_plans(spark) as plans:
+        found = near_duplicate_components(docs, ChosenPaths(shingle_words=2))
+    assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == [(12_000, 0)]
+    branching = [plan for plan in plans if "branch#" in plan]
+    assert branching and not any("BroadcastExchange" in plan for plan in branching)
+    assert not re.search(r"BroadcastExchange.*(\n.*){1,3}FileScan.*sketch#", "".join(plans))
+
+
 def test_more_recall_takes_more_trees():
     assert ChosenPaths(recall=0.9).trees < ChosenPaths().trees < ChosenPaths(recall=0.99999).trees
     assert ChosenPaths(min_percent=100).trees == 1

@@ -4,7 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from jobmill.session import checkpoint, run_together, setting, shared_folder, work_folder
+from jobmill.session import (
+    broadcasts_up_to,
+    checkpoint,
+    run_together,
+    setting,
+    shared_folder,
+    work_folder,
+)
 from jobmill.sources.scratch import Scratch, materialize
 from jobmill.sources.storage import exists, signature
 
@@ -55,6 +62,17 @@ def test_a_changed_setting_is_restored(spark, key):
     assert spark.conf.get(key, None) == before
 
 
+@pytest.mark.parametrize(
+    ("own", "lowered"), [("10MB", "4096"), ("10485760b", "4096"), ("2k", "2048"), ("-1", "-1")]
+)
+def test_the_broadcast_limit_is_lowered_for_a_block_but_never_raised(spark, own, lowered):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    with setting(spark, key, own):
+        with broadcasts_up_to(spark, 4096):
+            assert spark.conf.get(key) == lowered
+        assert spark.conf.get(key) == own
+
+
 def test_concurrent_actions_keep_their_order_and_report_failures(spark):
     assert run_together(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
