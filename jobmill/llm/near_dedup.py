@@ -65,7 +65,9 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -
     """One row for each document that `near_duplicate_components` keeps, its columns unchanged."""
     dropped = near_duplicate_components(docs, search).where(~F.col("kept"))
     rows = docs.select(whole_row(), address()).dropDuplicates(["address"])
-    return unwrap(rows.join(dropped.select("address").distinct(), "address", "left_anti"))
+    # These grow with the corpus, and the rows are already partitioned by address.
+    addresses = dropped.select("address").distinct().hint("shuffle_hash")
+    return unwrap(rows.join(addresses, "address", "left_anti"))
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:

@@ -131,6 +131,14 @@ def test_each_stage_of_the_pipeline_takes_effect_on_usual_and_odd_rows(spark, da
     assert Counter(" ".join(packed).split()) == Counter(" ".join(mixed).split())
 
 
+def test_the_pipeline_drops_near_duplicates_without_broadcasting_them(spark, small_dir):
+    text = " ".join(f"word{n}" for n in range(60))
+    docs = documents(spark, [(1, text), (2, f"{text} more"), (3, "something else")])
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, small_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "Broadcast" not in physical_plan(kept)
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, small_dir, tmp_path):
     for table in ("documents", "labels"):
         write_table(load(spark, small_dir, table).limit(0), str(tmp_path / f"{table}.parquet"))
