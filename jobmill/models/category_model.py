@@ -1,15 +1,17 @@
 """Suggesting a posting's main category from its title and employer, by naive Bayes.
 
-The model is a table of weights per token and category. Training is one aggregate and scoring is
-one join, so neither the vocabulary nor the number of employers has to fit in memory.
+The model is a table of weights per token and category. Training is one aggregate. Scoring joins
+the weights to each distinct text and adds them up within its row, so neither the vocabulary nor the
+number of employers has to fit in memory, and no row per text and category is ever made.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmill.functions.binding import evaluate_once
 from jobmill.functions.categories import parse_categories
 from jobmill.models.features import fingerprint, in_millionths, text_tokens
-from jobmill.operators.frames import share_of_total
+from jobmill.operators.frames import share_of_total, stack
 from jobmill.operators.skew import splittable_join
 from jobmill.schema import CATEGORIES
 from jobmill.session import checkpoint
@@ -17,6 +19,13 @@ from jobmill.session import checkpoint
 # Every posting has this token. Its weights are the log shares of the categories.
 PRIOR_TOKEN = ""
 
+# The part of the model that every task holds: 2 MB of weights at most.
+SHARED_TOKENS = 4096
+SHARED_WEIGHTS = 2**18
+
+# A packed weight is its category's number followed by so many bits for its millionths.
+_WEIGHT_BITS = 32
+
 
 def main_category() -> Column:
     """The name of the first item in the category cell, as `actual_category`; null without one."""
@@ -42,26 +51,34 @@ def train_category_model(training: DataFrame, smoothing: float = 20.0) -> DataFr
     return counts.join(shares, "category").select("token", "category", weight.alias("weight"))
 
 
-def suggest_categories(model: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add the likeliest `suggested_category`, which is null only if the model is empty."""
+def suggest_categories(
+    model: DataFrame, postings: DataFrame, shared_weights: int = SHARED_WEIGHTS
+) -> DataFrame:
+    """Add the likeliest `suggested_category`, which is null only if the model is empty.
+
+    Args:
+        shared_weights: How many weights of the most used tokens every task holds. The others are
+            joined by shuffle, so this changes only the cost.
+    """
     keyed = postings.withColumn("tokens", _tokens()).withColumn("text_key", fingerprint("tokens"))
-    texts = keyed.select("text_key", "tokens").dropDuplicates(["text_key"])
-    priors = model.where(F.col("token") == PRIOR_TOKEN)
-    priors = priors.select("category", in_millionths("weight").alias("score"))
-    choice = F.max(F.struct("score", "category"))
-    best = (
-        texts.select("text_key", F.explode(F.array_remove("tokens", PRIOR_TOKEN)).alias("token"))
-        .join(model, "token")
-        .groupBy("text_key", "category")
-        .agg(F.sum(in_millionths("weight")).alias("evidence"))
-        .join(priors, "category")
-        .withColumn("score", F.col("score") + F.col("evidence"))
-        .groupBy("text_key")
-        .agg(choice.alias("best"))
-    )
+    texts = keyed.select("text_key", "tokens").distinct()
+    uses = texts.select("text_key", F.explode(F.array_remove("tokens", PRIOR_TOKEN)).alias("token"))
+    is_prior = F.col("token") == PRIOR_TOKEN
+    number = (F.row_number().over(Window.orderBy("category")) - 1).cast("long").alias("number")
+    priors = model.where(is_prior)
+    priors = priors.select(number, in_millionths("weight").alias("score"), "category")
+    packed = F.shiftleft("number", _WEIGHT_BITS) + in_millionths("weight")
+    weights = model.where(~is_prior).join(priors, "category").groupBy("token")
+    weights = checkpoint(weights.agg(F.sort_array(F.collect_list(packed)).alias("weights")))
+
+    by_number = priors.agg(F.sort_array(F.collect_list(F.struct(*priors.columns)))).scalar()
+    scored = _evidence(uses, weights, shared_weights).withColumn("priors", by_number)
+    likeliest = evaluate_once(F.col("priors"), lambda known: _likeliest(F.col("evidence"), known))
+    best = scored.select("text_key", likeliest.alias("best"))
     # Evidence is never negative, so of the categories without any only the commonest can win.
-    winner = F.greatest("best", priors.agg(choice).scalar())["category"]
-    suggested = splittable_join(keyed, best, ["text_key"], "left")
+    commonest = priors.agg(F.max(F.struct("score", "category"))).scalar()
+    winner = F.greatest("best", commonest)["category"]
+    suggested = splittable_join(keyed, best.hint("shuffle_hash"), ["text_key"], "left")
     return suggested.withColumn("suggested_category", winner).drop("tokens", "text_key", "best")
 
 
@@ -80,3 +97,56 @@ def holdout_accuracy(model: DataFrame, suggested: DataFrame) -> DataFrame:
 
 def _tokens() -> Column:
     return F.array_append(text_tokens(), PRIOR_TOKEN)
+
+
+def _evidence(uses: DataFrame, weights: DataFrame, shared_weights: int) -> DataFrame:
+    """The packed weights of all tokens of each text, sorted by category, as `evidence`.
+
+    A common token has a weight for nearly every category. Only its slot travels with a text, and
+    its weights are looked up after the last shuffle.
+    """
+    shared = checkpoint(_most_used(uses, weights, shared_weights))
+    slotted = uses.join(F.broadcast(shared.select("token", "slot")), "token", "left")
+    is_shared = F.col("slot").isNotNull()
+    others = splittable_join(slotted.where(~is_shared), weights.hint("merge"), ["token"])
+    lists = [F.collect_list(name).alias(name) for name in ("slot", "weights")]
+    gathered = stack([slotted.where(is_shared), others]).groupBy("text_key").agg(*lists)
+
+    by_slot = shared.agg(F.sort_array(F.collect_list(F.struct("slot", "weights")))["weights"])
+    looked_up = F.transform("slot", lambda slot: F.col("by_slot")[slot])
+    evidence = F.sort_array(F.flatten(F.concat(looked_up, "weights"))).alias("evidence")
+    return gathered.withColumn("by_slot", by_slot.scalar()).select("text_key", evidence)
+
+
+def _most_used(uses: DataFrame, weights: DataFrame, max_weights: int) -> DataFrame:
+    """The most used tokens, with `max_weights` weights in all at most, and their `slot` from 0."""
+    order = [F.desc("count"), "token"]
+    counted = uses.groupBy("token").count().join(weights.hint("merge"), "token")
+    so_far = Window.orderBy(*order)
+    leading = counted.orderBy(*order).limit(SHARED_TOKENS)
+    placed = leading.withColumns(
+        {"slot": F.row_number().over(so_far) - 1, "held": F.sum(F.size("weights")).over(so_far)}
+    )
+    return placed.where(F.col("held") <= max_weights).select("token", "slot", "weights")
+
+
+def _likeliest(evidence: Column, priors: Column) -> Column:
+    """The `score` and `category` that win among those with evidence; the last name wins a tie."""
+
+    def leader(state: Column) -> Column:
+        best, last = state["best"], state["last"]
+        return F.when(best["score"] > last["score"], best).otherwise(last)
+
+    def add(state: Column, packed: Column) -> Column:
+        last, number = state["last"], F.shiftright(packed, _WEIGHT_BITS)
+        before = F.when(last["number"] == number, last["score"]).otherwise(priors[number]["score"])
+        score = before + packed.bitwiseAND(2**_WEIGHT_BITS - 1)
+        now = F.struct(score.alias("score"), number.alias("number"))
+        return F.struct(leader(state).alias("best"), now.alias("last"))
+
+    def named(state: Column) -> Column:
+        category = priors[leader(state)["number"]]["category"]
+        return F.struct(leader(state)["score"].alias("score"), category.alias("category"))
+
+    nothing = F.lit(None).cast("struct<score: bigint, number: bigint>")
+    return F.aggregate(evidence, F.struct(nothing.alias("best"), nothing.alias("last")), add, named)

@@ -1,11 +1,14 @@
 """The fitted models: against direct solutions, on held-out rows, and on hand-made postings."""
 
+import random
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from jobmill.models import occupations, pay_period, segments
+from jobmill.models import category_model, occupations, pay_period, segments
 from jobmill.models.pay_premium import employer_pay_premium
 from jobmill.models.ridge import fit_ridge
 from jobmill.operators.employers import with_company
@@ -24,12 +27,15 @@ from tests.support import (
     cell,
     duck,
     frame,
+    physical_plan,
     posting,
     rows_of,
+    settings,
     write_folder,
 )
 
 HELD_OUT = f"coalesce({sql.POSTED} >= DATE '2024-04-01', false)"
+CATEGORY_MODEL = "token string, category string, weight double"
 
 
 def recent(job_id: str | None, **changes: object) -> dict:
@@ -148,6 +154,38 @@ def test_suggestions_come_only_from_training_labels(spark, tmp_path):
     assert suggested == {"held out": "Clinics", "blank": "Clinics", "unknown": "Kitchens"}
 
 
+@pytest.mark.parametrize("shared_weights", [0, 100, category_model.SHARED_WEIGHTS])
+def test_the_suggestion_has_the_greatest_sum_of_weights(spark, shared_weights):
+    dice, categories = random.Random(1), [f"category {n}" for n in range(30)]
+    words = [one + other for one in "abcdef" for other in "abcdef"]
+    weights = {("", name): dice.choice([-4.0, -2.0, -1.0]) for name in categories}
+    for word in words[:-3]:
+        seen = dice.sample(categories, dice.choice([1, 3, 30]))
+        weights |= {(word, name): dice.choice([0.25, 0.5, 1.0, 2.0]) for name in seen}
+    titles = [" ".join(dice.sample(words, dice.randint(0, 6))) for _ in range(400)]
+
+    def likeliest(title: str) -> str:
+        tokens = ["", *title.split()]
+        scores = {name: sum(weights.get((t, name), 0) for t in tokens) for name in categories}
+        return max(categories, key=lambda name: (scores[name], name))
+
+    model = frame(spark, [(*key, weight) for key, weight in weights.items()], CATEGORY_MODEL)
+    postings = frame(spark, [posting(title=title) for title in titles], "postings_raw")
+    suggested = category_model.suggest_categories(model, postings, shared_weights)
+    expected = [(title, likeliest(title)) for title in titles]
+    assert_same_rows(suggested.select(TITLE, "suggested_category"), expected)
+
+
+def test_suggesting_shuffles_no_row_per_text_and_category(spark):
+    rows = [(token, f"category {n}", n / 100) for token in ("", "senior") for n in range(50)]
+    postings = frame(spark, [posting(title="Senior Chef")], "postings_raw")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        suggested = category_model.suggest_categories(frame(spark, rows, CATEGORY_MODEL), postings)
+        assert [row.suggested_category for row in suggested.collect()] == ["category 49"]
+    keys = re.findall(r"hashpartitioning\(.*text_key.*", physical_plan(suggested))
+    assert keys and not any("category" in key for key in keys)
+
+
 def test_a_figure_is_judged_against_what_peers_earn(spark):
     junior, chief = {"minimumyearsexperience": 0}, {"minimumyearsexperience": 25}
     no_pay = dict.fromkeys(SALARY_COLUMNS)
