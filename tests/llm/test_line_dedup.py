@@ -1,6 +1,7 @@
 """Repeated and similar lines, against comparing all pairs of lines."""
 
 import random
+import re
 from collections import Counter
 from math import ceil
 
@@ -13,7 +14,7 @@ from tests.llm.corpus import (
     smallest_similar,
     with_clashes,
 )
-from tests.support import rows_of
+from tests.support import executed_plans, rows_of
 
 # So many characters that lines drawn from them are unrelated.
 IDEOGRAPHS = [chr(code) for code in range(0x4E00, 0x9FA0)]
@@ -92,6 +93,26 @@ def test_long_lines_with_few_distinct_shingles_are_found_as_often(spark):
     assert {period: found[period] for period in periods if found[period] < 985} == {}
 
 
+def test_shingles_that_repeat_within_a_line_count_once(spark):
+    dice, pairs, similar, too_different = random.Random(10), [], 1, 0
+    for label, added in [(similar, 5), (too_different, 26)] * 20:
+        drawn = "".join(dice.sample(IDEOGRAPHS, 100 + added))
+        # 100 distinct shingles, of which a long opening has only four.
+        line = drawn[:4] * 100 + drawn[4:100]
+        pairs.append((label, line, line + drawn[100:]))
+    assert pairs_found(spark, pairs) == {similar: 20}
+
+
+def test_the_loop_over_all_shingles_has_a_narrow_key_and_no_interpreted_hashing(spark):
+    with executed_plans(spark) as plans:
+        result = dedup_lines(documents(spark, [(1, "Back to the top\nBack to the top.")]))
+    assert result.first().text == "Back to the top"
+    (signing,) = [plan for plan in plans if "partial_min(shingle" in plan]
+    (keys,) = re.findall(r"keys=\[([^]]*)], functions=\[partial_min\(shingle", signing)
+    assert re.findall(r"(\w+)#", keys) == ["key_high", "key_low"]
+    assert "transform(" not in signing
+
+
 def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
     rows = [(1, "a\n\na\nb"), (1, "a\n\na\nb"), (None, "b\nc"), (2, "a"), (3, None), (4, "")]
     result = dedup_lines(with_clashes(documents(spark, rows), "n_lines"))
